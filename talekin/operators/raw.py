@@ -71,7 +71,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def latest_per_work(writes: DataFrame) -> DataFrame:
     """The write that counts for each work, whole: its nulls are not filled from older writes."""
-    return first_per_group(writes, ["work_id"], [F.desc(name) for name in WRITE_ORDER])
+    return first_per_group(writes, ["work_id"], [F.desc(name) for name in (*WRITE_ORDER, "object_key")])
 
 
 def current_records(objects: DataFrame, fresh_after: datetime | None = None) -> DataFrame:
