@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+Arrays = dict[str, np.ndarray]
 
 # The most intermediate numbers that a sparse product holds at a time.
 WORKING_SET = 1 << 21
@@ -46,16 +49,25 @@ def as_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     return (pa.Table.from_batches([batch]) for batch in batches if batch.num_rows)
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by an integer column into one table per value."""
+def to_arrays(table: pa.Table) -> Arrays:
+    """Numeric columns as arrays, and columns of equally long lists as matrices."""
+    return {
+        name: to_matrix(column, column.type.value_type.to_pandas_dtype()) if pa.types.is_list(column.type) else column.to_numpy()
+        for name, column in zip(table.column_names, table.columns)
+    }
+
+
+def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[Arrays]]:
+    """Regroup batches that are sorted by an integer column: for each batch, the runs of one value that end in it."""
     unfinished = None
     for batch in as_tables(batches):
         rows = batch if unfinished is None else pa.concat_tables([unfinished, batch])
-        starts = [0, *np.flatnonzero(np.diff(rows[key].to_numpy())) + 1]
-        yield from (rows.slice(start, stop - start) for start, stop in pairwise(starts))
+        arrays = to_arrays(rows)
+        starts = [0, *np.flatnonzero(np.diff(arrays[key])) + 1]
+        yield [{name: values[start:stop] for name, values in arrays.items()} for start, stop in pairwise(starts)]
         unfinished = rows.slice(starts[-1])
     if unfinished is not None:
-        yield unfinished
+        yield [to_arrays(unfinished)]
 
 
 def bounded_spans(costs: np.ndarray, budget: int = WORKING_SET) -> Iterator[slice]:
@@ -84,6 +96,25 @@ class Sparse(NamedTuple):
             parts.append((rows, maps.keys.to_numpy()[used] * len(blocks) + number, maps.items.to_numpy()[used]))
         return cls(*map(np.concatenate, zip(*parts)), table.num_rows)
 
+    @classmethod
+    def from_terms(cls, term_lists: pa.ChunkedArray, vocabulary: pa.ChunkedArray) -> "Sparse":
+        """How often each list holds each term of a vocabulary, in the order of rows and then of columns."""
+        lists, width = term_lists.combine_chunks(), max(len(vocabulary), 1)
+        columns = pc.index_in(lists.flatten(), vocabulary.combine_chunks()).fill_null(-1).to_numpy()
+        cells = pc.list_parent_indices(lists).to_numpy() * width + columns
+        cells, counts = np.unique(cells[columns >= 0], return_counts=True)
+        return cls(*np.divmod(cells, width), counts.astype(np.float64), len(lists))
+
+    @classmethod
+    def from_dense(cls, matrix: np.ndarray) -> "Sparse":
+        return cls(*np.nonzero(matrix), matrix[matrix != 0], len(matrix))
+
+    def to_maps(self, length: float) -> pa.MapArray:
+        """Each row as a map from column to value, scaled to a length. The entries must be ordered by row."""
+        unit = self.unit_rows().pick(slice(None) if length else slice(0))
+        offsets = np.searchsorted(unit.rows, np.arange(self.height + 1)).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, unit.columns.astype(np.int32), unit.values * length)
+
     def unit_rows(self) -> "Sparse":
         lengths = np.sqrt(np.bincount(self.rows, self.values**2, self.height))
         return self._replace(values=self.values / np.where(lengths > 0, lengths, 1)[self.rows])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from talekin.schemas import RECORD, ddl
+from talekin.schemas import RECORD, Columns, ddl
 
 WORKS_PREFIX = "works/"
 
@@ -12,8 +12,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-# The JSON type in which each declared type has to arrive.
-_JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN", "string": "STRING", "date": "STRING"}
+# The parser refuses a wrong JSON type in a number or flag, but would turn anything into text and is lenient
+# with days. Those fields are therefore read as they stand, and checked afterwards.
+PARSED_RECORD = {name: {"string": "variant", "date": "string"}.get(kind, kind) for name, kind in RECORD.items()}
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -36,8 +37,8 @@ def record_json() -> Column:
     return F.to_json(F.struct(*RECORD), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
 
 
-def json_fields(body: Column) -> Column:
-    """A struct of a body's record fields, still as JSON values; null unless the body is exactly one object.
+def json_object(body: Column, fields: Columns) -> Column:
+    """A struct of a body's fields; null unless the body is exactly one JSON object whose fields fit their types.
 
     Spark's parser stops after the first value and would overlook what follows. So the body is parsed as
     the only item of a list, and a seal behind the list, which the body cannot forge, proves that the
@@ -45,20 +46,21 @@ def json_fields(body: Column) -> Column:
     """
     seal = F.xxhash64(body)
     wrapped = F.concat(F.lit('{"items":['), body, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    fields = ddl(dict.fromkeys(RECORD, "variant"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, seal bigint, broken string", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"items array<struct<{ddl(fields)}>>, seal bigint, broken string", _STRICT_JSON)
     sound = F.filter(F.array(parsed), lambda it: it.broken.isNull() & (it.seal == seal) & (F.size(it["items"]) == 1))
     return F.get(F.get(sound, 0)["items"], 0)
 
 
-def typed_value_sql(value: str, kind: str) -> str:
-    """SQL for a JSON value in a declared type; null if it does not fit. Nothing is coerced."""
-    converted = f"try_cast({value} AS {kind})"
-    if kind == "date":
-        converted = f"try_cast(regexp_substr(CAST({value} AS string), r'{_ISO_DAY}') AS date)"
-    return f"CASE WHEN schema_of_variant({value}) = '{_JSON_TYPES[kind]}' THEN {converted} END"
+def record_fields_sql(parsed: str) -> list[str]:
+    """SQL for each record field in its declared type, from a struct in the shape of PARSED_RECORD."""
+    return [f"try_cast({parsed}.{name} AS {kind}) AS {name}" for name, kind in RECORD.items()]
 
 
-def is_given_sql(value: str) -> str:
-    """SQL for whether a JSON value is neither missing nor null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+def has_misfit(parsed: str) -> Column:
+    """Whether such a struct holds a text that is no JSON string, or a day that is not a real one as YYYY-MM-DD."""
+    checks = {
+        "string": "schema_of_variant({value}) NOT IN ('STRING', 'VOID')",
+        "date": "{value} IS NOT NULL AND (NOT {value} RLIKE r'{day}' OR try_cast({value} AS date) IS NULL)",
+    }
+    failed = (checks[kind].format(value=f"{parsed}.{name}", day=_ISO_DAY) for name, kind in RECORD.items() if kind in checks)
+    return F.expr(" OR ".join(failed))

@@ -10,7 +10,7 @@ SIGNATURE_BITS = 512
 LEADING_BITS = 128
 
 # The chance of overlooking a pair that lies exactly on the threshold; closer pairs are safer still.
-MISS_CHANCE = 5e-4
+MISS_CHANCE = 1e-3
 # Bands are made long enough for a point to share each with about this many unrelated points, given
 # that unrelated texts agree on about this share of planes.
 BUCKET_MATES, UNRELATED_AGREEMENT = 512, 0.6
@@ -48,17 +48,15 @@ class Hashing:
     def band_of(self, bucket: int) -> int:
         return bucket >> self.band_bits
 
-    def plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For each two signatures, whether they differ in few enough bits to belong to close vectors."""
-        left, right = left.view(np.uint64), right.view(np.uint64)
-        words = LEADING_BITS // 64
-        flips = sum(np.bitwise_count(left[:, word, None] ^ right[:, word].copy()) for word in range(words))
-        near = flips <= self._most_flips(LEADING_BITS)
-        one, other = np.nonzero(near)
-        flips = sum(np.bitwise_count(a[one] ^ b[other]).astype(np.int16) for a, b in zip(left.T, right.T))
-        near[one, other] = flips <= self._most_flips(SIGNATURE_BITS)
-        return near
+    def plausible_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The left and right rows of the signatures that differ in few enough bits to belong to close vectors."""
+        left, right = (np.ascontiguousarray(side.T).view(np.uint64) for side in (left, right))
+        flips = sum(np.bitwise_count(left[word, :, None] ^ right[word]) for word in range(LEADING_BITS // 64))
+        one, other = np.divmod(np.flatnonzero(flips <= self._most_flips(LEADING_BITS)), right.shape[1])
+        flips = sum(np.bitwise_count(a[one] ^ b[other]).astype(np.int16) for a, b in zip(left, right))
+        near = flips <= self._most_flips(SIGNATURE_BITS)
+        return one[near], other[near]
 
-    def _most_flips(self, bits: int) -> float:
+    def _most_flips(self, bits: int) -> int:
         """Five standard deviations above the bits that a pair on the threshold is expected to differ in."""
-        return bits * self.flip_chance + 5 * math.sqrt(bits * self.flip_chance * (1 - self.flip_chance)) + 1
+        return math.ceil(bits * self.flip_chance + 5 * math.sqrt(bits * self.flip_chance * (1 - self.flip_chance)))

@@ -11,22 +11,28 @@ from talekin.functions.tags import clean_tag, cleaned_tags, join_names, tag_piec
 from talekin.functions.text import embedding_text
 from talekin.operators.ordering import number_rows
 from talekin.operators.upserts import listed_names
-from talekin.runtime import spread
+from talekin.runtime import estimated_bytes, spread
 from talekin.schemas import DISPLAY
 from talekin.settings import TagRules
 from talekin.sources.tables import Tables
 
+MAX_BROADCAST_TAG_BYTES = 8 << 20
+
 
 def linked(tables: Tables, **of_name: Column) -> DataFrame:
     """One row per link whose tag exists: `work_id`, `tag_id`, `name` and any columns computed from the name."""
     tags = tables.tag_names.withColumnRenamed("id", "tag_id")
-    return tables.work_tags.join(spread(tags).withColumns(of_name) if of_name else tags, "tag_id")
+    described = spread(tags).withColumns(of_name) if of_name else tags
+    # Beyond the bound both sides are shuffled, and adaptive execution splits the partition of a hot tag.
+    strategy = "broadcast" if estimated_bytes(tags) <= MAX_BROADCAST_TAG_BYTES else "merge"
+    return tables.work_tags.join(described.hint(strategy), "tag_id")
 
 
 def _with_gathered(works: DataFrame, links: DataFrame, **lists: Column) -> DataFrame:
     """Add lists that are aggregated over each work's links; they are empty for an untagged work."""
     gathered = links.groupBy("work_id").agg(*(values.alias(name) for name, values in lists.items()))
-    return works.join(gathered, "work_id", "left").withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    joined = works.join(gathered.hint("merge"), "work_id", "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def with_tag_names(tables: Tables) -> DataFrame:
@@ -97,9 +103,10 @@ def embedding_texts_of_corpus(given: DataFrame, rules: TagRules) -> DataFrame:
 
 
 def documents(tables: Tables, rules: TagRules) -> DataFrame:
-    """The works with `tag_terms`: every model term of their tags, repeats included."""
+    """What the model reads of each work, with `tag_terms`: every term of its tags, repeats included."""
     links = linked(tables, terms=tag_terms(cleaned_tags("name", rules)))
-    return _with_gathered(tables.works, links, tag_terms=F.flatten(F.collect_list("terms")))
+    works = spread(tables.works.select("work_id", "summary", "words", "complete", "rating"), "work_id")
+    return _with_gathered(works, links, tag_terms=F.flatten(F.collect_list("terms")))
 
 
 def documents_of_records(records: DataFrame, rules: TagRules) -> DataFrame:

@@ -4,18 +4,36 @@ The matrix has one row per work and one map from term index to weight per block,
 scored without a shuffle. Vocabularies are capped by the settings and can always be broadcast.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talekin.functions.arrays import Sparse, as_tables, to_matrix
 from talekin.functions.metadata import METADATA_TERMS, metadata_features
 from talekin.functions.text import summary_terms
 from talekin.runtime import spread
+from talekin.schemas import ddl
 from talekin.settings import BLOCKS, BlockWeights, ModelSettings
 
 VOCABULARY = {"term": "string", "idx": "int", "df": "bigint", "cf": "bigint"}
 MATRIX = {"work_id": "bigint", **dict.fromkeys(BLOCKS, "map<int,double>")}
 
 
+class Vocabularies(NamedTuple):
+    """Both vocabularies as Arrow tables in the order of `idx`, ready to broadcast."""
+
+    tags: pa.Table
+    summary: pa.Table
+
+
+def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
+    return vocabulary.toArrow().sort_by("idx")
+
+
 def _fit_vocabulary(term_lists: DataFrame, max_terms: int, min_works: int) -> DataFrame:
     """The most frequent `terms`, with the works that have each (`df`) and its occurrences (`cf`).
 
@@ -59,14 +77,12 @@ def term_counts(documents: DataFrame, terms: Column, vocabulary: DataFrame) -> D
     return known.groupBy("work_id", *vocabulary.columns).agg(F.count("*").alias("tf"))
 
 
-_TF_IDF = "(1 + ln(tf)) * idf"
-
-
 def summary_tfidf(works: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Sublinear TF-IDF weights, at length 1 per work."""
-    counts = term_counts(works, summary_terms(F.col("summary")), vocabulary).withColumn("value", F.expr(_TF_IDF))
-    length = F.sqrt(F.sum(F.expr("value * value")).over(Window.partitionBy("work_id")))
-    return counts.select("work_id", "term", "tf", (F.col("value") / length).alias("weight"))
+    counts = term_counts(works, summary_terms(F.col("summary")), vocabulary)
+    value = F.expr("(1 + ln(tf)) * idf")
+    length = F.sqrt(F.sum(value * value).over(Window.partitionBy("work_id")))
+    return counts.select("work_id", "term", "tf", (value / length).alias("weight"))
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -82,33 +98,31 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     return exploded.selectExpr("work_id", "IF(at < tag_count, 'tags', 'summary') AS block", "term")
 
 
-def vectorize(documents: DataFrame, vocabulary: DataFrame, weights: BlockWeights) -> DataFrame:
-    """The feature matrix under a joint vocabulary. Each block of a work has its weight as length, or is empty."""
-    values = (
-        _occurrences(documents)
-        .join(F.broadcast(vocabulary), ["block", "term"])
-        .groupBy("work_id", F.expr("block = 'tags' AS is_tag"), "idx")
-        .agg(F.count("*").alias("tf"), F.max("idf").alias("idf"))
-        .selectExpr("work_id", "is_tag", f"struct(idx, IF(is_tag, tf, {_TF_IDF}) AS value) AS entry")
-    )
-    text_blocks = values.groupBy("work_id").agg(
-        F.expr("sort_array(collect_list(entry) FILTER (WHERE is_tag)) AS tags"),
-        F.expr("sort_array(collect_list(entry) FILTER (WHERE NOT is_tag)) AS summary"),
-    )
-    meta = documents.select("work_id", F.array(*metadata_features().values()).alias("flags")).selectExpr(
-        "work_id", "filter(transform(flags, (value, idx) -> struct(idx, value)), entry -> entry.value != 0) AS meta"
-    )
-    measured = meta.join(text_blocks, "work_id", "left").selectExpr(
-        "*", *(f"sqrt(aggregate({block}.value, 0d, (total, x) -> total + x * x)) AS {block}_length" for block in BLOCKS)
-    )
-    return measured.selectExpr("work_id", *(_scaled_sql(block, weight) for block, weight in zip(BLOCKS, weights)))
-
+def vectorize(documents: DataFrame, vocabularies: Vocabularies, weights: BlockWeights) -> DataFrame:
+    """The feature matrix. Each block of a work has the block's weight as its length, or is empty.
 
-def _scaled_sql(block: str, weight: float) -> str:
-    nothing = f"CAST(map() AS {MATRIX[block]})"
-    lengths = f"array_repeat({block}_length, size({block}))"
-    scaled = f"zip_with({block}.value, {lengths}, (x, length) -> x / length * {float(weight)!r}d)"
-    return f"coalesce(map_from_arrays({block}.idx, {scaled}), {nothing}) AS {block}" if weight else f"{nothing} AS {block}"
+    SQL could look terms up only by exploding every work and grouping it again. Doing that one step on
+    Arrow batches needs no shuffle and takes a fraction of the time.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabularies))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tag_vocabulary, summary_vocabulary = shared.value
+        for works in as_tables(batches):
+            tags = Sparse.from_terms(works["tags"], tag_vocabulary["term"])
+            words = Sparse.from_terms(works["summary"], summary_vocabulary["term"])
+            tf_idf = (1 + np.log(words.values)) * summary_vocabulary["idf"].to_numpy()[words.columns]
+            blocks = tags, words._replace(values=tf_idf), Sparse.from_dense(to_matrix(works["meta"]))
+            maps = [block.to_maps(weight) for block, weight in zip(blocks, weights)]
+            yield from pa.table([works["work_id"], *maps], list(MATRIX)).to_batches()
+
+    inputs = documents.select(
+        "work_id",
+        F.col("tag_terms").alias("tags"),
+        summary_terms(F.col("summary")).alias("summary"),
+        F.array(*metadata_features().values()).alias("meta"),
+    )
+    return inputs.mapInArrow(weigh, ddl(MATRIX))
 
 
 def block_entries(matrix: DataFrame, *blocks: str, keep: tuple[str, ...] = ("work_id",)) -> DataFrame:

@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talekin.functions.records import WORKS_PREFIX, id_from_key, is_given_sql, json_fields, typed_value_sql, write_id
+from talekin.functions.records import (
+    PARSED_RECORD,
+    WORKS_PREFIX,
+    has_misfit,
+    id_from_key,
+    json_object,
+    record_fields_sql,
+    write_id,
+)
+from talekin.functions.text import bind
 from talekin.operators.lookups import look_up
 from talekin.operators.ordering import first_per_group
 from talekin.runtime import spread
@@ -46,18 +55,22 @@ def parse_writes(objects: DataFrame) -> DataFrame:
 
     Repeated rows stay, so this needs no shuffle and works on streams. No body can stop the job.
     """
-    # Coming out of a generator, the parsed body is not parsed again for each filter on it.
-    once = F.explode(F.array(json_fields(F.col("body")))).alias("json")
-    parsed = spread(under_works(objects)).select("*", id_from_key("object_key").alias("key_id"), once)
-    fields = ", ".join(f"{typed_value_sql(f'json.{name}', kind)} AS {name}" for name, kind in RECORD.items())
-    misfit = " OR ".join(f"({name} IS NULL AND {is_given_sql(f'json.{name}')})" for name in RECORD)
-    reason = f"""
-        CASE WHEN key_id IS NULL THEN 'bad_key'
-             WHEN json IS NULL THEN 'bad_json'
-             WHEN NOT {is_given_sql("json.work_id")} THEN 'no_work_id'
-             WHEN {misfit} THEN 'bad_value'
-        END AS reason"""
-    return parsed.selectExpr("*", f"inline(array(struct({fields})))").selectExpr(*RAW_WRITE, *RECORD, reason)
+    body = F.col("body")
+    # Coming out of a generator, the record is not parsed again for each filter on it.
+    record = F.explode(F.array(json_object(body, PARSED_RECORD))).alias("record")
+    # Only a body that fails is parsed a second time, leniently, to tell why.
+    why_unparsed = bind(
+        json_object(body, {"work_id": "string"}),
+        lambda it: F.when(it.isNull(), "bad_json").when(it.work_id.isNull(), "no_work_id").otherwise("bad_value"),
+    )
+    reason = (
+        F.when(id_from_key("object_key").isNull(), "bad_key")
+        .when(F.col("record").isNull(), why_unparsed)
+        .when(F.col("record.work_id").isNull(), "no_work_id")
+        .when(has_misfit("record"), "bad_value")
+    )
+    parsed = spread(under_works(objects)).select("*", record).withColumn("reason", reason)
+    return parsed.selectExpr(*RAW_WRITE, *record_fields_sql("record"), "reason")
 
 
 def valid(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ compared exactly. A crowded bucket is split, never cut short.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.functions.arrays import as_tables, from_matrix, runs_of, to_matrix, unit_rows
+from talekin.functions.arrays import Arrays, as_tables, from_matrix, runs_of, to_arrays, to_matrix, unit_rows
 from talekin.functions.signatures import Hashing
 from talekin.functions.vectors import RANKED_PLACES, is_zero
 from talekin.operators.components import connected_components, lowest_connected
 from talekin.operators.lookups import join_on_hot_key
 from talekin.operators.ordering import first_per_group
-from talekin.operators.tiles import Compare, Side, apply_to_tiles
+from talekin.operators.tiles import Side, apply_to_tiles
 from talekin.runtime import concurrently, materialize, spread
 
 CLOSE = 0.95
@@ -29,6 +29,8 @@ PART_ROWS = 2_048
 # The copies of one vector are written out against each other in lists of about this length.
 COPIES_PER_LIST = 256
 
+Compare = Callable[[Arrays, Arrays], Arrays]
+
 
 def close_pairs(points: DataFrame, threshold: float = CLOSE) -> DataFrame:
     """Pairs of points, `work_a` below `work_b`, whose true cosine reaches the threshold."""
@@ -129,9 +131,9 @@ class _Buckets:
         """Compare each bucket, or each part of a crowded one, with itself."""
 
         def compare_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in runs_of(batches, "part"):
-                if part.num_rows > 1 and (found := compare(part, part)).num_rows:
-                    yield from found.to_batches()
+            for parts in runs_of(batches, "part"):
+                if found := [compare(part, part) for part in parts if len(part["work_id"]) > 1]:
+                    yield pa.record_batch({name: np.concatenate([some[name] for some in found]) for name in found[0]})
 
         members = self._members if crowded_too else self._members.where("parts IS NULL")
         parts = members.withColumn("part", F.expr("xxhash64(cell, pmod(xxhash64(cell, work_id), parts))")).drop("parts")
@@ -140,7 +142,11 @@ class _Buckets:
     @staticmethod
     def across_parts(some: DataFrame, others: DataFrame, compare: Compare, schema: str) -> DataFrame:
         """Compare some members of crowded buckets with all others of the same bucket."""
-        return apply_to_tiles(Side(some, "work_id"), Side(others, "work_id"), compare, schema, PART_ROWS)
+
+        def compare_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+            return pa.table(compare(to_arrays(left), to_arrays(right)))
+
+        return apply_to_tiles(Side(some, "work_id"), Side(others, "work_id"), compare_tile, schema, PART_ROWS)
 
 
 def _copy_lists(points: DataFrame, copies: DataFrame) -> DataFrame:
@@ -161,33 +167,32 @@ def _hash(hashing: Hashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield from pa.table({"work_id": batch["work_id"]} | columns).to_batches()
 
 
-def _with_plausible_partner(hashing: Hashing, left: pa.Table, right: pa.Table) -> pa.Table:
-    ids = left["work_id"].to_numpy()
-    near = hashing.plausible(to_matrix(left["signature"], np.int64), to_matrix(right["signature"], np.int64))
-    return pa.table({"work_id": ids[np.count_nonzero(near, axis=1) > np.isin(ids, right["work_id"].to_numpy())]})
+def _with_plausible_partner(hashing: Hashing, left: Arrays, right: Arrays) -> Arrays:
+    one, other = hashing.plausible_pairs(left["signature"], right["signature"])
+    partners = np.bincount(one[left["work_id"][one] != right["work_id"][other]])
+    return {"work_id": left["work_id"][np.flatnonzero(partners)]}
 
 
-def _close(hashing: Hashing, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Left row, right row and cosine of each close pair."""
-    cosines = unit_rows(to_matrix(left["vector"])) @ unit_rows(to_matrix(right["vector"])).T
-    one, other = np.nonzero(cosines >= hashing.threshold - 0.5 * 10.0**-RANKED_PLACES)
-    return one, other, cosines[one, other]
+def _close(hashing: Hashing, left: Arrays, right: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """The cosine of each two vectors, and whether it reaches the threshold once it is rounded for ranking."""
+    one, other = (unit_rows(side["vector"].astype(np.float64)) for side in (left, right))
+    cosines = one @ other.T
+    return cosines, cosines >= hashing.threshold - 0.5 * 10.0**-RANKED_PLACES
 
 
-def _first_meetings(hashing: Hashing, left: pa.Table, right: pa.Table) -> pa.Table:
+def _first_meetings(hashing: Hashing, left: Arrays, right: Arrays) -> Arrays:
     """The close pairs that share no bucket of an earlier band, so that each is reported exactly once."""
-    one, other, cosines = _close(hashing, left, right)
-    a, b = left["work_id"].to_numpy()[one], right["work_id"].to_numpy()[other]
-    fresh = np.flatnonzero(a < b)
-    left_cells, right_cells = to_matrix(left["cells"], np.int64), to_matrix(right["cells"], np.int64)
-    for band in range(hashing.band_of(left["cell"][0].as_py())):
-        fresh = fresh[left_cells[one[fresh], band] != right_cells[other[fresh], band]]
-    return pa.table({"a": a[fresh], "b": b[fresh], "similarity": cosines[fresh]})
+    cosines, is_close = _close(hashing, left, right)
+    one, other = np.nonzero(is_close & (left["work_id"][:, None] < right["work_id"]))
+    for band in range(hashing.band_of(left["cell"][0])):
+        apart = left["cells"][one, band] != right["cells"][other, band]
+        one, other = one[apart], other[apart]
+    return {"a": left["work_id"][one], "b": right["work_id"][other], "similarity": cosines[one, other]}
 
 
-def _spanning_links(hashing: Hashing, left: pa.Table, right: pa.Table) -> pa.Table:
+def _spanning_links(hashing: Hashing, left: Arrays, right: Arrays) -> Arrays:
     """At most one link per `component`, connecting the same components as all close pairs would."""
-    one, other, _ = _close(hashing, left, right)
-    names, numbers = np.unique(np.concatenate([side["component"].to_numpy() for side in (left, right)]), return_inverse=True)
-    roots = names[lowest_connected(len(names), numbers[one], numbers[left.num_rows + other])]
-    return pa.table({"a": roots[roots != names], "b": names[roots != names]})
+    one, other = np.nonzero(_close(hashing, left, right)[1])
+    names, numbers = np.unique(np.concatenate([left["component"], right["component"]]), return_inverse=True)
+    roots = names[lowest_connected(len(names), numbers[one], numbers[len(left["component"]) + other])]
+    return {"a": roots[roots != names], "b": names[roots != names]}

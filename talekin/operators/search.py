@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from talekin.functions.arrays import as_tables
 from talekin.functions.measures import Measure
@@ -19,13 +20,13 @@ from talekin.functions.vectors import RANKED_PLACES, best_first
 from talekin.operators.ordering import top_per_group
 from talekin.operators.tiles import Side, apply_to_tiles
 from talekin.runtime import collect_if_small, materialize, spread
-from talekin.schemas import columns_of, ddl, empty_frame
+from talekin.schemas import Columns, ddl, empty_frame
 from talekin.settings import TOP_N
 
 MAX_BROADCAST_SEEDS = 4_096
 TILE_ROWS = 8_192
 # From this many seeds on, scoring a candidate costs more than moving it to an idle core.
-SEEDS_WORTH_SPREADING = 256
+SEEDS_WORTH_SPREADING = 512
 SCORES_AT_A_TIME = 1 << 19
 
 
@@ -49,64 +50,73 @@ class Search:
 
     def exact(self, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
         """Search all candidates: in one scan if the seeds prove few enough to broadcast, else in tiles."""
-        scanned = self.scan_if_few(seeds, candidates)
-        if scanned is not None:
-            return scanned
-        one_cell = F.lit(0)
-        return self.within_cells(materialize(seeds).withColumn("cell", one_cell), candidates.withColumn("cell", one_cell))
-
-    def scan_if_few(self, seeds: DataFrame, candidates: DataFrame) -> DataFrame | None:
-        """The exact result without shuffling candidates, or None if there are too many seeds for that."""
-        spark, columns, best = seeds.sparkSession, self._columns(seeds, candidates), self._picker(seeds)
-        few = collect_if_small(seeds, MAX_BROADCAST_SEEDS)
-        if few is None:
-            return None
-        if not few.num_rows:
+        few = few_seeds(seeds)
+        if few is not None:
+            return self.for_few(few, candidates)
+        one_cell = F.lit(0).alias("cell")
+        return self.within_cells(materialize(seeds).select("*", one_cell), self._needed(candidates).select("*", one_cell))
+
+    def for_few(self, seeds: pa.Table, candidates: DataFrame) -> DataFrame:
+        """Broadcast seeds whose size the caller has bounded. Candidates are scanned where they lie."""
+        spark, seed_types = candidates.sparkSession, _types(seeds)
+        best, columns = self._prepare(seed_types, dict(candidates.dtypes))
+        if not seeds.num_rows:
             return empty_frame(spark, columns)
-        shared = spark.sparkContext.broadcast(few)
+        shared = spark.sparkContext.broadcast(seeds)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in as_tables(batches):
                 yield from best(shared.value, batch).to_batches()
 
-        needed = candidates.select(self.match, *self.measure.columns)
-        if few.num_rows >= SEEDS_WORTH_SPREADING:
+        needed = self._needed(candidates)
+        if seeds.num_rows >= SEEDS_WORTH_SPREADING:
             needed = spread(needed)
         return self._merge(needed.mapInArrow(scan, ddl(columns)), best.carried)
 
-    def within_cells(self, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Search only the candidates in a seed's `cell`. A seed may come once for each of several cells."""
-        best, schema = self._picker(seeds), ddl(self._columns(seeds, candidates))
-        partial = apply_to_tiles(Side(seeds, "seed_id"), Side(candidates, self.match), best, schema, TILE_ROWS)
-        return self._merge(partial, best.carried)
-
     def among_few(self, seeds: DataFrame, candidates: pa.Table) -> DataFrame:
-        """Search a table of candidates whose size the caller has bounded. Nothing is shuffled."""
-        spark, best = seeds.sparkSession, self._picker(seeds)
-        kind = "string" if pa.types.is_string(candidates[self.match].type) else "bigint"
+        """Broadcast candidates whose size the caller has bounded. Nothing is shuffled."""
+        spark = seeds.sparkSession
+        best, columns = self._prepare(dict(seeds.dtypes), _types(candidates))
+        if not candidates.num_rows:
+            return empty_frame(spark, columns)
         shared = spark.sparkContext.broadcast(candidates)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in as_tables(batches):
                 yield from best(batch, shared.value).to_batches()
 
-        return seeds.mapInArrow(scan, ddl(columns_of(seeds, best.carried) | {self.match: kind} | self._scores()))
+        return seeds.mapInArrow(scan, ddl(columns))
 
-    def _picker(self, seeds: DataFrame) -> "_Picker":
-        carried = tuple(name for name in seeds.columns if name not in ("cell", *self.measure.columns))
-        return _Picker(self.measure, self.top_n, self.match, self.skip_self, carried)
+    def within_cells(self, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Search only the candidates in a seed's `cell`. A seed may come once for each of several cells."""
+        best, columns = self._prepare(dict(seeds.dtypes), dict(candidates.dtypes))
+        partial = apply_to_tiles(Side(seeds, "seed_id"), Side(candidates, self.match), best, ddl(columns), TILE_ROWS)
+        return self._merge(partial, best.carried)
 
-    def _scores(self) -> dict[str, str]:
-        return dict.fromkeys(self.measure.outputs, "double") | {"rank": "int"}
+    def _needed(self, candidates: DataFrame) -> DataFrame:
+        return candidates.select(self.match, *self.measure.columns)
 
-    def _columns(self, seeds: DataFrame, candidates: DataFrame) -> dict[str, str]:
-        return columns_of(seeds, self._picker(seeds).carried) | columns_of(candidates, [self.match]) | self._scores()
+    def _prepare(self, seeds: Columns, candidates: Columns) -> tuple["_Picker", Columns]:
+        """The function that runs in the tasks, and the columns that it returns."""
+        carried = {name: kind for name, kind in seeds.items() if name not in ("cell", *self.measure.columns)}
+        scores = dict.fromkeys(self.measure.outputs, "double")
+        picker = _Picker(self.measure, self.top_n, self.match, self.skip_self, tuple(carried))
+        return picker, carried | {self.match: candidates[self.match]} | scores | {"rank": "int"}
 
     def _merge(self, partial: DataFrame, seed: tuple[str, ...]) -> DataFrame:
         ranked = top_per_group(partial, seed, [best_first(self.measure.outputs[0]), self.match], self.top_n)
         return ranked.where("rank <= top_n") if "top_n" in seed else ranked
 
 
+def few_seeds(seeds: DataFrame) -> pa.Table | None:
+    """The seeds, if they prove few and small enough to broadcast."""
+    return collect_if_small(seeds, MAX_BROADCAST_SEEDS)
+
+
+def _types(table: pa.Table) -> Columns:
+    return {field.name: field.dataType.simpleString() for field in from_arrow_schema(table.schema)}
+
+
 @dataclass(frozen=True)
 class _Picker:
     """The part of a search that runs in a task: one batch of seeds against one batch of candidates."""
@@ -118,8 +128,6 @@ class _Picker:
     carried: tuple[str, ...]
 
     def __call__(self, seeds: pa.Table, candidates: pa.Table) -> pa.Table:
-        if not seeds.num_rows or not candidates.num_rows:
-            return pa.table({})
         ids = candidates[self.match].combine_chunks()
         score = self.measure.against(candidates)
         # Less than one unit of a ranked score, and smaller for lower ids.

@@ -12,7 +12,7 @@ from talekin.functions.arrays import as_tables, from_matrix, sum_by_label, to_ma
 from talekin.functions.kmeans import fit_centres
 from talekin.functions.vectors import is_zero
 from talekin.operators.vector_sums import SUMS, add_up
-from talekin.runtime import materialize
+from talekin.runtime import materialize, spread_once
 from talekin.schemas import ddl, empty_frame
 
 MEMBERS = {"work_id": "bigint", "cluster_id": "bigint", "similarity": "double"}
@@ -42,7 +42,7 @@ def find_themes(points: DataFrame, count: int = 32, unsettled: float = 0.015) ->
     that shuffles only a sum per theme and partition. A cluster is named after its lowest work id.
     """
     spark = points.sparkSession
-    points = points.select("work_id", "vector").where(~is_zero("vector"))
+    points = spread_once(points.select("work_id", "vector").where(~is_zero("vector")))
     sample = points.orderBy(F.xxhash64("work_id"), "work_id").limit(count * SAMPLE_PER_THEME).toArrow()
     if not sample.num_rows:
         return Themes(empty_frame(spark, MEMBERS), empty_frame(spark, CENTRES))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talekin.functions.measures import Semantic
-from talekin.operators.cell_index import CENTRES, CellIndex, CellTree, build_index
+from talekin.operators.cell_index import CENTRES, CellIndex, CellTree, all_neighbours, build_index
 from talekin.operators.points import UPDATE_ORDER, screen_updates, winning_updates
-from talekin.operators.recommendations import as_seeds, known_seeds
+from talekin.operators.recommendations import known_seeds
 from talekin.plans.recommenders import Recommender
 from talekin.runtime import materialize
 from talekin.settings import TOP_N, VECTOR_DIMENSIONS, IndexSettings
@@ -30,8 +30,7 @@ def precompute_neighbours(
     recommender: Recommender, root: str, top_n: int = TOP_N, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
     """Publish approximate matches, with true scores, for every work that a recommender holds."""
-    index = build_index(recommender.rows, recommender.measure, top_n, settings)
-    found = index.search(as_seeds(recommender.rows, recommender.measure), top_n)
+    found = all_neighbours(recommender.rows, recommender.measure, top_n, settings)
     return Store(found.sparkSession, root, NEIGHBOUR_TABLES).replace(neighbours=found).read("neighbours")
 
 

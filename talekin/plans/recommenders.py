@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,8 @@ class Recommender:
 
     def recommend(self, work_id: int, top_n: int = TOP_N) -> DataFrame:
         """The `top_n` other works most like one work. Raises UnknownWork if that is not held."""
-        seed = recommendations.as_seeds(self.row_of(work_id), self.measure)
-        return recommendations.with_display(Search(self.measure, top_n).exact(seed, self.rows), self.display)
+        found = Search(self.measure, top_n).for_few(self.seed(work_id), self.rows)
+        return recommendations.with_display(found, self.display)
 
     def recommend_many(self, requested: DataFrame, top_n: int = TOP_N, only: Column | None = None) -> Answers:
         """The same for each `work_id` of a frame. `only` restricts the candidates before they are ranked."""
@@ -58,9 +59,10 @@ class Recommender:
         """Bare ranked ids with unrounded scores, for the requested works that are held."""
         return recommendations.neighbours(requested, self.rows, self.measure, top_n, only)
 
-    def row_of(self, work_id: int) -> DataFrame:
-        row = self.rows.where(F.col("work_id") == work_id)
-        if row.isEmpty():
+    def seed(self, work_id: int) -> pa.Table:
+        """One work's row, as a seed. Raises UnknownWork if there is none."""
+        row = recommendations.as_seeds(self.rows.where(F.col("work_id") == work_id), self.measure).toArrow()
+        if not row.num_rows:
             raise UnknownWork(f"work {work_id} is unknown; {self.remedy}")
         return row
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from talekin.functions.measures import Lexical
@@ -11,7 +12,7 @@ from talekin.functions.metadata import METADATA_TERMS
 from talekin.operators import corpus, features
 from talekin.operators.recommendations import lexical_scores
 from talekin.plans.recommenders import Recommender
-from talekin.runtime import concurrently
+from talekin.runtime import concurrently, materialize
 from talekin.schemas import DISPLAY
 from talekin.settings import ModelSettings
 from talekin.sources.store import Store, Table, Version
@@ -52,6 +53,11 @@ class LexicalModel:
     def vocabulary(self) -> DataFrame:
         return features.joint_vocabulary(self.tag_vocabulary, self.version.read("summary_vocabulary"))
 
+    @cached_property
+    def _collected_vocabularies(self) -> features.Vocabularies:
+        saved = self.tag_vocabulary, self.version.read("summary_vocabulary")
+        return features.Vocabularies(*map(features.collect_vocabulary, saved))
+
     @cached_property
     def matrix(self) -> DataFrame:
         return self.version.read("matrix")
@@ -80,11 +86,11 @@ class LexicalModel:
     def transform(self, records: DataFrame) -> DataFrame:
         """Matrix rows for raw records, under the saved vocabularies and idf. The model does not change."""
         documents = corpus.documents_of_records(records, self.settings.tag_rules)
-        return features.vectorize(documents, self.vocabulary, self.settings.weights)
+        return features.vectorize(documents, self._collected_vocabularies, self.settings.weights)
 
     def scores(self, work_id: int) -> DataFrame:
         """Every work's similarity to one work, itself and zeros included."""
-        scored = lexical_scores(self.recommender.row_of(work_id).toArrow(), self.matrix)
+        scored = lexical_scores(self.recommender.seed(work_id), self.matrix)
         return scored.selectExpr(f"{int(work_id)}L AS seed_id", "*")
 
 
@@ -92,21 +98,23 @@ def train(tables: Tables, root: str, settings: ModelSettings = ModelSettings())
     """Fit the model on all stored works and publish it under `root`, in place of any earlier one."""
     spark = tables.works.sparkSession
     draft = Store(spark, root, MODEL_TABLES).create().edit()
-    documents = corpus.documents(tables, settings.tag_rules)
-    tag_vocabulary, summary_vocabulary, works = concurrently(
+
+    def save(name: str, vocabulary: DataFrame) -> pa.Table:
+        return features.collect_vocabulary(draft.replace(name, vocabulary))
+
+    def gather_and_fit_tags() -> tuple[DataFrame, pa.Table]:
+        gathered = materialize(corpus.documents(tables, settings.tag_rules))
+        return gathered, save("tag_vocabulary", features.fit_tag_vocabulary(gathered, settings))
+
+    (documents, tag_terms), summary_terms, works = concurrently(
         spark,
-        lambda: draft.replace("tag_vocabulary", features.fit_tag_vocabulary(documents, settings)),
-        lambda: draft.replace("summary_vocabulary", features.fit_summary_vocabulary(tables.works, settings)),
+        gather_and_fit_tags,
+        lambda: save("summary_vocabulary", features.fit_summary_vocabulary(tables.works, settings)),
         lambda: draft.replace("display", corpus.display_index(tables.works)).count(),
     )
-    vocabulary = features.joint_vocabulary(tag_vocabulary, summary_vocabulary)
-    _, *vocabulary_sizes = concurrently(
-        spark,
-        lambda: draft.replace("matrix", features.vectorize(documents, vocabulary, settings.weights)),
-        tag_vocabulary.count,
-        summary_vocabulary.count,
-    )
-    draft.publish(settings=settings.to_json(), works=works, block_sizes=[*vocabulary_sizes, len(METADATA_TERMS)])
+    vocabularies = features.Vocabularies(tag_terms, summary_terms)
+    draft.replace("matrix", features.vectorize(documents, vocabularies, settings.weights))
+    draft.publish(settings=settings.to_json(), works=works, block_sizes=[*map(len, vocabularies), len(METADATA_TERMS)])
     model = LexicalModel.load(spark, root)
     log.info("model of %d works by %d features saved", *model.shape)
     return model

@@ -67,16 +67,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's size of a frame; for a plain scan, that of the columns it reads from its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input, or the few files of a stream's batch, out to all cores ahead of costly per-row work.
 
     A large input has enough splits of its own and is returned as it is, without a shuffle.
     """
-    if frame.isStreaming:
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return frame.repartition(cores) if estimated_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else frame
+    is_small = frame.isStreaming or estimated_bytes(frame) < cores * SMALL_INPUT_BYTES_PER_CORE
+    return frame.repartition(cores, *key) if is_small else frame
+
+
+def spread_once(frame: DataFrame) -> DataFrame:
+    """The same for an input that is about to be scanned many times."""
+    dealt = spread(frame)
+    return frame if dealt is frame else materialize(dealt)
 
 
 def collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> pa.Table | None:

@@ -24,9 +24,13 @@ EXPORTED_TABLES = {
 MAX_CAST = 10_000
 
 
+def read_parquet(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    return spark.read.schema(schemas.ddl(columns)).parquet(path)
+
+
 def read_tag_rules(spark: SparkSession, path: str) -> TagRules:
     """The default cleaning rules, with the cast of a Parquet table."""
-    cast = spark.read.schema(schemas.ddl(schemas.CAST_NAME)).parquet(path).take(MAX_CAST + 1)
+    cast = read_parquet(spark, path, schemas.CAST_NAME).take(MAX_CAST + 1)
     if len(cast) > MAX_CAST:
         raise ValueError(f"a cast list holds at most {MAX_CAST} names")
     return TagRules(cast=tuple(sorted(CastMember(*member) for member in cast)))
@@ -55,7 +59,7 @@ class Export:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(EXPORTED_TABLES[name])).parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name), EXPORTED_TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), EXPORTED_TABLES[name])

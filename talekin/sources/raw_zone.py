@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from talekin.functions.times import utc_day
 from talekin.schemas import RAW_WRITE, ddl
-from talekin.sources.export import stream_parquet
+from talekin.sources.export import read_parquet, stream_parquet
 from talekin.sources.files import Folder
 
 # Compaction alone sets `work_id` and `superseded`: whose writes a line stands for, and for how many others.
@@ -45,7 +45,7 @@ class RawZone:
             lines = lines.where(F.col("write_date") >= F.lit(after.astimezone(UTC).date().isoformat()).cast("date"))
         writes = lines.select(*RAW_WRITE)
         if self.history:
-            writes = writes.unionByName(self.spark.read.schema(ddl(RAW_WRITE)).parquet(self.history))
+            writes = writes.unionByName(read_parquet(self.spark, self.history, RAW_WRITE))
         return writes.where(F.col("last_modified") > after) if after else writes
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:

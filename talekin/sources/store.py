@@ -62,6 +62,14 @@ class Store:
         """Write the given tables anew and publish them, creating the store if need be."""
         return self.create().edit().replace_all(tables).publish()
 
+    def compact(self) -> None:
+        """Publish the same rows with each table's upserts folded into one folder. An absent store stays absent."""
+        if not self._versions.names():
+            return
+        latest = self.latest()
+        if layered := {name: latest.read(name).hint("rebalance") for name, own in latest.folders.items() if len(own) > 1}:
+            latest.edit().replace_all(layered).publish()
+
     def _add(self, version: "Version") -> "Version":
         saved = {"number": version.number, "folders": version.folders, "notes": version.notes}
         self._versions.add_text(f"{version.number:010d}.json", json.dumps(saved, indent=1))
@@ -129,13 +137,6 @@ class Draft:
         self._folders[name] = [first, *upserts]
         return self._store._read(name, [written])
 
-    def compact(self) -> "Draft":
-        """Rewrite each table that has upserts as one folder."""
-        for name, folders in list(self._folders.items()):
-            if len(folders) > 1:
-                self.replace(name, self._store._read(name, folders).hint("rebalance"))
-        return self
-
     def publish(self, **notes: Any) -> Version:
         """Make all writes visible at once. Raises FileExistsError if another job published first."""
         return self._store._add(Version(self._store, self.base.number + 1, dict(self._folders), self.notes | notes))

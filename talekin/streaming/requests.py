@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from talekin.operators.cell_index import CellIndex, build_index
 from talekin.operators.lookups import absent_from, join_on_hot_key
 from talekin.operators.requests import screen
-from talekin.operators.search import Search
+from talekin.operators.search import Search, few_seeds
 from talekin.plans.indexing import NEIGHBOUR_TABLES
 from talekin.plans.recommenders import Recommender
 from talekin.runtime import concurrently, materialize
@@ -73,9 +73,9 @@ class _Desk:
         return join_on_hot_key(own, matches, "seed_id").where("rank <= top_n")
 
     def _search(self, seeds: DataFrame, exact: Search) -> DataFrame:
-        scanned = exact.scan_if_few(seeds, self._rows)
-        if scanned is not None:
-            return scanned
+        few = few_seeds(seeds)
+        if few is not None:
+            return exact.for_few(few, self._rows)
         seeds, is_short = materialize(seeds), F.col("top_n") <= LONGEST_INDEXED_LIST
         indexed = self._index.search(seeds.where(is_short), LONGEST_INDEXED_LIST)
         return indexed.unionByName(exact.exact(seeds.where(~is_short), self._rows))
