@@ -17,6 +17,7 @@ from talekin.plans.workspace import Workspace
 from talekin.runtime import build_session
 from talekin.settings import TOP_N, BlockWeights, Intake, ModelSettings, TagRules
 from talekin.sources.export import read_parquet, read_tag_rules
+from talekin.sources.raw_zone import read_object_files
 from talekin.sources.tables import SchemaMismatch, Tables
 from talekin.streaming.refresh import follow_raw_zone
 
@@ -32,6 +33,11 @@ def run_import(workspace: Workspace, options: Options) -> None:
     loading.import_tables(source, workspace.tables)
 
 
+def run_import_raw(workspace: Workspace, options: Options) -> None:
+    """Start the raw zone from a bucket or folder with one works/<id>.json file per record."""
+    workspace.raw_zone.fill(read_object_files(workspace.spark, options.bucket))
+
+
 def run_weekly(workspace: Workspace, options: Options) -> None:
     """Land new and stale works, load the fresh records and embed the corpus; rerun it to resume."""
     intake = Intake(options.run_time, options.pairing, options.language, timedelta(options.refresh_days), options.cap)
@@ -158,6 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--jdbc", type=_assignment, nargs="+", metavar="OPTION=VALUE", help="Spark's JDBC options")
     importing.add_argument("--table", type=_assignment, nargs="+", default=[], metavar="TABLE=NAME_IN_DATABASE")
 
+    command("import-raw", run_import_raw).add_argument("bucket")
+
     week = command("weekly", run_weekly, "--run-time", "--cast", "--sentence-model")
     week.add_argument("--catalog", required=True, help="Parquet table of the crawler's sightings")
     week.add_argument("--pairing", required=True, help="the relationship tag to follow")

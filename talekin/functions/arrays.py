@@ -1,4 +1,4 @@
-"""Moving vectors between Arrow batches and NumPy inside a task."""
+"""Array helpers for the batches that a task holds: conversions between Arrow and NumPy, sums and selection."""
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from talekin.settings import RANKED_PLACES
+
 Arrays = dict[str, np.ndarray]
 
 # The most intermediate numbers that a sparse product holds at a time.
@@ -76,6 +78,27 @@ def bounded_spans(costs: np.ndarray, budget: int = WORKING_SET) -> Iterator[slic
     return (slice(start, stop) for start, stop in zip([0, *cuts], [*cuts, len(costs)]) if stop > start)
 
 
+def ranges(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from `end - length` up to `end`, for one range after another."""
+    return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def best_columns(scores: np.ndarray, precedence: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, column and rank of each row's `wanted` highest scores; minus infinity is never chosen.
+
+    `precedence` numbers the columns from 0. Of scores that are equal for ranking, the lowest number wins.
+    """
+    width = scores.shape[1]
+    badness = np.rint(scores * -(10.0**RANKED_PLACES))
+    badness += precedence / width
+    count = int(np.clip(wanted.max(), 1, width))
+    columns = np.argpartition(badness, count - 1, axis=1)[:, :count]
+    values = np.take_along_axis(badness, columns, axis=1)
+    ranks = values.argsort(axis=1).argsort(axis=1).astype(np.int32) + 1
+    kept = (ranks <= wanted[:, None]) & np.isfinite(values)
+    return np.nonzero(kept)[0], columns[kept], ranks[kept]
+
+
 class Sparse(NamedTuple):
     """The non-zero entries of a matrix with `height` rows."""
 

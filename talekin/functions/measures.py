@@ -9,7 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from talekin.functions.arrays import Sparse, bounded_spans, to_matrix, unit_rows
+from talekin.functions.arrays import Sparse, bounded_spans, ranges, to_matrix, unit_rows
 from talekin.settings import BLOCKS
 
 # Takes seeds and returns one matrix of seeds by candidates for each output of its measure.
@@ -168,7 +168,7 @@ def sparse_product(right: Sparse) -> Callable[[Sparse], np.ndarray]:
         for span in bounded_spans(lengths[left.columns]):
             rows, columns, values, _ = left.pick(span)
             counts = lengths[columns]
-            hits = np.repeat(ends[columns] - np.cumsum(counts), counts) + np.arange(counts.sum())
+            hits = ranges(ends[columns], counts)
             places = np.repeat(rows * right.height, counts) + postings.rows[hits]
             np.add.at(products.ravel(), places, np.repeat(values, counts) * postings.values[hits])
         return products

@@ -4,10 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from talekin.schemas import DISPLAY
-
-# Scores are compared at 9 places, so that the order of additions cannot decide a tie, and shown at 4.
-RANKED_PLACES = 9
-SHOWN_PLACES = 4
+from talekin.settings import RANKED_PLACES, SHOWN_PLACES
 
 _PAYLOAD_DEFAULTS = {"string": "''", "int": "0", "boolean": "false"}
 

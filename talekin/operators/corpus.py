@@ -16,6 +16,9 @@ from talekin.schemas import DISPLAY
 from talekin.settings import TagRules
 from talekin.sources.tables import Tables
 
+# What the lexical model reads of a work besides its tags.
+MODEL_INPUTS = ("summary", "words", "complete", "rating")
+
 MAX_BROADCAST_TAG_BYTES = 8 << 20
 
 
@@ -105,7 +108,7 @@ def embedding_texts_of_corpus(given: DataFrame, rules: TagRules) -> DataFrame:
 def documents(tables: Tables, rules: TagRules) -> DataFrame:
     """What the model reads of each work, with `tag_terms`: every term of its tags, repeats included."""
     links = linked(tables, terms=tag_terms(cleaned_tags("name", rules)))
-    works = spread(tables.works.select("work_id", "summary", "words", "complete", "rating"), "work_id")
+    works = spread(tables.works.select("work_id", *MODEL_INPUTS), "work_id")
     return _with_gathered(works, links, tag_terms=F.flatten(F.collect_list("terms")))
 
 

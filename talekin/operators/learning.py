@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talekin.functions.measures import BlockProduct
 from talekin.functions.metadata import RATINGS
-from talekin.functions.vectors import RANKED_PLACES, best_first, ratio, sparse_dot
+from talekin.functions.vectors import best_first, ratio, sparse_dot
 from talekin.operators.evaluation import SERIES_KEY
 from talekin.operators.features import block_entries
 from talekin.operators.ordering import top_per_group, with_next_row
@@ -15,7 +15,7 @@ from talekin.operators.recommendations import with_features
 from talekin.operators.search import Search
 from talekin.runtime import concurrently, materialize
 from talekin.schemas import empty_frame
-from talekin.settings import BLOCKS, BlockWeights
+from talekin.settings import BLOCKS, RANKED_PLACES, BlockWeights
 
 TAG_PROFILES = {"term": "string", "summary": "map<int,double>"}
 RATING_EVIDENCE = {"block": "string", "idx": "int", "evidence": "array<double>"}

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from talekin.functions.arrays import to_matrix, unit_rows
 from talekin.functions.measures import Hybrid, Lexical, Measure, Reweighted, Semantic, ShelfMean
-from talekin.functions.vectors import RANKED_PLACES, best_first, ratio, shown, sparse_dot, squared_length
+from talekin.functions.vectors import best_first, ratio, shown, sparse_dot, squared_length
 from talekin.operators.features import block_entries
 from talekin.operators.ordering import top_per_group
 from talekin.operators.search import Search
 from talekin.operators.vector_sums import sum_directions
 from talekin.runtime import materialize
 from talekin.schemas import DISPLAY
-from talekin.settings import BLOCKS, TOP_N, BlockWeights
+from talekin.settings import BLOCKS, RANKED_PLACES, TOP_N, BlockWeights
 
 
 def seed_ids(requested: DataFrame) -> DataFrame:
@@ -77,7 +77,10 @@ def explain(matches: DataFrame, matrix: DataFrame, tag_vocabulary: DataFrame) ->
 
 def hybrid(requested: DataFrame, matrix: DataFrame, points: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Rank all works by the mean of both scores, so a work that is second best on each can win."""
-    return neighbours(requested, matrix.join(points.select("work_id", "vector"), "work_id", "left"), Hybrid(), top_n)
+    # Spark takes an array for a few bytes, and would broadcast far too many vectors if left to choose.
+    vectors = points.select("work_id", "vector").hint("merge")
+    seeds = known_seeds(requested, matrix, Lexical()).join(known_seeds(requested, points, Semantic()), "seed_id", "left")
+    return Search(Hybrid(), top_n).exact(seeds, matrix.join(vectors, "work_id", "left"))
 
 
 def weight_sweep(requested: DataFrame, matrix: DataFrame, trials: Sequence[BlockWeights], top_n: int = TOP_N) -> DataFrame:

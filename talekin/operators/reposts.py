@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from talekin.functions.arrays import Arrays, as_tables, from_matrix, runs_of, to_arrays, to_matrix, unit_rows
 from talekin.functions.signatures import Hashing
-from talekin.functions.vectors import RANKED_PLACES, is_zero
+from talekin.functions.vectors import is_zero
 from talekin.operators.components import connected_components, lowest_connected
 from talekin.operators.lookups import join_on_hot_key
 from talekin.operators.ordering import first_per_group
 from talekin.operators.tiles import Side, apply_to_tiles
 from talekin.runtime import concurrently, materialize, spread
+from talekin.settings import RANKED_PLACES
 
 CLOSE = 0.95
 # A bucket with more points than this is crowded, and is divided into parts of about this size.

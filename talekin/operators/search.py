@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from talekin.functions.arrays import as_tables
+from talekin.functions.arrays import as_tables, best_columns, bounded_spans
 from talekin.functions.measures import Measure
-from talekin.functions.vectors import RANKED_PLACES, best_first
+from talekin.functions.vectors import best_first
 from talekin.operators.ordering import top_per_group
 from talekin.operators.tiles import Side, apply_to_tiles
 from talekin.runtime import collect_if_small, materialize, spread
@@ -129,33 +129,20 @@ class _Picker:
 
     def __call__(self, seeds: pa.Table, candidates: pa.Table) -> pa.Table:
         ids = candidates[self.match].combine_chunks()
-        score = self.measure.against(candidates)
-        # Less than one unit of a ranked score, and smaller for lower ids.
-        tie_break = pc.rank(ids).to_numpy() / (len(ids) + 1)
-        own_place = np.full(seeds.num_rows, -1)
-        if self.skip_self:
-            own_place = pc.index_in(seeds["seed_id"], ids).fill_null(-1).to_numpy()
-
-        step, found = max(16, SCORES_AT_A_TIME // len(ids)), []
-        for start in range(0, seeds.num_rows, step):
-            some, own = seeds.slice(start, step), own_place[start : start + step]
-            scores = score(some)
-            badness = np.multiply(scores[0], -(10.0**RANKED_PLACES), dtype=np.float64)
-            np.rint(badness, out=badness)
-            badness += tie_break
-            badness[own >= 0, own[own >= 0]] = np.inf
-            rows, places, ranks = self._least(badness, some)
-            result = {name: some[name].take(rows) for name in self.carried} | {self.match: ids.take(places)}
-            result |= {name: matrix[rows, places].astype(np.float64) for name, matrix in zip(self.measure.outputs, scores)}
-            found.append(pa.table(result | {"rank": ranks}))
-        return pa.concat_tables(found).combine_chunks()
-
-    def _least(self, badness: np.ndarray, seeds: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and rank of the smallest finite values in each row."""
-        wanted = seeds["top_n"].to_numpy() if "top_n" in self.carried else np.array([self.top_n])
-        count = max(1, min(wanted.max(), self.top_n, badness.shape[1]))
-        places = np.argpartition(badness, count - 1, axis=1)[:, :count]
-        values = np.take_along_axis(badness, places, axis=1)
-        ranks = values.argsort(axis=1).argsort(axis=1).astype(np.int32) + 1
-        kept = (ranks <= wanted[:, None]) & np.isfinite(values)
-        return np.nonzero(kept)[0], places[kept], ranks[kept]
+        score, precedence = self.measure.against(candidates), pc.rank(ids).to_numpy() - 1
+        own_place = pc.index_in(seeds["seed_id"], ids).fill_null(-1).to_numpy() if self.skip_self else None
+        wanted = np.full(seeds.num_rows, self.top_n)
+        if "top_n" in self.carried:
+            wanted = np.minimum(wanted, seeds["top_n"].to_numpy())
+
+        found = []
+        for span in bounded_spans(np.full(seeds.num_rows, len(ids)), SCORES_AT_A_TIME):
+            scores = score(seeds[span])
+            if self.skip_self:
+                own = own_place[span]
+                scores[0][own >= 0, own[own >= 0]] = -np.inf
+            rows, places, ranks = best_columns(scores[0], precedence, wanted[span])
+            found.append((rows + span.start, places, ranks, *(matrix[rows, places] for matrix in scores)))
+        rows, places, ranks, *scores = map(np.concatenate, zip(*found))
+        pairs = {name: seeds[name].take(rows) for name in self.carried} | {self.match: ids.take(places)}
+        return pa.table(pairs | dict(zip(self.measure.outputs, scores)) | {"rank": ranks})

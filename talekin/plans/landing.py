@@ -20,21 +20,19 @@ def as_objects(records: DataFrame) -> DataFrame:
 
 
 def land(sightings: DataFrame, zone: RawZone, intake: Intake) -> int:
-    """Write the run's intake to the raw zone and return the number of works landed.
+    """Write the run's intake to the raw zone and return the number of works that the run has landed.
 
     A run lands as one batch named by its time. A restart finds that batch and adds nothing, where
     choosing again would skip the works just landed and take further ones beyond the cap.
     """
     zone.create()
-    if not zone.has_batch(intake.run_time):
-        fresh_writes = zone.read(after=intake.fresh_after)
-        chosen = catalog.choose_intake(catalog.current_works(sightings), fresh_writes, intake)
-        objects = materialize(as_objects(catalog.shape_records(chosen)))
-        if objects.isEmpty():
-            log.info("no work to land")
-            return 0
+    if zone.has_batch(intake.run_time):
+        return zone.read_batch(intake.run_time).count()
+    chosen = catalog.intake_works(sightings, zone.read(after=intake.fresh_after), intake)
+    objects = materialize(as_objects(catalog.shape_records(chosen)))
+    landed = objects.count()
+    if landed:
         zone.add_batch(objects, intake.run_time)
-    landed = zone.read_batch(intake.run_time).count()
     log.info("%d works landed for %s", landed, intake.run_time)
     return landed
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from talekin.functions import metadata
 from talekin.operators import corpus, features, raw, tag_reports
+from talekin.operators.related_terms import related_terms
 from talekin.queries.common import load_this_week, model_settings, trained_model
 from talekin.runtime import concurrently, materialize
-from talekin.schemas import RECORD
 from talekin.settings import ModelSettings
 from talekin.sources.export import Export
 from talekin.sources.tables import Tables
@@ -66,15 +66,16 @@ def top_tag_features(spark: SparkSession, folder: str) -> DataFrame:
 def related_tags(spark: SparkSession, folder: str) -> DataFrame:
     """For every tag term, the ten terms that most typically share its works."""
     documents, vocabulary = _documents_and_tag_vocabulary(Export(spark, folder))
-    return tag_reports.related_terms(documents, materialize(vocabulary))
+    return related_terms(documents, materialize(vocabulary))
 
 
 def transform_new_works(spark: SparkSession, folder: str) -> DataFrame:
     """Features, under the saved model, of the works that have landed but are not stored yet."""
     export = Export(spark, folder)
-    unstored = raw.current_records(export.read("raw_objects")).join(export.read("works"), "work_id", "left_anti")
-    model, records = concurrently(spark, lambda: trained_model(export), lambda: materialize(unstored.selectExpr(*RECORD)))
-    return features.named_features(model.transform(records), model.vocabulary)
+    records = raw.current_records(export.read("raw_objects")).selectExpr("work_id", "tags", *corpus.MODEL_INPUTS)
+    model, landed = concurrently(spark, lambda: trained_model(export), lambda: materialize(records))
+    unstored = landed.join(model.display, "work_id", "left_anti")
+    return features.named_features(model.transform(unstored), model.vocabulary)
 
 
 def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:

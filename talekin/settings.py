@@ -7,6 +7,10 @@ from typing import NamedTuple
 VECTOR_DIMENSIONS = 384
 TOP_N = 10
 
+# Scores are compared at 9 places, so that the order of additions cannot decide a tie, and shown at 4.
+RANKED_PLACES = 9
+SHOWN_PLACES = 4
+
 
 @dataclass(frozen=True)
 class Intake:

@@ -21,6 +21,20 @@ STORED_LINE = RAW_WRITE | {"work_id": "bigint", "superseded": "bigint", "write_d
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"}
 
 
+def read_object_files(spark: SparkSession, root: str) -> DataFrame:
+    """A bucket or folder that holds one file per record, as writes keyed by their paths below `root`.
+
+    Files are opened only if `body` is used, so a listing costs no more than their metadata.
+    """
+    folder = Folder(spark, root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
+    return files.selectExpr(
+        f"substring(path, {len(folder.path.rstrip('/')) + 2}) AS object_key",
+        "modificationTime AS last_modified",
+        "make_valid_utf8(CAST(content AS string)) AS body",
+    )
+
+
 class RawZone:
     """A raw zone under `root`. `history` names a Parquet table of earlier writes that belong to it too."""
 
@@ -77,9 +91,9 @@ class RawZone:
         if self._writes.exists():
             raise FileExistsError(f"{self.root.path} already holds a raw zone")
         pending = self._pending()
-        dated = writes.withColumns({"write_date": utc_day("last_modified"), "batch": F.lit("compacted")})
+        dated = writes.withColumns({"write_date": utc_day("last_modified"), "batch": F.lit("initial")})
         # Rebalancing gives quiet days one file each and splits a busy day over many tasks.
-        by_day = dated.select(*STORED_LINE).hint("rebalance", "write_date")
+        by_day = dated.hint("rebalance", "write_date")
         by_day.write.partitionBy("write_date", "batch").options(**JSON_OPTIONS).json(pending.path)
         pending.move_to(self._writes)
 

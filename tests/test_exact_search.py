@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from talekin.functions.arrays import Sparse, bounded_spans
 from talekin.functions.measures import Semantic, sparse_product
-from talekin.operators import ordering, recommendations, search, tag_reports, tag_walk
+from talekin.operators import ordering, recommendations, related_terms, search, tag_walk
 from talekin.operators.search import Search
 from talekin.operators.vector_sums import sum_directions
 from talekin.plans.recommenders import UnknownWork, semantic_recommender
@@ -123,6 +123,8 @@ def test_the_walk_with_split_tags_and_more_shelves_than_lanes(spark, monkeypatch
     assert rows_of(tag_walk.walk_from_shelves(tables, frame(spark, SHELF_WORK, listed), steps=4)) == expected
 
 
-def test_related_terms_do_not_depend_on_how_works_are_shared_out(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(tag_reports, "TERMS_PER_SHARE", 3)
+def test_related_terms_do_not_depend_on_how_works_are_shared_out(spark, data_dir, monkeypatch, configure):
+    monkeypatch.setattr(related_terms, "STRIPE_CELLS", 1_000)
+    monkeypatch.setattr(related_terms, "WORKS_PER_PART", 30)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     stated_queries()["related_tags"].check(spark, str(data_dir / "sf0.001"))

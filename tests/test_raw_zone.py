@@ -1,5 +1,6 @@
 """Parsing, resolving, landing and compacting raw writes. The broken bodies are made up for these tests."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import date, timedelta
@@ -12,7 +13,7 @@ from talekin.plans import landing
 from talekin.plans.workspace import Workspace
 from talekin.schemas import CATALOG, RAW_WRITE, RECORD
 from talekin.settings import Intake
-from talekin.sources.raw_zone import RawZone
+from talekin.sources.raw_zone import RawZone, read_object_files
 from tests.building import NOW, PAIRING, WEEK_AGO, frame, rows_of, save, sighting, write
 
 BODIES = {
@@ -138,3 +139,15 @@ def test_compaction_keeps_current_records_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(FileExistsError):
         landing.compact(source.raw_zone, once, source.quarantine)
     assert rows_of(source.quarantine.latest().read("rejected_writes"), "object_key", "reason") == [("works/2.json", "bad_value")]
+
+
+def test_a_bucket_with_one_file_per_record_becomes_a_zone(spark, tmp_path):
+    bodies = {"works/1.json": '{\n "work_id": 1,\n "title": "é"\n}', "works/copy of 2.json": "{}", "notes.txt": "x"}
+    (tmp_path / "a bucket" / "works").mkdir(parents=True)
+    for key, body in bodies.items():
+        (tmp_path / "a bucket" / key).write_text(body)
+        os.utime(tmp_path / "a bucket" / key, (0, NOW.timestamp()))
+    zone = RawZone(spark, str(tmp_path / "zone"))
+    zone.fill(read_object_files(spark, str(tmp_path / "a bucket")))
+    assert rows_of(zone.read()) == sorted((key, NOW, body) for key, body in bodies.items())
+    assert rows_of(raw.current_records(zone.read()), "work_id", "title") == [(1, "é")]
