@@ -63,9 +63,11 @@ def run_take_down(workspace: Workspace, options: Options) -> None:
 
 
 def run_compact(workspace: Workspace, options: Options) -> None:
-    """Fold the upserts of the tables and the vectors into single folders, for faster reads."""
-    workspace.tables.compact()
-    workspace.vectors.compact()
+    """Fold the upserts of tables and vectors into single folders, and list the folders no longer in use."""
+    for store in (workspace.tables, workspace.vectors):
+        store.compact()
+        for folder in store.unused_folders():
+            print(folder)
 
 
 def run_train(workspace: Workspace, options: Options) -> None:
@@ -174,7 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
     week.add_argument("--cap", type=int, default=Intake.cap, help="the most works to land")
     week.add_argument("--no-cap", dest="cap", action="store_const", const=None)
 
-    command("follow", run_follow, "--run-time", "--cast", "--sentence-model").add_argument("--files-per-batch", type=int)
+    follow = command("follow", run_follow, "--run-time", "--cast", "--sentence-model")
+    follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+
     command("rebuild", run_rebuild, "--run-time")
     command("take-down", run_take_down).add_argument("orders", help="Parquet table with work_id and tag_id")
     command("compact", run_compact)

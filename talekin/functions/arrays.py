@@ -53,10 +53,13 @@ def as_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def to_arrays(table: pa.Table) -> Arrays:
     """Numeric columns as arrays, and columns of equally long lists as matrices."""
-    return {
-        name: to_matrix(column, column.type.value_type.to_pandas_dtype()) if pa.types.is_list(column.type) else column.to_numpy()
-        for name, column in zip(table.column_names, table.columns)
-    }
+
+    def convert(column: pa.ChunkedArray) -> np.ndarray:
+        if pa.types.is_list(column.type):
+            return to_matrix(column, column.type.value_type.to_pandas_dtype())
+        return column.to_numpy()
+
+    return {name: convert(table[name]) for name in table.column_names}
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[Arrays]]:
@@ -88,15 +91,21 @@ def best_columns(scores: np.ndarray, precedence: np.ndarray, wanted: np.ndarray)
 
     `precedence` numbers the columns from 0. Of scores that are equal for ranking, the lowest number wins.
     """
-    width = scores.shape[1]
-    badness = np.rint(scores * -(10.0**RANKED_PLACES))
-    badness += precedence / width
-    count = int(np.clip(wanted.max(), 1, width))
-    columns = np.argpartition(badness, count - 1, axis=1)[:, :count]
-    values = np.take_along_axis(badness, columns, axis=1)
-    ranks = values.argsort(axis=1).argsort(axis=1).astype(np.int32) + 1
-    kept = (ranks <= wanted[:, None]) & np.isfinite(values)
-    return np.nonzero(kept)[0], columns[kept], ranks[kept]
+    height, width = scores.shape
+    floors = _floors(scores, int(np.clip(wanted.max(), 1, width))) - 10.0**-RANKED_PLACES
+    rows, columns = np.divmod(np.flatnonzero(scores > floors), width)
+    order = np.lexsort((precedence[columns], -scores[rows, columns].round(RANKED_PLACES), rows))
+    ranks = (np.arange(len(rows)) - np.searchsorted(rows, np.arange(height))[rows] + 1).astype(np.int32)
+    kept = ranks <= wanted[rows]
+    return rows[kept], columns[order][kept], ranks[kept]
+
+
+def _floors(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row a value that at least `count` of its scores reach, found among the maxima of groups of columns."""
+    height, width = scores.shape
+    groups = min(width, max(128, 8 * count))
+    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    return np.partition(maxima, -count, axis=1)[:, -count, None]
 
 
 class Sparse(NamedTuple):

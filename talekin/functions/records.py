@@ -62,5 +62,5 @@ def has_misfit(parsed: str) -> Column:
         "string": "schema_of_variant({value}) NOT IN ('STRING', 'VOID')",
         "date": "{value} IS NOT NULL AND (NOT {value} RLIKE r'{day}' OR try_cast({value} AS date) IS NULL)",
     }
-    failed = (checks[kind].format(value=f"{parsed}.{name}", day=_ISO_DAY) for name, kind in RECORD.items() if kind in checks)
-    return F.expr(" OR ".join(failed))
+    checked = {f"{parsed}.{name}": checks[kind] for name, kind in RECORD.items() if kind in checks}
+    return F.expr(" OR ".join(check.format(value=value, day=_ISO_DAY) for value, check in checked.items()))

@@ -40,7 +40,8 @@ class Hashing:
     def apply(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's signature as 64-bit words, and its bucket in each band, numbered across all bands."""
         bits, bands = self.band_bits, self.bands
-        sides = vectors @ np.random.default_rng(0).standard_normal((vectors.shape[1], SIGNATURE_BITS + bands * bits)) > 0
+        planes = np.random.default_rng(0).standard_normal((vectors.shape[1], SIGNATURE_BITS + bands * bits))
+        sides = vectors @ planes > 0
         signatures = np.packbits(sides[:, :SIGNATURE_BITS], axis=1).view(np.int64)
         buckets = sides[:, SIGNATURE_BITS:].reshape(len(vectors), bands, bits) @ (1 << np.arange(bits))
         return signatures, buckets + (np.arange(bands) << bits)

@@ -51,4 +51,5 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if ends:
         nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[lowest_connected(len(nodes), *numbered.reshape(2, -1))]})
+        roots = lowest_connected(len(nodes), *numbered.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})

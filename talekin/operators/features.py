@@ -153,7 +153,8 @@ def feature_coverage(documents: DataFrame, vocabulary: DataFrame, weights: Block
         .groupBy("work_id")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
     )
-    has_block = F.col("tag_tokens_kept") > 0, F.col("summary_terms_kept") > 0, F.greatest(*metadata_features().values()) > 0
+    has_metadata = F.greatest(*metadata_features().values()) > 0
+    has_block = F.col("tag_tokens_kept") > 0, F.col("summary_terms_kept") > 0, has_metadata
     squared_length = sum(F.when(has, weight**2).otherwise(0.0) for has, weight in zip(has_block, weights))
     covered = documents.join(counted, "work_id", "left").fillna(0, list(counts))
     return covered.select("work_id", *counts, squared_length.alias("squared_length"))

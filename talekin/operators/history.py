@@ -16,7 +16,8 @@ def content_versions(writes: DataFrame) -> DataFrame:
     found within slices of the timeline, and one summary row per work and slice joins them up.
     """
     counted = first_per_group(writes, ["work_id", "last_modified"], [F.desc("body")])
-    timeline = counted.select("work_id", F.col("last_modified").alias("valid_from"), F.struct(*CONTENT).alias("content"))
+    content = F.struct(*CONTENT).alias("content")
+    timeline = counted.select("work_id", F.col("last_modified").alias("valid_from"), content)
     runs = _runs_within_slices(in_slices(timeline, ["work_id", "valid_from"]))
     return (
         runs.join(_seams(runs), ["work_id", "slice"])

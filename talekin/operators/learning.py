@@ -93,9 +93,10 @@ def fit_rating_priors(examples: DataFrame) -> DataFrame:
 def fit_rating_evidence(examples: DataFrame) -> DataFrame:
     """Complement naive Bayes (Rennie et al., 2003): a feature speaks for a rating by being rare under the others."""
     entries = block_entries(examples.where("split = 'train'"), "tags", "summary", keep=("rating",))
-    elsewhere = entries.groupBy("block", "idx").agg(
-        *(F.expr(f"sum(IF(rating = '{rating}', 0d, weight)) + {SMOOTHING} AS {flag}") for flag, rating in RATINGS.items())
+    under_other_ratings = (
+        F.expr(f"sum(IF(rating = '{rating}', 0d, weight)) + {SMOOTHING} AS {flag}") for flag, rating in RATINGS.items()
     )
+    elsewhere = entries.groupBy("block", "idx").agg(*under_other_ratings)
     # The window spans one row per feature, which the vocabulary caps bound.
     evidence = ", ".join(f"-ln({flag} / sum({flag}) OVER ())" for flag in RATINGS)
     return elsewhere.selectExpr("block", "idx", f"array({evidence}) AS evidence")
@@ -116,7 +117,8 @@ def predict_ratings(examples: DataFrame, evidence: DataFrame, priors: DataFrame)
         if rating in seen
     )
     predicted = f"array_max(array({choices})).rating" if seen else "CAST(NULL AS string)"
-    return examples.join(totals, "work_id", "left").selectExpr("work_id", "split", "rating", f"{predicted} AS predicted")
+    scored = examples.join(totals, "work_id", "left")
+    return scored.selectExpr("work_id", "split", "rating", f"{predicted} AS predicted")
 
 
 def series_pairs(works: DataFrame) -> DataFrame:

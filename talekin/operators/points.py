@@ -55,7 +55,7 @@ def embedding_actions(texts: DataFrame, earlier_texts: DataFrame, loaded: DataFr
 
     Only `loaded` works can have a new text, so `earlier_texts` need cover no others.
     """
-    before = loaded.select("work_id").join(earlier_texts, "work_id", "left").selectExpr("work_id", "struct(text) AS before")
+    before = loaded.join(earlier_texts, "work_id", "left").selectExpr("work_id", "struct(text) AS before")
     stored = points.select("work_id", F.struct(*DISPLAY).alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "add")
@@ -77,5 +77,6 @@ def winning_updates(screened: DataFrame, points: DataFrame) -> DataFrame:
     """As rows of the vector table, each work's last valid update, unless its point came from a later one."""
     last = first_per_group(screened.where("reason IS NULL"), ["work_id"], [F.desc(name) for name in UPDATE_ORDER])
     applied = points.where("update_id IS NOT NULL").select("work_id", F.struct(*UPDATE_ORDER).alias("applied"))
-    newer = look_up(last, applied, "work_id").where(F.col("applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("applied")))
+    is_newer = F.col("applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("applied"))
+    newer = look_up(last, applied, "work_id").where(is_newer)
     return newer.withColumns(payload() | {"text": F.lit(None).cast("string")}).drop("applied", "reason")

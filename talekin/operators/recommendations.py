@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from talekin.functions.arrays import to_matrix, unit_rows
 from talekin.functions.measures import Hybrid, Lexical, Measure, Reweighted, Semantic, ShelfMean
-from talekin.functions.vectors import best_first, ratio, shown, sparse_dot, squared_length
+from talekin.functions.vectors import ratio, shown, sparse_dot, squared_length
 from talekin.operators.features import block_entries
-from talekin.operators.ordering import top_per_group
 from talekin.operators.search import Search
 from talekin.operators.vector_sums import sum_directions
 from talekin.runtime import materialize
-from talekin.schemas import DISPLAY
+from talekin.schemas import DISPLAY, RECOMMENDATION
 from talekin.settings import BLOCKS, RANKED_PLACES, TOP_N, BlockWeights
 
 
@@ -36,14 +35,14 @@ def neighbours(
     requested: DataFrame, rows: DataFrame, measure: Measure, top_n: int = TOP_N, only: Column | None = None
 ) -> DataFrame:
     """The best other rows for each requested work that is among them. `only` restricts the candidates."""
-    return Search(measure, top_n).exact(known_seeds(requested, rows, measure), rows if only is None else rows.where(only))
+    candidates = rows if only is None else rows.where(only)
+    return Search(measure, top_n).exact(known_seeds(requested, rows, measure), candidates)
 
 
 def with_display(matches: DataFrame, display: DataFrame) -> DataFrame:
     """Matches as a reader sees them: the recommended work's details and a shortened similarity."""
-    title, *details = DISPLAY
     joined = materialize(matches).join(display.select("work_id", *DISPLAY), "work_id")
-    return joined.select("seed_id", "rank", "work_id", title, shown("similarity").alias("similarity"), *details)
+    return joined.withColumn("similarity", shown("similarity")).select(*RECOMMENDATION)
 
 
 def _block_shares(seed: str, work: str) -> dict[str, Column]:
@@ -79,13 +78,18 @@ def hybrid(requested: DataFrame, matrix: DataFrame, points: DataFrame, top_n: in
     """Rank all works by the mean of both scores, so a work that is second best on each can win."""
     # Spark takes an array for a few bytes, and would broadcast far too many vectors if left to choose.
     vectors = points.select("work_id", "vector").hint("merge")
-    seeds = known_seeds(requested, matrix, Lexical()).join(known_seeds(requested, points, Semantic()), "seed_id", "left")
+    seed_vectors = known_seeds(requested, points, Semantic())
+    seeds = known_seeds(requested, matrix, Lexical()).join(seed_vectors, "seed_id", "left")
     return Search(Hybrid(), top_n).exact(seeds, matrix.join(vectors, "work_id", "left"))
 
 
-def weight_sweep(requested: DataFrame, matrix: DataFrame, trials: Sequence[BlockWeights], top_n: int = TOP_N) -> DataFrame:
+def weight_sweep(
+    requested: DataFrame, matrix: DataFrame, trials: Sequence[BlockWeights], top_n: int = TOP_N
+) -> DataFrame:
     """Each seed's lexical matches under each trial's block weights, from a single scan of the matrix."""
-    settings = [F.struct(*(F.lit(weight).alias(f"w_{block}") for block, weight in zip(BLOCKS, trial))) for trial in trials]
+    settings = [
+        F.struct(*(F.lit(weight).alias(f"w_{block}") for block, weight in zip(BLOCKS, trial))) for trial in trials
+    ]
     seeds = known_seeds(requested, matrix, Reweighted()).select(F.inline(F.array(*settings)), "*")
     return Search(Reweighted(), top_n).exact(seeds, matrix)
 
@@ -104,21 +108,20 @@ def for_shelves(shelf_works: DataFrame, matrix: DataFrame, top_n: int = TOP_N) -
         .groupBy("shelf", "block", "idx")
         .agg(F.expr("sum(weight / length) AS total"))
     )
-    entries = "map_from_entries(sort_array(collect_list(struct(idx, total / members)) FILTER (WHERE block = '{0}'))) AS {0}"
-    profiles = sums.join(sizes, "shelf").groupBy("shelf").agg(*(F.expr(entries.format(block)) for block in BLOCKS))
-    # Members may fill the first places, so each shelf asks for that many more.
-    seeds = sizes.join(profiles, "shelf", "left").selectExpr("shelf AS seed_id", f"members + {top_n} AS top_n", *BLOCKS)
-    longest = top_n + (sizes.agg(F.max("members")).first()[0] or 0)
-    found = Search(ShelfMean(), longest, skip_self=False).exact(seeds, matrix).withColumnRenamed("seed_id", "shelf")
-    others = found.join(members, ["shelf", "work_id"], "left_anti")
-    return top_per_group(others, ["shelf"], [best_first("similarity"), "work_id"], top_n).drop("top_n")
+    entries = "sort_array(collect_list(struct(idx, total / members)) FILTER (WHERE block = '{}'))"
+    blocks = (F.map_from_entries(F.expr(entries.format(block))).alias(block) for block in BLOCKS)
+    profiles = sums.join(sizes, "shelf").groupBy("shelf").agg(*blocks)
+    seeds = sizes.join(profiles, "shelf", "left").selectExpr("shelf AS seed_id", "members AS spare", *BLOCKS)
+    search = Search(ShelfMean(), top_n, skip_self=False, barred=members.selectExpr("shelf AS seed_id", "work_id"))
+    return search.exact(seeds, matrix).selectExpr("seed_id AS shelf", "rank", "work_id", "similarity")
 
 
 def similar_authors(requested: DataFrame, points: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """For each author of a requested work, the authors whose works point the most alike on the whole."""
-    credits = points.selectExpr("work_id", "vector", "explode(array_distinct(array_remove(split(authors, ','), ''))) AS author")
-    profiles = materialize(sum_directions(credits, "author"))
-    wanted = credits.join(seed_ids(requested), "work_id", "left_semi").select("author").distinct()
+    authors = F.array_distinct(F.array_remove(F.split("authors", ","), ""))
+    credited = points.select("work_id", "vector", F.explode(authors).alias("author"))
+    profiles = materialize(sum_directions(credited, "author"))
+    wanted = credited.join(seed_ids(requested), "work_id", "left_semi").select("author").distinct()
     seeds = profiles.join(wanted, "author", "left_semi").selectExpr("author AS seed_id", "vector")
     found = materialize(Search(Semantic(), top_n, match="author").exact(seeds, profiles))
     return found.join(profiles, "author").selectExpr("seed_id AS seed_author", "rank", "author", "similarity", "points")
@@ -141,9 +144,11 @@ def diverse(
             picks.append(int(gain.round(RANKED_PLACES).argmax()))
             gains.append(gain[picks[-1]])
         picked = candidates.select(["seed_id", "work_id", "similarity"]).take(picks)
-        return picked.add_column(1, "rank", pa.array(range(1, len(picks) + 1), pa.int32())).append_column("gain", [gains])
+        ranks = pa.array(range(1, len(picks) + 1), pa.int32())
+        return picked.add_column(1, "rank", ranks).append_column("gain", [gains])
 
-    pools = materialize(neighbours(requested, points, Semantic(), pool)).join(points.select("work_id", "vector"), "work_id")
+    nearest = materialize(neighbours(requested, points, Semantic(), pool))
+    pools = nearest.join(points.select("work_id", "vector"), "work_id")
     schema = "seed_id bigint, rank int, work_id bigint, similarity double, gain double"
     return pools.groupBy("seed_id").applyInArrow(pick, schema)
 

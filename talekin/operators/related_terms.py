@@ -42,7 +42,8 @@ def related_terms(documents: DataFrame, tag_vocabulary: DataFrame, top_n: int =
             rows, work = terms[own] // stripes, pc.list_parent_indices(batch["terms"]).to_numpy()[own]
             ends, lengths = np.cumsum(sizes)[work], sizes[work]
             for span in bounded_spans(lengths):
-                np.add.at(counts, np.repeat(rows[span] * width, lengths[span]) + terms[ranges(ends[span], lengths[span])], 1)
+                others = terms[ranges(ends[span], lengths[span])]
+                np.add.at(counts, np.repeat(rows[span] * width, lengths[span]) + others, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"stripe": [stripe], "cells": [cells], "counts": [counts[cells]]})
 
@@ -53,7 +54,7 @@ def related_terms(documents: DataFrame, tag_vocabulary: DataFrame, top_n: int =
             np.add.at(shared.ravel(), batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
         shared[np.arange(len(own)), own] = 0
         similarity = np.where(shared > 0, shared / np.sqrt(np.outer(df[own], df)), -np.inf)
-        rows, others, ranks = best_columns(similarity, np.arange(width), np.array([top_n]))
+        rows, others, ranks = best_columns(similarity, np.arange(width), np.full(len(own), top_n))
         found = own[rows], ranks, others, shared[rows, others], similarity[rows, others]
         yield pa.record_batch(list(found), ["idx", "rank", "other", "shared", "similarity"])
 

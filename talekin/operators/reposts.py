@@ -6,51 +6,55 @@ compared exactly. A crowded bucket is split, never cut short.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.functions.arrays import Arrays, as_tables, from_matrix, runs_of, to_arrays, to_matrix, unit_rows
+from talekin.functions.arrays import Arrays, as_tables, from_matrix, to_matrix, unit_rows
 from talekin.functions.signatures import Hashing
 from talekin.functions.vectors import is_zero
+from talekin.operators.buckets import Buckets, across_parts
 from talekin.operators.components import connected_components, lowest_connected
 from talekin.operators.lookups import join_on_hot_key
 from talekin.operators.ordering import first_per_group
-from talekin.operators.tiles import Side, apply_to_tiles
 from talekin.runtime import concurrently, materialize, spread
 from talekin.settings import RANKED_PLACES
 
 CLOSE = 0.95
-# A bucket with more points than this is crowded, and is divided into parts of about this size.
-PART_ROWS = 2_048
 # The copies of one vector are written out against each other in lists of about this length.
 COPIES_PER_LIST = 256
 
-Compare = Callable[[Arrays, Arrays], Arrays]
+
+class _Hashed(NamedTuple):
+    """The first point of each distinct non-zero vector with its hashes, and every such point's `original`."""
+
+    hashing: Hashing
+    originals: DataFrame
+    copies: DataFrame
 
 
 def close_pairs(points: DataFrame, threshold: float = CLOSE) -> DataFrame:
-    """Pairs of points, `work_a` below `work_b`, whose true cosine reaches the threshold."""
-    hashing, copies, suspects = _screen(points, threshold)
-    compare, schema = partial(_first_meetings, hashing), "a bigint, b bigint, similarity double"
-
-    def pairs_of_originals() -> DataFrame:
-        buckets = _Buckets(suspects)
-        found = buckets.within_parts(compare, schema, crowded_too=False)
-        if buckets.any_crowded:
-            found = found.union(buckets.across_parts(buckets.crowded, buckets.crowded, compare, schema))
-        return materialize(found)
-
-    found, lists = concurrently(points.sparkSession, pairs_of_originals, lambda: _copy_lists(points, copies))
+    """Pairs of points, `work_a` below `work_b`, whose true cosine reaches the threshold.
+
+    The result itself is quadratic in a group of copies. Where such groups are huge, use `close_groups`.
+    """
+    hashed = _hash_points(points, threshold)
+    found, lists = concurrently(
+        points.sparkSession, lambda: _pairs_of_originals(points, hashed), lambda: _copy_lists(points, hashed.copies)
+    )
     with_itself = lists.where("copies > 1").selectExpr("original AS a", "original AS b", "1d AS similarity").distinct()
-    one_list = found.union(with_itself).join(lists.selectExpr("original AS a", "works AS ones"), "a")
-    two_lists = one_list.join(lists.selectExpr("original AS b", "works AS others"), "b").hint("rebalance")
     return (
-        two_lists.selectExpr("a = b AS among_copies", "similarity", "others", "explode(ones) AS one")
+        found.union(with_itself)
+        .join(lists.selectExpr("original AS a", "works AS ones"), "a")
+        .hint("rebalance")
+        .join(lists.selectExpr("original AS b", "works AS others"), "b")
+        .hint("rebalance")
+        .selectExpr("a = b AS among_copies", "similarity", "others", "explode(ones) AS one")
         .selectExpr("*", "explode(others) AS other")
         .where("NOT among_copies OR one.work_id < other.work_id")
         .selectExpr(
@@ -63,27 +67,12 @@ def close_pairs(points: DataFrame, threshold: float = CLOSE) -> DataFrame:
 
 
 def close_groups(points: DataFrame, threshold: float = CLOSE) -> DataFrame:
-    """Each point's group under chains of close pairs, with the most liked point of each marked `is_main`.
-
-    The pairs are never listed: a task reports only enough links to hold its points together, so a
-    huge group of near copies costs about as much per point as a small one.
-    """
-    hashing, copies, suspects = _screen(points, threshold)
-    link, schema = partial(_spanning_links, hashing), "a bigint, b bigint"
-    buckets = _Buckets(suspects.withColumn("component", F.col("work_id")))
-    components = connected_components(buckets.within_parts(link, schema))
-    if buckets.any_crowded:
-        # Within a crowded bucket, two points of its largest component have nothing left to tell.
-        known = buckets.crowded.drop("component").join(components.withColumnRenamed("node", "work_id"), "work_id", "left")
-        known = known.withColumn("component", F.coalesce("component", "work_id"))
-        sizes = known.groupBy("cell", "component").count()
-        largest = first_per_group(sizes, ["cell"], [F.desc("count"), "component"])
-        outsiders = join_on_hot_key(known, largest, ["cell", "component"], "left_anti")
-        components = connected_components(buckets.across_parts(outsiders, known, link, schema).union(components))
-
+    """Each point's group under chains of close pairs, with the most liked point of each marked `is_main`."""
+    hashed = _hash_points(points, threshold)
+    components = _components_of_originals(points, hashed).toDF("original", "component")
     placed = materialize(
         points.select("work_id", "kudos")
-        .join(copies.join(components.withColumnRenamed("node", "original"), "original", "left"), "work_id", "left")
+        .join(hashed.copies.join(components, "original", "left"), "work_id", "left")
         .selectExpr("work_id", "kudos", "coalesce(component, original, work_id) AS component")
     )
     groups = placed.groupBy("component").agg(
@@ -99,63 +88,64 @@ def close_groups(points: DataFrame, threshold: float = CLOSE) -> DataFrame:
     )
 
 
-def _screen(points: DataFrame, threshold: float) -> tuple[Hashing, DataFrame, DataFrame]:
-    """The hashing, each non-zero point's `original` among equal vectors, and the originals that may have a partner."""
+def _hash_points(points: DataFrame, threshold: float) -> _Hashed:
     hashing = Hashing(threshold, points.count())
-    vectors = points.select("work_id", "vector")
+    vectors = spread(points.select("work_id", "vector").where(~is_zero("vector")))
     schema = "work_id bigint, digest binary, signature array<bigint>, cells array<bigint>"
-    hashed = materialize(spread(vectors.where(~is_zero("vector"))).mapInArrow(partial(_hash, hashing), schema))
+    hashed = materialize(vectors.mapInArrow(partial(_hash, hashing), schema))
     originals = materialize(first_per_group(hashed, ["digest"], ["work_id"]))
     copies = hashed.join(originals.selectExpr("digest", "work_id AS original"), "digest").select("work_id", "original")
+    return _Hashed(hashing, originals, copies)
 
-    buckets, notice = _Buckets(originals.drop("digest"), keep_cells=False), partial(_with_plausible_partner, hashing)
-    noticed = materialize(buckets.within_parts(notice, "work_id bigint").distinct())
+
+def _suspects(points: DataFrame, hashed: _Hashed) -> DataFrame:
+    """The originals that share a bucket with a similar signature, once per bucket and with their vectors."""
+    notice, schema = partial(_with_plausible_partner, hashed.hashing), "work_id bigint"
+    buckets = Buckets(hashed.originals.selectExpr("work_id", "signature", "explode(cells) AS cell"))
+    noticed = materialize(buckets.within_parts(notice, schema).distinct())
     if buckets.any_crowded:
         unnoticed = buckets.crowded.join(noticed, "work_id", "left_anti")
-        noticed = materialize(buckets.across_parts(unnoticed, buckets.crowded, notice, "work_id bigint").union(noticed))
-    return hashing, copies, originals.select("work_id", "cells").join(vectors, "work_id").join(noticed, "work_id", "left_semi")
-
-
-class _Buckets:
-    """Points, each once for every bucket in its `cells`."""
-
-    def __init__(self, points: DataFrame, keep_cells: bool = True):
-        members = points.withColumn("cell", F.explode("cells"))
-        members = members if keep_cells else members.drop("cells")
-        sizes = members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {PART_ROWS}) AS parts"))
-        crowded_cells = materialize(sizes.where("parts > 1"))
-        self._members = members.join(crowded_cells, "cell", "left")
-        self.crowded = self._members.where("parts IS NOT NULL").drop("parts")
-        self.any_crowded = not crowded_cells.isEmpty()
-
-    def within_parts(self, compare: Compare, schema: str, crowded_too: bool = True) -> DataFrame:
-        """Compare each bucket, or each part of a crowded one, with itself."""
+        noticed = materialize(across_parts(unnoticed, buckets.crowded, notice, schema).distinct().union(noticed))
+    vectors, cells = (rows.join(noticed, "work_id", "left_semi") for rows in (points, hashed.originals))
+    suspects = cells.join(vectors.hint("merge"), "work_id")
+    return suspects.selectExpr("work_id", "vector", "cells", "explode(cells) AS cell")
 
-        def compare_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parts in runs_of(batches, "part"):
-                if found := [compare(part, part) for part in parts if len(part["work_id"]) > 1]:
-                    yield pa.record_batch({name: np.concatenate([some[name] for some in found]) for name in found[0]})
 
-        members = self._members if crowded_too else self._members.where("parts IS NULL")
-        parts = members.withColumn("part", F.expr("xxhash64(cell, pmod(xxhash64(cell, work_id), parts))")).drop("parts")
-        return parts.repartition("part").sortWithinPartitions("part").mapInArrow(compare_each, schema)
+def _pairs_of_originals(points: DataFrame, hashed: _Hashed) -> DataFrame:
+    compare, schema = partial(_first_meetings, hashed.hashing), "a bigint, b bigint, similarity double"
+    buckets = Buckets(_suspects(points, hashed))
+    found = buckets.within_parts(compare, schema, crowded_too=False)
+    if buckets.any_crowded:
+        found = found.union(across_parts(buckets.crowded, buckets.crowded, compare, schema))
+    return materialize(found)
 
-    @staticmethod
-    def across_parts(some: DataFrame, others: DataFrame, compare: Compare, schema: str) -> DataFrame:
-        """Compare some members of crowded buckets with all others of the same bucket."""
 
-        def compare_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-            return pa.table(compare(to_arrays(left), to_arrays(right)))
+def _components_of_originals(points: DataFrame, hashed: _Hashed) -> DataFrame:
+    """The components that the close pairs form, found without listing those pairs.
 
-        return apply_to_tiles(Side(some, "work_id"), Side(others, "work_id"), compare_tile, schema, PART_ROWS)
+    A task reports only enough links to hold its points together, so a huge group of near copies costs
+    about as much per point as a small one.
+    """
+    link, schema = partial(_spanning_links, hashed.hashing), "a bigint, b bigint"
+    buckets = Buckets(_suspects(points, hashed).drop("cells").withColumn("component", F.col("work_id")))
+    components = connected_components(buckets.within_parts(link, schema))
+    if not buckets.any_crowded:
+        return components
+    members = buckets.crowded.join(components.toDF("work_id", "joined"), "work_id", "left").selectExpr(
+        "work_id", "vector", "cell", "coalesce(joined, component) AS component"
+    )
+    # Between two points of a bucket's largest component there is nothing left to find.
+    largest = first_per_group(members.groupBy("cell", "component").count(), ["cell"], [F.desc("count"), "component"])
+    outsiders = join_on_hot_key(members, largest, ["cell", "component"], "left_anti")
+    return connected_components(across_parts(outsiders, members, link, schema).union(components))
 
 
 def _copy_lists(points: DataFrame, copies: DataFrame) -> DataFrame:
     """The `works` behind each original, in lists of bounded length, and the number of its `copies`."""
     counted = join_on_hot_key(copies, copies.groupBy("original").agg(F.count("*").alias("copies")), "original")
-    share = F.expr(f"pmod(xxhash64(work_id), ceil(copies / {COPIES_PER_LIST})) AS share")
-    credited = counted.join(points.select("work_id", "authors"), "work_id")
-    return materialize(credited.groupBy("original", "copies", share).agg(F.expr("collect_list(struct(work_id, authors)) AS works")))
+    share = F.pmod(F.xxhash64("work_id"), F.ceil(F.col("copies") / COPIES_PER_LIST)).alias("share")
+    shares = counted.join(points.select("work_id", "authors"), "work_id").groupBy("original", "copies", share)
+    return materialize(shares.agg(F.collect_list(F.struct("work_id", "authors")).alias("works")))
 
 
 def _hash(hashing: Hashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

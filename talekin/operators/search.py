@@ -37,12 +37,16 @@ class Search:
     Seeds have a `seed_id`, candidates an id in the column `match`, and both have the measure's columns.
     Further seed columns are carried into the result and tell seeds apart; one named `top_n` lowers the
     count for its seed. Results have these, `match`, the measure's outputs and a `rank` from 1.
+
+    `barred` lists pairs of `seed_id` and `match` to leave out. Seeds then need a column `spare` that
+    counts their barred pairs, so that each batch keeps enough other candidates.
     """
 
     measure: Measure
     top_n: int = TOP_N
     match: str = "work_id"
     skip_self: bool = True
+    barred: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.top_n < 1:
@@ -53,8 +57,8 @@ class Search:
         few = few_seeds(seeds)
         if few is not None:
             return self.for_few(few, candidates)
-        one_cell = F.lit(0).alias("cell")
-        return self.within_cells(materialize(seeds).select("*", one_cell), self._needed(candidates).select("*", one_cell))
+        sides = materialize(seeds), self._needed(candidates)
+        return self.within_cells(*(side.withColumn("cell", F.lit(0)) for side in sides))
 
     def for_few(self, seeds: pa.Table, candidates: DataFrame) -> DataFrame:
         """Broadcast seeds whose size the caller has bounded. Candidates are scanned where they lie."""
@@ -85,7 +89,8 @@ class Search:
             for batch in as_tables(batches):
                 yield from best(batch, shared.value).to_batches()
 
-        return seeds.mapInArrow(scan, ddl(columns))
+        found = seeds.mapInArrow(scan, ddl(columns))
+        return found if self.barred is None else self._merge(found, best.carried)
 
     def within_cells(self, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
         """Search only the candidates in a seed's `cell`. A seed may come once for each of several cells."""
@@ -104,6 +109,8 @@ class Search:
         return picker, carried | {self.match: candidates[self.match]} | scores | {"rank": "int"}
 
     def _merge(self, partial: DataFrame, seed: tuple[str, ...]) -> DataFrame:
+        if self.barred is not None:
+            partial = partial.join(self.barred, ["seed_id", self.match], "left_anti")
         ranked = top_per_group(partial, seed, [best_first(self.measure.outputs[0]), self.match], self.top_n)
         return ranked.where("rank <= top_n") if "top_n" in seed else ranked
 
@@ -134,6 +141,8 @@ class _Picker:
         wanted = np.full(seeds.num_rows, self.top_n)
         if "top_n" in self.carried:
             wanted = np.minimum(wanted, seeds["top_n"].to_numpy())
+        if "spare" in self.carried:
+            wanted += seeds["spare"].to_numpy()
 
         found = []
         for span in bounded_spans(np.full(seeds.num_rows, len(ids)), SCORES_AT_A_TIME):

@@ -1,5 +1,7 @@
 """Personalised PageRank over the graph of works and their tags."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,30 @@ from talekin.sources.tables import Tables
 WORKS_PER_PART = 4_096
 # This many shelves walk together, as columns of one row, and share each pass over the links.
 LANES = 8
-STEPS_PER_CHECKPOINT = 3
+STEPS_PER_CHECKPOINT = 2
 MASS_PLACES = 12
 
 _MASSES = [f"mass_{lane}" for lane in range(LANES)]
 
 
+class _Graph(NamedTuple):
+    """The links as lists both ways: the `tags` of each work, and the `works` in each `part` of each tag."""
+
+    work_tags: DataFrame
+    tag_works: DataFrame
+
+    def pass_on(self, masses: DataFrame, share: float) -> DataFrame:
+        """Move a share of the works' masses to their tags and on to those tags' works, as rows yet to be summed."""
+        given = masses.join(self.work_tags, "work_id").selectExpr("group", "tags", *_scaled("1 / size(tags)"))
+        return (
+            _summed(given.selectExpr("group", "inline(tags)", *_MASSES), "tag_id", "parts")
+            .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+            .join(self.tag_works, ["tag_id", "part"])
+            .selectExpr("group", "works", *_scaled(f"{share}d / degree"))
+            .selectExpr("group", "explode(works) AS work_id", *_MASSES)
+        )
+
+
 def walk_from_shelves(
     tables: Tables, shelf_works: DataFrame, top_n: int = TOP_N, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
@@ -29,52 +49,45 @@ def walk_from_shelves(
     In a step each work splits its mass among its tags and each tag among its works, and the share
     `restart` of all mass returns to the shelf.
     """
-    spark = shelf_works.sparkSession
-    links = _links(tables)
-    work_tags = links.groupBy("work_id").agg(F.expr("collect_list(struct(tag_id, parts)) AS tags"))
-    tag_works = links.groupBy("tag_id", "part", "degree").agg(F.collect_list("work_id").alias("works"))
-    shelves, work_tags, tag_works = concurrently(
-        spark, lambda: _lanes(shelf_works), lambda: materialize(work_tags), lambda: materialize(tag_works)
-    )
-    members = shelf_works.select("shelf", "work_id").distinct().join(work_tags, "work_id", "left_semi")
-    start = materialize(_start_masses(members, shelves))
-    returning = start.selectExpr("crew", "work_id", *_scaled(f"{restart}d"))
+    graph, lanes = concurrently(shelf_works.sparkSession, lambda: _build_graph(tables), lambda: _lanes(shelf_works))
+    members = shelf_works.select("shelf", "work_id").distinct().join(graph.work_tags, "work_id", "left_semi")
+    start = materialize(_start_masses(members, lanes))
+    returning = start.selectExpr("group", "work_id", *_scaled(f"{restart}d"))
 
     masses = start
     for step in range(1, steps + 1):
-        given = masses.join(work_tags, "work_id").selectExpr("crew", "tags", *_scaled("1 / size(tags)"))
-        at_tags = _summed(given.selectExpr("crew", "inline(tags)", *_MASSES), "tag_id", "parts")
-        at_parts = at_tags.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").join(tag_works, ["tag_id", "part"])
-        passed = at_parts.selectExpr("crew", "works", *_scaled(f"(1 - {restart}d) / degree"))
-        masses = _summed(passed.selectExpr("crew", "explode(works) AS work_id", *_MASSES).union(returning), "work_id")
-        if step % STEPS_PER_CHECKPOINT == 0:
+        masses = _summed(graph.pass_on(masses, 1 - restart).union(returning), "work_id")
+        if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
             masses = materialize(masses)
 
-    by_lane = masses.selectExpr("crew", "work_id", f"posexplode(array({', '.join(_MASSES)})) AS (lane, mass)")
-    reached = by_lane.where("mass > 0").join(shelves, ["crew", "lane"]).join(members, ["shelf", "work_id"], "left_anti")
+    by_lane = masses.select("group", "work_id", F.posexplode(F.array(*_MASSES)).alias("lane", "mass"))
+    reached = by_lane.where("mass > 0").join(lanes, ["group", "lane"]).join(members, ["shelf", "work_id"], "left_anti")
     ranked = top_per_group(reached, ["shelf"], [best_first("mass", MASS_PLACES), "work_id"], top_n)
     return ranked.select("shelf", "rank", "work_id", "mass")
 
 
-def _links(tables: Tables) -> DataFrame:
-    """The links whose work and tag exist, with the tag's `degree`, its number of `parts` and the link's `part`."""
+def _build_graph(tables: Tables) -> _Graph:
+    """The graph of the links whose work and tag exist. A tag's `degree` is its number of works."""
     links = links_with_tag(tables.work_tags, tables.tag_names).join(tables.works, "work_id", "left_semi")
     degrees = links.groupBy("tag_id").agg(
-        F.count("*").alias("degree"), F.expr(f"CAST(ceil(count(*) / {WORKS_PER_PART}) AS int) AS parts")
+        F.count("*").alias("degree"), F.ceil(F.count("*") / WORKS_PER_PART).cast("int").alias("parts")
     )
-    return join_on_hot_key(links, degrees, "tag_id").selectExpr("*", "pmod(hash(work_id), parts) AS part")
+    links = join_on_hot_key(links, degrees, "tag_id").withColumn("part", F.pmod(F.hash("work_id"), "parts"))
+    work_tags = links.groupBy("work_id").agg(F.collect_list(F.struct("tag_id", "parts")).alias("tags"))
+    tag_works = links.groupBy("tag_id", "part", "degree").agg(F.collect_list("work_id").alias("works"))
+    return _Graph(*concurrently(links.sparkSession, lambda: materialize(work_tags), lambda: materialize(tag_works)))
 
 
 def _lanes(shelf_works: DataFrame) -> DataFrame:
-    """Each shelf's `crew`, the group of shelves it walks with, and its `lane` within that."""
-    numbered = number_rows(shelf_works.select("shelf").distinct(), ["shelf"])
-    return materialize(numbered.selectExpr("shelf", f"(rank - 1) DIV {LANES} AS crew", f"int((rank - 1) % {LANES}) AS lane"))
+    """For each shelf, the `group` of shelves that it walks with and its `lane` within that."""
+    numbered = number_rows(shelf_works.select("shelf").distinct(), ["shelf"]).selectExpr("shelf", "rank - 1 AS at")
+    return materialize(numbered.selectExpr("shelf", f"at DIV {LANES} AS group", f"int(at % {LANES}) AS lane"))
 
 
 def _start_masses(members: DataFrame, shelves: DataFrame) -> DataFrame:
     placed = members.join(members.groupBy("shelf").count().join(shelves, "shelf"), "shelf")
     in_lanes = (f"IF(lane = {lane}, 1 / count, 0d) AS {mass}" for lane, mass in enumerate(_MASSES))
-    return _summed(placed.selectExpr("crew", "work_id", *in_lanes), "work_id")
+    return _summed(placed.selectExpr("group", "work_id", *in_lanes), "work_id")
 
 
 def _scaled(factor: str) -> list[str]:
@@ -82,4 +95,4 @@ def _scaled(factor: str) -> list[str]:
 
 
 def _summed(rows: DataFrame, *node: str) -> DataFrame:
-    return rows.groupBy("crew", *node).sum(*_MASSES).toDF("crew", *node, *_MASSES)
+    return rows.groupBy("group", *node).sum(*_MASSES).toDF("group", *node, *_MASSES)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,14 @@ class Themes:
     centres: DataFrame
 
 
+class _Pass(NamedTuple):
+    """The sum and number of the points nearest to each centre, and how many the earlier centres put elsewhere."""
+
+    sums: np.ndarray
+    sizes: np.ndarray
+    movers: int
+
+
 def find_themes(points: DataFrame, count: int = 32, unsettled: float = 0.015) -> Themes:
     """Cluster the non-zero vectors until at most the share `unsettled` is nearer to another centre.
 
@@ -43,25 +52,12 @@ def find_themes(points: DataFrame, count: int = 32, unsettled: float = 0.015) ->
     """
     spark = points.sparkSession
     points = spread_once(points.select("work_id", "vector").where(~is_zero("vector")))
-    sample = points.orderBy(F.xxhash64("work_id"), "work_id").limit(count * SAMPLE_PER_THEME).toArrow()
-    if not sample.num_rows:
+    centres = _first_centres(points, count)
+    if not len(centres):
         return Themes(empty_frame(spark, MEMBERS), empty_frame(spark, CENTRES))
 
-    # `dividing` assigns the points; `centres` are the means of that assignment once a pass has computed them.
-    dividing, sums = None, None
-    centres = fit_centres(unit_rows(to_matrix(sample["vector"])), count, SAMPLE_PASSES)
-    for _ in range(MAX_PASSES):
-        next_sums, sizes, movers = _assign_and_sum(points, centres, dividing)
-        if dividing is not None and movers <= unsettled * sizes.sum():
-            break
-        dividing, sums = centres[sizes > 0], next_sums[sizes > 0]
-        centres = unit_rows(sums)
-        if len(centres) < count and len(outliers := _worst_served(points, centres, count - len(centres))):
-            dividing, centres = None, np.vstack([centres, outliers])
-    else:
-        raise RuntimeError(f"the themes did not settle in {MAX_PASSES} passes")
-
-    assigned = materialize(_assign(points, dividing, centres))
+    dividing, sums = _settle(points, centres, count, unsettled)
+    assigned = materialize(_assign(points, dividing, unit_rows(sums)))
     names = assigned.groupBy("theme").agg(F.min("work_id").alias("cluster_id"), F.count("*").alias("size"))
     totals = spark.createDataFrame(pa.table({"theme": np.arange(len(sums)), "total": from_matrix(sums)}))
     return Themes(
@@ -70,9 +66,34 @@ def find_themes(points: DataFrame, count: int = 32, unsettled: float = 0.015) ->
     )
 
 
-def _assign_and_sum(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sum and count the points nearest to each centre, and count those that `earlier` placed elsewhere."""
+def _settle(points: DataFrame, centres: np.ndarray, count: int, unsettled: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres that divide the points in a settled way, and the sum of each resulting theme.
+
+    A pass both tries the current centres and checks the division before, whose means they are.
+    """
+    dividing, sums = None, None
+    for _ in range(MAX_PASSES):
+        result = _run_pass(points, centres, dividing)
+        if dividing is not None and result.movers <= unsettled * result.sizes.sum():
+            return dividing, sums
+        dividing, sums = centres[result.sizes > 0], result.sums[result.sizes > 0]
+        centres = unit_rows(sums)
+        if len(centres) < count and len(outliers := _worst_served(points, centres, count - len(centres))):
+            dividing, centres = None, np.vstack([centres, outliers])
+    raise RuntimeError(f"the themes did not settle in {MAX_PASSES} passes")
+
+
+def _first_centres(points: DataFrame, count: int) -> np.ndarray:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [to_matrix(batch["vector"]) for batch in as_tables(batches)]:
+            centres = fit_centres(unit_rows(np.vstack(parts)), count, SAMPLE_PASSES)
+            yield pa.record_batch({"centre": from_matrix(centres)})
+
+    sample = points.orderBy(F.xxhash64("work_id"), "work_id").limit(count * SAMPLE_PER_THEME)
+    return to_matrix(sample.mapInArrow(fit, "centre array<double>").toArrow()["centre"])
+
 
+def _run_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> _Pass:
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, sizes = np.zeros((len(centres) + 1, centres.shape[1])), np.zeros(len(centres) + 1, np.int64)
         for batch in as_tables(batches):
@@ -85,9 +106,10 @@ def _assign_and_sum(points: DataFrame, centres: np.ndarray, earlier: np.ndarray
         themes = np.append(np.arange(len(centres)), _MOVERS)
         yield pa.record_batch({"theme": themes, "vector": from_matrix(sums), "points": sizes})
 
-    totals = add_up(points.mapInArrow(sum_partition, ddl({"theme": "bigint"} | SUMS)), "theme").toArrow().sort_by("theme")
+    partial_sums = points.mapInArrow(sum_partition, ddl({"theme": "bigint"} | SUMS))
+    totals = add_up(partial_sums, "theme").toArrow().sort_by("theme")
     movers, *sizes = totals["points"].to_pylist()
-    return to_matrix(totals["vector"])[1:], np.array(sizes), movers
+    return _Pass(to_matrix(totals["vector"])[1:], np.array(sizes), movers)
 
 
 def _assign(points: DataFrame, dividing: np.ndarray, centres: np.ndarray) -> DataFrame:

@@ -66,7 +66,8 @@ def tag_ids(tag_names: DataFrame, named: DataFrame) -> DataFrame:
     names = named.select("name").distinct()
     stored = look_up(names, tag_names, "name").groupBy("name").agg(F.min("id").alias("id"))
     is_new = F.col("id").isNull()
-    return stored.select("name", F.coalesce("id", _new_id(tag_names, "name", is_new)).alias("tag_id"), is_new.alias("is_new"))
+    tag_id = F.coalesce("id", _new_id(tag_names, "name", is_new))
+    return stored.select("name", tag_id.alias("tag_id"), is_new.alias("is_new"))
 
 
 def links_with_tag(work_tags: DataFrame, tag_names: DataFrame) -> DataFrame:

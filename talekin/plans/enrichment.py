@@ -8,7 +8,10 @@ from talekin.runtime import materialize
 from talekin.sources.store import Store, Table
 
 THEME_TABLES = {"members": Table(themes.MEMBERS), "centres": Table(themes.CENTRES)}
-LATENT_TABLES = {"directions": Table(latent.DIRECTIONS), "vectors": Table({"work_id": "bigint", "vector": "array<float>"})}
+LATENT_TABLES = {
+    "directions": Table(latent.DIRECTIONS),
+    "vectors": Table({"work_id": "bigint", "vector": "array<float>"}),
+}
 TAG_SUGGESTER_TABLES = {"profiles": Table(learning.TAG_PROFILES)}
 RATING_MODEL_TABLES = {"evidence": Table(learning.RATING_EVIDENCE), "priors": Table(learning.RATING_PRIORS)}
 
@@ -16,7 +19,8 @@ RATING_MODEL_TABLES = {"evidence": Table(learning.RATING_EVIDENCE), "priors": Ta
 def assign_themes(points: DataFrame, root: str, count: int = 32) -> DataFrame:
     """Cluster the points, save the centres and the members, and return the members."""
     found = themes.find_themes(points, count)
-    return Store(points.sparkSession, root, THEME_TABLES).replace(members=found.members, centres=found.centres).read("members")
+    saved = Store(points.sparkSession, root, THEME_TABLES).replace(members=found.members, centres=found.centres)
+    return saved.read("members")
 
 
 def learn_latent_vectors(model: LexicalModel, root: str, dimensions: int = 32) -> DataFrame:

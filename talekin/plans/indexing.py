@@ -11,16 +11,15 @@ from talekin.operators.points import UPDATE_ORDER, screen_updates, winning_updat
 from talekin.operators.recommendations import known_seeds
 from talekin.plans.recommenders import Recommender
 from talekin.runtime import materialize
+from talekin.schemas import MATCH, VECTOR_UPDATE
 from talekin.settings import TOP_N, VECTOR_DIMENSIONS, IndexSettings
 from talekin.sources.store import Store, Table, Version
 
-NEIGHBOUR_TABLES = {
-    "neighbours": Table({"seed_id": "bigint", "rank": "int", "work_id": "bigint", "similarity": "double"}),
-}
+NEIGHBOUR_TABLES = {"neighbours": Table(MATCH)}
 INDEX_TABLES = {
     "centres": Table(CENTRES),
     "members": Table(
-        {"work_id": "bigint", "cell": "bigint", "vector": "array<float>", "written_at": "timestamp", "update_id": "bigint"},
+        {name: VECTOR_UPDATE[name] for name in ("work_id", "vector", *UPDATE_ORDER)} | {"cell": "bigint"},
         key=("work_id",),
     ),
 }
@@ -71,7 +70,7 @@ class VectorIndex:
         """Approximate matches for each requested work that the index holds."""
         cells = self._cells()
         found = cells.search(materialize(known_seeds(requested, cells.members, Semantic())), top_n)
-        return found.select(*NEIGHBOUR_TABLES["neighbours"].columns)
+        return found.select(*MATCH)
 
     def _cells(self) -> CellIndex:
         centres, notes = self.version.read("centres"), self.version.notes

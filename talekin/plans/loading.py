@@ -67,25 +67,29 @@ def write_works(draft: Draft, records: DataFrame, run_time: datetime) -> None:
     )
 
 
-def write_tags(draft: Draft, named: DataFrame) -> DataFrame:
-    """Add the unseen ones of some names, and return the `tag_id` of each."""
-    ids = materialize(upserts.tag_ids(draft.base.read("tag_names"), named))
-    draft.upsert("tag_names", ids.where("is_new").selectExpr("tag_id AS id", "name"))
-    return ids
+def assign_tag_ids(draft: Draft, named: DataFrame) -> DataFrame:
+    """The stored or new `tag_id` of each name. It is written out, so that a join on a hot name can be split."""
+    return materialize(upserts.tag_ids(draft.base.read("tag_names"), named))
 
 
-def write_links(draft: Draft, links: DataFrame) -> None:
-    """Give each work that has any of these links exactly these.
+def write_tags(draft: Draft, tag_ids: DataFrame) -> None:
+    """Add the names that were assigned new ids."""
+    draft.upsert("tag_names", tag_ids.where("is_new").selectExpr("tag_id AS id", "name"))
+
+
+def write_links(draft: Draft, named: DataFrame, tag_ids: DataFrame) -> None:
+    """Link each work that is named with any tag to exactly those tags.
 
     Imported links may point to missing tags, and a new tag that is given such an id would inherit
     them. The first load therefore rewrites the table without them; later ones write only their own.
     """
+    links = named.join(tag_ids, "name").select("work_id", "tag_id")
     if draft.notes.get(_LINKS_SOUND):
         draft.upsert("work_tags", links)
         return
     sound = upserts.links_with_tag(draft.base.read("work_tags"), draft.base.read("tag_names"))
-    links = links.select("work_id", "tag_id")
-    draft.replace("work_tags", links.unionByName(sound.join(links.select("work_id").distinct(), "work_id", "left_anti")))
+    untouched = sound.join(named.select("work_id").distinct(), "work_id", "left_anti")
+    draft.replace("work_tags", links.unionByName(untouched))
     draft.notes[_LINKS_SOUND] = True
 
 
@@ -95,8 +99,8 @@ def write_records(
     """Write the works of `records` and the links in `named`. Tags are added for `all_names`, or for those links."""
 
     def write_tags_and_links() -> None:
-        ids = write_tags(draft, named if all_names is None else all_names)
-        write_links(draft, named.join(ids, "name"))
+        ids = assign_tag_ids(draft, named if all_names is None else all_names)
+        concurrently(records.sparkSession, lambda: write_tags(draft, ids), lambda: write_links(draft, named, ids))
 
     concurrently(records.sparkSession, lambda: write_works(draft, records, run_time), write_tags_and_links)
 

@@ -39,21 +39,40 @@ def open_vectors(store: Store, dimensions: int = VECTOR_DIMENSIONS, existing: st
     return version
 
 
-def embed_corpus(corpus: Tables | DataFrame, rules: TagRules, encoder: Encoder, store: Store, **notes: Any) -> Upsert:
-    """Encode every work of the stored tables, or of a frame shaped like their corpus, and upsert its point."""
+def embed_corpus(tables: Tables, rules: TagRules, encoder: Encoder, store: Store, **notes: Any) -> Upsert:
+    """Encode every stored work and upsert its point.
+
+    That replaces nearly the whole table, so it is written anew, together with the few points that have
+    no work, and later reads need not skip the old ones.
+    """
     draft = open_vectors(store, encoder.dimensions).edit()
-    texts = embedding_texts(corpus, rules) if isinstance(corpus, Tables) else embedding_texts_of_corpus(corpus, rules)
-    upserted = draft.upsert("points", points.encoded_points(texts, encoder)).count()
+    stored = draft.base.read("points")
+    leftover, upserted = concurrently(
+        store.spark,
+        lambda: materialize(stored.select("work_id").join(tables.works, "work_id", "left_anti")),
+        tables.works.count,
+    )
+    encoded = points.encoded_points(embedding_texts(tables, rules), encoder)
+    draft.replace("points", stored.join(leftover, "work_id", "left_semi").unionByName(encoded))
     log.info("%d works embedded with %s", upserted, encoder.name)
     return Upsert(draft.publish(upserted=upserted, **notes), upserted)
 
 
+def embed_works(works: Tables | DataFrame, rules: TagRules, encoder: Encoder, store: Store) -> Upsert:
+    """Encode some works, given as tables or as a frame shaped like their corpus, and write only their points."""
+    draft = open_vectors(store, encoder.dimensions).edit()
+    texts = embedding_texts(works, rules) if isinstance(works, Tables) else embedding_texts_of_corpus(works, rules)
+    upserted = draft.upsert("points", points.encoded_points(texts, encoder)).count()
+    log.info("%d works embedded with %s", upserted, encoder.name)
+    return Upsert(draft.publish(), upserted)
+
+
 def embed_changed(before: Tables, load: Load, rules: TagRules, encoder: Encoder, store: Store) -> DataFrame:
     """After a load, encode only the works that need it and refresh other payloads. Returns each work's `action`."""
     draft = open_vectors(store, encoder.dimensions).edit()
-    stored = draft.base.read("points")
-    earlier_texts = embedding_texts(only_works(before, load.changes), rules)
-    actions = materialize(points.embedding_actions(embedding_texts(load.tables, rules), earlier_texts, load.changes, stored))
+    stored, loaded = draft.base.read("points"), load.changes
+    texts, earlier_texts = (embedding_texts(tables, rules) for tables in (load.tables, only_works(before, loaded)))
+    actions = materialize(points.embedding_actions(texts, earlier_texts, loaded, stored))
     encoded = points.encoded_points(actions.where("action IN ('add', 'encode')"), encoder)
     relabelled = actions.where("action = 'payload'").select("work_id", *DISPLAY).join(stored.drop(*DISPLAY), "work_id")
     draft.upsert("points", encoded.unionByName(relabelled))
@@ -68,10 +87,12 @@ def apply_updates(updates: DataFrame, store: Store, dimensions: int = VECTOR_DIM
     """
     draft = open_vectors(store, dimensions).edit()
     screened = points.screen_updates(updates, dimensions)
+    winners = points.winning_updates(screened, draft.base.read("points"))
+    invalid = screened.where("reason IS NOT NULL").dropDuplicates(["update_id"])
     upserted, rejected = concurrently(
         store.spark,
-        lambda: draft.upsert("points", points.winning_updates(screened, draft.base.read("points"))).count(),
-        lambda: draft.upsert("rejected_updates", screened.where("reason IS NOT NULL").dropDuplicates(["update_id"])).count(),
+        lambda: draft.upsert("points", winners).count(),
+        lambda: draft.upsert("rejected_updates", invalid).count(),
     )
     log.info("%d points upserted, %d updates rejected", upserted, rejected)
-    return Upsert(draft.publish(upserted=upserted) if upserted or rejected else draft.base, upserted)
+    return Upsert(draft.publish() if upserted or rejected else draft.base, upserted)

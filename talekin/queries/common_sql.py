@@ -33,7 +33,8 @@ def listed_names(records: str) -> str:
 
 
 def tags_of(work: str, links: str) -> str:
-    return f"coalesce((SELECT string_agg(name, ' | ' ORDER BY name) FROM {links} l WHERE l.work_id = {work}.work_id), '')"
+    names = f"SELECT string_agg(name, ' | ' ORDER BY name) FROM {links} l WHERE l.work_id = {work}.work_id"
+    return f"coalesce(({names}), '')"
 
 
 def top_ten(scores: str, seed: str = "seed_id", match: str = "work_id", count: int = 10) -> str:
@@ -83,7 +84,8 @@ def _typed_field(name: str, kind: str) -> str:
     json_types = {"string": "'VARCHAR'", "date": "'VARCHAR'", "boolean": "'BOOLEAN'"}.get(kind, "'BIGINT', 'UBIGINT'")
     text = f"json_extract_string(doc, '$.{name}')"
     is_day = f" AND regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')" if kind == "date" else ""
-    return f"CASE WHEN json_type(doc, '$.{name}') IN ({json_types}){is_day} THEN TRY_CAST({text} AS {kind}) END AS {name}"
+    fits = f"json_type(doc, '$.{name}') IN ({json_types}){is_day}"
+    return f"CASE WHEN {fits} THEN TRY_CAST({text} AS {kind}) END AS {name}"
 
 
 _MISFIT = " OR ".join(f"({name} IS NULL AND json_type(doc, '$.{name}') <> 'NULL')" for name in RECORD)
@@ -147,7 +149,8 @@ AS_LOADED = "items AS (FROM loaded_works), links AS (SELECT work_id, name FROM l
 def cleaned_pieces(names: str) -> str:
     """The rows of `names`, once per piece of their name, with its number, outcome and cleaned text."""
     runs = r"regexp_extract_all(tag, '[\pL\pN_]+|[^\pL\pN_]+')"
-    rest = squeezed(f"coalesce(array_to_string([run FOR run IN {runs} IF NOT list_contains(surnames, lower(run))], ''), '')")
+    other_runs = f"[run FOR run IN {runs} IF NOT list_contains(surnames, lower(run))]"
+    rest = squeezed(f"coalesce(array_to_string({other_runs}, ''), '')")
     return f"""
     SELECT *, CASE WHEN outcome = 'kept' THEN translate(rest, ' /', '__') END AS cleaned FROM (
         SELECT *, CASE WHEN tag = '' THEN 'blank'

@@ -3,7 +3,8 @@
 from talekin.queries.common_sql import AS_LOADED, AS_STORED, FRESH_RECORDS, LOADED, PAYLOAD, TEXTS, UPSERTED_VECTORS
 from talekin.schemas import DISPLAY
 
-_STALE_FIELDS = "concat_ws(',', " + ", ".join(f"CASE WHEN w.{name} <> p.{name} THEN '{name}' END" for name in DISPLAY) + ")"
+_DIFFERING = ", ".join(f"CASE WHEN w.{name} <> p.{name} THEN '{name}' END" for name in DISPLAY)
+_STALE_FIELDS = f"concat_ws(',', {_DIFFERING})"
 
 EMBED_CORPUS_WITHOUT_VECTORS = f"""
 WITH {AS_STORED}, {TEXTS}

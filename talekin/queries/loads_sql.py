@@ -100,7 +100,7 @@ CHECK_INTEGRITY = f"WITH {FRESH_RECORDS}" + "\nUNION ALL".join(
         *(_violations("not_null", key, key.split(".")[0], "''", f"{key} IS NULL") for key in (*_UNIQUE, *_FOREIGN)),
         *(_violations("unique", key, key.split(".")[0], key, f"{key} IS NOT NULL") for key in _UNIQUE),
         *(
-            _violations("foreign_key", key, "work_tags", key, f"{key} IS NOT NULL AND ({key} IN ({parent})) IS NOT TRUE")
+            _violations("foreign_key", key, "work_tags", key, f"{key} NOTNULL AND ({key} IN ({parent})) IS NOT TRUE")
             for key, parent in _FOREIGN.items()
         ),
         _violations("unique", "work_tags", "work_tags", "work_id || ':' || tag_id", "work_id + tag_id IS NOT NULL"),
@@ -108,7 +108,9 @@ CHECK_INTEGRITY = f"WITH {FRESH_RECORDS}" + "\nUNION ALL".join(
     ]
 )
 
-_CHANGED_COLUMNS = ", ".join(f"CASE WHEN w.{name} IS DISTINCT FROM works.{name} THEN '{name}' END" for name in WORK_VALUES)
+_CHANGED_COLUMNS = ", ".join(
+    f"CASE WHEN w.{name} IS DISTINCT FROM works.{name} THEN '{name}' END" for name in WORK_VALUES
+)
 
 LOAD_CHANGE_FEED = f"""
 WITH {FRESH_RECORDS}, {LOADED},

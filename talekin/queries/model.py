@@ -48,7 +48,8 @@ def summary_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Each work's TF-IDF weights over the summary vocabulary, at length 1."""
-    return features.summary_tfidf(Export(spark, folder).read("works"), summary_vocabulary(spark, folder).select("term", "idf"))
+    vocabulary = summary_vocabulary(spark, folder).select("term", "idf")
+    return features.summary_tfidf(Export(spark, folder).read("works"), vocabulary)
 
 
 def metadata_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from talekin.plans.recommenders import Recommender, semantic_recommender
 from talekin.plans.training import train
 from talekin.queries.common import load_this_week, model_settings, most_liked, trained_model
 from talekin.runtime import concurrently, materialize, scratch_folder
-from talekin.schemas import empty_frame
+from talekin.schemas import RECOMMENDATION, empty_frame
 from talekin.settings import BlockWeights
 from talekin.sources.export import Export
 
@@ -31,7 +31,9 @@ def _lexical(export: Export) -> Recommender:
 
 def _for_most_liked(recommender: Recommender) -> DataFrame:
     seed = most_liked(recommender.display)
-    return recommender.recommend_many(recommender.display).recommendations if seed is None else recommender.recommend(seed)
+    if seed is None:
+        return empty_frame(recommender.rows.sparkSession, RECOMMENDATION)
+    return recommender.recommend(seed)
 
 
 def _shelf_matches_of_both(export: Export) -> dict[str, DataFrame]:
@@ -83,7 +85,8 @@ def recommend_filtered(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten of every shelved work by the mean of its lexical and semantic scores."""
     export = Export(spark, folder)
-    blended = recommendations.hybrid(export.read("shelf_works"), trained_model(export).matrix, export.read("work_vectors"))
+    matrix, points = trained_model(export).matrix, export.read("work_vectors")
+    blended = recommendations.hybrid(export.read("shelf_works"), matrix, points)
     return blended.select("seed_id", "rank", "work_id", "similarity", "lexical", "semantic")
 
 
@@ -117,7 +120,8 @@ def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """What tags, summary and metadata add to each lexical recommendation for a shelved work."""
     export = Export(spark, folder)
     model = trained_model(export)
-    return recommendations.explain(model.recommender.matches(export.read("shelf_works")), model.matrix, model.tag_vocabulary)
+    matches = model.recommender.matches(export.read("shelf_works"))
+    return recommendations.explain(matches, model.matrix, model.tag_vocabulary)
 
 
 def weight_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of the exact recommenders, stated in DuckDB's SQL. These score every pair: they suit small tables only."""
+"""The results of the exact recommenders, stated in DuckDB's SQL. They score every pair and suit small tables only."""
 
 from talekin.queries.common_sql import AS_LOADED, FRESH_RECORDS, LOADED, MODEL, STORED_MODEL, shown, top_ten
 

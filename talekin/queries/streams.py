@@ -17,7 +17,8 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw zone into tables and vectors, and list all works with the text behind each new vector."""
     export = Export(spark, folder)
     workspace = workspace_from(export, "raw_objects", "work_vectors", *STORED_TABLES)
-    after = refresh.follow_raw_zone(workspace.raw_zone.stream(), workspace, RUN.run_time, export.tag_rules(), HashingEncoder())
+    arriving = workspace.raw_zone.stream()
+    after = refresh.follow_raw_zone(arriving, workspace, RUN.run_time, export.tag_rules(), HashingEncoder())
     changes = upserts.work_changes(export.read("works"), after.read("value_sources"))
     texts = workspace.vectors.latest().read("points").selectExpr("work_id", "text AS embedded_text")
     works = upserts.with_change(corpus.with_tags(Tables.of(after)), changes).join(texts, "work_id", "left")
@@ -27,8 +28,8 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_vector_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The vector table after the waiting updates have streamed into it."""
     export = Export(spark, folder)
-    points = refresh.follow_vector_updates(export.stream("vector_updates"), workspace_from(export, "work_vectors").vectors)
-    return points.select(*POINT, "update_id")
+    store = workspace_from(export, "work_vectors").vectors
+    return refresh.follow_vector_updates(export.stream("vector_updates"), store).select(*POINT, "update_id")
 
 
 def stream_landing_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,8 @@ def stream_kudos_gain(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_work_matches(spark: SparkSession, folder: str) -> DataFrame:
     """For each shelved work, the ten landed but not yet stored works most like it."""
     export, root = Export(spark, folder), scratch_folder(spark, "matches")
-    return matches.match_new_works(export.stream("raw_objects"), trained_model(export), export.read("shelf_works"), root)
+    arriving, shelved = export.stream("raw_objects"), export.read("shelf_works")
+    return matches.match_new_works(arriving, trained_model(export), shelved, root)
 
 
 def stream_answer_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,10 @@ WORK_TAGS = {"work_id": "bigint", "tag_id": "bigint"}
 # What a reader sees of a recommended work; also the payload of a vector.
 DISPLAY = {name: RECORD[name] for name in ("title", "kudos", "words", "complete", "rating", "authors")}
 
+# A scored pair, and the same as a reader sees it, with the title ahead of the score.
+MATCH = {"seed_id": "bigint", "rank": "int", "work_id": "bigint", "similarity": "double"}
+RECOMMENDATION = {"seed_id": "bigint", "rank": "int", "work_id": "bigint", "title": "string"} | MATCH | DISPLAY
+
 POINT = {"work_id": "bigint", "vector": "array<float>", **DISPLAY}
 VECTOR_UPDATE = {"update_id": "bigint", **POINT, "written_at": "timestamp"}
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 VECTOR_DIMENSIONS = 384
 TOP_N = 10
+MAX_VOCABULARY = 500_000
 
 # Scores are compared at 9 places, so that the order of additions cannot decide a tie, and shown at 4.
 RANKED_PLACES = 9
@@ -72,6 +73,12 @@ class ModelSettings:
     min_works: int = 2
     weights: BlockWeights = BlockWeights()
 
+    def __post_init__(self) -> None:
+        if not all(0 <= cap <= MAX_VOCABULARY for cap in (self.max_tag_terms, self.max_summary_terms)):
+            raise ValueError(f"a vocabulary holds between 0 and {MAX_VOCABULARY} terms")
+        if min(self.weights) < 0:
+            raise ValueError("block weights cannot be negative")
+
     def to_json(self) -> dict:
         return asdict(self)
 

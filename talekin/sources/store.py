@@ -67,8 +67,14 @@ class Store:
         if not self._versions.names():
             return
         latest = self.latest()
-        if layered := {name: latest.read(name).hint("rebalance") for name, own in latest.folders.items() if len(own) > 1}:
-            latest.edit().replace_all(layered).publish()
+        if layered := [name for name, folders in latest.folders.items() if len(folders) > 1]:
+            latest.edit().replace_all({name: latest.read(name).hint("rebalance") for name in layered}).publish()
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need. The library never deletes them itself."""
+        used = {folder for own in self.latest().folders.values() for folder in own} if self._versions.names() else ()
+        present = (f"{name}/{folder}" for name in self.tables for folder in (self.root / name).names())
+        return [(self.root / folder).path for folder in present if folder not in used]
 
     def _add(self, version: "Version") -> "Version":
         saved = {"number": version.number, "folders": version.folders, "notes": version.notes}

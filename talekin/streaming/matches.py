@@ -10,20 +10,22 @@ from talekin.operators.lookups import absent_from
 from talekin.operators.ordering import top_per_group
 from talekin.operators.recommendations import known_seeds
 from talekin.operators.search import Search
-from talekin.plans.indexing import NEIGHBOUR_TABLES
 from talekin.plans.training import LexicalModel
 from talekin.runtime import materialize
+from talekin.schemas import MATCH
 from talekin.settings import TOP_N
 from talekin.sources.store import Store, Table, Version
 from talekin.streaming.runner import drain
 
 MATCH_TABLES = {
     "candidates": Table(MATRIX | {"last_modified": "timestamp", "body": "string"}, key=("work_id",)),
-    "matches": NEIGHBOUR_TABLES["neighbours"],
+    "matches": Table(MATCH),
 }
 
 
-def match_new_works(objects: DataFrame, model: LexicalModel, followed: DataFrame, root: str, top_n: int = TOP_N) -> DataFrame:
+def match_new_works(
+    objects: DataFrame, model: LexicalModel, followed: DataFrame, root: str, top_n: int = TOP_N
+) -> DataFrame:
     """Keep each followed work's best matches among the landed works that the model lacks, and return them.
 
     What is kept under `root` belongs to one model and one `top_n`; after a training, start a new one.

@@ -80,5 +80,6 @@ def track_kudos(objects: DataFrame, root: str) -> DataFrame:
         "earliest.kudos AS first_kudos",
         "latest.kudos AS last_kudos",
     ).where("first_at < last_at")
-    gains = spans.withColumn("gain_per_day", F.expr("CAST(last_kudos AS bigint) - first_kudos") / days_between("first_at", "last_at"))
+    gained = F.col("last_kudos").cast("bigint") - F.col("first_kudos")
+    gains = spans.withColumn("gain_per_day", gained / days_between("first_at", "last_at"))
     return keep_current(gains, Store(objects.sparkSession, root, {"kudos_gains": KUDOS_GAINS}), "kudos_gains")

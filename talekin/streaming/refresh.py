@@ -8,7 +8,7 @@ from talekin.functions.encoders import Encoder
 from talekin.operators import raw, upserts
 from talekin.operators.corpus import only_works
 from talekin.plans.loading import with_valid_writes, write_records
-from talekin.plans.vectors import apply_updates, embed_corpus, open_vectors
+from talekin.plans.vectors import apply_updates, embed_works, open_vectors
 from talekin.plans.workspace import Workspace
 from talekin.runtime import concurrently, materialize
 from talekin.settings import VECTOR_DIMENSIONS, TagRules
@@ -17,7 +17,9 @@ from talekin.sources.tables import Tables
 from talekin.streaming.runner import drain
 
 
-def follow_raw_zone(objects: DataFrame, workspace: Workspace, run_time: datetime, rules: TagRules, encoder: Encoder) -> Version:
+def follow_raw_zone(
+    objects: DataFrame, workspace: Workspace, run_time: datetime, rules: TagRules, encoder: Encoder
+) -> Version:
     """Load and embed every write that has landed, of any age, and return the resulting tables.
 
     Unlike the weekly load this cannot miss a record that is left waiting for over a week. A batch's
@@ -27,13 +29,14 @@ def follow_raw_zone(objects: DataFrame, workspace: Workspace, run_time: datetime
 
     def load_and_embed(writes: DataFrame) -> None:
         tables = Tables.of(_load_newer(writes, workspace.tables.latest(), run_time))
-        embed_corpus(only_works(tables, writes.select("work_id").distinct()), rules, encoder, workspace.vectors)
+        embed_works(only_works(tables, writes.select("work_id").distinct()), rules, encoder, workspace.vectors)
+
+    def apply(batch: DataFrame) -> None:
+        with_valid_writes(batch, workspace.quarantine, load_and_embed)
 
     workspace.tables.create()
     open_vectors(workspace.vectors, encoder.dimensions)
-    return drain(
-        objects, workspace.tables, "refresh", lambda batch: with_valid_writes(batch, workspace.quarantine, load_and_embed)
-    )
+    return drain(objects, workspace.tables, "refresh", apply)
 
 
 def _load_newer(writes: DataFrame, base: Version, run_time: datetime) -> Version:
@@ -62,4 +65,5 @@ def _load_newer(writes: DataFrame, base: Version, run_time: datetime) -> Version
 def follow_vector_updates(updates: DataFrame, store: Store, dimensions: int = VECTOR_DIMENSIONS) -> DataFrame:
     """Apply every encoded point that has arrived, and return the resulting points."""
     open_vectors(store, dimensions)
-    return drain(updates, store, "updates", lambda batch: apply_updates(materialize(batch), store, dimensions)).read("points")
+    caught_up = drain(updates, store, "updates", lambda batch: apply_updates(materialize(batch), store, dimensions))
+    return caught_up.read("points")

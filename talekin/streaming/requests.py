@@ -10,10 +10,9 @@ from talekin.operators.cell_index import CellIndex, build_index
 from talekin.operators.lookups import absent_from, join_on_hot_key
 from talekin.operators.requests import screen
 from talekin.operators.search import Search, few_seeds
-from talekin.plans.indexing import NEIGHBOUR_TABLES
 from talekin.plans.recommenders import Recommender
 from talekin.runtime import concurrently, materialize
-from talekin.schemas import REQUEST
+from talekin.schemas import MATCH, REQUEST
 from talekin.settings import IndexSettings
 from talekin.sources.store import Store, Table, Version
 from talekin.streaming.runner import drain
@@ -21,9 +20,7 @@ from talekin.streaming.runner import drain
 ANSWER_TABLES = {
     # Every request seen; `reason` says why one was set aside, and is null for an answered one.
     "requests": Table(REQUEST | {"reason": "string"}, key=("request_id",)),
-    "answers": Table(
-        {"request_id": "bigint", "recommender": "string", **NEIGHBOUR_TABLES["neighbours"].columns}, key=("request_id",)
-    ),
+    "answers": Table({"request_id": "bigint", "recommender": "string"} | MATCH, key=("request_id",)),
 }
 
 # The index is measured for lists up to this long; longer ones are always searched exactly.

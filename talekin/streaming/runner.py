@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from talekin.sources.store import Store, Version
 
 
-def drain(stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame], object], mode: str = "append") -> Version:
+def drain(
+    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame], object], mode: str = "append"
+) -> Version:
     """Apply every batch that has arrived, then return the store's latest version.
 
     The job's checkpoint lies inside the store, so the two can only be moved or dropped together.

@@ -57,15 +57,20 @@ def sighting(work_id: int, **fields: object) -> dict:
 
 def tables_of(spark: SparkSession, works: list[dict]) -> Tables:
     """The three tables for works that list their own `tags`."""
-    ids = {name: number for number, name in enumerate(sorted({name for work in works for name in work.get("tags", [])}))}
+    links = [(work["work_id"], name) for work in works for name in work.get("tags", [])]
+    ids = {name: number for number, name in enumerate(sorted({name for _, name in links}))}
     return Tables(
         frame(spark, schemas.WORKS, [{"id": work["work_id"], **work} for work in works]),
         frame(spark, schemas.TAG_NAMES, [(number, name) for name, number in ids.items()]),
-        frame(spark, schemas.WORK_TAGS, [(work["work_id"], ids[name]) for work in works for name in work.get("tags", [])]),
+        frame(spark, schemas.WORK_TAGS, [(work, ids[name]) for work, name in links]),
     )
 
 
 def points_of(spark: SparkSession, vectors: np.ndarray) -> DataFrame:
-    """Points whose ids are the row numbers of the vectors."""
-    rows = [(at, vector, "", at % 7, 0, False, "", "ab"[: at % 3]) for at, vector in enumerate(np.float32(vectors).tolist())]
+    """Points whose ids are the row numbers of the vectors. Kudos repeat every 7 points and authors every 3."""
+    payload = {"title": "", "words": 0, "complete": False, "rating": ""}
+    rows = [
+        {"work_id": at, "vector": vector, "kudos": at % 7, "authors": ("", "ann", "bo")[at % 3], **payload}
+        for at, vector in enumerate(np.float32(vectors).tolist())
+    ]
     return frame(spark, schemas.POINT, rows)

@@ -7,7 +7,7 @@ import pytest
 
 from talekin.functions.measures import Semantic
 from talekin.functions.signatures import Hashing
-from talekin.operators import cell_index, components, reposts
+from talekin.operators import buckets, cell_index, components, reposts
 from talekin.operators.recommendations import as_seeds
 from talekin.queries import discovery, embedding_sql
 from talekin.settings import IndexSettings
@@ -47,7 +47,8 @@ def test_a_saved_index_answers_with_updated_vectors(spark, export_folder):
 def test_the_recall_monitor(spark, export_folder, semantic_scores):
     report = discovery.ann_recall(spark, export_folder).toPandas().sort_values("seed_id")
     assert list(report.seed_id) == list(brute_force.vectors(export_folder, SHELVED.format("FROM work_vectors")).index)
-    np.testing.assert_allclose(report.threshold, [brute_force.best(semantic_scores, seed).min() for seed in report.seed_id])
+    thresholds = [brute_force.best(semantic_scores, seed).min() for seed in report.seed_id]
+    np.testing.assert_allclose(report.threshold, thresholds)
     assert ((report.hits <= report.returned) & (report.returned <= report.expected) & (report.expected == 10)).all()
     assert (report.recall == report.hits / 10).all() and report.recall.mean() >= 0.8
 
@@ -80,7 +81,7 @@ def test_reposts_in_the_export(spark, export_folder, semantic_scores):
 @pytest.fixture
 def crowded_vectors(monkeypatch) -> np.ndarray:
     """Copies, near copies, a long chain and zero vectors, with limits so low that their buckets are split."""
-    monkeypatch.setattr(reposts, "PART_ROWS", 16)
+    monkeypatch.setattr(buckets, "PART_ROWS", 16)
     monkeypatch.setattr(reposts, "COPIES_PER_LIST", 7)
     chance = np.random.default_rng(6)
     vectors = chance.normal(size=(200, 24))
@@ -107,8 +108,9 @@ def test_groups_in_crowded_buckets(spark, crowded_vectors):
 def test_hashing_catches_pairs_on_the_threshold_at_any_size(points):
     hashing, chance = Hashing(0.95, points), np.random.default_rng(7)
     one, across = np.linalg.qr(chance.normal(size=(1_000, 384, 2))).Q.transpose(2, 0, 1)
-    (signatures, buckets), (other_signatures, other_buckets) = map(hashing.apply, (one, 0.95 * one + 0.0975**0.5 * across))
-    assert (buckets == other_buckets).any(axis=1).mean() >= 0.99
+    signatures, cells = hashing.apply(one)
+    other_signatures, other_cells = hashing.apply(0.95 * one + np.sqrt(1 - 0.95**2) * across)
+    assert (cells == other_cells).any(axis=1).mean() >= 0.99
     assert np.equal(*hashing.plausible_pairs(signatures, other_signatures)).sum() == 1_000
 
 

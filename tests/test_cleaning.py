@@ -91,14 +91,15 @@ def test_white_space_is_exactly_unicodes():
 
 def test_summary_terms_of_random_texts(spark):
     chance = random.Random(1)
-    parts = ["ab", "C", "É", "e\N{COMBINING ACUTE ACCENT}", "_", "7", "½", "灯", "𝐀", "🌙", "ΟΣ", " ", " ", "\n", "-", "'"]
+    parts = ["ab", "ΟΣ", "e\N{COMBINING ACUTE ACCENT}", *"CÉ_7½灯𝐀🌙  \n-'"]
     summaries = {"".join(chance.choices(parts, k=length)) for length in [*range(30, 130), 30_000]}
 
     def terms(summary: str) -> list[str]:
         words = regex.findall(r"[\p{L}\p{N}_]{2,}", summary.lower())
         return words + [" ".join(pair) for pair in zip(words, words[1:])]
 
-    check(spark, text.summary_terms, {summary: terms(summary) for summary in summaries} | {None: [], "x" * 30: ["x" * 30]})
+    expected = {summary: terms(summary) for summary in summaries}
+    check(spark, text.summary_terms, expected | {None: [], "x" * 30: ["x" * 30]})
 
 
 def test_length_classes_include_their_upper_bounds(spark):

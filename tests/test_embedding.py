@@ -41,7 +41,7 @@ def model_folder(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("sentence-model")
     tokenizer = Tokenizer(models.WordLevel({token: at for at, token in enumerate(TOKENS)}, "[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    tokenizer.post_processor = processors.TemplateProcessing("[CLS] $A [SEP]", special_tokens=[("[CLS]", 2), ("[SEP]", 3)])
+    tokenizer.post_processor = processors.BertProcessing(("[SEP]", 3), ("[CLS]", 2))
     tokenizer.enable_truncation(5)
     tokenizer.save(str(folder / "tokenizer.json"))
 
@@ -77,9 +77,8 @@ def test_the_sentence_model_pools_over_the_whole_text(spark, model_folder):
 
 def test_the_session_names_the_sentence_model(spark, data_dir, model_folder):
     session, folder = spark.newSession(), str(data_dir / "sf0.001")
-    assert rows_of(embedding.embed_sentence_model(session, folder), "work_id", "encoder", "vector") == [
-        (work, "word-hashing", vector) for work, vector in rows_of(stages.embed_text(session, folder), "work_id", "vector")
-    ]
+    stand_in = embedding.embed_sentence_model(session, folder).where("encoder = 'word-hashing'")
+    assert rows_of(stand_in, "work_id", "vector") == rows_of(stages.embed_text(session, folder), "work_id", "vector")
     session.conf.set(embedding.SENTENCE_MODEL_SETTING, model_folder)
     found = rows_of(embedding.embed_sentence_model(session, folder))
     texts = run_sql(texts_sql.EMBEDDING_TEXT, folder).sort_by("work_id")["text"].to_pylist()
@@ -89,7 +88,8 @@ def test_the_session_names_the_sentence_model(spark, data_dir, model_folder):
 
 def test_hashed_vectors_depend_on_their_text_alone(spark):
     texts = ["", "?!", "dragons guard the old gold", "Dragons guard the old castle", "pirates bury maps at sea"]
-    together, apart = encoded(spark, texts, HashingEncoder()), encoded(spark, texts[::-1], HashingEncoder(), batch_size=1)
+    together = encoded(spark, texts, HashingEncoder())
+    apart = encoded(spark, texts[::-1], HashingEncoder(), batch_size=1)
     for text in texts:
         assert np.array_equal(together[text], apart[text]) and np.linalg.norm(together[text]) == pytest.approx(1)
     assert together[texts[2]] @ together[texts[3]] > 0.7 > 0.3 > together[texts[2]] @ together[texts[4]]
@@ -115,9 +115,10 @@ def test_other_dimensions_are_refused(spark, tmp_path):
 def test_a_given_corpus_is_embedded_like_the_stored_one(spark, tmp_path):
     store = Workspace.under(spark, str(tmp_path)).vectors
     tables = tables_of(spark, [{"work_id": 1, "tags": ["Slow Burn", "POV Ann Reed"]}, {"work_id": 2}])
-    stored, given = (vectors.embed_corpus(source, RULES, HashingEncoder(), store) for source in (tables, corpus.corpus(tables)))
+    stored = vectors.embed_corpus(tables, RULES, HashingEncoder(), store)
+    given = vectors.embed_works(corpus.corpus(tables), RULES, HashingEncoder(), store)
     assert stored.upserted == given.upserted == 2 and rows_of(stored.points) == rows_of(given.points)
-    assert rows_of(given.points, "work_id", "text", "title", "kudos") == [(1, "POV_Ann Slow_Burn", "", 0), (2, "", "", 0)]
+    assert rows_of(given.points, "text", "title", "kudos") == [("", "", 0), ("POV_Ann Slow_Burn", "", 0)]
 
 
 def test_only_changed_texts_are_encoded_again(spark, tmp_path):
@@ -146,8 +147,10 @@ def test_invalid_repeated_and_late_updates_change_nothing(spark, tmp_path):
         return vectors.apply_updates(frame(spark, schemas.VECTOR_UPDATE, rows * 2), store, 2)
 
     faulty = [None, [], [1, 2, 3], [1, None], [1, float("nan")], [float("-inf"), 1], [1, float("inf")]]
-    updates = [(1, 1, [1, 1], 0), (2, 1, [0, 0], 0), (3, None, [1, 1], 0), *((10 + at, 1, v, 1) for at, v in enumerate(faulty))]
+    updates = [(1, 1, [1, 1], 0), (2, 1, [0, 0], 0), (3, None, [1, 1], 0)]
+    updates += [(number, 1, vector, 1) for number, vector in enumerate(faulty, 10)]
     assert [apply(*updates).upserted, apply(*updates, (99, 1, [5, 5], -1)).upserted] == [1, 0]
-    assert rows_of(store.latest().read("points"), "work_id", "vector", "update_id", "complete") == [(1, [0, 0], 2, False)]
+    stored = store.latest().read("points")
+    assert rows_of(stored, "work_id", "vector", "update_id", "complete") == [(1, [0, 0], 2, False)]
     reasons = [reason for _, reason in rows_of(store.latest().read("rejected_updates"), "update_id", "reason")]
     assert reasons == ["no_work_id", "no_vector", *["wrong_dimension"] * 2, *["not_finite"] * 4]

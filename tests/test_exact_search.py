@@ -30,7 +30,8 @@ def test_the_sparse_product_equals_the_dense_one(seed, left_rows, right_rows):
         chance.normal(size=(rows, 30)) * (chance.random((rows, 30)) < chance.random(30) ** 6 * chance.integers(2))
         for rows in (left_rows, right_rows)
     )
-    np.testing.assert_allclose(sparse_product(Sparse.from_dense(right))(Sparse.from_dense(left)), left @ right.T, atol=1e-12)
+    multiply = sparse_product(Sparse.from_dense(right))
+    np.testing.assert_allclose(multiply(Sparse.from_dense(left)), left @ right.T, atol=1e-12)
 
 
 @settings(deadline=None, database=None)
@@ -47,7 +48,10 @@ def test_every_strategy_finds_the_exact_lists(spark, configure, monkeypatch, str
         monkeypatch.setattr(search, "TILE_ROWS", 25)
     points, finder = points_of(spark, VECTORS), Search(Semantic(), 150)
     seeds = points.selectExpr("work_id AS seed_id", "vector", "IF(work_id = 0, 150, 1 + work_id % 12) AS top_n")
-    found = finder.among_few(seeds, points.toArrow()) if strategy == "candidates broadcast" else finder.exact(seeds, points)
+    if strategy == "candidates broadcast":
+        found = finder.among_few(seeds, points.toArrow())
+    else:
+        found = finder.exact(seeds, points)
     scores = brute_force.cosines(VECTORS)
     assert rows_of(found, "seed_id", "rank", "work_id") == [
         (seed, rank, work)
@@ -93,7 +97,8 @@ def test_sums_of_a_key_that_spans_many_batches(spark, configure):
     directions = VECTORS / np.maximum(np.linalg.norm(VECTORS, axis=1, keepdims=True), 1)
     sums = rows_of(sum_directions(keyed, "key"))
     assert [(key, count) for key, _, count in sums] == list(enumerate(np.bincount(keys)))
-    np.testing.assert_allclose([total for _, total, _ in sums], [directions[keys == key].sum(0) for key in range(9)], atol=1e-12)
+    for key, total, _ in sums:
+        np.testing.assert_allclose(total, directions[keys == key].sum(axis=0), atol=1e-12)
 
 
 def test_numbering_across_many_slices(spark, configure, monkeypatch):
@@ -108,7 +113,8 @@ def test_the_walk_with_split_tags_and_more_shelves_than_lanes(spark, monkeypatch
     monkeypatch.setattr(tag_walk, "WORKS_PER_PART", 3)
     links = np.random.default_rng(4).random((20, 6)) < [0.9, 0.3, 0.2, 0.2, 0.1, 0.1]
     links[0] = False
-    tables = tables_of(spark, [{"work_id": at, "tags": list(map(str, np.flatnonzero(own)))} for at, own in enumerate(links)])
+    tag_lists = [[f"tag {tag}" for tag in np.flatnonzero(own)] for own in links]
+    tables = tables_of(spark, [{"work_id": at, "tags": tags} for at, tags in enumerate(tag_lists)])
     shelves = {f"shelf {at:02}": [at, 2 * at] for at in range(1, 10)}
     listed = [(name, work) for name, works in shelves.items() for work in [*works, *works, 0, None]] + [("empty", 0)]
 
@@ -118,7 +124,7 @@ def test_the_walk_with_split_tags_and_more_shelves_than_lanes(spark, monkeypatch
         mass = start = np.isin(np.arange(20), works) * links.any(1) / links[works].any(1).sum()
         for _ in range(4):
             mass = 0.85 * mass @ step + 0.15 * start
-        others = sorted((at for at in np.flatnonzero(mass) if at not in works), key=lambda at: (-mass[at].round(12), at))
+        others = sorted(set(np.flatnonzero(mass)) - set(works), key=lambda at: (-mass[at].round(12), at))
         expected += [(name, rank, at, pytest.approx(mass[at])) for rank, at in enumerate(others[:10], 1)]
     assert rows_of(tag_walk.walk_from_shelves(tables, frame(spark, SHELF_WORK, listed), steps=4)) == expected
 

@@ -55,7 +55,8 @@ def test_latent_vectors_capture_nearly_the_most(spark, export_folder, features):
 def test_suggested_tags_beat_the_commonest_ones_on_held_out_works(spark, export_folder, features):
     found = discovery.suggest_tags(spark, export_folder).toPandas()
     labels = (features["tags"] > 0).loc[:, lambda has: has.sum() <= 0.05 * len(has)][features["summary"].any(axis=1)]
-    split = pd.Series(np.where(labels.index % 5 == 0, "test", "train"), labels.index).where(labels.any(axis=1), "unlabelled")
+    split = pd.Series(np.where(labels.index % 5 == 0, "test", "train"), labels.index)
+    split = split.where(labels.any(axis=1), "unlabelled")
     assert dict(zip(found.work_id, found.split)) == split.to_dict()
     assert (found.groupby("work_id").term.nunique() == 5).all() and set(found.term) <= set(labels.columns)
     baseline = labels.loc[split == "test", labels[split == "train"].sum().nlargest(5).index].to_numpy().mean()
@@ -109,6 +110,7 @@ def test_learning_from_almost_nothing(spark, tmp_path):
     vectors = [vector for _, vector in rows_of(enrichment.learn_latent_vectors(model, str(tmp_path / "latent")))]
     np.testing.assert_allclose(vectors, [np.zeros(32), np.eye(32)[0], np.eye(32)[0]], atol=1e-6)
     predictions = enrichment.predict_ratings(model, str(tmp_path / "ratings"))
-    assert rows_of(predictions, "work_id", "split", "predicted") == [(1, "unlabelled", None), (5, "test", None), (10, "test", None)]
+    assert rows_of(predictions, "split", "predicted") == [("test", None), ("test", None), ("unlabelled", None)]
     assert rows_of(enrichment.suggest_tags(model, str(tmp_path / "tags"))) == []
-    assert rows_of(learning.fit_block_weights(learning.series_pairs(tables.works), model.matrix, model.settings.weights)) == []
+    pairs = learning.series_pairs(tables.works)
+    assert rows_of(learning.fit_block_weights(pairs, model.matrix, model.settings.weights)) == []

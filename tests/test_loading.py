@@ -30,8 +30,8 @@ def test_a_sequence_of_upserts(spark, tmp_path):
     for day, (kudos, tags, linked, change) in enumerate([*steps, (2, "C,C,c", "C | c", "updated")]):
         records = frame(spark, schemas.RECORD, [{"work_id": 7, "kudos": kudos, "tags": tags}])
         load = loading.load_records(records, store, NOW + timedelta(day))
-        ((*identity, stored_kudos, stored_tags, stored_change),) = rows_of(load.works(), "id", "insert_at", "kudos", "tags", "change")
-        assert (stored_kudos, stored_tags, stored_change) == (kudos, linked, change)
+        ((*identity, stored),) = rows_of(load.works().selectExpr("id", "insert_at", "struct(kudos, tags, change)"))
+        assert stored == {"kudos": kudos, "tags": linked, "change": change}
         identities.add(tuple(identity))
     assert [insert_at for _, insert_at in identities] == [NOW.replace(tzinfo=None)]
     assert rows_of(load.tables.tag_names, "name") == [("A",), ("B",), ("C",), ("c",)]
@@ -112,7 +112,8 @@ def test_every_kind_of_violation_is_reported(spark):
 
 
 def test_a_weekly_run_stopped_before_each_publication_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
-    sightings = frame(spark, schemas.CATALOG, [sighting(work, kudos=work, tags=[f"tag {work}"]) for work in range(1, 6)])
+    catalog = [sighting(work, kudos=work, tags=[f"tag {work}"]) for work in range(1, 6)]
+    sightings = frame(spark, schemas.CATALOG, catalog)
     workspace = workspace_with(spark, tmp_path, [write(5, kudos=50)])
     loading.import_tables(tables_of(spark, [{"work_id": 1, "tags": ["old"]}, {"work_id": 4}]), workspace.tables)
     stops, move_to = ["raw/writes", "tables/versions/0000000002", "vectors/versions/0000000001"], Folder.move_to
@@ -131,7 +132,8 @@ def test_a_weekly_run_stopped_before_each_publication_ends_like_an_unbroken_one(
             run()
     for done in (run(), run()):
         assert (done.landed, done.load.loaded, done.embedding.upserted) == (2, 3, 4)
-        assert (done.load.version.number, done.embedding.version.number, workspace.raw_zone.lines().count()) == (2, 1, 2)
+        assert (done.load.version.number, done.embedding.version.number) == (2, 1)
+        assert workspace.raw_zone.lines().count() == 2
         assert rows_of(done.points(), "work_id", "change", "kudos", "tags", "dimensions") == [
             (1, "kept", 0, "old", 384),
             (3, "inserted", 3, "tag 3", 384),

@@ -48,7 +48,8 @@ def test_recommendations(model, seed, expected):
 def test_unknown_seeds_raise_alone_and_are_reported_in_a_batch(spark, model):
     with pytest.raises(UnknownWork, match="work 6 is unknown"):
         model.recommender.recommend(6)
-    answers = model.recommender.recommend_many(frame(spark, {"work_id": "bigint"}, [(1,), (1,), (6,), (None,)]), top_n=1)
+    requested = frame(spark, {"work_id": "bigint"}, [(1,), (1,), (6,), (None,)])
+    answers = model.recommender.recommend_many(requested, top_n=1)
     assert rows_of(answers.recommendations, "seed_id", "work_id") == [(1, 2)]
     assert rows_of(answers.unknown_seeds) == [(6,)]
 

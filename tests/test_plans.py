@@ -37,7 +37,14 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "query",
-    [intake.run_counts, intake.search_page, raw_zone.raw_lookup, texts.embedding_text, texts.tag_usage, model.summary_tfidf],
+    [
+        intake.run_counts,
+        intake.search_page,
+        raw_zone.raw_lookup,
+        texts.embedding_text,
+        texts.tag_usage,
+        model.summary_tfidf,
+    ],
 )
 def test_parsing_cleaning_and_counting_stay_in_the_jvm_without_cross_joins(spark, export_folder, plan_of, query):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(query(spark, export_folder)))
@@ -45,7 +52,8 @@ def test_parsing_cleaning_and_counting_stay_in_the_jvm_without_cross_joins(spark
 
 @pytest.mark.parametrize("query", [raw_zone.latest_per_work, intake.shape_record])
 def test_the_latest_row_of_a_hot_work_is_chosen_before_the_shuffle(spark, export_folder, plan_of, query):
-    assert re.search(r"Exchange hashpartitioning\(work_id.*\n.*WindowGroupLimit.*Partial", plan_of(query(spark, export_folder)))
+    plan = plan_of(query(spark, export_folder))
+    assert re.search(r"Exchange hashpartitioning\(work_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_listings_read_no_bodies_and_push_their_prefix_down(spark, export_folder, plan_of):

@@ -86,14 +86,15 @@ def test_the_latest_valid_write_counts_whole(spark):
             write(3, 7, title="exactly a week old"),
         ],
     )
-    assert rows_of(raw.current_records(objects, WEEK_AGO), "work_id", "title", "kudos") == [(1, "new", None), (2, "b", None)]
+    records = raw.current_records(objects, WEEK_AGO)
+    assert rows_of(records, "work_id", "title", "kudos") == [(1, "new", None), (2, "b", None)]
 
 
 def test_history_of_a_work_that_spans_many_slices(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     chance = random.Random(2)
     titles = {1: [*chance.choices(["a", None], k=40), *["b"] * 60, *chance.choices("ab", [9, 1], k=60)], 2: [None] * 20}
-    writes = [write(work, -day, title=title, kudos=day) for work, own in titles.items() for day, title in enumerate(own)]
+    writes = [write(work, -day, title=title, kudos=day) for work in titles for day, title in enumerate(titles[work])]
     expected = []
     for work, own in titles.items():
         starts = [next(run) for _, run in groupby(enumerate(own), key=lambda dated: dated[1])]
@@ -111,7 +112,8 @@ def test_landing_changes_no_value(spark, tmp_path):
     assert landing.land(sightings, zone, Intake(NOW + timedelta(microseconds=1), PAIRING)) == 2
     landed = raw.current_records(zone.read(after=NOW))
     assert rows_of(landed, *RECORD) == rows_of(catalog.shape_records(catalog.current_works(sightings)))
-    assert rows_of(landed, "work_id", "title", "summary", "tags", "series", "authors", "collections", "publish_date") == [
+    columns = "work_id", "title", "summary", "tags", "series", "authors", "collections", "publish_date"
+    assert rows_of(landed, *columns) == [
         (1, "", awkward, " a,b,c", None, "", None, None),
         (2, None, None, None, "Standalone", None, 1, date(987, 3, 1)),
     ]
@@ -133,12 +135,14 @@ def test_compaction_keeps_current_records_and_can_be_repeated(spark, tmp_path):
     once, twice = RawZone(spark, str(tmp_path / "once")), RawZone(spark, str(tmp_path / "twice"))
     landing.compact(source.raw_zone, once, source.quarantine)
     landing.compact(once, twice, source.quarantine)
-    assert rows_of(once.lines(), "work_id", "write_date", "superseded") == [(1, date(2026, 2, 28), 2), (2, date(2026, 2, 20), 0)]
+    compacted = rows_of(once.lines(), "work_id", "write_date", "superseded")
+    assert compacted == [(1, date(2026, 2, 28), 2), (2, date(2026, 2, 20), 0)]
     assert rows_of(once.read()) == rows_of(twice.read()) == [tuple(writes[at].values()) for at in (3, 4)]
     assert (tmp_path / "once" / "writes" / "write_date=2026-02-20").is_dir()
     with pytest.raises(FileExistsError):
         landing.compact(source.raw_zone, once, source.quarantine)
-    assert rows_of(source.quarantine.latest().read("rejected_writes"), "object_key", "reason") == [("works/2.json", "bad_value")]
+    quarantined = source.quarantine.latest().read("rejected_writes")
+    assert rows_of(quarantined, "object_key", "reason") == [("works/2.json", "bad_value")]
 
 
 def test_a_bucket_with_one_file_per_record_becomes_a_zone(spark, tmp_path):

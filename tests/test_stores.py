@@ -44,13 +44,18 @@ def test_upserts_replace_all_rows_of_a_key_through_merging_and_compaction(spark,
     expected = [(1, "e"), (2, "h"), (3, "d"), (4, None), (4, "g")]
     assert rows_of(store.latest().read("left")) == expected
     store.compact()
-    assert len(store.latest().folders["left"]) == 1
+    (folder,) = store.latest().folders["left"]
+    unused = store.unused_folders()
+    assert len(unused) == len((store.root / "left").names()) - 1 and not any(folder in path for path in unused)
     assert rows_of(store.latest().read("left")) == expected
 
 
 @pytest.mark.parametrize(
     ("tag_columns", "message"),
-    [({"id": "bigint"}, "tag_names has no column name"), ({"id": "string", "name": "string"}, "tag_names.id is string")],
+    [
+        ({"id": "bigint"}, "tag_names has no column name"),
+        ({"id": "string", "name": "string"}, "tag_names.id is string"),
+    ],
 )
 def test_import_refuses_a_wrong_schema(spark, tmp_path, tag_columns, message):
     for name, columns in {"works": schemas.WORKS, "tag_names": tag_columns, "work_tags": schemas.WORK_TAGS}.items():

@@ -67,7 +67,10 @@ def roughly(spark, folder, tmp_path, stop_after_publishing):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(monitors.count_landings, streams_sql.STREAM_LANDING_COUNTS), (monitors.track_kudos, streams_sql.STREAM_KUDOS_GAIN)],
+    [
+        (monitors.count_landings, streams_sql.STREAM_LANDING_COUNTS),
+        (monitors.track_kudos, streams_sql.STREAM_KUDOS_GAIN),
+    ],
     ids=["landings", "kudos"],
 )
 def test_monitors(roughly, folder, tmp_path, job, statement):
@@ -78,20 +81,22 @@ def test_monitors(roughly, folder, tmp_path, job, statement):
 def test_vector_updates(spark, roughly, folder):
     store = workspace_from(Export(spark, folder), "work_vectors").vectors
     points = roughly("vector_updates", lambda arriving: refresh.follow_vector_updates(arriving, store))
-    assert_same_rows(points.select(*schemas.POINT, "update_id").toArrow(), run_sql(streams_sql.STREAM_VECTOR_UPSERTS, folder))
+    expected = run_sql(streams_sql.STREAM_VECTOR_UPSERTS, folder)
+    assert_same_rows(points.select(*schemas.POINT, "update_id").toArrow(), expected)
 
 
 def test_late_writes_supply_links_but_never_replace_newer_values(spark, tmp_path, stop_after_publishing):
     workspace = Workspace.under(spark, str(tmp_path / "archive"), str(tmp_path / "in"))
-    loading.import_tables(tables_of(spark, [{"work_id": work, "tags": ["Stored"]} for work in (1, 4, 5)]), workspace.tables)
+    stored = tables_of(spark, [{"work_id": work, "tags": ["Stored"]} for work in (1, 4, 5)])
+    loading.import_tables(stored, workspace.tables)
 
     def follow():
         return refresh.follow_raw_zone(workspace.raw_zone.stream(), workspace, NOW, RULES, HashingEncoder())
 
-    first = [write(1, 1, title="new"), write(2, 1, title="new", tags="New"), write(3, title="a", tags="First"), write(5)]
+    first = [write(1, title="new"), write(2, title="new", tags="New"), write(3, title="a", tags="First"), write(5)]
     save(tmp_path / "in" / "0.parquet", schemas.RAW_WRITE, first)
     stop_after_publishing(follow)
-    late = [write(1, 40, title="old", tags="Late"), write(2, 40, title="old", tags="Late"), write(3, title="b", tags="Tie")]
+    late = [*(write(work, 40, title="old", tags="Late") for work in (1, 2)), write(3, title="b", tags="Tie")]
     save(tmp_path / "in" / "1.parquet", schemas.RAW_WRITE, [*late, write(2, 0, kudos="many")])
     workspace.raw_zone.add_batch(frame(spark, schemas.RAW_WRITE, [write(6, tags="Landed")]), NOW)
 
@@ -110,17 +115,21 @@ def test_late_writes_supply_links_but_never_replace_newer_values(spark, tmp_path
 
 def test_a_rewrite_that_lowers_a_score_lets_another_work_back_in(spark, tmp_path, stop_after_publishing):
     stored = [{"work_id": work, "tags": tags} for work, tags in enumerate([["Angst", "Fluff"], ["Gore"]] * 2, 1)]
-    model, followed = train(tables_of(spark, stored), str(tmp_path / "model")), frame(spark, {"work_id": "bigint"}, [(1,), (2,)])
+    model = train(tables_of(spark, stored), str(tmp_path / "model"))
+    followed = frame(spark, {"work_id": "bigint"}, [(1,), (2,)])
 
     def match(top_n: int = 1) -> list[tuple]:
         arriving = stream_parquet(spark, str(tmp_path / "in"), schemas.RAW_WRITE)
-        return rows_of(matches.match_new_works(arriving, model, followed, str(tmp_path / "out"), top_n), "seed_id", "work_id")
+        found = matches.match_new_works(arriving, model, followed, str(tmp_path / "out"), top_n)
+        return rows_of(found, "seed_id", "work_id")
 
-    first = [write(3, 5, tags="Angst,Fluff"), write(10, 5, tags="Angst,Fluff"), write(11, 5, tags="Angst"), write(12, 5, tags="Gore")]
+    landed = {3: "Angst,Fluff", 10: "Angst,Fluff", 11: "Angst", 12: "Gore"}
+    first = [write(work, 5, tags=tags) for work, tags in landed.items()]
     save(tmp_path / "in" / "0.parquet", schemas.RAW_WRITE, first)
     stop_after_publishing(match)
     assert match() == [(1, 10), (2, 12)]
-    save(tmp_path / "in" / "1.parquet", schemas.RAW_WRITE, [write(10, 4, tags="Other"), write(12, 6, tags="Angst,Fluff")])
+    rewritten, outdated = write(10, 4, tags="Other"), write(12, 6, tags="Angst,Fluff")
+    save(tmp_path / "in" / "1.parquet", schemas.RAW_WRITE, [rewritten, outdated])
     assert match() == [(1, 11), (2, 12)]
     with pytest.raises(ValueError, match="another model or top_n"):
         match(top_n=2)
@@ -131,7 +140,8 @@ def test_requests_of_the_export_are_answered_exactly(spark, export_folder):
         "lexical": brute_force.cosines(brute_force.features(export_folder)),
         "semantic": brute_force.cosines(brute_force.vectors(export_folder)),
     }
-    asked = run_sql("SELECT DISTINCT request_id, recommender, work_id, coalesce(top_n, 10) FROM work_requests", export_folder)
+    distinct_requests = "SELECT DISTINCT request_id, recommender, work_id, coalesce(top_n, 10) FROM work_requests"
+    asked = run_sql(distinct_requests, export_folder)
     assert rows_of(streams.stream_answer_requests(spark, export_folder)) == [
         (request, name, seed, rank, work, pytest.approx(score))
         for request, name, seed, top_n in (row.values() for row in asked.sort_by("request_id").to_pylist())
@@ -140,7 +150,7 @@ def test_requests_of_the_export_are_answered_exactly(spark, export_folder):
     ]
 
 
-def test_a_flood_of_requests_goes_through_the_index_and_each_is_handled_once(spark, tmp_path, monkeypatch, stop_after_publishing):
+def test_a_flood_of_requests_is_answered_once_through_the_index(spark, tmp_path, monkeypatch, stop_after_publishing):
     monkeypatch.setattr(requests, "few_seeds", lambda seeds: search.collect_if_small(seeds, 20))
     vectors = np.random.default_rng(10).normal(size=(600, 5))
     recommenders = {"semantic": semantic_recommender(points_of(spark, vectors))}
@@ -151,7 +161,12 @@ def test_a_flood_of_requests_goes_through_the_index_and_each_is_handled_once(spa
 
     wanted = {seed: 1 + seed % 50 for seed in range(200)} | {200: 1_000}
     good = [(seed, seed, "semantic", top_n, NOW) for seed, top_n in wanted.items()]
-    bad = [(-4, 1, "Semantic", 1, NOW), (-3, 1, "semantic", 0, NOW), (-2, None, "semantic", 1, NOW), (-1, 999, "semantic", 1, NOW)]
+    bad = [
+        (-4, 1, "Semantic", 1, NOW),
+        (-3, 1, "semantic", 0, NOW),
+        (-2, None, "semantic", 1, NOW),
+        (-1, 999, "semantic", 1, NOW),
+    ]
     save(tmp_path / "in" / "0.parquet", schemas.REQUEST, good[5:] * 2 + bad)
     stop_after_publishing(answer)
     save(tmp_path / "in" / "1.parquet", schemas.REQUEST, good[:10] + bad)
