@@ -1,6 +1,6 @@
 """Cleaning and tokenising of summaries. White space, letters and lengths are Unicode's throughout."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,19 +33,25 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
 
-def _any_phrase(phrases: Iterable[str]) -> str:
-    return "(?iu:" + "|".join(phrases).replace(" ", f"{SPACE}++") + ")"
+def _any_phrase(phrases: Sequence[str]) -> str:
+    """A pattern for any of the phrases, in any case and spacing. Checking initials first makes a scan much faster."""
+    initials = "".join(sorted({phrase[0] for phrase in phrases}))
+    alternatives = "|".join(phrases).replace(" ", f"{SPACE}++")
+    return f"(?iu:(?=[{initials}])(?:{alternatives}))"
 
 
-def clean_summary(summary: Column) -> Column:
-    """The stripped summary, or '' if it is missing or a placeholder."""
-    placeholder = (
+def _is_placeholder(summary: Column) -> Column:
+    return (
         summary.isNull()
         | summary.rlike(rf"\A[^\n]{{0,{SHORT_LINE}}}\n?\z")
         | summary.rlike(rf"\A{SPACE}*+{_any_phrase(APOLOGIES)}")
         | summary.rlike(_any_phrase(POINTERS))
     )
-    return F.when(placeholder, "").otherwise(strip(summary))
+
+
+def clean_summary(summary: Column) -> Column:
+    """The stripped summary, or '' if it is missing or a placeholder."""
+    return F.when(_is_placeholder(summary), "").otherwise(strip(summary))
 
 
 def summary_terms(summary: Column) -> Column:
@@ -55,8 +61,8 @@ def summary_terms(summary: Column) -> Column:
         later = F.slice(words, 2, F.size(words))
         return F.concat(words, F.transform(later, lambda word, at: F.concat(words[at], F.lit(" "), word)))
 
-    word = F.lit(f"[{WORD_CHARACTERS}]{{2,}}")
-    return bind(F.regexp_extract_all(F.lower(clean_summary(summary)), word, 0), with_pairs)
+    text = F.when(_is_placeholder(summary), "").otherwise(F.lower(summary))
+    return bind(F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]{{2,}}"), 0), with_pairs)
 
 
 def embedding_text(cleaned_tags: Column, summary: Column) -> Column:

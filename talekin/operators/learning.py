@@ -96,10 +96,10 @@ def fit_rating_evidence(examples: DataFrame) -> DataFrame:
     under_other_ratings = (
         F.expr(f"sum(IF(rating = '{rating}', 0d, weight)) + {SMOOTHING} AS {flag}") for flag, rating in RATINGS.items()
     )
-    elsewhere = entries.groupBy("block", "idx").agg(*under_other_ratings)
-    # The window spans one row per feature, which the vocabulary caps bound.
-    evidence = ", ".join(f"-ln({flag} / sum({flag}) OVER ())" for flag in RATINGS)
-    return elsewhere.selectExpr("block", "idx", f"array({evidence}) AS evidence")
+    elsewhere = materialize(entries.groupBy("block", "idx").agg(*under_other_ratings))
+    totals = elsewhere.select(F.struct(*(F.sum(flag).alias(flag) for flag in RATINGS))).scalar()
+    evidence = ", ".join(f"-ln({flag} / totals.{flag})" for flag in RATINGS)
+    return elsewhere.withColumn("totals", totals).selectExpr("block", "idx", f"array({evidence}) AS evidence")
 
 
 def predict_ratings(examples: DataFrame, evidence: DataFrame, priors: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def encode(texts: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) ->
 def _checked(vectors: np.ndarray, count: int, encoder: Encoder) -> np.ndarray:
     if np.shape(vectors) != (count, encoder.dimensions):
         raise ValueError(f"{encoder.name} returned shape {np.shape(vectors)}, not {(count, encoder.dimensions)}")
-    if not np.isfinite(vectors).all():
-        raise ValueError(f"{encoder.name} returned values that are not finite")
+    if not (np.isfinite(vectors).all() and np.any(vectors, axis=1).all()):
+        raise ValueError(f"{encoder.name} returned a vector that is zero or not finite")
     return vectors
 
 

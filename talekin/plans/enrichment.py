@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from talekin.operators import latent, learning, themes
 from talekin.plans.training import LexicalModel
-from talekin.runtime import materialize
+from talekin.runtime import materialize, releasing_steps
 from talekin.sources.store import Store, Table
 
 THEME_TABLES = {"members": Table(themes.MEMBERS), "centres": Table(themes.CENTRES)}
@@ -16,6 +16,7 @@ TAG_SUGGESTER_TABLES = {"profiles": Table(learning.TAG_PROFILES)}
 RATING_MODEL_TABLES = {"evidence": Table(learning.RATING_EVIDENCE), "priors": Table(learning.RATING_PRIORS)}
 
 
+@releasing_steps()
 def assign_themes(points: DataFrame, root: str, count: int = 32) -> DataFrame:
     """Cluster the points, save the centres and the members, and return the members."""
     found = themes.find_themes(points, count)

@@ -10,7 +10,7 @@ from talekin.operators.cell_index import CENTRES, CellIndex, CellTree, all_neigh
 from talekin.operators.points import UPDATE_ORDER, screen_updates, winning_updates
 from talekin.operators.recommendations import known_seeds
 from talekin.plans.recommenders import Recommender
-from talekin.runtime import materialize
+from talekin.runtime import materialize, releasing_steps
 from talekin.schemas import MATCH, VECTOR_UPDATE
 from talekin.settings import TOP_N, VECTOR_DIMENSIONS, IndexSettings
 from talekin.sources.store import Store, Table, Version
@@ -25,6 +25,7 @@ INDEX_TABLES = {
 }
 
 
+@releasing_steps()
 def precompute_neighbours(
     recommender: Recommender, root: str, top_n: int = TOP_N, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
@@ -40,6 +41,7 @@ class VectorIndex:
     version: Version
 
     @classmethod
+    @releasing_steps()
     def build(
         cls,
         points: DataFrame,
@@ -57,6 +59,7 @@ class VectorIndex:
     def load(cls, spark: SparkSession, root: str) -> "VectorIndex":
         return cls(Store(spark, root, INDEX_TABLES).latest())
 
+    @releasing_steps()
     def update(self, updates: DataFrame) -> "VectorIndex":
         """Put each work's last valid update in its nearest cell. Centres and other members are not rewritten."""
         screened = screen_updates(updates, self.version.notes["dimensions"])
@@ -69,8 +72,8 @@ class VectorIndex:
     def search(self, requested: DataFrame, top_n: int = TOP_N) -> DataFrame:
         """Approximate matches for each requested work that the index holds."""
         cells = self._cells()
-        found = cells.search(materialize(known_seeds(requested, cells.members, Semantic())), top_n)
-        return found.select(*MATCH)
+        seeds = materialize(known_seeds(requested, cells.members, Semantic()))
+        return cells.search(seeds, top_n, skip_unvisited=True).select(*MATCH)
 
     def _cells(self) -> CellIndex:
         centres, notes = self.version.read("centres"), self.version.notes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talekin.functions.records import key_of, record_json, write_id
 from talekin.operators import catalog, raw
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import concurrently, materialize, releasing_steps
 from talekin.settings import Intake
 from talekin.sources.raw_zone import RawZone
 from talekin.sources.store import Store
@@ -19,6 +19,7 @@ def as_objects(records: DataFrame) -> DataFrame:
     return records.select(key_of(F.col("work_id")).alias("object_key"), record_json().alias("body"))
 
 
+@releasing_steps()
 def land(sightings: DataFrame, zone: RawZone, intake: Intake) -> int:
     """Write the run's intake to the raw zone and return the number of works that the run has landed.
 
@@ -37,6 +38,7 @@ def land(sightings: DataFrame, zone: RawZone, intake: Intake) -> int:
     return landed
 
 
+@releasing_steps()
 def quarantine(parsed: DataFrame, store: Store) -> dict[str, int]:
     """Keep the rejected ones of some parsed writes, each once however often it is seen; count them by reason."""
     draft = store.create().edit()
@@ -49,6 +51,7 @@ def quarantine(parsed: DataFrame, store: Store) -> dict[str, int]:
     return counts
 
 
+@releasing_steps()
 def compact(source: RawZone, target: RawZone, rejects: Store) -> None:
     """Fill a new zone with each work's current write, unchanged. The source is only read."""
     parsed = materialize(raw.parse_writes(source.read()).select("work_id", "object_key", *raw.WRITE_ORDER, "reason"))

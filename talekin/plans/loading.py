@@ -12,7 +12,7 @@ from talekin.operators import catalog, raw, upserts
 from talekin.operators.corpus import with_tags
 from talekin.plans.landing import quarantine
 from talekin.plans.workspace import Workspace
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import concurrently, materialize, releasing_steps
 from talekin.schemas import RECORD, WORKS, empty_frame
 from talekin.sources.store import Draft, Store, Version
 from talekin.sources.stores import LOAD_TABLES
@@ -105,6 +105,7 @@ def write_records(
     concurrently(records.sparkSession, lambda: write_works(draft, records, run_time), write_tags_and_links)
 
 
+@releasing_steps()
 def load_records(records: DataFrame, store: Store, run_time: datetime, **notes: Any) -> Load:
     """Upsert one record per work. Its `tags` may be comma-joined or a list; without any, the old links stay."""
     base = store.create()
@@ -124,6 +125,7 @@ def with_valid_writes(objects: DataFrame, rejects: Store, use: Callable[[DataFra
     return concurrently(rejects.spark, lambda: use(raw.valid(parsed)), lambda: quarantine(parsed, rejects))[0]
 
 
+@releasing_steps()
 def load_fresh(workspace: Workspace, run_time: datetime, fresh_after: datetime, **notes: Any) -> Load:
     """Load each work's latest valid write, if that is fresh."""
     return with_valid_writes(
@@ -139,6 +141,7 @@ def load_catalog(sightings: DataFrame, store: Store, run_time: datetime, languag
     return load_records(catalog.shape_records(works, tags_as_list=True), store, run_time)
 
 
+@releasing_steps()
 def rebuild(workspace: Workspace, run_time: datetime) -> Load:
     """Load the whole raw zone, with the result of replaying its valid writes one by one."""
 

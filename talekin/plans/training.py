@@ -12,7 +12,7 @@ from talekin.functions.metadata import METADATA_TERMS
 from talekin.operators import corpus, features
 from talekin.operators.recommendations import lexical_scores
 from talekin.plans.recommenders import Recommender
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import concurrently, materialize, releasing_steps
 from talekin.schemas import DISPLAY
 from talekin.settings import ModelSettings
 from talekin.sources.store import Store, Table, Version
@@ -94,6 +94,7 @@ class LexicalModel:
         return scored.selectExpr(f"{int(work_id)}L AS seed_id", "*")
 
 
+@releasing_steps()
 def train(tables: Tables, root: str, settings: ModelSettings = ModelSettings()) -> LexicalModel:
     """Fit the model on all stored works and publish it under `root`, in place of any earlier one."""
     spark = tables.works.sparkSession

@@ -10,7 +10,7 @@ from talekin.functions.encoders import Encoder
 from talekin.operators import points
 from talekin.operators.corpus import embedding_texts, embedding_texts_of_corpus, only_works
 from talekin.plans.loading import Load
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import concurrently, materialize, releasing_steps
 from talekin.schemas import DISPLAY
 from talekin.settings import VECTOR_DIMENSIONS, TagRules
 from talekin.sources.store import Store, Version
@@ -39,6 +39,7 @@ def open_vectors(store: Store, dimensions: int = VECTOR_DIMENSIONS, existing: st
     return version
 
 
+@releasing_steps()
 def embed_corpus(tables: Tables, rules: TagRules, encoder: Encoder, store: Store, **notes: Any) -> Upsert:
     """Encode every stored work and upsert its point.
 

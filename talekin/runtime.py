@@ -1,16 +1,17 @@
 """Sessions, scratch space and the few execution helpers that all jobs share."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from talekin.sources.files import Folder
+from talekin.sources.files import TemporaryFolder
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,6 +31,9 @@ SESSION_DEFAULTS = {
 
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 
+# The intermediate tables of the job that is running.
+_steps: ContextVar[list[TemporaryFolder]] = ContextVar("steps")
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results in any other session."""
@@ -50,19 +54,42 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = Folder(spark, _shared_folder(spark)) / f"talekin-{label}-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+    return TemporaryFolder(spark, _shared_folder(spark), label).path
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Remove, on leaving, the tables that `materialize` wrote inside. For jobs that publish all that they return."""
+    steps: list[TemporaryFolder] = []
+    outer = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        for step in steps:
+            step.remove()
+
+
+@contextmanager
+def keeping_steps() -> Iterator[None]:
+    """Exempt the tables written inside from an enclosing `releasing_steps`."""
+    outer = _steps.set([])
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a scratch table that survives the loss of executors.
+    """Compute a frame once, into a table under `spark.checkpoint.dir` that survives the loss of executors.
 
     Later steps read only the columns they need from it, and Spark knows its true size when it
     decides whether a join may broadcast it.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    step = TemporaryFolder(spark, _shared_folder(spark), "step")
+    _steps.get([]).append(step)
+    path = f"{step.path}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -97,5 +124,5 @@ def collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int = 64 << 20)
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

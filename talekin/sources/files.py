@@ -26,13 +26,8 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._new_path(self.path))
 
-    def make_temporary(self) -> None:
-        """Create the folder and have it removed when the application ends. It must be new."""
-        location = self._new_path(self.path)
-        if self._system.exists(location):
-            raise FileExistsError(self.path)
-        self._system.mkdirs(location)
-        self._system.deleteOnExit(location)
+    def size(self) -> int:
+        return self._system.getContentSummary(self._new_path(self.path)).getLength()
 
     def names(self) -> list[str]:
         """Sorted names of the visible entries; none if the folder is absent."""
@@ -66,3 +61,18 @@ class Folder:
         finally:
             stream.close()
         pending.move_to(self / name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under a parent. It is the only kind of folder that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/talekin-{label}-{uuid.uuid4().hex}")
+        self._own = self._new_path(self.path)
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        """Remove the folder now; otherwise that happens when the application ends."""
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

@@ -91,12 +91,22 @@ class Store:
         table = self.tables[name]
         if not folders:
             return empty_frame(self.spark, table.columns)
-        paths = [folder if ":" in folder else (self.root / folder).path for folder in folders]
-        rows, *upserts = [self.spark.read.schema(ddl(table.columns)).parquet(path) for path in paths]
+        reader = self.spark.read.schema(ddl(table.columns))
+        rows, *upserts = [reader.parquet(self._locate(folder).path) for folder in folders]
         for newer in upserts:
             rows = newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
         return rows
 
+    def _merge_newest(self, name: str, folders: Sequence[str]) -> list[str]:
+        """Merge the last two folders, and older ones only once those after them have grown as large."""
+        sizes = [self._locate(folder).size() for folder in folders]
+        start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        return [*folders[:start], self._write(name, self._read(name, folders[start:]).hint("rebalance"))]
+
+    def _locate(self, folder: str) -> Folder:
+        """A store's own folders are listed relative to its root, and tables read in place by their full address."""
+        return Folder(self.spark, folder) if ":" in folder else self.root / folder
+
 
 @dataclass(frozen=True)
 class Version:
@@ -137,10 +147,8 @@ class Draft:
         if not self._store.tables[name].key:
             raise ValueError(f"table {name} has no key to upsert by")
         written = self._store._write(name, rows)
-        first, *upserts = [*self._folders.get(name, []), written]
-        if len(upserts) >= MAX_FOLDERS:
-            upserts = [self._store._write(name, self._store._read(name, upserts).hint("rebalance"))]
-        self._folders[name] = [first, *upserts]
+        folders = [*self._folders.get(name, []), written]
+        self._folders[name] = folders if len(folders) <= MAX_FOLDERS else self._store._merge_newest(name, folders)
         return self._store._read(name, [written])
 
     def publish(self, **notes: Any) -> Version:

@@ -1,7 +1,7 @@
 """Answering recommendation requests as they arrive."""
 
 from collections.abc import Mapping
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from talekin.operators.lookups import absent_from, join_on_hot_key
 from talekin.operators.requests import screen
 from talekin.operators.search import Search, few_seeds
 from talekin.plans.recommenders import Recommender
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import concurrently, keeping_steps, materialize
 from talekin.schemas import MATCH, REQUEST
 from talekin.settings import IndexSettings
 from talekin.sources.store import Store, Table, Version
@@ -23,8 +23,9 @@ ANSWER_TABLES = {
     "answers": Table({"request_id": "bigint", "recommender": "string"} | MATCH, key=("request_id",)),
 }
 
-# The index is measured for lists up to this long; longer ones are always searched exactly.
-LONGEST_INDEXED_LIST = 50
+# The index is measured for the lists of this share of the seeds; the few longer ones are searched exactly.
+INDEXED_SHARE = 0.99
+LONGEST_INDEXED_LIST = 1_000
 
 
 def answer_requests(
@@ -55,10 +56,8 @@ class _Desk:
         self._name = name
         self._measure, self._rows = recommender.measure, recommender.rows
         self._settings = settings
-
-    @cached_property
-    def _index(self) -> CellIndex:
-        return build_index(self._rows, self._measure, LONGEST_INDEXED_LIST, self._settings)
+        self._index: CellIndex | None = None
+        self._indexed_length = 0
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """A work is searched once per batch, for the longest list that any of its requests wants."""
@@ -73,6 +72,12 @@ class _Desk:
         few = few_seeds(seeds)
         if few is not None:
             return exact.for_few(few, self._rows)
-        seeds, is_short = materialize(seeds), F.col("top_n") <= LONGEST_INDEXED_LIST
-        indexed = self._index.search(seeds.where(is_short), LONGEST_INDEXED_LIST)
+        seeds = materialize(seeds)
+        if self._index is None:
+            (usual_length,) = seeds.agg(F.percentile_approx("top_n", INDEXED_SHARE)).first()
+            self._indexed_length = min(usual_length, LONGEST_INDEXED_LIST)
+            with keeping_steps():
+                self._index = build_index(self._rows, self._measure, self._indexed_length, self._settings)
+        is_short = F.col("top_n") <= self._indexed_length
+        indexed = self._index.search(seeds.where(is_short), self._indexed_length)
         return indexed.unionByName(exact.exact(seeds.where(~is_short), self._rows))

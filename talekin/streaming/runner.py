@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from talekin.runtime import releasing_steps
 from talekin.sources.store import Store, Version
 
 
@@ -14,10 +15,15 @@ def drain(
 
     The job's checkpoint lies inside the store, so the two can only be moved or dropped together.
     """
+
+    @releasing_steps()
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        apply(batch)
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", (store.root / "checkpoints" / job).path)
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply_batch)
         .trigger(availableNow=True)
         .start()
     )

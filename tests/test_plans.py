@@ -1,7 +1,9 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -96,6 +98,19 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in runtime.materialize(session.range(3)).inputFiles())
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    def step() -> Path:
+        return Path(urlparse(runtime.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    earlier = step()
+    with runtime.releasing_steps():
+        own = [step(), *runtime.concurrently(spark, step)]
+        with runtime.keeping_steps():
+            kept = step()
+        assert all(path.exists() for path in own)
+    assert earlier.exists() and kept.exists() and not any(path.exists() for path in own)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -156,7 +156,7 @@ def test_a_flood_of_requests_is_answered_once_through_the_index(spark, tmp_path,
     recommenders = {"semantic": semantic_recommender(points_of(spark, vectors))}
 
     def answer():
-        arriving = stream_parquet(spark, str(tmp_path / "in"), schemas.REQUEST)
+        arriving = stream_parquet(spark, str(tmp_path / "in"), schemas.REQUEST, files_per_batch=1)
         return requests.answer_requests(arriving, recommenders, str(tmp_path / "out"))
 
     wanted = {seed: 1 + seed % 50 for seed in range(200)} | {200: 1_000}
@@ -167,9 +167,10 @@ def test_a_flood_of_requests_is_answered_once_through_the_index(spark, tmp_path,
         (-2, None, "semantic", 1, NOW),
         (-1, 999, "semantic", 1, NOW),
     ]
-    save(tmp_path / "in" / "0.parquet", schemas.REQUEST, good[5:] * 2 + bad)
+    save(tmp_path / "in" / "0.parquet", schemas.REQUEST, good[:5] * 2 + bad)
     stop_after_publishing(answer)
-    save(tmp_path / "in" / "1.parquet", schemas.REQUEST, good[:10] + bad)
+    save(tmp_path / "in" / "1.parquet", schemas.REQUEST, good[:80] + bad)
+    save(tmp_path / "in" / "2.parquet", schemas.REQUEST, good[70:])
     done = answer()
     assert brute_force.recall(done.read("answers").toPandas(), brute_force.cosines(vectors), wanted) >= 0.9
     assert rows_of(done.read("requests").where("reason IS NOT NULL"), "request_id", "reason") == [
