@@ -30,7 +30,8 @@ def run_import(workspace: Workspace, options: Options) -> None:
         source = Tables.from_folder(workspace.spark, options.folder)
     else:
         source = Tables.from_database(workspace.spark, dict(options.jdbc), dict(options.table))
-    loading.import_tables(source, workspace.tables)
+    imported = Tables.of(loading.import_tables(source, workspace.tables))
+    print("imported " + ", ".join(f"{rows.count()} {name}" for name, rows in imported._asdict().items()))
 
 
 def run_import_raw(workspace: Workspace, options: Options) -> None:
@@ -135,6 +136,12 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -150,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--cast": {"help": "Parquet table of first_name, surname and drop_alone, for tag cleaning"},
         "--sentence-model": {"help": "folder with model.onnx and tokenizer.json; without it, words are hashed"},
         "--semantic": {"action": "store_true", "help": "use the vectors, not the lexical model"},
-        "--top": {"type": int, "default": TOP_N, "help": "number of results"},
+        "--top": {"type": _positive, "default": TOP_N, "help": "number of results"},
     }
 
     def command(name: str, run: Callable[[Workspace, Options], None], *arguments: str) -> argparse.ArgumentParser:
@@ -173,11 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
     week.add_argument("--pairing", required=True, help="the relationship tag to follow")
     week.add_argument("--language", default=Intake.language)
     week.add_argument("--refresh-days", type=float, default=Intake.refresh_age.days)
-    week.add_argument("--cap", type=int, default=Intake.cap, help="the most works to land")
+    week.add_argument("--cap", type=_positive, default=Intake.cap, help="the most works to land")
     week.add_argument("--no-cap", dest="cap", action="store_const", const=None)
 
     follow = command("follow", run_follow, "--run-time", "--cast", "--sentence-model")
-    follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+    follow.add_argument("--files-per-batch", type=_positive, help="work through a backlog in batches of this size")
 
     command("rebuild", run_rebuild, "--run-time")
     command("take-down", run_take_down).add_argument("orders", help="Parquet table with work_id and tag_id")

@@ -131,15 +131,16 @@ class Reweighted(Measure):
         return features._replace(values=blocks.unit_rows().values), present
 
 
-class BlockProduct(Measure):
-    """The plain dot product of one sparse block."""
+class Linear(Measure):
+    """A linear model per candidate: its `intercept` plus the dot product of one sparse block."""
 
     def __init__(self, block: str):
         self.columns = (block,)
 
     def against(self, candidates: pa.Table) -> Scorer:
         multiply = sparse_product(Sparse.from_blocks(candidates, self.columns))
-        return lambda seeds: (multiply(Sparse.from_blocks(seeds, self.columns)),)
+        intercepts = candidates["intercept"].to_numpy()
+        return lambda seeds: (multiply(Sparse.from_blocks(seeds, self.columns)) + intercepts,)
 
 
 def sparse_product(right: Sparse) -> Callable[[Sparse], np.ndarray]:

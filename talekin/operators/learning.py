@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talekin.functions.measures import BlockProduct
+from talekin.functions.measures import Linear
 from talekin.functions.metadata import RATINGS
 from talekin.functions.vectors import best_first, ratio, sparse_dot
 from talekin.operators.evaluation import SERIES_KEY
@@ -17,7 +17,7 @@ from talekin.runtime import concurrently, materialize
 from talekin.schemas import empty_frame
 from talekin.settings import BLOCKS, RANKED_PLACES, BlockWeights
 
-TAG_PROFILES = {"term": "string", "summary": "map<int,double>"}
+TAG_PROFILES = {"term": "string", "intercept": "double", "summary": "map<int,double>"}
 RATING_EVIDENCE = {"block": "string", "idx": "int", "evidence": "array<double>"}
 RATING_PRIORS = {"rating": "string", "works": "bigint"}
 BLOCK_COEFFICIENTS = {"block": "string", "coefficient": "double", "weight": "double"}
@@ -49,7 +49,7 @@ def tag_examples(matrix: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def fit_tag_profiles(examples: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each target, the summary terms that raise its chance the most, and by how much each does."""
+    """For each target, its share of the works as `intercept`, and by how much its most telling terms raise that."""
     training = examples.where("split = 'train'")
     terms = training.selectExpr("labels", "explode(summary) AS (feature, weight)")
     feature_totals = terms.groupBy("feature").agg(F.sum("weight").alias("overall"))
@@ -70,12 +70,14 @@ def fit_tag_profiles(examples: DataFrame, targets: DataFrame) -> DataFrame:
     telling = top_per_group(excess.where("excess > 1e-9"), ["idx"], [best_first("excess"), "feature"], PROFILE_TERMS)
     entries = f"map_from_entries(sort_array(collect_list(struct(feature, excess / (overall + {SMOOTHING})))))"
     profiles = targets.join(telling.groupBy("idx").agg(F.expr(entries).alias("summary")), "idx", "left")
-    return profiles.selectExpr("term", "coalesce(summary, map()) AS summary")
+    return profiles.join(label_shares, "idx", "left").selectExpr(
+        "term", "coalesce(share, 0d) AS intercept", "coalesce(summary, map()) AS summary"
+    )
 
 
 def suggest_tags(examples: DataFrame, profiles: DataFrame, count: int = 5) -> DataFrame:
     """The targets whose profiles best match each work's summary. The tag vocabulary's cap bounds the profiles."""
-    search = Search(BlockProduct("summary"), count, match="term", skip_self=False)
+    search = Search(Linear("summary"), count, match="term", skip_self=False)
     found = search.among_few(examples.selectExpr("work_id AS seed_id", "split", "summary"), profiles.toArrow())
     return found.selectExpr("seed_id AS work_id", "split", "rank", "term")
 

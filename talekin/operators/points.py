@@ -1,5 +1,6 @@
 """Making points of the vector table: by encoding texts, or from updates that arrive already encoded."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +18,14 @@ from talekin.schemas import DISPLAY, ddl
 # Of two updates of a point the later one counts, and at the same instant the one with the greater id.
 UPDATE_ORDER = ("written_at", "update_id")
 
+MAX_TEXTS_PER_TASK = 50_000
+
 
 def encode(texts: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Add the unit `vector` of each row's `text`."""
+    """Add the unit `vector` of each row's `text`.
+
+    Spark sizes tasks by bytes, which says little about the cost of a model, so they are sized by texts here.
+    """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder.load()
@@ -33,7 +39,9 @@ def encode(texts: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) ->
                 vectors[chosen] = _checked(model([own[at] for at in chosen]), len(chosen), encoder)
             yield from rows.append_column("vector", from_matrix(unit_rows(vectors).astype(np.float32))).to_batches()
 
-    return texts.hint("rebalance").mapInArrow(encode_partition, ddl(dict(texts.dtypes) | {"vector": "array<float>"}))
+    count, cores = texts.count(), texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count // batch_size), math.ceil(count / MAX_TEXTS_PER_TASK))
+    return texts.repartition(tasks).mapInArrow(encode_partition, ddl(dict(texts.dtypes) | {"vector": "array<float>"}))
 
 
 def _checked(vectors: np.ndarray, count: int, encoder: Encoder) -> np.ndarray:

@@ -72,7 +72,7 @@ SELECT name, false AS is_new FROM tag_names
 UNION
 SELECT name, true FROM incoming_names ANTI JOIN tag_names USING (name)"""
 
-REPLACE_WORK_TAGS_WITHOUT_IDS = f"WITH {FRESH_RECORDS}, {LOADED} SELECT * FROM loaded_links"
+REPLACE_WORK_TAGS_WITHOUT_IDS = f"WITH {FRESH_RECORDS}, {LOADED} SELECT DISTINCT * FROM loaded_links"
 
 CASCADE_DELETE = f"""
 WITH surviving AS (

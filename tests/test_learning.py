@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from talekin.operators import learning, themes
+from talekin.operators.features import MATRIX
 from talekin.plans import enrichment
 from talekin.plans.training import train
 from talekin.queries import discovery, texts
 from talekin.sources.store import Store
 from tests import brute_force
-from tests.building import points_of, rows_of, tables_of
+from tests.building import frame, points_of, rows_of, tables_of
 from tests.comparing import run_sql
 
 
@@ -64,6 +65,15 @@ def test_suggested_tags_beat_the_commonest_ones_on_held_out_works(spark, export_
     assert np.mean([labels.loc[pair] for pair in zip(held_out.work_id, held_out.term)]) >= 2.5 * baseline
 
 
+def test_a_summary_that_tells_nothing_gets_the_commonest_tags_first(spark):
+    labels = {1: [2], 2: [2, 1], 3: [2], 5: [0], 10: [0], 7: None}
+    rows = [(work, dict.fromkeys(own or [], 3.0), {0: 1.0}, {}) for work, own in labels.items()]
+    targets = frame(spark, {"idx": "int", "term": "string"}, enumerate(["held_out_only", "rare", "usual"]))
+    examples = learning.tag_examples(frame(spark, MATRIX, rows), targets)
+    found = learning.suggest_tags(examples, learning.fit_tag_profiles(examples, targets)).where("work_id = 7")
+    assert rows_of(found, "rank", "term") == [(1, "usual"), (2, "rare"), (3, "held_out_only")]
+
+
 def test_predicted_ratings_beat_the_commonest_one_on_held_out_works(spark, export_folder, works):
     found = discovery.predict_rating(spark, export_folder).toPandas()
     assert sorted(found.work_id) == list(works.index) and found.predicted.notna().all()
