@@ -119,7 +119,8 @@ def documents_of_records(records: DataFrame, rules: TagRules) -> DataFrame:
 
 
 def only_works(tables: Tables, ids: DataFrame) -> Tables:
-    """The tables narrowed to some works and their links."""
+    """The tables narrowed to some works, their links and the tags of those."""
     wanted = ids.select("work_id")
     works, links = (rows.join(wanted, "work_id", "left_semi") for rows in (tables.works, tables.work_tags))
-    return Tables(works, tables.tag_names, links)
+    used = links.selectExpr("tag_id AS id").distinct()
+    return Tables(works, tables.tag_names.join(used, "id", "left_semi"), links)

@@ -82,19 +82,19 @@ def suggest_tags(examples: DataFrame, profiles: DataFrame, count: int = 5) -> Da
     return found.selectExpr("seed_id AS work_id", "split", "rank", "term")
 
 
-def rating_examples(matrix: DataFrame, works: DataFrame) -> DataFrame:
-    """Each work's text features, its `rating` and its `split`."""
-    rated = matrix.select("work_id", "tags", "summary").join(works.select("work_id", "rating"), "work_id")
-    return rated.withColumn("split", _split(F.col("rating").isin(*RATINGS.values())))
+def rating_labels(works: DataFrame) -> DataFrame:
+    """Each work's `rating` and its `split`."""
+    return works.select("work_id", _split(F.col("rating").isin(*RATINGS.values())).alias("split"), "rating")
 
 
-def fit_rating_priors(examples: DataFrame) -> DataFrame:
-    return examples.where("split = 'train'").groupBy("rating").agg(F.count("*").alias("works"))
+def fit_rating_priors(labels: DataFrame) -> DataFrame:
+    return labels.where("split = 'train'").groupBy("rating").agg(F.count("*").alias("works"))
 
 
-def fit_rating_evidence(examples: DataFrame) -> DataFrame:
+def fit_rating_evidence(matrix: DataFrame, labels: DataFrame) -> DataFrame:
     """Complement naive Bayes (Rennie et al., 2003): a feature speaks for a rating by being rare under the others."""
-    entries = block_entries(examples.where("split = 'train'"), "tags", "summary", keep=("rating",))
+    training = matrix.join(labels.where("split = 'train'"), "work_id")
+    entries = block_entries(training, "tags", "summary", keep=("rating",))
     under_other_ratings = (
         F.expr(f"sum(IF(rating = '{rating}', 0d, weight)) + {SMOOTHING} AS {flag}") for flag, rating in RATINGS.items()
     )
@@ -104,11 +104,11 @@ def fit_rating_evidence(examples: DataFrame) -> DataFrame:
     return elsewhere.withColumn("totals", totals).selectExpr("block", "idx", f"array({evidence}) AS evidence")
 
 
-def predict_ratings(examples: DataFrame, evidence: DataFrame, priors: DataFrame) -> DataFrame:
+def predict_ratings(matrix: DataFrame, labels: DataFrame, evidence: DataFrame, priors: DataFrame) -> DataFrame:
     """Add the `predicted` rating: of those seen in training, the one with most evidence, else the commonest."""
     seen = {row.rating: row.works for row in priors.take(len(RATINGS))}
     totals = (
-        block_entries(examples, "tags", "summary")
+        block_entries(matrix, "tags", "summary")
         .join(F.broadcast(evidence), ["block", "idx"])
         .groupBy("work_id")
         .agg(*(F.expr(f"sum(weight * evidence[{at}]) AS {flag}") for at, flag in enumerate(RATINGS)))
@@ -119,7 +119,7 @@ def predict_ratings(examples: DataFrame, evidence: DataFrame, priors: DataFrame)
         if rating in seen
     )
     predicted = f"array_max(array({choices})).rating" if seen else "CAST(NULL AS string)"
-    scored = examples.join(totals, "work_id", "left")
+    scored = labels.join(totals, "work_id", "left")
     return scored.selectExpr("work_id", "split", "rating", f"{predicted} AS predicted")
 
 

@@ -13,7 +13,7 @@ from talekin.functions.vectors import ratio, shown, sparse_dot, squared_length
 from talekin.operators.features import block_entries
 from talekin.operators.search import Search
 from talekin.operators.vector_sums import sum_directions
-from talekin.runtime import materialize
+from talekin.runtime import concurrently, materialize
 from talekin.schemas import DISPLAY, RECOMMENDATION
 from talekin.settings import BLOCKS, RANKED_PLACES, TOP_N, BlockWeights
 
@@ -65,7 +65,10 @@ def with_features(pairs: DataFrame, matrix: DataFrame, **id_columns: str) -> Dat
 def explain(matches: DataFrame, matrix: DataFrame, tag_vocabulary: DataFrame) -> DataFrame:
     """Split each lexical match's score by block, and name the tag terms that both works have."""
     parts = {f"from_{block}": share for block, share in _block_shares("seed", "work").items()}
-    pairs = with_features(materialize(matches), matrix, seed="seed_id", work="work_id").withColumns(parts)
+    matches = materialize(matches)
+    involved = matches.selectExpr("explode(array(seed_id, work_id)) AS work_id")
+    their_rows = materialize(matrix.join(involved, "work_id", "left_semi"))
+    pairs = with_features(matches, their_rows, seed="seed_id", work="work_id").withColumns(parts)
     shared = pairs.withColumn("idx", F.expr("explode_outer(array_intersect(map_keys(seed.tags), map_keys(work.tags)))"))
     return (
         shared.join(F.broadcast(tag_vocabulary), "idx", "left")
@@ -120,8 +123,11 @@ def similar_authors(requested: DataFrame, points: DataFrame, top_n: int = TOP_N)
     """For each author of a requested work, the authors whose works point the most alike on the whole."""
     authors = F.array_distinct(F.array_remove(F.split("authors", ","), ""))
     credited = points.select("work_id", "vector", F.explode(authors).alias("author"))
-    profiles = materialize(sum_directions(credited, "author"))
-    wanted = credited.join(seed_ids(requested), "work_id", "left_semi").select("author").distinct()
+    profiles, wanted = concurrently(
+        points.sparkSession,
+        lambda: materialize(sum_directions(credited, "author")),
+        lambda: materialize(credited.join(seed_ids(requested), "work_id", "left_semi").select("author")),
+    )
     seeds = profiles.join(wanted, "author", "left_semi").selectExpr("author AS seed_id", "vector")
     found = materialize(Search(Semantic(), top_n, match="author").exact(seeds, profiles))
     return found.join(profiles, "author").selectExpr("seed_id AS seed_author", "rank", "author", "similarity", "points")

@@ -47,8 +47,8 @@ def suggest_tags(model: LexicalModel, root: str, count: int = 5) -> DataFrame:
 
 def predict_ratings(model: LexicalModel, root: str) -> DataFrame:
     """Learn ratings from tags and summaries, save the classifier, and predict a rating for every work."""
-    examples = learning.rating_examples(model.matrix, model.display)
-    saved = Store(examples.sparkSession, root, RATING_MODEL_TABLES).replace(
-        evidence=learning.fit_rating_evidence(examples), priors=learning.fit_rating_priors(examples)
+    matrix, labels = model.matrix, learning.rating_labels(model.display)
+    saved = Store(matrix.sparkSession, root, RATING_MODEL_TABLES).replace(
+        evidence=learning.fit_rating_evidence(matrix, labels), priors=learning.fit_rating_priors(labels)
     )
-    return learning.predict_ratings(examples, saved.read("evidence"), saved.read("priors"))
+    return learning.predict_ratings(matrix, labels, saved.read("evidence"), saved.read("priors"))

@@ -75,7 +75,8 @@ def embed_changed(before: Tables, load: Load, rules: TagRules, encoder: Encoder,
     texts, earlier_texts = (embedding_texts(tables, rules) for tables in (load.tables, only_works(before, loaded)))
     actions = materialize(points.embedding_actions(texts, earlier_texts, loaded, stored))
     encoded = points.encoded_points(actions.where("action IN ('add', 'encode')"), encoder)
-    relabelled = actions.where("action = 'payload'").select("work_id", *DISPLAY).join(stored.drop(*DISPLAY), "work_id")
+    new_payloads = materialize(actions.where("action = 'payload'").select("work_id", *DISPLAY))
+    relabelled = stored.drop(*DISPLAY).join(new_payloads, "work_id")
     draft.upsert("points", encoded.unionByName(relabelled))
     draft.publish()
     return actions.select("work_id", "action", "text")

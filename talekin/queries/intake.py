@@ -25,7 +25,7 @@ def search_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_works(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the English works among the first twenty search results."""
-    return catalog.preview(_current_works(spark, folder), RUN.pairing, RUN.language)
+    return catalog.preview(Export(spark, folder).read("source_works"), RUN.pairing, RUN.language)
 
 
 def refresh_candidates(spark: SparkSession, folder: str) -> DataFrame:

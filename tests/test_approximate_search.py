@@ -7,12 +7,14 @@ import pytest
 
 from talekin.functions.measures import Semantic
 from talekin.functions.signatures import Hashing
-from talekin.operators import buckets, cell_index, components, reposts
+from talekin.operators import buckets, cell_index, components, evaluation, reposts
 from talekin.operators.recommendations import as_seeds
+from talekin.plans.indexing import VectorIndex
 from talekin.queries import discovery, embedding_sql
+from talekin.schemas import MATCH, VECTOR_UPDATE
 from talekin.settings import IndexSettings
 from tests import brute_force
-from tests.building import frame, points_of, rows_of
+from tests.building import NOW, frame, points_of, rows_of
 
 SHELVED = "FROM ({}) SEMI JOIN shelf_works USING (work_id)"
 
@@ -44,6 +46,20 @@ def test_a_saved_index_answers_with_updated_vectors(spark, export_folder):
     assert brute_force.recall(found, scores, dict.fromkeys(seeds, 10)) >= 0.9
 
 
+def test_an_update_moves_points_between_cells_without_refitting_the_centres(spark, tmp_path):
+    vectors = np.repeat(np.eye(3), 30, axis=0) + np.random.default_rng(11).normal(0, 0.05, (90, 3))
+    built = VectorIndex.build(points_of(spark, vectors), str(tmp_path), IndexSettings(1.0, cell_size=10), dimensions=3)
+    arrived = [(1, 0, [1, 1, 1]), (2, 0, vectors[89]), (3, 1, [0, 1]), (4, 90, vectors[40]), (5, 91, [0, 0, 0])]
+    rows = [{"update_id": at, "work_id": work, "vector": vector, "written_at": NOW} for at, work, vector in arrived]
+    built.update(frame(spark, VECTOR_UPDATE, rows))
+
+    index = VectorIndex.load(spark, str(tmp_path))
+    assert index.version.folders["centres"] == built.version.folders["centres"]
+    found = index.search(frame(spark, {"work_id": "bigint"}, [(0,), (1,), (90,), (91,), (92,), (None,)]), top_n=1)
+    scores = brute_force.cosines(np.vstack([vectors[89], vectors[1:], vectors[40], np.zeros(3)]))
+    assert brute_force.recall(found.toPandas(), scores, dict.fromkeys([0, 1, 90, 91], 1)) == 1
+
+
 def test_the_recall_monitor(spark, export_folder, semantic_scores):
     report = discovery.ann_recall(spark, export_folder).toPandas().sort_values("seed_id")
     assert list(report.seed_id) == list(brute_force.vectors(export_folder, SHELVED.format("FROM work_vectors")).index)
@@ -65,6 +81,12 @@ def test_a_deep_tree_over_points_of_which_a_third_are_copies(spark, monkeypatch)
     assert brute_force.recall(found, scores, dict.fromkeys(scores.index, 10)) >= 0.87
 
 
+def test_a_seed_for_which_the_search_finds_nothing_has_recall_zero(spark):
+    exact = frame(spark, MATCH, [(1, 1, 2, 0.9), (1, 2, 3, 0.5), (2, 1, 1, 0.9)])
+    approximate = frame(spark, MATCH, [(1, 1, 4, 0.4999995), (1, 2, 5, 0.4)])
+    assert rows_of(evaluation.search_recall(exact, approximate)) == [(1, 2, 0.5, 2, 1, 0.5), (2, 1, 0.9, 0, 0, 0)]
+
+
 def true_pairs(scores) -> list[tuple]:
     one, other = np.nonzero(np.triu(scores.round(9).to_numpy() >= 0.95, 1))
     return list(zip(scores.index[one], scores.index[other]))

@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from talekin.operators import learning, themes
+from talekin.operators import audits, learning, themes
 from talekin.operators.features import MATRIX
 from talekin.plans import enrichment
 from talekin.plans.training import train
 from talekin.queries import discovery, texts
+from talekin.schemas import WORKS
 from talekin.sources.store import Store
 from tests import brute_force
 from tests.building import frame, points_of, rows_of, tables_of
@@ -113,6 +114,24 @@ def test_the_profile_is_within_its_error_bounds(spark, export_folder, works):
             assert (words <= estimate).mean() >= share - 0.01 and (words < estimate).mean() <= share + 0.01
 
 
+def test_the_profile_of_unrated_and_untagged_works(spark):
+    odd = [{"work_id": 1, "words": -5, "tags": ["a", "b"]}, {"work_id": 2, "rating": "", "tags": ["a"]}]
+    tables = tables_of(spark, [*odd, {"work_id": 3, "rating": "mature "}])
+    profile = audits.corpus_profile(tables.works, tables.work_tags)
+    assert rows_of(profile) == [("", 2, 2, -5, -5, -5), ("mature ", 1, 0, None, None, None)]
+
+
+def test_ratings_are_learned_from_training_works_only(spark):
+    known = {1: ("Mature", 0), 2: ("Mature", 0), 3: ("Explicit", 1), 5: ("General Audiences", 1), 6: ("mature", None)}
+    rows = [(work, {} if tag is None else {tag: 3.0}, {}, {}) for work, (_, tag) in known.items()]
+    matrix = frame(spark, MATRIX, rows)
+    ratings = frame(spark, WORKS, [{"work_id": work, "rating": rating} for work, (rating, _) in known.items()])
+    labels = learning.rating_labels(ratings)
+    evidence, priors = learning.fit_rating_evidence(matrix, labels), learning.fit_rating_priors(labels)
+    predicted = learning.predict_ratings(matrix, labels, evidence, priors).where("split != 'train'")
+    assert rows_of(predicted, "work_id", "predicted") == [(5, "Explicit"), (6, "Mature")]
+
+
 def test_learning_from_almost_nothing(spark, tmp_path):
     held_out = {"rating": "Mature", "summary": "the same long summary, word for word"}
     tables = tables_of(spark, [{"work_id": 1}, {"work_id": 5, **held_out}, {"work_id": 10, **held_out}])

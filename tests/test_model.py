@@ -2,9 +2,10 @@
 
 import pytest
 
+from talekin.operators.recommendations import for_shelves
 from talekin.plans.recommenders import UnknownWork
 from talekin.plans.training import LexicalModel, train
-from talekin.schemas import RECORD
+from talekin.schemas import RECORD, SHELF_WORK
 from talekin.settings import BlockWeights, ModelSettings
 from tests.building import RULES, frame, rows_of, tables_of
 
@@ -54,6 +55,18 @@ def test_unknown_seeds_raise_alone_and_are_reported_in_a_batch(spark, model):
     assert rows_of(answers.unknown_seeds) == [(6,)]
 
 
+def test_a_shelf_gets_the_mean_of_its_members_scores_and_none_of_its_members(spark, model):
+    shelves = [("big", 1), ("big", 1), ("big", 2), ("big", 5), ("Big", 5), ("unknown", 6), ("unknown", None)]
+    found = for_shelves(frame(spark, SHELF_WORK, shelves), model.matrix, top_n=1)
+    assert rows_of(found) == [("Big", 1, 1, 0), ("big", 1, 3, pytest.approx((0.3698 + 0.4397 + 0) / 3, abs=1e-4))]
+
+
+@pytest.mark.parametrize("setting", [{"max_summary_terms": 10**9}, {"weights": BlockWeights(tags=-1)}])
+def test_settings_that_cannot_work_are_refused(setting):
+    with pytest.raises(ValueError):
+        ModelSettings(**setting)
+
+
 def test_a_new_record_gets_the_features_of_an_equal_stored_work(spark, model):
     records = frame(spark, RECORD, [work | {"tags": ", ".join([*work["tags"] * 2, "Unseen"])} for work in WORKS])
     assert rows_of(model.transform(records)) == rows_of(model.matrix)
