@@ -87,7 +87,7 @@ def run_embed(workspace: Workspace, options: Options) -> None:
 
 def run_recommend(workspace: Workspace, options: Options) -> None:
     """Print the works most like one work."""
-    _print(_recommender(workspace, options).recommend(options.work_id, options.top).orderBy("rank"), options.top)
+    _print(_recommender(workspace, options).recommend(options.work_id, options.top), options.top)
 
 
 def run_neighbours(workspace: Workspace, options: Options) -> None:
@@ -148,7 +148,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="talekin", description=__doc__)
+    parser = argparse.ArgumentParser(prog="talekin", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--root", required=True, help="folder of the archive's raw zone, tables, vectors and model")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {

@@ -39,9 +39,9 @@ class Recommender:
     remedy: str
 
     def recommend(self, work_id: int, top_n: int = TOP_N) -> DataFrame:
-        """The `top_n` other works most like one work. Raises UnknownWork if that is not held."""
+        """The `top_n` other works most like one work, best first. Raises UnknownWork if that is not held."""
         found = Search(self.measure, top_n).for_few(self.seed(work_id), self.rows)
-        return recommendations.with_display(found, self.display)
+        return recommendations.with_display(found, self.display).orderBy("rank").limit(top_n)
 
     def recommend_many(self, requested: DataFrame, top_n: int = TOP_N, only: Column | None = None) -> Answers:
         """The same for each `work_id` of a frame. `only` restricts the candidates before they are ranked."""

@@ -41,20 +41,29 @@ def embed_sentence_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_changed_works(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the week's records, encode only what needs it, and list what was done for each work."""
+    """Load the week's records, encode only what needs it, and list what was done for each work.
+
+    Encoding is the costly step, and most loads change only counters.
+    """
     export = Export(spark, folder)
     store = workspace_from(export, "work_vectors").vectors
     return vectors.embed_changed(export.tables(), load_this_week(export), export.tag_rules(), HashingEncoder(), store)
 
 
 def upsert_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The vector table after merging in the waiting updates."""
+    """The vector table after merging in the waiting updates.
+
+    Each work's last valid update wins; invalid ones are quarantined, and no point is deleted.
+    """
     export = Export(spark, folder)
     merged = vectors.apply_updates(export.read("vector_updates"), workspace_from(export, "work_vectors").vectors)
     return merged.points.select(*POINT, "update_id")
 
 
 def vector_sync_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the vector table and the works table disagree."""
+    """Where the vector table and the works table disagree.
+
+    The two are published apart, so a point can be missing, left over, all zero or out of date.
+    """
     export = Export(spark, folder)
     return audits.vector_sync_problems(export.read("works"), export.read("work_vectors"))

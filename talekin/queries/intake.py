@@ -24,19 +24,28 @@ def search_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_works(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the English works among the first twenty search results."""
+    """The records of the English works among the first twenty search results.
+
+    It shows what an intake would bring, without landing anything.
+    """
     return catalog.preview(Export(spark, folder).read("source_works"), RUN.pairing, RUN.language)
 
 
 def refresh_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairing's works that were never landed, or not within the last seven days."""
+    """The pairing's works that were never landed, or not within the last seven days.
+
+    Counters such as kudos go out of date, so a work is fetched again once its last write is a week old.
+    """
     writes = Export(spark, folder).read("raw_objects")
     candidates = catalog.refresh_candidates(_current_works(spark, folder), writes, RUN.pairing, RUN.fresh_after)
     return candidates.select("work_id", "language", "kudos", "state", "last_modified")
 
 
 def capped_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """The week's intake: the 5,000 most popular English candidates."""
+    """The week's intake: the 5,000 most popular English candidates.
+
+    The cap bounds a run's load on the site. It counts after all filters, so skipped works use up no place.
+    """
     chosen = catalog.choose_intake(_current_works(spark, folder), Export(spark, folder).read("raw_objects"), RUN)
     return chosen.select("rank", "work_id", "kudos", "state")
 
@@ -50,6 +59,9 @@ def land_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """What the weekly run would match, land, reject, load and embed."""
+    """What the weekly run would match, land, reject, load and embed.
+
+    It is a dry run: nothing is written.
+    """
     export = Export(spark, folder)
     return weekly.dry_run(export.read("source_works"), export.read("raw_objects"), export.read("works"), RUN)

@@ -25,7 +25,10 @@ def _joint_vocabulary(tables: Tables, settings: ModelSettings) -> DataFrame:
 
 
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the model, and list every non-zero feature weight from what was saved."""
+    """Train and save the model, and list every non-zero feature weight from what was saved.
+
+    A work's tag, summary and metadata blocks are scaled to the lengths 3, 1 and 2.
+    """
     return trained_model(Export(spark, folder)).features()
 
 
@@ -71,7 +74,10 @@ def related_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_new_works(spark: SparkSession, folder: str) -> DataFrame:
-    """Features, under the saved model, of the works that have landed but are not stored yet."""
+    """Features, under the saved model, of the works that have landed but are not stored yet.
+
+    With these, a new work can be scored at once and need not wait for the next training.
+    """
     export = Export(spark, folder)
     records = raw.current_records(export.read("raw_objects")).selectExpr("work_id", "tags", *corpus.MODEL_INPUTS)
     model, landed = concurrently(spark, lambda: trained_model(export), lambda: materialize(records))
@@ -80,7 +86,10 @@ def transform_new_works(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The terms that a training after this week's load would add to, drop from or keep in the vocabularies."""
+    """The terms that a training after this week's load would add to, drop from or keep in the vocabularies.
+
+    Many added or dropped terms mean that the saved model is due for retraining.
+    """
     export = Export(spark, folder)
     settings = model_settings(export)
     before, load = concurrently(
@@ -90,7 +99,10 @@ def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each work's tags and summary the capped vocabularies keep."""
+    """How much of each work's tags and summary the capped vocabularies keep.
+
+    It finds the works that the model barely sees; one with a squared length of 0 scores 0 with everything.
+    """
     export = Export(spark, folder)
     tables, settings = export.tables(), model_settings(export)
     documents = corpus.documents(tables, settings.tag_rules)

@@ -26,7 +26,10 @@ def raw_json_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the writes that cannot be loaded, and list them with their reasons."""
+    """Quarantine the writes that cannot be loaded, and list them with their reasons.
+
+    A reason is 'bad_key', 'bad_json', 'no_work_id' or 'bad_value', whichever applies first.
+    """
     store = workspace_from(Export(spark, folder)).quarantine
     landing.quarantine(raw.parse_writes(_objects(spark, folder)), store)
     return store.latest().read("rejected_writes").drop("write_id")
@@ -43,18 +46,27 @@ def raw_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unloaded_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that grew too old for the weekly load without reaching the works table."""
+    """Records that grew too old for the weekly load without reaching the works table.
+
+    A skipped or failed week leaves such gaps; a rebuild or the streaming refresh closes them.
+    """
     works = Export(spark, folder).read("works")
     return audits.unloaded_records(works, raw.current_records(_objects(spark, folder)), RUN.fresh_after)
 
 
 def work_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each work's content versions and the times between which they held."""
+    """Each work's content versions and the times between which they held.
+
+    The tables hold only the latest values, but the raw zone still has every write.
+    """
     return history.content_versions(raw.valid(raw.parse_writes(_objects(spark, folder))))
 
 
 def compact_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the raw zone into a new one with a single write per work, and list that."""
+    """Compact the raw zone into a new one with a single write per work, and list that.
+
+    Rewrites pile up in a zone that only grows; the compacted one gives the same current records for less reading.
+    """
     source, target = workspace_from(Export(spark, folder), "raw_objects"), RawZone(spark, scratch_folder(spark, "raw"))
     landing.compact(source.raw_zone, target, source.quarantine)
     return target.lines().select("work_id", "object_key", "last_modified", "write_date", "body", "superseded")

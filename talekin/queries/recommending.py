@@ -45,7 +45,10 @@ def _shelf_matches_of_both(export: Export) -> dict[str, DataFrame]:
 
 
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten works most like the most liked one, by tags, summary and metadata."""
+    """The ten works most like the most liked one, by tags, summary and metadata.
+
+    It trains and saves the model, then answers from what was saved. Kudos picks the seed but never affects a score.
+    """
     return _for_most_liked(_lexical(Export(spark, folder)))
 
 
@@ -76,7 +79,10 @@ def recommend_semantic_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    """The semantic top ten of every shelved work among finished works for general or teen readers."""
+    """The semantic top ten of every shelved work among finished works for general or teen readers.
+
+    The filter applies before ranking, so a list is not shortened by it.
+    """
     export = Export(spark, folder)
     suitable = F.col("complete") & F.col("rating").isin(RATINGS["rating_gen"], RATINGS["rating_teen"])
     return _semantic(export).recommend_many(export.read("shelf_works"), only=suitable).recommendations
@@ -91,7 +97,10 @@ def recommend_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_for_shelf(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten further works for each shelf as a whole."""
+    """Ten further works for each shelf as a whole.
+
+    A candidate scores the mean of its lexical scores against the works on the shelf.
+    """
     export = Export(spark, folder)
     model = trained_model(export)
     found = materialize(recommendations.for_shelves(export.read("shelf_works"), model.matrix))
@@ -99,13 +108,19 @@ def recommend_for_shelf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_diverse(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten semantic neighbours of every shelved work that are close to it but unlike each other."""
+    """Ten semantic neighbours of every shelved work that are close to it but unlike each other.
+
+    This keeps reposts and the parts of one series from filling a list.
+    """
     export = Export(spark, folder)
     return recommendations.diverse(export.read("shelf_works"), export.read("work_vectors"))
 
 
 def recommend_tag_walk(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten works for each shelf, found by letting its interest flow along tags."""
+    """Ten works for each shelf, found by letting its interest flow along tags.
+
+    Unlike a cosine, the walk also reaches works that share no tag with the shelf itself.
+    """
     export = Export(spark, folder)
     return tag_walk.walk_from_shelves(export.tables(), export.read("shelf_works"))
 
@@ -125,7 +140,10 @@ def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weight_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The lexical top ten of every shelved work under five settings of the block weights."""
+    """The lexical top ten of every shelved work under five settings of the block weights.
+
+    It shows how much the lists depend on the weights, without a training for each setting.
+    """
     export = Export(spark, folder)
     found = recommendations.weight_sweep(export.read("shelf_works"), trained_model(export).matrix, TRIAL_WEIGHTS)
     return found.select("w_tags", "w_summary", "w_meta", "seed_id", "rank", "work_id", "similarity")
@@ -146,7 +164,10 @@ def retrain_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_seeds(spark: SparkSession, folder: str) -> DataFrame:
-    """The requested works that the recommender they were asked of does not hold."""
+    """The requested works that the recommender they were asked of does not hold.
+
+    These are the works to load, train on or embed next.
+    """
     export = Export(spark, folder)
     known = {"lexical": export.read("works"), "semantic": export.read("work_vectors")}
     return requests.missing_seeds(export.read("work_requests"), known)
@@ -162,7 +183,10 @@ def recommender_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_recommenders(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each recommender finds the other works of a shelved work's series."""
+    """How well each recommender finds the other works of a shelved work's series.
+
+    Series stand in for ratings of relevance, which the archive does not have.
+    """
     export = Export(spark, folder)
     scores = (
         evaluation.series_recall(export.read("shelf_works"), export.read("works"), matches).select(

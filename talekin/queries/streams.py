@@ -14,7 +14,10 @@ from talekin.streaming import matches, monitors, refresh, requests
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the raw zone into tables and vectors, and list all works with the text behind each new vector."""
+    """Stream the raw zone into tables and vectors, and list all works with the text behind each new vector.
+
+    Unlike the weekly load, the stream takes writes of any age, so none is left unloaded.
+    """
     export = Export(spark, folder)
     workspace = workspace_from(export, "raw_objects", "work_vectors", *STORED_TABLES)
     arriving = workspace.raw_zone.stream()
@@ -38,7 +41,10 @@ def stream_landing_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_kudos_gain(spark: SparkSession, folder: str) -> DataFrame:
-    """The kudos that each work gained per day between its first and its latest landed record."""
+    """The kudos that each work gained per day between its first and its latest landed record.
+
+    It shows which works are rising.
+    """
     return monitors.track_kudos(Export(spark, folder).stream("raw_objects"), scratch_folder(spark, "gains"))
 
 
@@ -50,7 +56,10 @@ def stream_new_work_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_answer_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The answer to every request, each by its own recommender and of its own length."""
+    """The answer to every request, each by its own recommender and of its own length.
+
+    Requests that cannot be answered are kept apart with their reasons.
+    """
     export = Export(spark, folder)
     recommenders = {
         "lexical": trained_model(export).recommender,

@@ -1,6 +1,7 @@
 """An export of the archive: one folder with a Parquet file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from talekin import schemas
 from talekin.settings import CastMember, TagRules
@@ -36,16 +37,19 @@ def read_tag_rules(spark: SparkSession, path: str) -> TagRules:
     return TagRules(cast=tuple(sorted(CastMember(*member) for member in cast)))
 
 
+def file_stream(spark: SparkSession, columns: schemas.Columns, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would ignore one that is dated a week before the others."""
+    reader = spark.readStream.schema(schemas.ddl(columns)).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, columns: schemas.Columns, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder, or read a single file, as a stream."""
-    reader = spark.readStream.schema(schemas.ddl(columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path for a folder; a pattern may match a file as well.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark, columns, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
 
 
 class Export:

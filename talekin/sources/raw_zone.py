@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talekin.functions.times import utc_day
-from talekin.schemas import RAW_WRITE, ddl
-from talekin.sources.export import read_parquet, stream_parquet
+from talekin.schemas import RAW_WRITE, ddl, empty_frame
+from talekin.sources.export import file_stream, read_parquet, stream_parquet
 from talekin.sources.files import Folder
 
 # Compaction alone sets `work_id` and `superseded`: whose writes a line stands for, and for how many others.
@@ -49,7 +49,8 @@ class RawZone:
 
     def lines(self) -> DataFrame:
         """The zone's own files, with the columns of their folders."""
-        self.create()
+        if not self._writes.exists():
+            return empty_frame(self.spark, STORED_LINE)
         return self.spark.read.schema(ddl(STORED_LINE)).options(**JSON_OPTIONS).json(self._writes.path)
 
     def read(self, after: datetime | None = None) -> DataFrame:
@@ -65,9 +66,7 @@ class RawZone:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All writes, then each batch as it is added."""
         self.create()
-        reader = self.spark.readStream.schema(ddl(STORED_LINE)).options(**JSON_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, STORED_LINE, files_per_batch).options(**JSON_OPTIONS)
         writes = reader.json(self._writes.path).select(*RAW_WRITE)
         if self.history:
             writes = writes.unionByName(stream_parquet(self.spark, self.history, RAW_WRITE, files_per_batch))

@@ -3,6 +3,7 @@
 import pytest
 
 from talekin import cli, schemas
+from talekin.queries import __main__ as query_cli
 from tests.building import PAIRING, RULES, save, sighting
 
 
@@ -31,3 +32,11 @@ def test_from_catalog_to_recommendations(spark, tmp_path, capsys, monkeypatch):
     run("take-down", save(tmp_path / "orders.parquet", schemas.TAKEDOWN, [{"work_id": 3}]))
     assert run("embed", *cast) == "embedded 2\n"
     run("compact")
+
+
+def test_ready_made_queries_can_be_listed_and_run(spark, export_folder, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(query_cli, "build_session", lambda: spark)
+    query_cli.main([])
+    assert "weekly_refresh\n    Run the whole weekly job" in capsys.readouterr().out
+    query_cli.main(["search_page", export_folder, "--output", str(tmp_path / "page")])
+    assert spark.read.parquet(str(tmp_path / "page")).count() == 20

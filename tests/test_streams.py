@@ -1,5 +1,6 @@
 """Streams end like one batch over all rows, however the rows arrive and wherever the job stops."""
 
+import os
 from collections.abc import Callable
 
 import numpy as np
@@ -98,6 +99,7 @@ def test_late_writes_supply_links_but_never_replace_newer_values(spark, tmp_path
     stop_after_publishing(follow)
     late = [*(write(work, 40, title="old", tags="Late") for work in (1, 2)), write(3, title="b", tags="Tie")]
     save(tmp_path / "in" / "1.parquet", schemas.RAW_WRITE, [*late, write(2, 0, kudos="many")])
+    os.utime(tmp_path / "in" / "1.parquet", (0, 0))
     workspace.raw_zone.add_batch(frame(spark, schemas.RAW_WRITE, [write(6, tags="Landed")]), NOW)
 
     works = corpus.with_tags(Tables.of(follow()))
