@@ -8,6 +8,8 @@ import numpy as np
 SIGNATURE_BITS = 512
 # The part of a signature that is compared first, to rule most pairs out cheaply.
 LEADING_BITS = 128
+# A signature that passes that first test against this many others is not worth checking further.
+CROWD = 256
 
 # The chance of overlooking a pair that lies exactly on the threshold; closer pairs are safer still.
 MISS_CHANCE = 1e-3
@@ -49,14 +51,18 @@ class Hashing:
     def band_of(self, bucket: int) -> int:
         return bucket >> self.band_bits
 
-    def plausible_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The left and right rows of the signatures that differ in few enough bits to belong to close vectors."""
+    def count_plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each left signature, at least the number of right ones similar enough to belong to a close vector."""
         left, right = (np.ascontiguousarray(side.T).view(np.uint64) for side in (left, right))
         flips = sum(np.bitwise_count(left[word, :, None] ^ right[word]) for word in range(LEADING_BITS // 64))
-        one, other = np.divmod(np.flatnonzero(flips <= self._most_flips(LEADING_BITS)), right.shape[1])
-        flips = sum(np.bitwise_count(a[one] ^ b[other]).astype(np.int16) for a, b in zip(left, right))
-        near = flips <= self._most_flips(SIGNATURE_BITS)
-        return one[near], other[near]
+        near = flips <= self._most_flips(LEADING_BITS)
+        hits = near.sum(axis=1, dtype=np.int32)
+        in_a_crowd = hits >= CROWD
+        near[in_a_crowd] = False
+        one, other = np.divmod(np.flatnonzero(near), near.shape[1])
+        flips = np.bitwise_count(left[:, one] ^ right[:, other]).sum(axis=0)
+        confirmed = np.bincount(one[flips <= self._most_flips(SIGNATURE_BITS)], minlength=len(near))
+        return np.where(in_a_crowd, hits, confirmed)
 
     def _most_flips(self, bits: int) -> int:
         """Five standard deviations above the bits that a pair on the threshold is expected to differ in."""

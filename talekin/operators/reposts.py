@@ -159,9 +159,9 @@ def _hash(hashing: Hashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _with_plausible_partner(hashing: Hashing, left: Arrays, right: Arrays) -> Arrays:
-    one, other = hashing.plausible_pairs(left["signature"], right["signature"])
-    partners = np.bincount(one[left["work_id"][one] != right["work_id"][other]])
-    return {"work_id": left["work_id"][np.flatnonzero(partners)]}
+    ids = left["work_id"]
+    meets_itself = left is right or np.isin(ids, right["work_id"])
+    return {"work_id": ids[hashing.count_plausible(left["signature"], right["signature"]) > meets_itself]}
 
 
 def _close(hashing: Hashing, left: Arrays, right: Arrays) -> tuple[np.ndarray, np.ndarray]:

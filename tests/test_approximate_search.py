@@ -133,7 +133,9 @@ def test_hashing_catches_pairs_on_the_threshold_at_any_size(points):
     signatures, cells = hashing.apply(one)
     other_signatures, other_cells = hashing.apply(0.95 * one + np.sqrt(1 - 0.95**2) * across)
     assert (cells == other_cells).any(axis=1).mean() >= 0.99
-    assert np.equal(*hashing.plausible_pairs(signatures, other_signatures)).sum() == 1_000
+    assert (hashing.count_plausible(signatures, other_signatures) == 1).all()
+    crowd = np.repeat(other_signatures[:1], 300, axis=0)
+    assert list(hashing.count_plausible(signatures[:2], crowd)) == [300, 0]
 
 
 def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
