@@ -51,7 +51,7 @@ def find_themes(points: DataFrame, count: int = 32, unsettled: float = 0.015) ->
     that shuffles only a sum per theme and partition. A cluster is named after its lowest work id.
     """
     spark = points.sparkSession
-    points = spread_once(points.select("work_id", "vector").where(~is_zero("vector")))
+    points = spread_once(points.select("work_id", "vector")).where(~is_zero("vector"))
     centres = _first_centres(points, count)
     if not len(centres):
         return Themes(empty_frame(spark, MEMBERS), empty_frame(spark, CENTRES))

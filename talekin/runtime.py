@@ -10,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talekin.sources.files import TemporaryFolder
 
@@ -110,9 +111,10 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
 
 
 def spread_once(frame: DataFrame) -> DataFrame:
-    """The same for an input that is about to be scanned many times."""
-    dealt = spread(frame)
-    return frame if dealt is frame else materialize(dealt)
+    """Rewrite an input that is about to be scanned many times, if its splits would leave most cores idle."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    busy_cores = frame.select(F.spark_partition_id()).distinct().count()
+    return frame if 2 * busy_cores >= cores else materialize(frame.repartition(cores))
 
 
 def collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> pa.Table | None:
