@@ -4,7 +4,7 @@ import pytest
 
 from talekin import cli, schemas
 from talekin.queries import __main__ as query_cli
-from tests.building import PAIRING, RULES, save, sighting
+from tests.building import PAIRING, RULES, save, sighting, write
 
 
 def test_from_catalog_to_recommendations(spark, tmp_path, capsys, monkeypatch):
@@ -34,6 +34,19 @@ def test_from_catalog_to_recommendations(spark, tmp_path, capsys, monkeypatch):
     run("compact")
 
 
+def test_tables_can_be_recovered_from_a_bucket_of_records(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    (tmp_path / "bucket" / "works").mkdir(parents=True)
+    for record in (write(1, tags="Angst"), write(2), write(3, kudos="not a number")):
+        (tmp_path / "bucket" / record["object_key"]).write_text(record["body"])
+    root = "--root", str(tmp_path / "archive")
+    cli.main([*root, "import-raw", str(tmp_path / "bucket")])
+    with pytest.raises(SystemExit, match="already holds a raw zone"):
+        cli.main([*root, "import-raw", str(tmp_path / "bucket")])
+    cli.main([*root, "rebuild", "--run-time", "2026-03-01T02:00+02:00"])
+    assert capsys.readouterr().out == "loaded 2\n"
+
+
 def test_ready_made_queries_can_be_listed_and_run(spark, export_folder, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(query_cli, "build_session", lambda: spark)
     query_cli.main([])
