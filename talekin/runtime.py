@@ -118,9 +118,21 @@ def spread_once(frame: DataFrame) -> DataFrame:
 
 
 def collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> pa.Table | None:
-    """All rows of a frame, or None if it is over either bound."""
-    rows = frame.limit(max_rows + 1).toArrow()
-    return rows.combine_chunks() if rows.num_rows <= max_rows and rows.nbytes <= max_bytes else None
+    """All rows of a frame, or None if it is over either bound. A task measures them before any is collected."""
+
+    def within_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, size = [], 0, 0
+        for batch in batches:
+            held.append(batch)
+            rows, size = rows + batch.num_rows, size + batch.nbytes
+            if rows > max_rows or size > max_bytes:
+                held = [pa.record_batch([pa.nulls(1, batch.schema[0].type)], ["row"])]
+                break
+        yield from held
+
+    boxed = frame.limit(max_rows + 1).select(F.struct("*").alias("row"))
+    rows = boxed.mapInArrow(within_bounds, boxed.schema.toNullable()).toArrow()["row"]
+    return None if rows.null_count else pa.Table.from_struct_array(rows.combine_chunks())
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
