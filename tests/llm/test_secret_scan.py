@@ -68,7 +68,7 @@ def test_random_strings_are_found_unless_the_allow_list_excuses_them(spark):
         "3f2b8c1e-9a47-4d6b-b0e5-7c18d2a9f364",
         f"{BASE64}EXAMPLE",
         string.ascii_letters + string.digits,
-        "ab1" * 20,
+        "xy1" * 20,
         BASE64[:19],
     ]
     docs = documents(spark, [f"see {value}." for value in suspect + harmless])
