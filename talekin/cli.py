@@ -9,10 +9,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from talekin import schemas
-from talekin.functions.encoders import Encoder, HashingEncoder, SentenceModel
+from talekin.functions.encoders import Encoder, choose_encoder
 from talekin.operators import corpus, tag_reports
-from talekin.plans import indexing, loading, training, vectors, weekly
+from talekin.plans import erasure, loading, neighbours, training, vectors, weekly
 from talekin.plans.recommenders import Recommender, UnknownWork, semantic_recommender
+from talekin.plans.serving import Entries
 from talekin.plans.workspace import Workspace
 from talekin.runtime import build_session
 from talekin.settings import TOP_N, BlockWeights, Intake, ModelSettings, TagRules
@@ -59,15 +60,35 @@ def run_rebuild(workspace: Workspace, options: Options) -> None:
 
 
 def run_take_down(workspace: Workspace, options: Options) -> None:
-    """Delete works and tags together with their links."""
-    loading.take_down(read_parquet(workspace.spark, options.orders, schemas.TAKEDOWN), workspace.tables)
+    """Delete works and tags together with their links and points."""
+    orders = read_parquet(workspace.spark, options.orders, schemas.TAKEDOWN)
+    loading.take_down(orders, workspace.tables)
+    if workspace.vectors.exists():
+        vectors.prune(orders, workspace.vectors)
+
+
+def run_erase(workspace: Workspace, options: Options) -> None:
+    """Take works down, remove their raw records too, and train the model again without them."""
+    orders = read_parquet(workspace.spark, options.orders, schemas.TAKEDOWN)
+    try:
+        settings = training.LexicalModel.load(workspace.spark, _model_root(options)).settings
+    except FileNotFoundError:
+        settings = ModelSettings(_tag_rules(workspace, options))
+    erased = erasure.erase(orders, workspace, _model_root(options), settings)
+    print("removed " + ", ".join(f"{count} {name}" for name, count in erased._asdict().items()))
+
+
+def run_drop_unused_tags(workspace: Workspace, options: Options) -> None:
+    """Delete the tags that no work has."""
+    loading.drop_unused_tags(workspace.tables)
 
 
 def run_compact(workspace: Workspace, options: Options) -> None:
     """Fold the upserts of tables and vectors into single folders, and list the folders no longer in use."""
     for store in (workspace.tables, workspace.vectors):
         store.compact()
-        for folder in store.unused_folders():
+    for place in (workspace.tables, workspace.vectors, workspace.quarantine, workspace.raw_zone):
+        for folder in place.unused_folders():
             print(folder)
 
 
@@ -85,15 +106,37 @@ def run_embed(workspace: Workspace, options: Options) -> None:
     print(f"embedded {vectors.embed_corpus(tables, rules, _encoder(options), workspace.vectors).upserted}")
 
 
+def run_switch_encoder(workspace: Workspace, options: Options) -> None:
+    """Replace the whole vector table by the vectors of another encoder."""
+    tables, rules = Tables.of(workspace.tables.latest()), _tag_rules(workspace, options)
+    print(f"embedded {vectors.switch_encoder(tables, rules, _encoder(options), workspace.vectors).upserted}")
+
+
+def run_publish(workspace: Workspace, options: Options) -> None:
+    """Save every work's raw record, tags and vector for fetching by id."""
+    tables, points = Tables.of(workspace.tables.latest()), workspace.vectors.latest().read("points")
+    Entries.publish(workspace.raw_zone.read(), tables, points, f"{options.root}/entries")
+
+
+def run_fetch(workspace: Workspace, options: Options) -> None:
+    """Print one work's published entry."""
+    _print(Entries.load(workspace.spark, f"{options.root}/entries").fetch(options.work_id), 1)
+
+
 def run_recommend(workspace: Workspace, options: Options) -> None:
     """Print the works most like one work."""
     _print(_recommender(workspace, options).recommend(options.work_id, options.top), options.top)
 
 
 def run_neighbours(workspace: Workspace, options: Options) -> None:
-    """Precompute approximate recommendations for every work."""
+    """Precompute approximate recommendations for every work, or refresh those computed before."""
     root = f"{options.root}/neighbours/{'semantic' if options.semantic else 'lexical'}"
-    print(f"wrote {indexing.precompute_neighbours(_recommender(workspace, options), root, options.top).count()} rows")
+    recommender = _recommender(workspace, options)
+    if options.refresh:
+        done = neighbours.refresh_neighbours(recommender, root)
+        print(f"kept {done.kept}, changed {done.changed}, added {done.added}, removed {done.removed}")
+    else:
+        print(f"wrote {neighbours.precompute_neighbours(recommender, root, options.top).count()} rows")
 
 
 def run_inspect(workspace: Workspace, options: Options) -> None:
@@ -118,7 +161,7 @@ def _tag_rules(workspace: Workspace, options: Options) -> TagRules:
 
 
 def _encoder(options: Options) -> Encoder:
-    return SentenceModel(options.sentence_model) if options.sentence_model else HashingEncoder()
+    return choose_encoder(options.sentence_model)
 
 
 def _recommender(workspace: Workspace, options: Options) -> Recommender:
@@ -153,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
         "work_id": {"type": int},
+        "orders": {"help": "Parquet table with work_id and tag_id"},
         "--run-time": {"type": _instant, "required": True, "help": "ISO time that names the run; UTC unless stated"},
         "--cast": {"help": "Parquet table of first_name, surname and drop_alone, for tag cleaning"},
         "--sentence-model": {"help": "folder with model.onnx and tokenizer.json; without it, words are hashed"},
@@ -187,7 +231,9 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=_positive, help="work through a backlog in batches of this size")
 
     command("rebuild", run_rebuild, "--run-time")
-    command("take-down", run_take_down).add_argument("orders", help="Parquet table with work_id and tag_id")
+    command("take-down", run_take_down, "orders")
+    command("erase", run_erase, "orders", "--cast")
+    command("drop-unused-tags", run_drop_unused_tags)
     command("compact", run_compact)
 
     train = command("train", run_train, "--cast")
@@ -196,8 +242,12 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--weights", type=float, nargs=3, default=BlockWeights(), metavar=("TAGS", "SUMMARY", "META"))
 
     command("embed", run_embed, "--cast", "--sentence-model")
+    command("switch-encoder", run_switch_encoder, "--cast", "--sentence-model")
+    command("publish", run_publish)
+    command("fetch", run_fetch, "work_id")
     command("recommend", run_recommend, "work_id", "--semantic", "--top")
-    command("neighbours", run_neighbours, "--semantic", "--top")
+    lists = command("neighbours", run_neighbours, "--semantic", "--top")
+    lists.add_argument("--refresh", action="store_true", help="search anew only where works have changed")
     command("inspect", run_inspect, "work_id", "--cast")
     command("top-tags", run_top_tags, "--top").set_defaults(top=30)
     return parser
@@ -207,7 +257,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("talekin").setLevel(logging.INFO)
+    refusals = UnknownWork, SchemaMismatch, vectors.EncoderMismatch, FileNotFoundError, FileExistsError
     try:
         options.run(Workspace.under(build_session(), options.root), options)
-    except (UnknownWork, SchemaMismatch, FileNotFoundError, FileExistsError) as refusal:
+    except refusals as refusal:
         raise SystemExit(f"talekin: {refusal}") from refusal

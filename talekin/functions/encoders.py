@@ -1,6 +1,5 @@
 """Text encoders. An encoder is sent to the executors as a description and loaded there, once per task."""
 
-import re
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,6 +7,8 @@ from pathlib import Path
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from talekin.settings import VECTOR_DIMENSIONS
 
@@ -17,6 +18,8 @@ BATCH_SIZE = 64
 
 
 class Encoder(Protocol):
+    """Vectors can be compared only if their encoders have the same `name`. An encoder may set its own `batch_size`."""
+
     name: str
     dimensions: int
 
@@ -34,15 +37,22 @@ class HashingEncoder:
 
     dimensions: int = VECTOR_DIMENSIONS
     name: str = "word-hashing"
+    batch_size: int = 4_096
 
     def load(self) -> Encode:
-        return lambda texts: np.stack([self._encode(text) for text in texts])
-
-    def _encode(self, text: str) -> np.ndarray:
-        hashes = np.array([zlib.crc32(word.encode()) for word in re.findall(r"\w+", text.lower())], np.int64)
-        counts = np.bincount(hashes % self.dimensions, 1 - 2 * (hashes >> 31), self.dimensions)
-        if not counts.any():
-            counts[zlib.crc32(text.encode()) % self.dimensions] = 1
+        return self._encode
+
+    def _encode(self, texts: Sequence[str]) -> np.ndarray:
+        spaced = pc.replace_substring_regex(pc.utf8_lower(pa.array(texts, pa.string())), r"[^\pL\pN_ ]+", " ")
+        lists = pc.ascii_split_whitespace(spaced)
+        words = lists.flatten().cast(pa.binary()).dictionary_encode()
+        hashes = np.fromiter(map(zlib.crc32, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        signs = (1 - 2 * (hashes >> 31)) * (pc.binary_length(words.dictionary).to_numpy() > 0)
+        used = words.indices.to_numpy()
+        cells = lists.value_parent_indices().to_numpy() * self.dimensions + (hashes % self.dimensions)[used]
+        counts = np.bincount(cells, signs[used], len(texts) * self.dimensions).reshape(len(texts), -1)
+        for blank in np.flatnonzero(~counts.any(axis=1)):
+            counts[blank, zlib.crc32(texts[blank].encode()) % self.dimensions] = 1
         # The root keeps the commonest words of a long text from drowning out the rest.
         return np.sign(counts) * np.sqrt(np.abs(counts))
 
@@ -96,3 +106,10 @@ class SentenceModel:
             return np.add.reduceat(sums, np.cumsum([0, *map(len, per_text[:-1])]))
 
         return encode
+
+
+def choose_encoder(model_folder: str | None) -> Encoder:
+    """The sentence model in a folder, named after that folder; without one, word hashing."""
+    if not model_folder:
+        return HashingEncoder()
+    return SentenceModel(model_folder, name=f"{SentenceModel.name}:{Path(model_folder).name}")

@@ -143,3 +143,23 @@ def corpus_profile(works: DataFrame, work_tags: DataFrame) -> DataFrame:
         "words[1] AS words_p90",
         "words[2] AS words_p99",
     )
+
+
+def id_changes(before: Tables, after: Tables) -> DataFrame:
+    """Each later work and tag as an `entry`, with its `id`, its `old_id`, its `links` and its `state`.
+
+    That is 'kept' if it still has an id that it had before, 'returned' if it has a new one, and else 'new'.
+    An entry with several ids is listed with the lowest.
+    """
+
+    def entries(tables: Tables) -> DataFrame:
+        works = tables.works.selectExpr("'works' AS table_name", "string(work_id) AS entry", "id", "work_id AS key")
+        return works.union(tables.tag_names.selectExpr("'tag_names'", "name", "id", "id"))
+
+    ends = after.work_tags.selectExpr("stack(2, 'works', work_id, 'tag_names', tag_id) AS (table_name, key)")
+    counted = entries(after).join(ends.groupBy(ends.columns).count(), ends.columns, "left")
+    now = counted.groupBy("table_name", "entry").agg(F.min("id").alias("id"), F.sum("count").alias("links"))
+    then = entries(before).groupBy("table_name", "entry").agg(F.min("id").alias("old_id"), F.max("id").alias("last"))
+    state = "CASE WHEN old_id IS NULL THEN 'new' WHEN id <= last THEN 'kept' ELSE 'returned' END AS state"
+    compared = now.join(then, ["table_name", "entry"], "left")
+    return compared.selectExpr("table_name", "entry", "id", "old_id", state, "zeroifnull(links) AS links")

@@ -49,4 +49,4 @@ def across_parts(some: DataFrame, others: DataFrame, compare: Compare, schema: s
     def compare_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return pa.table(compare(to_arrays(left), to_arrays(right)))
 
-    return apply_to_tiles(Side(some, "work_id"), Side(others, "work_id"), compare_tile, schema, PART_ROWS)
+    return apply_to_tiles(Side(some, "work_id", PART_ROWS), Side(others, "work_id", PART_ROWS), compare_tile, schema)

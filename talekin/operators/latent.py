@@ -18,28 +18,30 @@ DIRECTIONS = {"block": "string", "idx": "int", "loadings": "array<double>"}
 
 # Extra directions that are carried along to speed up convergence.
 OVERSAMPLING = 16
-# Passes stop once one adds less than this share to the captured squared length.
-MIN_GAIN = 0.01
-MAX_PASSES = 20
 
 
-def learn_directions(matrix: DataFrame, block_sizes: tuple[int, ...], count: int = 32) -> np.ndarray:
+def learn_directions(
+    matrix: DataFrame, block_sizes: tuple[int, ...], count: int = 32, tolerance: float = 0.01, max_passes: int = 100
+) -> np.ndarray:
     """Orthonormal directions that capture nearly the most of the works' unit features.
 
     The result has a row per feature, block after block, and `count` columns; those that the features
-    do not span are zero.
+    do not span are zero. What a direction captures lies within its residual of an eigenvalue. Passes go on
+    until the residuals add up to at most `tolerance` of all that is captured; raises ArithmeticError if
+    `max_passes` do not get there.
     """
     basis = _orthonormal(np.random.default_rng(0).standard_normal((sum(block_sizes), count + OVERSAMPLING)))
-    captured = 0.0
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         stretched = _gram_product(matrix, block_sizes, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ stretched)
         strongest = [at for at in np.argsort(-strengths)[:count] if strengths[at] > 1e-10]
         directions = basis @ rotation[:, strongest]
-        before, captured = captured, strengths[strongest].sum()
-        if captured <= before * (1 + MIN_GAIN):
+        residuals = np.linalg.norm(stretched @ rotation[:, strongest] - directions * strengths[strongest], axis=0)
+        if residuals.sum() <= tolerance * strengths[strongest].sum():
             break
         basis = _orthonormal(stretched)
+    else:
+        raise ArithmeticError(f"the directions have not settled to {tolerance} after {max_passes} passes")
     # An eigenvector's sign is arbitrary; making its largest loading positive keeps reruns alike.
     directions *= np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(strongest))])
     return np.pad(directions, ((0, 0), (0, count - len(strongest))))

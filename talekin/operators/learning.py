@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from talekin.functions.measures import Linear
 from talekin.functions.metadata import RATINGS
-from talekin.functions.vectors import best_first, ratio, sparse_dot
+from talekin.functions.vectors import ratio, sparse_dot
 from talekin.operators.evaluation import SERIES_KEY
 from talekin.operators.features import block_entries
-from talekin.operators.ordering import top_per_group, with_next_row
+from talekin.operators.ordering import with_next_row
 from talekin.operators.recommendations import with_features
 from talekin.operators.search import Search
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import collect_if_small, concurrently, materialize
 from talekin.schemas import empty_frame
-from talekin.settings import BLOCKS, RANKED_PLACES, BlockWeights
+from talekin.settings import BLOCKS, MAX_VOCABULARY, RANKED_PLACES, BlockWeights
 
 TAG_PROFILES = {"term": "string", "intercept": "double", "summary": "map<int,double>"}
 RATING_EVIDENCE = {"block": "string", "idx": "int", "evidence": "array<double>"}
@@ -24,8 +24,8 @@ BLOCK_COEFFICIENTS = {"block": "string", "coefficient": "double", "weight": "dou
 
 # One labelled work in this many is held out of training, so that a model's accuracy can be measured.
 HELD_OUT_ONE_IN = 5
-# A tag profile keeps this many summary terms, which bounds the model's size.
-PROFILE_TERMS = 128
+# A profile may hold the whole summary vocabulary, so a task takes only this many of a model that is not broadcast.
+PROFILES_PER_TILE = 512
 # Weight added to every feature's total, so that a few works cannot make a rare feature decisive.
 SMOOTHING = 3.0
 
@@ -49,7 +49,7 @@ def tag_examples(matrix: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def fit_tag_profiles(examples: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each target, its share of the works as `intercept`, and by how much its most telling terms raise that."""
+    """For each target, its share of the works as `intercept`, and by how much each telling term raises that."""
     training = examples.where("split = 'train'")
     terms = training.selectExpr("labels", "explode(summary) AS (feature, weight)")
     feature_totals = terms.groupBy("feature").agg(F.sum("weight").alias("overall"))
@@ -67,7 +67,7 @@ def fit_tag_profiles(examples: DataFrame, targets: DataFrame) -> DataFrame:
         .join(F.broadcast(label_shares), "idx")
         .selectExpr("idx", "feature", "overall", "together - share * overall AS excess")
     )
-    telling = top_per_group(excess.where("excess > 1e-9"), ["idx"], [best_first("excess"), "feature"], PROFILE_TERMS)
+    telling = excess.where("excess > 1e-9")
     entries = f"map_from_entries(sort_array(collect_list(struct(feature, excess / (overall + {SMOOTHING})))))"
     profiles = targets.join(telling.groupBy("idx").agg(F.expr(entries).alias("summary")), "idx", "left")
     return profiles.join(label_shares, "idx", "left").selectExpr(
@@ -76,9 +76,18 @@ def fit_tag_profiles(examples: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def suggest_tags(examples: DataFrame, profiles: DataFrame, count: int = 5) -> DataFrame:
-    """The targets whose profiles best match each work's summary. The tag vocabulary's cap bounds the profiles."""
+    """The targets whose profiles best match each work's summary.
+
+    Profiles that prove small are broadcast; larger ones meet the summaries in tiles, with the same result.
+    """
     search = Search(Linear("summary"), count, match="term", skip_self=False)
-    found = search.among_few(examples.selectExpr("work_id AS seed_id", "split", "summary"), profiles.toArrow())
+    seeds = examples.selectExpr("work_id AS seed_id", "split", "summary")
+    few = collect_if_small(profiles, MAX_VOCABULARY)
+    if few is None:
+        one_cell = (side.withColumn("cell", F.lit(0)) for side in (seeds, profiles))
+        found = search.within_cells(*one_cell, per_tile=PROFILES_PER_TILE)
+    else:
+        found = search.among_few(seeds, few)
     return found.selectExpr("seed_id AS work_id", "split", "rank", "term")
 
 

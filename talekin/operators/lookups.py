@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from talekin.runtime import materialize
 
+MAX_KEYS_IN_FILTER = 1_000
+
 
 def look_up(batch: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or left anti join that first narrows the table to the batch's keys.
@@ -14,6 +16,20 @@ def look_up(batch: DataFrame, table: DataFrame, key: str, how: str = "left") ->
     return batch.join(table.join(batch.select(key), key, "left_semi"), key, how)
 
 
+def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table that have one of these keys, which are whole numbers.
+
+    Any further columns of `keys` must follow from the first, as the number of a key's folder does.
+    Keys that prove few become a filter, which lets the scan skip folders, files and pages.
+    """
+    keys = keys.dropna().distinct()
+    few = keys.take(MAX_KEYS_IN_FILTER + 1)
+    if len(few) > MAX_KEYS_IN_FILTER:
+        return table.join(keys, keys.columns, "left_semi")
+    lists = (f"`{name}` IN ({', '.join(map(str, set(values)))})" for name, values in zip(keys.columns, zip(*few)))
+    return table.where(" AND ".join(lists) or "false")
+
+
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key the table lacks."""
     return look_up(batch, table.select(key), key, "left_anti")

@@ -12,13 +12,23 @@ Order = Sequence[Column | str]
 # The longest top list that is numbered in a single task.
 MAX_ROWS_IN_ONE_TASK = 100_000
 
+# The longest top list that Spark cuts ahead of the shuffle.
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "rank") -> DataFrame:
     """The first `count` rows of each group, numbered from 1.
 
     Spark applies a constant limit on a row number before the shuffle as well as after it, so even a
-    hot group sends only `count` rows from each input partition.
+    hot group sends only `count` rows from each input partition. It does so only for short lists; longer
+    ones are numbered in range slices, which cut through a large group.
     """
+    if count > int(rows.sparkSession.conf.get(_GROUP_LIMIT)):
+        numbered = number_rows(rows, [*group, *order], name).withColumn("_group", F.struct(*group))
+        firsts = materialize(numbered.groupBy("_group").agg(F.min(name).alias("_first")))
+        position = F.col(name) - F.col("_first") + 1
+        kept = numbered.join(firsts, "_group").where(position <= count)
+        return kept.withColumn(name, position.cast("int")).drop("_group", "_first")
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, position).where(f"`{name}` <= {count}")
 

@@ -21,11 +21,13 @@ UPDATE_ORDER = ("written_at", "update_id")
 MAX_TEXTS_PER_TASK = 50_000
 
 
-def encode(texts: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> DataFrame:
+def encode(texts: DataFrame, encoder: Encoder, batch_size: int | None = None, count: int | None = None) -> DataFrame:
     """Add the unit `vector` of each row's `text`.
 
     Spark sizes tasks by bytes, which says little about the cost of a model, so they are sized by texts here.
+    A caller that knows their `count` saves a pass.
     """
+    batch_size = batch_size or getattr(encoder, "batch_size", BATCH_SIZE)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder.load()
@@ -39,8 +41,8 @@ def encode(texts: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) ->
                 vectors[chosen] = _checked(model([own[at] for at in chosen]), len(chosen), encoder)
             yield from rows.append_column("vector", from_matrix(unit_rows(vectors).astype(np.float32))).to_batches()
 
-    count, cores = texts.count(), texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // batch_size), math.ceil(count / MAX_TEXTS_PER_TASK))
+    count, cores = texts.count() if count is None else count, texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count // BATCH_SIZE), math.ceil(count / MAX_TEXTS_PER_TASK))
     return texts.repartition(tasks).mapInArrow(encode_partition, ddl(dict(texts.dtypes) | {"vector": "array<float>"}))
 
 
@@ -52,10 +54,10 @@ def _checked(vectors: np.ndarray, count: int, encoder: Encoder) -> np.ndarray:
     return vectors
 
 
-def encoded_points(texts: DataFrame, encoder: Encoder) -> DataFrame:
+def encoded_points(texts: DataFrame, encoder: Encoder, count: int | None = None) -> DataFrame:
     """Rows of the vector table for works with a `text` and display columns."""
     no_update = {"update_id": F.lit(None).cast("bigint"), "written_at": F.lit(None).cast("timestamp")}
-    return encode(texts.select("work_id", "text", *DISPLAY), encoder).withColumns(payload() | no_update)
+    return encode(texts.select("work_id", "text", *DISPLAY), encoder, count=count).withColumns(payload() | no_update)
 
 
 def embedding_actions(texts: DataFrame, earlier_texts: DataFrame, loaded: DataFrame, points: DataFrame) -> DataFrame:

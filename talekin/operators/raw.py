@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talekin.functions.records import (
@@ -17,12 +17,15 @@ from talekin.functions.records import (
 from talekin.functions.text import bind
 from talekin.operators.lookups import look_up
 from talekin.operators.ordering import first_per_group
+from talekin.operators.upserts import has_tags
 from talekin.runtime import spread
 from talekin.schemas import RAW_WRITE, RECORD
 
 # Of two writes of a work the later one counts, and at the same instant the one with the greater body.
 WRITE_ORDER = ("last_modified", "body")
 
+REASONS = ("bad_key", "bad_json", "no_work_id", "bad_value")
+
 
 def under_works(objects: DataFrame) -> DataFrame:
     return objects.select(*RAW_WRITE).where(F.col("object_key").startswith(WORKS_PREFIX))
@@ -82,9 +85,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*RAW_WRITE, "reason").distinct()
 
 
-def latest_per_work(writes: DataFrame) -> DataFrame:
+def latest_per_work(writes: DataFrame, *apart: str) -> DataFrame:
     """The write that counts for each work, whole: its nulls are not filled from older writes."""
-    return first_per_group(writes, ["work_id"], [F.desc(name) for name in (*WRITE_ORDER, "object_key")])
+    return first_per_group(writes, ["work_id", *apart], [F.desc(name) for name in (*WRITE_ORDER, "object_key")])
+
+
+def latest_and_rejected(parsed: DataFrame) -> DataFrame:
+    """From one pass: each work's latest valid write, without its body, and each rejected write once."""
+    is_rejected = F.col("reason").isNotNull()
+    settled = latest_per_work(parsed.withColumn("rejection", F.when(is_rejected, write_id())), "rejection")
+    return settled.drop("rejection").withColumn("body", F.when(is_rejected, F.col("body")))
+
+
+def owner() -> Column:
+    """The work that a raw row belongs to, even a rejected one: that which its body names, or else its key."""
+    return F.coalesce(json_object(F.col("body"), {"work_id": "bigint"})["work_id"], id_from_key("object_key"))
 
 
 def current_records(objects: DataFrame, fresh_after: datetime | None = None) -> DataFrame:
@@ -100,10 +115,28 @@ def newer_than(writes: DataFrame, applied: DataFrame) -> DataFrame:
     return look_up(writes, before, "work_id").where(is_newer).drop("applied")
 
 
+def deciding_writes(writes: DataFrame, applied: DataFrame) -> DataFrame:
+    """For each written work, the write that `sets_values` and the one, often the same, that `sets_links`.
+
+    They are the latest write and the latest that names a tag, among these and the ones `applied` before.
+    Only the former are marked `is_new` and have record fields.
+    """
+    arrived = latest_per_work(writes.withColumn("has_tags", has_tags(writes)), "has_tags")
+    before = applied.join(writes, "work_id", "left_semi").withColumn("is_new", F.lit(False))
+    contenders = arrived.withColumn("is_new", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    latest_first = Window.partitionBy("work_id").orderBy(*map(F.desc, WRITE_ORDER), "is_new")
+    roles = {
+        "sets_values": F.row_number().over(latest_first) == 1,
+        "sets_links": F.col("has_tags") & (F.count_if("has_tags").over(latest_first) == 1),
+    }
+    return contenders.withColumns(roles).where("sets_values OR sets_links")
+
+
 def fetch_records(ids: DataFrame, objects: DataFrame) -> DataFrame:
     """The current record of each distinct `work_id` asked for, with `found` false where there is none."""
     wanted = ids.select("work_id").dropna().distinct()
-    records = current_records(objects).select(*RECORD, "last_modified")
+    writes = valid(parse_writes(objects)).join(wanted, "work_id", "left_semi")
+    records = latest_per_work(writes).select(*RECORD, "last_modified")
     return wanted.join(records, "work_id", "left").withColumn("found", F.col("last_modified").isNotNull())
 
 

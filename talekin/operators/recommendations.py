@@ -11,6 +11,7 @@ from talekin.functions.arrays import to_matrix, unit_rows
 from talekin.functions.measures import Hybrid, Lexical, Measure, Reweighted, Semantic, ShelfMean
 from talekin.functions.vectors import ratio, shown, sparse_dot, squared_length
 from talekin.operators.features import block_entries
+from talekin.operators.lookups import only_keys
 from talekin.operators.search import Search
 from talekin.operators.vector_sums import sum_directions
 from talekin.runtime import concurrently, materialize
@@ -28,7 +29,7 @@ def as_seeds(rows: DataFrame, measure: Measure) -> DataFrame:
 
 
 def known_seeds(requested: DataFrame, rows: DataFrame, measure: Measure) -> DataFrame:
-    return as_seeds(rows.join(seed_ids(requested), "work_id", "left_semi"), measure)
+    return as_seeds(only_keys(rows, requested.select("work_id")), measure)
 
 
 def neighbours(

@@ -25,6 +25,7 @@ from talekin.settings import TOP_N
 
 MAX_BROADCAST_SEEDS = 4_096
 TILE_ROWS = 8_192
+CELLS_PER_TASK = 8
 # From this many seeds on, scoring a candidate costs more than moving it to an idle core.
 SEEDS_WORTH_SPREADING = 512
 SCORES_AT_A_TIME = 1 << 19
@@ -92,11 +93,34 @@ class Search:
         found = seeds.mapInArrow(scan, ddl(columns))
         return found if self.barred is None else self._merge(found, best.carried)
 
-    def within_cells(self, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Search only the candidates in a seed's `cell`. A seed may come once for each of several cells."""
+    def within_cells(self, seeds: DataFrame, candidates: DataFrame, per_tile: int | None = None) -> DataFrame:
+        """Search only the candidates in a seed's `cell`. A seed may come once for each of several cells.
+
+        `per_tile` lowers the number of candidates that a task holds, for candidates that are large.
+        """
         best, columns = self._prepare(dict(seeds.dtypes), dict(candidates.dtypes))
-        partial = apply_to_tiles(Side(seeds, "seed_id"), Side(candidates, self.match), best, ddl(columns), TILE_ROWS)
-        return self._merge(partial, best.carried)
+        sides = Side(seeds, "seed_id", TILE_ROWS), Side(candidates, self.match, per_tile or TILE_ROWS)
+        return self._merge(apply_to_tiles(*sides, best, ddl(columns)), best.carried)
+
+    def along_routes(self, seeds: DataFrame, routes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Search the candidates in each `cell` that `routes` list for a `seed_id`.
+
+        Consecutive cells share a task, and a seed travels there once, however many of them it visits.
+        """
+        best, columns = self._prepare(dict(seeds.dtypes), dict(candidates.dtypes))
+
+        def cell_by_cell(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            stops, homes = visitors["stops"].combine_chunks(), members["home"].to_numpy()
+            visits, visitor = stops.flatten().to_numpy(), stops.value_parent_indices().to_numpy()
+            cells = np.intersect1d(visits, homes)
+            found = [best(visitors.take(visitor[visits == cell]), members.filter(homes == cell)) for cell in cells]
+            return pa.concat_tables(found) if found else pa.table({})
+
+        district = F.expr(f"cell div {CELLS_PER_TASK}")
+        stops = routes.groupBy("seed_id", district.alias("cell")).agg(F.collect_list("cell").alias("stops"))
+        visitors = Side(seeds.join(stops, "seed_id"), "seed_id", TILE_ROWS)
+        members = Side(candidates.withColumns({"home": F.col("cell"), "cell": district}), self.match, 4 * TILE_ROWS)
+        return self._merge(apply_to_tiles(visitors, members, cell_by_cell, ddl(columns)), best.carried)
 
     def _needed(self, candidates: DataFrame) -> DataFrame:
         return candidates.select(self.match, *self.measure.columns)

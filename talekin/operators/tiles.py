@@ -15,13 +15,14 @@ _TILE = ("cell", "left_part", "right_part")
 
 
 class Side(NamedTuple):
-    """Rows with a `cell` column, and the column by which a crowded cell's rows are divided."""
+    """Rows with a `cell` column, the column by which a crowded cell's rows are divided, and how many a tile holds."""
 
     rows: DataFrame
     key: str
+    tile_rows: int
 
 
-def apply_to_tiles(left: Side, right: Side, compare: Compare, schema: str, tile_rows: int) -> DataFrame:
+def apply_to_tiles(left: Side, right: Side, compare: Compare, schema: str) -> DataFrame:
     """Call `compare` so that every left row meets every right row of its cell exactly once.
 
     A crowded cell is cut into a grid of tiles, of about `tile_rows` rows a side, that run as separate
@@ -31,8 +32,8 @@ def apply_to_tiles(left: Side, right: Side, compare: Compare, schema: str, tile_
     grid = materialize(
         counted.groupBy("cell")
         .agg(
-            F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS left_parts"),
-            F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS right_parts"),
+            F.expr(f"ceil(count_if(is_left) / {left.tile_rows}) AS left_parts"),
+            F.expr(f"ceil(count_if(NOT is_left) / {right.tile_rows}) AS right_parts"),
         )
         .where("left_parts > 0 AND right_parts > 0")
     )

@@ -11,16 +11,21 @@ from talekin.operators.lookups import look_up
 from talekin.schemas import WORK_VALUES, WORKS
 from talekin.sources.tables import Tables
 
-# New ids are dealt out in this many interleaved sequences, each counted in its own task.
-ID_SEQUENCES = 1_024
+# New ids are dealt out in interleaved sequences, enough of them to keep every shuffle partition about equally busy.
+ID_SEQUENCES_PER_PARTITION = 8
 
 
-def _new_id(table: DataFrame, key: str, *apart: Column) -> Column:
-    """Unique ids above all of a table's. They depend on the keys alone, so a retried task repeats them."""
-    highest = table.selectExpr("greatest(max(id), 0) AS highest").scalar()
-    sequence = F.pmod(F.xxhash64(key), F.lit(ID_SEQUENCES))
-    turn = F.row_number().over(Window.partitionBy(sequence, *apart).orderBy(key)).cast("bigint") - 1
-    return highest + 1 + sequence + turn * ID_SEQUENCES
+def _new_id(table: DataFrame, given: int, key: str, is_new: Column) -> Column:
+    """Unique ids above all of a table's and all `given` before. They follow the keys, so a retry repeats them."""
+    sequences = ID_SEQUENCES_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sequence = F.pmod(F.xxhash64(key), F.lit(sequences))
+    turn = F.row_number().over(Window.partitionBy(sequence, is_new).orderBy(key)).cast("bigint") - 1
+    return highest_id(table, given).scalar() + 1 + sequence + turn * sequences
+
+
+def highest_id(table: DataFrame, given: int = 0) -> DataFrame:
+    """One row with the highest id that a table holds, or the highest `given` before if that has been deleted."""
+    return table.select(F.greatest(F.max("id"), F.lit(given)).alias("highest"))
 
 
 def listed_names(records: DataFrame) -> Column:
@@ -28,8 +33,8 @@ def listed_names(records: DataFrame) -> Column:
     return split_names("tags") if dict(records.dtypes)["tags"] == "string" else F.array_compact("tags")
 
 
-def with_any_tag(records: DataFrame) -> DataFrame:
-    return records.where(F.array_size(listed_names(records)) > 0)
+def has_tags(records: DataFrame) -> Column:
+    return F.coalesce(F.array_size(listed_names(records)) > 0, F.lit(False))
 
 
 def named_links(records: DataFrame) -> DataFrame:
@@ -37,17 +42,21 @@ def named_links(records: DataFrame) -> DataFrame:
     return records.select("work_id", F.explode(F.array_distinct(listed_names(records))).alias("name"))
 
 
-def work_rows(works: DataFrame, records: DataFrame, run_time: datetime) -> DataFrame:
-    """The stored row of each record. Every value is the record's; a known work keeps `id` and `insert_at`."""
-    identities = works.select("work_id", "id", "insert_at")
-    matched = look_up(records.selectExpr("work_id", *WORK_VALUES), identities, "work_id")
+def work_identities(works: DataFrame, records: DataFrame, run_time: datetime, given: int = 0) -> DataFrame:
+    """The `id`, `insert_at` and `change` of each record's work; a known one keeps the first two. Only keys are read."""
+    matched = look_up(records.select("work_id"), works.select("work_id", "id", "insert_at"), "work_id")
     is_new = F.col("id").isNull()
-    return matched.withColumns(
-        {
-            "id": F.coalesce("id", _new_id(works, "work_id", is_new)),
-            "insert_at": F.when(is_new, utc_wall_time(run_time)).otherwise(F.col("insert_at")),
-        }
-    ).selectExpr(*WORKS)
+    return matched.select(
+        "work_id",
+        F.coalesce("id", _new_id(works, given, "work_id", is_new)).alias("id"),
+        F.when(is_new, utc_wall_time(run_time)).otherwise(F.col("insert_at")).alias("insert_at"),
+        F.when(is_new, "inserted").otherwise("updated").alias("change"),
+    )
+
+
+def work_rows(identities: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored row of each record. Every value is the record's, nulls included."""
+    return records.selectExpr("work_id", *WORK_VALUES).join(identities, "work_id").selectExpr(*WORKS)
 
 
 def work_changes(works: DataFrame, records: DataFrame) -> DataFrame:
@@ -58,15 +67,16 @@ def work_changes(works: DataFrame, records: DataFrame) -> DataFrame:
 
 def with_change(works: DataFrame, changes: DataFrame) -> DataFrame:
     """Add each work's `change`, which is 'kept' where there was none."""
-    return works.join(changes, "work_id", "left").withColumn("change", F.expr("coalesce(change, 'kept')"))
+    changed = works.join(changes.select("work_id", "change"), "work_id", "left")
+    return changed.withColumn("change", F.expr("coalesce(change, 'kept')"))
 
 
-def tag_ids(tag_names: DataFrame, named: DataFrame) -> DataFrame:
+def tag_ids(tag_names: DataFrame, named: DataFrame, given: int = 0) -> DataFrame:
     """The `tag_id` of each distinct `name`: its stored one, or a fresh one where it `is_new`."""
     names = named.select("name").distinct()
     stored = look_up(names, tag_names, "name").groupBy("name").agg(F.min("id").alias("id"))
     is_new = F.col("id").isNull()
-    tag_id = F.coalesce("id", _new_id(tag_names, "name", is_new))
+    tag_id = F.coalesce("id", _new_id(tag_names, given, "name", is_new))
     return stored.select("name", tag_id.alias("tag_id"), is_new.alias("is_new"))
 
 
@@ -74,6 +84,16 @@ def links_with_tag(work_tags: DataFrame, tag_names: DataFrame) -> DataFrame:
     return work_tags.join(tag_names.selectExpr("id AS tag_id"), "tag_id", "left_semi")
 
 
+def sound_links(work_tags: DataFrame, tag_names: DataFrame) -> DataFrame:
+    """The links whose tag exists. Of a work's several links to one name, that with the lowest id stays."""
+    named = work_tags.join(tag_names.withColumnRenamed("id", "tag_id"), "tag_id")
+    return named.groupBy("work_id", "name").agg(F.min("tag_id").alias("tag_id")).drop("name")
+
+
+def used_tags(tables: Tables) -> DataFrame:
+    return tables.tag_names.join(tables.work_tags.selectExpr("tag_id AS id").distinct(), "id", "left_semi")
+
+
 def after_takedowns(tables: Tables, takedowns: DataFrame) -> Tables:
     """The tables without the named works and tags, and without any link that lacks its work or its tag."""
     works = tables.works.join(takedowns.select("work_id").distinct(), "work_id", "left_anti")

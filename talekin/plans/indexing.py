@@ -1,44 +1,38 @@
-"""Jobs built on approximate search: precomputed neighbour tables and a saved, updatable vector index."""
+"""A saved index for approximate search, which takes updates and deletions without being built again."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talekin.functions.measures import Semantic
-from talekin.operators.cell_index import CENTRES, CellIndex, CellTree, all_neighbours, build_index
+from talekin.functions.measures import IndexableMeasure, Semantic
+from talekin.operators.cell_index import CENTRES, CellIndex, CellTree, build_index
+from talekin.operators.features import MATRIX
+from talekin.operators.lookups import only_keys
 from talekin.operators.points import UPDATE_ORDER, screen_updates, winning_updates
-from talekin.operators.recommendations import known_seeds
-from talekin.plans.recommenders import Recommender
-from talekin.runtime import materialize, releasing_steps
+from talekin.operators.recommendations import as_seeds
+from talekin.runtime import materialize, releasing_steps, spread_once
 from talekin.schemas import MATCH, VECTOR_UPDATE
 from talekin.settings import TOP_N, VECTOR_DIMENSIONS, IndexSettings
 from talekin.sources.store import Store, Table, Version
 
-NEIGHBOUR_TABLES = {"neighbours": Table(MATCH)}
-INDEX_TABLES = {
-    "centres": Table(CENTRES),
-    "members": Table(
-        {name: VECTOR_UPDATE[name] for name in ("work_id", "vector", *UPDATE_ORDER)} | {"cell": "bigint"},
-        key=("work_id",),
-    ),
-}
 
-
-@releasing_steps()
-def precompute_neighbours(
-    recommender: Recommender, root: str, top_n: int = TOP_N, settings: IndexSettings = IndexSettings()
-) -> DataFrame:
-    """Publish approximate matches, with true scores, for every work that a recommender holds."""
-    found = all_neighbours(recommender.rows, recommender.measure, top_n, settings)
-    return Store(found.sparkSession, root, NEIGHBOUR_TABLES).replace(neighbours=found).read("neighbours")
+def _store(spark: SparkSession, root: str, measure: IndexableMeasure) -> Store:
+    """Members are stored by cell, for searching. Their narrow `homes` are stored by id, for finding a seed's row."""
+    scored = {name: (MATRIX | VECTOR_UPDATE)[name] for name in (*measure.columns, *UPDATE_ORDER)}
+    home = {"work_id": "bigint", "cell": "bigint"}
+    members, homes = Table(home | scored, key=("work_id",)), Table(home, key=("work_id",))
+    return Store(spark, root, {"centres": Table(CENTRES), "members": members, "homes": homes})
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """A cell index over dense vectors, saved with its centres, its members and its measured search width."""
+class SavedIndex:
+    """A cell index, saved with its centres, its members and its measured search width."""
 
     version: Version
+    measure: IndexableMeasure
 
     @classmethod
     @releasing_steps()
@@ -47,39 +41,67 @@ class VectorIndex:
         points: DataFrame,
         root: str,
         settings: IndexSettings = IndexSettings(),
+        measure: IndexableMeasure = Semantic(),
+        top_n: int = TOP_N,
         dimensions: int = VECTOR_DIMENSIONS,
-    ) -> "VectorIndex":
-        index = build_index(points, Semantic(), settings=settings, updatable=True)
+    ) -> "SavedIndex":
+        """Index the points for lists of `top_n` and publish that under `root`, in place of any earlier index."""
+        points = spread_once(points.select("work_id", *measure.columns))
+        index = build_index(points, measure, top_n, settings, updatable=True)
         members = index.members.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
-        draft = Store(points.sparkSession, root, INDEX_TABLES).create().edit()
-        draft.replace_all({"centres": index.tree.centres(), "members": _by_cell(members)})
-        return cls(draft.publish(levels=len(index.tree.levels), probes=index.probes, dimensions=dimensions))
+        draft = _store(points.sparkSession, root, measure).create().edit()
+        draft.replace_all({"centres": index.tree.centres(), "members": _by_cell(members), "homes": _by_id(members)})
+        shape = {"levels": len(index.tree.levels), "probes": index.probes, "top_n": top_n, "dimensions": dimensions}
+        return cls(draft.publish(**shape), measure)
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "VectorIndex":
-        return cls(Store(spark, root, INDEX_TABLES).latest())
+    def load(cls, spark: SparkSession, root: str, measure: IndexableMeasure = Semantic()) -> "SavedIndex":
+        return cls(_store(spark, root, measure).latest(), measure)
+
+    @property
+    def ids(self) -> DataFrame:
+        return self.version.read("homes").select("work_id")
 
     @releasing_steps()
-    def update(self, updates: DataFrame) -> "VectorIndex":
-        """Put each work's last valid update in its nearest cell. Centres and other members are not rewritten."""
+    def update(self, updates: DataFrame) -> "SavedIndex":
+        """Put each work's last valid vector update in its nearest cell. Centres and other members are not rewritten."""
         screened = screen_updates(updates, self.version.notes["dimensions"])
         winners = materialize(winning_updates(screened, self.version.read("members")))
-        placed = self._cells().place(winners).join(winners.select("work_id", *UPDATE_ORDER), "work_id")
+        placed = self._cells.place(winners).join(winners.select("work_id", *UPDATE_ORDER), "work_id")
         draft = self.version.edit()
-        draft.upsert("members", _by_cell(placed))
-        return VectorIndex(draft.publish())
+        draft.upsert("homes", _by_id(draft.upsert("members", _by_cell(placed))))
+        return SavedIndex(draft.publish(), self.measure)
+
+    def without(self, works: DataFrame) -> "SavedIndex":
+        """Publish the index without some works. If it holds none of them, nothing is written."""
+        if self.ids.join(works, "work_id", "left_semi").isEmpty():
+            return self
+        remaining = {name: self.version.read(name).join(works, "work_id", "left_anti") for name in ("members", "homes")}
+        return SavedIndex(self.version.edit().replace_all(remaining).publish(), self.measure)
+
+    def seeds(self, requested: DataFrame) -> DataFrame:
+        """The requested works that the index holds. For a few, only their own cells are read."""
+        homes = only_keys(self.version.read("homes"), requested.select("work_id"))
+        return as_seeds(only_keys(self.version.read("members"), homes), self.measure)
+
+    def nearest(self, seeds: DataFrame, top_n: int = TOP_N) -> DataFrame:
+        """Approximate matches. A list longer than the index was measured for visits more cells in proportion."""
+        widening = math.ceil(top_n / self.version.notes["top_n"])
+        return replace(self._cells, probes=self._cells.probes * widening).search(seeds, top_n, skip_unvisited=True)
 
     def search(self, requested: DataFrame, top_n: int = TOP_N) -> DataFrame:
         """Approximate matches for each requested work that the index holds."""
-        cells = self._cells()
-        seeds = materialize(known_seeds(requested, cells.members, Semantic()))
-        return cells.search(seeds, top_n, skip_unvisited=True).select(*MATCH)
+        return self.nearest(materialize(self.seeds(requested)), top_n).select(*MATCH)
 
+    @cached_property
     def _cells(self) -> CellIndex:
-        centres, notes = self.version.read("centres"), self.version.notes
-        tree = CellTree.of(Semantic(), *(centres.where(f"level = {level}") for level in range(notes["levels"])))
-        return CellIndex(tree, self.version.read("members"), notes["probes"])
+        tree = CellTree.from_centres(self.measure, self.version.read("centres"), self.version.notes["levels"])
+        return CellIndex(tree, self.version.read("members"), self.version.notes["probes"])
 
 
 def _by_cell(members: DataFrame) -> DataFrame:
-    return members.hint("rebalance", "cell").sortWithinPartitions("cell")
+    return members.hint("rebalance", "cell").sortWithinPartitions("cell", "work_id")
+
+
+def _by_id(members: DataFrame) -> DataFrame:
+    return members.select("work_id", "cell").orderBy("work_id")

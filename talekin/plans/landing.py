@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talekin.functions.records import key_of, record_json, write_id
 from talekin.operators import catalog, raw
-from talekin.runtime import concurrently, materialize, releasing_steps
+from talekin.runtime import concurrently, materialize_counting, releasing_steps
 from talekin.settings import Intake
 from talekin.sources.raw_zone import RawZone
 from talekin.sources.store import Store
@@ -30,31 +30,34 @@ def land(sightings: DataFrame, zone: RawZone, intake: Intake) -> int:
     if zone.has_batch(intake.run_time):
         return zone.read_batch(intake.run_time).count()
     chosen = catalog.intake_works(sightings, zone.read(after=intake.fresh_after), intake)
-    objects = materialize(as_objects(catalog.shape_records(chosen)))
-    landed = objects.count()
-    if landed:
-        zone.add_batch(objects, intake.run_time)
+    landed = zone.add_batch(as_objects(catalog.shape_records(chosen)), intake.run_time)
     log.info("%d works landed for %s", landed, intake.run_time)
     return landed
 
 
-@releasing_steps()
-def quarantine(parsed: DataFrame, store: Store) -> dict[str, int]:
-    """Keep the rejected ones of some parsed writes, each once however often it is seen; count them by reason."""
+def materialize_parsed(parsed: DataFrame) -> tuple[DataFrame, int, dict[str, int]]:
+    """Parsed writes as a table, the number of valid ones, and the numbers of rejected ones by reason."""
+    by_reason = {reason: F.col("reason") == reason for reason in raw.REASONS}
+    rows, counts = materialize_counting(parsed, valid=F.col("reason").isNull(), **by_reason)
+    return rows, counts["valid"], {reason: counts[reason] for reason in raw.REASONS if counts[reason]}
+
+
+def quarantine(rejected: DataFrame, counts: dict[str, int], store: Store) -> None:
+    """Keep distinct rejected writes, if any were counted. A write that is seen again is still kept only once."""
     draft = store.create().edit()
-    rejected = materialize(raw.rejected(parsed))
-    counts = dict(rejected.groupBy("reason").count().collect())
     if counts:
         draft.upsert("rejected_writes", rejected.withColumn("write_id", write_id()))
         draft.publish()
         log.warning("rejected writes by reason: %s", counts)
-    return counts
 
 
 @releasing_steps()
 def compact(source: RawZone, target: RawZone, rejects: Store) -> None:
     """Fill a new zone with each work's current write, unchanged. The source is only read."""
-    parsed = materialize(raw.parse_writes(source.read()).select("work_id", "object_key", *raw.WRITE_ORDER, "reason"))
+    keyed = raw.parse_writes(source.read()).select("work_id", "object_key", *raw.WRITE_ORDER, "reason")
+    parsed, _, faults = materialize_parsed(keyed)
     concurrently(
-        source.spark, lambda: target.fill(raw.surviving_writes(raw.valid(parsed))), lambda: quarantine(parsed, rejects)
+        source.spark,
+        lambda: target.fill(raw.surviving_writes(raw.valid(parsed))),
+        lambda: quarantine(raw.rejected(parsed), faults, rejects),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from talekin.operators import catalog, raw, upserts
 from talekin.operators.corpus import with_tags
-from talekin.plans.landing import quarantine
+from talekin.plans.landing import materialize_parsed, quarantine
 from talekin.plans.workspace import Workspace
 from talekin.runtime import concurrently, materialize, releasing_steps
 from talekin.schemas import RECORD, WORKS, empty_frame
@@ -22,8 +22,14 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# Noted on a version in which every link is known to have its tag.
-_LINKS_SOUND = "links_have_tags"
+# Noted on a version in which every link is known to have its tag, and no work two links to one name.
+_LINKS_SOUND = "links_sound"
+# Noted by every deletion: the highest id that each table has ever held, so that none is given again.
+_HIGHEST_IDS = "highest_ids"
+
+
+class KeyViolation(ValueError):
+    """A load would store a work without a `work_id`, or one work twice."""
 
 
 @dataclass(frozen=True)
@@ -57,19 +63,20 @@ def import_tables(source: Tables, store: Store) -> Version:
     return empty.edit().replace_all(source._asdict()).publish()
 
 
+def _highest_given(version: Version, table: str) -> int:
+    return version.notes.get(_HIGHEST_IDS, {}).get(table, 0)
+
+
 def write_works(draft: Draft, records: DataFrame, run_time: datetime) -> None:
-    """Insert or overwrite the work of each record."""
-    works = draft.base.read("works")
-    concurrently(
-        works.sparkSession,
-        lambda: draft.upsert("works", upserts.work_rows(works, records, run_time)),
-        lambda: draft.replace("last_load", upserts.work_changes(works, records)),
-    )
+    """Insert or overwrite the work of each record. Ids are settled first, on the keys alone."""
+    base = draft.base
+    identities = upserts.work_identities(base.read("works"), records, run_time, _highest_given(base, "works"))
+    draft.upsert("works", upserts.work_rows(draft.replace("last_load", identities), records))
 
 
 def assign_tag_ids(draft: Draft, named: DataFrame) -> DataFrame:
     """The stored or new `tag_id` of each name. It is written out, so that a join on a hot name can be split."""
-    return materialize(upserts.tag_ids(draft.base.read("tag_names"), named))
+    return materialize(upserts.tag_ids(draft.base.read("tag_names"), named, _highest_given(draft.base, "tag_names")))
 
 
 def write_tags(draft: Draft, tag_ids: DataFrame) -> None:
@@ -80,16 +87,15 @@ def write_tags(draft: Draft, tag_ids: DataFrame) -> None:
 def write_links(draft: Draft, named: DataFrame, tag_ids: DataFrame) -> None:
     """Link each work that is named with any tag to exactly those tags.
 
-    Imported links may point to missing tags, and a new tag that is given such an id would inherit
-    them. The first load therefore rewrites the table without them; later ones write only their own.
+    Imported links may be repeated, or point to missing tags, so that a new tag with such an id would inherit
+    them. The first load therefore rewrites the table without these; later ones write only their own links.
     """
     links = named.join(tag_ids, "name").select("work_id", "tag_id")
     if draft.notes.get(_LINKS_SOUND):
         draft.upsert("work_tags", links)
         return
-    sound = upserts.links_with_tag(draft.base.read("work_tags"), draft.base.read("tag_names"))
-    untouched = sound.join(named.select("work_id").distinct(), "work_id", "left_anti")
-    draft.replace("work_tags", links.unionByName(untouched))
+    untouched = draft.base.read("work_tags").join(named, "work_id", "left_anti")
+    draft.replace("work_tags", links.unionByName(upserts.sound_links(untouched, draft.base.read("tag_names"))))
     draft.notes[_LINKS_SOUND] = True
 
 
@@ -107,32 +113,45 @@ def write_records(
 
 @releasing_steps()
 def load_records(records: DataFrame, store: Store, run_time: datetime, **notes: Any) -> Load:
-    """Upsert one record per work. Its `tags` may be comma-joined or a list; without any, the old links stay."""
-    base = store.create()
+    """Upsert one record per work. Its `tags` may be comma-joined or a list; without any, the old links stay.
+
+    Raises KeyViolation, and changes nothing, if a `work_id` is null or repeated.
+    """
     records = materialize(records.selectExpr(*RECORD))
-    loaded = records.count()
-    log.info("loading %d works", loaded)
-    if not loaded:
+    count, keyed, works = records.selectExpr("count(*)", "count(work_id)", "count(DISTINCT work_id)").first()
+    if works != count:
+        raise KeyViolation(f"{count - keyed} records have no work_id and {keyed - works} repeat one")
+    return _load(records, count, store, run_time, **notes)
+
+
+def _load(records: DataFrame, count: int, store: Store, run_time: datetime, **notes: Any) -> Load:
+    base = store.create()
+    log.info("loading %d works", count)
+    if not count:
         return Load(base, 0)
     draft = base.edit()
     write_records(draft, records, run_time, upserts.named_links(records))
-    return Load(draft.publish(loaded=loaded, **notes), loaded)
+    return Load(draft.publish(loaded=count, **notes), count)
 
 
 def with_valid_writes(objects: DataFrame, rejects: Store, use: Callable[[DataFrame], Result]) -> Result:
     """Parse raw objects once, quarantine the rejected writes, and meanwhile `use` the valid ones."""
-    parsed = materialize(raw.parse_writes(objects))
-    return concurrently(rejects.spark, lambda: use(raw.valid(parsed)), lambda: quarantine(parsed, rejects))[0]
+    parsed, _, faults = materialize_parsed(raw.parse_writes(objects))
+    return concurrently(
+        rejects.spark, lambda: use(raw.valid(parsed)), lambda: quarantine(raw.rejected(parsed), faults, rejects)
+    )[0]
 
 
 @releasing_steps()
 def load_fresh(workspace: Workspace, run_time: datetime, fresh_after: datetime, **notes: Any) -> Load:
-    """Load each work's latest valid write, if that is fresh."""
-    return with_valid_writes(
-        workspace.raw_zone.read(after=fresh_after),
-        workspace.quarantine,
-        lambda writes: load_records(raw.latest_per_work(writes), workspace.tables, run_time, **notes),
-    )
+    """Load each work's latest valid write, if that is fresh, and quarantine the rejected fresh writes."""
+    parsed = raw.parse_writes(workspace.raw_zone.read(after=fresh_after))
+    settled, count, faults = materialize_parsed(raw.latest_and_rejected(parsed))
+    return concurrently(
+        workspace.spark,
+        lambda: _load(raw.valid(settled), count, workspace.tables, run_time, **notes),
+        lambda: quarantine(settled.where("reason IS NOT NULL"), faults, workspace.quarantine),
+    )[0]
 
 
 def load_catalog(sightings: DataFrame, store: Store, run_time: datetime, language: str = "English") -> Load:
@@ -147,11 +166,9 @@ def rebuild(workspace: Workspace, run_time: datetime) -> Load:
 
     def replay(writes: DataFrame) -> Load:
         draft = workspace.tables.create().edit()
-        records, named = concurrently(
-            workspace.spark,
-            lambda: materialize(raw.latest_per_work(writes).selectExpr(*RECORD)),
-            lambda: materialize(upserts.named_links(raw.latest_per_work(upserts.with_any_tag(writes)))),
-        )
+        none_applied = empty_frame(workspace.spark, LOAD_TABLES["applied_writes"].columns)
+        deciding = materialize(raw.deciding_writes(writes, none_applied).drop("body"))
+        records, named = deciding.where("sets_values"), upserts.named_links(deciding.where("sets_links"))
         write_records(draft, records, run_time, named, all_names=upserts.named_links(writes))
         loaded = records.count()
         log.info("rebuilt %d works", loaded)
@@ -160,8 +177,31 @@ def rebuild(workspace: Workspace, run_time: datetime) -> Load:
     return with_valid_writes(workspace.raw_zone.read(), workspace.quarantine, replay)
 
 
-def take_down(takedowns: DataFrame, store: Store) -> Version:
-    """Rewrite the three tables without the works and tags that are ordered deleted, and without their links."""
+def take_down(takedowns: DataFrame, store: Store, forget: bool = False) -> Version:
+    """Rewrite the three tables without the works and tags that are ordered deleted, and without their links.
+
+    With `forget`, the raw writes that the store remembers of these works go as well.
+    """
     base = store.create()
-    remaining = upserts.after_takedowns(Tables.of(base), takedowns)
-    return base.edit().replace_all(remaining._asdict()).publish(**{_LINKS_SOUND: True})
+    remaining = upserts.after_takedowns(Tables.of(base), takedowns)._asdict()
+    if forget and base.folders.get("applied_writes"):
+        remaining["applied_writes"] = base.read("applied_writes").join(takedowns, "work_id", "left_anti")
+    return _publish_deletion(base, remaining)
+
+
+def drop_unused_tags(store: Store) -> Version:
+    """Delete the tags that no link points to, and any repeats among links that no load has checked yet."""
+    base = store.create()
+    remaining = {"tag_names": upserts.used_tags(Tables.of(base))}
+    if not base.notes.get(_LINKS_SOUND):
+        remaining["work_tags"] = base.read("work_tags").distinct()
+    return _publish_deletion(base, remaining)
+
+
+def _publish_deletion(base: Version, remaining: dict[str, DataFrame]) -> Version:
+    def highest_ids() -> dict[str, int]:
+        keyed = "works", "tag_names"
+        return {name: upserts.highest_id(base.read(name), _highest_given(base, name)).first()[0] for name in keyed}
+
+    draft, highest = concurrently(base.store.spark, lambda: base.edit().replace_all(remaining), highest_ids)
+    return draft.publish(**{_HIGHEST_IDS: highest})

@@ -59,6 +59,17 @@ class Recommender:
         """Bare ranked ids with unrounded scores, for the requested works that are held."""
         return recommendations.neighbours(requested, self.rows, self.measure, top_n, only)
 
+    @property
+    def ids(self) -> DataFrame:
+        return self.rows.select("work_id")
+
+    def seeds(self, requested: DataFrame) -> DataFrame:
+        """The requested works that are held."""
+        return recommendations.known_seeds(requested, self.rows, self.measure)
+
+    def nearest(self, seeds: DataFrame, top_n: int = TOP_N) -> DataFrame:
+        return Search(self.measure, top_n).exact(seeds, self.rows)
+
     def seed(self, work_id: int) -> pa.Table:
         """One work's row, as a seed. Raises UnknownWork if there is none."""
         row = recommendations.as_seeds(self.rows.where(F.col("work_id") == work_id), self.measure).toArrow()

@@ -1,6 +1,7 @@
-"""Jobs that keep the vector table current. None of them deletes a point."""
+"""Jobs that keep the vector table current. It records its encoder and refuses the vectors of any other."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from talekin.functions.encoders import Encoder
 from talekin.operators import points
 from talekin.operators.corpus import embedding_texts, embedding_texts_of_corpus, only_works
+from talekin.plans.indexing import SavedIndex
 from talekin.plans.loading import Load
 from talekin.runtime import concurrently, materialize, releasing_steps
 from talekin.schemas import DISPLAY
@@ -18,6 +20,13 @@ from talekin.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# The encoder of points that arrive already encoded, unless the caller names it.
+OUTSIDE_ENCODER = "outside"
+
+
+class EncoderMismatch(ValueError):
+    """A write would put vectors into a table whose other vectors they cannot be compared with."""
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -31,11 +40,25 @@ class Upsert:
         return self.version.read("points")
 
 
-def open_vectors(store: Store, dimensions: int = VECTOR_DIMENSIONS, existing: str | None = None) -> Version:
-    """The vector table, created if absent: empty, or from an `existing` Parquet table. Its dimension is fixed."""
-    version = store.create({"points": existing} if existing else None, dimensions=dimensions)
+def open_vectors(
+    store: Store,
+    encoder: str = OUTSIDE_ENCODER,
+    dimensions: int = VECTOR_DIMENSIONS,
+    existing: str | None = None,
+    stand_ins: Sequence[str] = (),
+) -> Version:
+    """The vector table, for writing with the named encoder. Raises EncoderMismatch if it belongs to another.
+
+    An absent table is created for this encoder: empty, or from an `existing` Parquet table. Its creator may
+    name `stand_ins` that can write to it too, at the price of vectors that cannot be compared.
+    """
+    notes = {"encoder": encoder, "dimensions": dimensions, "stand_ins": list(stand_ins)}
+    version = store.create({"points": existing} if existing else None, **notes)
+    own = version.notes.get("encoder", OUTSIDE_ENCODER)
     if version.notes["dimensions"] != dimensions:
-        raise ValueError(f"the vector table has {version.notes['dimensions']} dimensions, not {dimensions}")
+        raise EncoderMismatch(f"the vector table has {version.notes['dimensions']} dimensions, not {dimensions}")
+    if encoder not in (own, *version.notes.get("stand_ins", ())):
+        raise EncoderMismatch(f"the vector table holds vectors of '{own}', not '{encoder}'; switch its encoder first")
     return version
 
 
@@ -46,14 +69,14 @@ def embed_corpus(tables: Tables, rules: TagRules, encoder: Encoder, store: Store
     That replaces nearly the whole table, so it is written anew, together with the few points that have
     no work, and later reads need not skip the old ones.
     """
-    draft = open_vectors(store, encoder.dimensions).edit()
+    draft = open_vectors(store, encoder.name, encoder.dimensions).edit()
     stored = draft.base.read("points")
     leftover, upserted = concurrently(
         store.spark,
         lambda: materialize(stored.select("work_id").join(tables.works, "work_id", "left_anti")),
         tables.works.count,
     )
-    encoded = points.encoded_points(embedding_texts(tables, rules), encoder)
+    encoded = points.encoded_points(embedding_texts(tables, rules), encoder, upserted)
     draft.replace("points", stored.join(leftover, "work_id", "left_semi").unionByName(encoded))
     log.info("%d works embedded with %s", upserted, encoder.name)
     return Upsert(draft.publish(upserted=upserted, **notes), upserted)
@@ -61,16 +84,17 @@ def embed_corpus(tables: Tables, rules: TagRules, encoder: Encoder, store: Store
 
 def embed_works(works: Tables | DataFrame, rules: TagRules, encoder: Encoder, store: Store) -> Upsert:
     """Encode some works, given as tables or as a frame shaped like their corpus, and write only their points."""
-    draft = open_vectors(store, encoder.dimensions).edit()
+    draft = open_vectors(store, encoder.name, encoder.dimensions).edit()
     texts = embedding_texts(works, rules) if isinstance(works, Tables) else embedding_texts_of_corpus(works, rules)
-    upserted = draft.upsert("points", points.encoded_points(texts, encoder)).count()
+    upserted = texts.count()
+    draft.upsert("points", points.encoded_points(texts, encoder, upserted))
     log.info("%d works embedded with %s", upserted, encoder.name)
     return Upsert(draft.publish(), upserted)
 
 
 def embed_changed(before: Tables, load: Load, rules: TagRules, encoder: Encoder, store: Store) -> DataFrame:
     """After a load, encode only the works that need it and refresh other payloads. Returns each work's `action`."""
-    draft = open_vectors(store, encoder.dimensions).edit()
+    draft = open_vectors(store, encoder.name, encoder.dimensions).edit()
     stored, loaded = draft.base.read("points"), load.changes
     texts, earlier_texts = (embedding_texts(tables, rules) for tables in (load.tables, only_works(before, loaded)))
     actions = materialize(points.embedding_actions(texts, earlier_texts, loaded, stored))
@@ -82,12 +106,14 @@ def embed_changed(before: Tables, load: Load, rules: TagRules, encoder: Encoder,
     return actions.select("work_id", "action", "text")
 
 
-def apply_updates(updates: DataFrame, store: Store, dimensions: int = VECTOR_DIMENSIONS) -> Upsert:
-    """Upsert each work's last valid update and quarantine the invalid ones.
+def apply_updates(
+    updates: DataFrame, store: Store, dimensions: int = VECTOR_DIMENSIONS, encoder: str = OUTSIDE_ENCODER
+) -> Upsert:
+    """Upsert each work's last valid update from the named encoder, and quarantine the invalid ones.
 
     Points remember their update, so one that is repeated or arrives late changes nothing.
     """
-    draft = open_vectors(store, dimensions).edit()
+    draft = open_vectors(store, encoder, dimensions).edit()
     screened = points.screen_updates(updates, dimensions)
     winners = points.winning_updates(screened, draft.base.read("points"))
     invalid = screened.where("reason IS NOT NULL").dropDuplicates(["update_id"])
@@ -98,3 +124,29 @@ def apply_updates(updates: DataFrame, store: Store, dimensions: int = VECTOR_DIM
     )
     log.info("%d points upserted, %d updates rejected", upserted, rejected)
     return Upsert(draft.publish() if upserted or rejected else draft.base, upserted)
+
+
+def switch_encoder(tables: Tables, rules: TagRules, encoder: Encoder, store: Store) -> Upsert:
+    """Replace all points by the stored works under another encoder, which alone may write from then on.
+
+    The old points go on answering until one publication swaps points and encoder together.
+    """
+    notes = {"encoder": encoder.name, "dimensions": encoder.dimensions, "stand_ins": []}
+    draft, count = store.create(**notes).edit(), tables.works.count()
+    draft.replace("points", points.encoded_points(embedding_texts(tables, rules), encoder, count))
+    log.info("%d works embedded with %s in place of %s", count, encoder.name, draft.notes.get("encoder"))
+    return Upsert(draft.publish(upserted=count, **notes), count)
+
+
+@releasing_steps()
+def prune(takedowns: DataFrame, store: Store, index: SavedIndex | None = None) -> int:
+    """Delete the points of the works that are ordered deleted, also from a saved index, and return their number."""
+    ordered = materialize(takedowns.select("work_id").dropna().distinct())
+    if index:
+        index.without(ordered)
+    base = store.latest()
+    deleted = base.read("points").join(ordered, "work_id", "left_semi").count()
+    if deleted:
+        base.edit().replace_all({"points": base.read("points").join(ordered, "work_id", "left_anti")}).publish()
+    log.info("%d points deleted", deleted)
+    return deleted

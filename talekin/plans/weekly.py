@@ -3,17 +3,20 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talekin.functions.encoders import Encoder
+from talekin.functions.records import write_id
 from talekin.operators import catalog, raw, upserts
 from talekin.operators.corpus import with_tags
 from talekin.plans.landing import land
 from talekin.plans.loading import Load, load_fresh
 from talekin.plans.vectors import Upsert, embed_corpus, open_vectors
 from talekin.plans.workspace import Workspace
+from talekin.runtime import materialize
 from talekin.schemas import DISPLAY
 from talekin.settings import Intake, TagRules
 
@@ -50,7 +53,7 @@ def ingest(sightings: DataFrame, workspace: Workspace, intake: Intake) -> Ingest
 
 def refresh(sightings: DataFrame, workspace: Workspace, intake: Intake, rules: TagRules, encoder: Encoder) -> Refresh:
     """Ingest, then embed the whole corpus. Started again with the same run time, it goes on where it stopped."""
-    vectors = open_vectors(workspace.vectors, encoder.dimensions)
+    vectors = open_vectors(workspace.vectors, encoder.name, encoder.dimensions)
     done = ingest(sightings, workspace, intake)
     source = {"run": intake.run_time.astimezone(UTC).isoformat(), "tables": done.load.version.number}
     if vectors.notes.get("embedded") == source:
@@ -62,28 +65,32 @@ def refresh(sightings: DataFrame, workspace: Workspace, intake: Intake, rules: T
 
 
 def dry_run(sightings: DataFrame, objects: DataFrame, works: DataFrame, intake: Intake) -> DataFrame:
-    """One row that counts what `refresh` would match, land, load and embed. Nothing is written."""
-    current = catalog.current_works(sightings)
-    parsed = raw.parse_writes(objects)
-    chosen = catalog.choose_intake(current, objects, intake).select("work_id")
-    fresh = raw.valid(raw.parse_writes(objects.where(raw.is_fresh(intake.fresh_after)))).select("work_id")
-    stages = {
-        "match": catalog.with_pairing(current, intake.pairing),
-        "candidate": catalog.refresh_candidates(current, objects, intake.pairing, intake.fresh_after),
-        "landed": chosen,
-        "rejected": raw.rejected(parsed),
-        "stored": works,
-    }
-    tally = upserts.work_changes(works, chosen.union(fresh).distinct()).selectExpr("change AS stage")
-    for stage, rows in stages.items():
-        tally = tally.union(rows.select(F.lit(stage)))
-    return tally.selectExpr(
-        "count_if(stage = 'match') AS matches",
-        "count_if(stage = 'candidate') AS candidates",
-        "count_if(stage = 'landed') AS landed",
-        "count_if(stage = 'rejected') AS rejected",
-        "count_if(stage IN ('inserted', 'updated')) AS loaded",
-        "count_if(stage = 'inserted') AS inserted",
-        "count_if(stage = 'updated') AS updated",
-        "count_if(stage IN ('inserted', 'stored')) AS embedded",
+    """One row that counts what `refresh` would match, land, load and embed. No store is written.
+
+    Each source is reduced to flags per work, or per rejected write, and one aggregation brings them together.
+    """
+    matches = catalog.with_states(catalog.current_works(sightings), objects, intake.pairing, intake.fresh_after)
+    matches = materialize(matches.select("work_id", "language", "kudos", "state"))
+    chosen = catalog.most_wanted(catalog.in_language(matches.where("state != 'fresh'"), intake.language), intake.cap)
+    is_rejected = F.col("reason").isNotNull()
+    writes = raw.parse_writes(objects).where(is_rejected | raw.is_fresh(intake.fresh_after))
+    writes = writes.withColumn("fault", F.when(is_rejected, write_id()))
+    flags = [
+        matches.selectExpr("work_id", "1 AS matched", "int(state != 'fresh') AS candidate"),
+        chosen.selectExpr("work_id", "1 AS landed", "1 AS incoming"),
+        writes.selectExpr("work_id", "fault", "int(reason IS NULL) AS incoming"),
+        works.selectExpr("work_id", "1 AS stored"),
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), flags)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("matched", "candidate", "landed", "incoming", "stored"))
+    per_work = together.groupBy("work_id", "fault").agg(*sums)
+    return per_work.selectExpr(
+        "count_if(matched > 0) AS matches",
+        "count_if(candidate > 0) AS candidates",
+        "count_if(landed > 0) AS landed",
+        "count(fault) AS rejected",
+        "count_if(incoming > 0) AS loaded",
+        "count_if(incoming > 0 AND stored = 0) AS inserted",
+        "count_if(incoming > 0 AND stored > 0) AS updated",
+        "zeroifnull(sum(greatest(stored, least(incoming, 1)))) AS embedded",
     )

@@ -2,9 +2,10 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talekin.functions.encoders import Encoder, choose_encoder
 from talekin.operators import raw
 from talekin.plans.loading import Load, load_fresh
 from talekin.plans.training import LexicalModel, train
@@ -19,15 +20,27 @@ RUN = Intake(run_time=datetime(2026, 3, 1, tzinfo=UTC), pairing="Ilvane Korrowic
 
 STORED_TABLES = Tables._fields
 
+# The Spark setting that names the folder of an exported sentence model.
+SENTENCE_MODEL_SETTING = "spark.talekin.sentenceModel"
 
-def workspace_from(export: Export, *names: str) -> Workspace:
-    """A scratch workspace that starts with the named tables of the export, read in place, and nothing else."""
+
+def session_encoder(spark: SparkSession) -> Encoder:
+    return choose_encoder(spark.conf.get(SENTENCE_MODEL_SETTING, None))
+
+
+def workspace_from(export: Export, *names: str, stand_in: Encoder | None = None) -> Workspace:
+    """A scratch workspace that starts with the named tables of the export, read in place, and nothing else.
+
+    The export's vectors come from an outside encoder that is not at hand. A run that adds to them must name
+    the encoder that is to stand in for it.
+    """
     history = export.path("raw_objects") if "raw_objects" in names else None
     workspace = Workspace.under(export.spark, scratch_folder(export.spark, "workspace"), history)
     if stored := {name: export.path(name) for name in STORED_TABLES if name in names}:
         workspace.tables.create(stored)
     if "work_vectors" in names:
-        open_vectors(workspace.vectors, existing=export.path("work_vectors"))
+        stand_ins = [stand_in.name] if stand_in else []
+        open_vectors(workspace.vectors, existing=export.path("work_vectors"), stand_ins=stand_ins)
     return workspace
 
 

@@ -138,7 +138,7 @@ loaded_works AS (
 loaded_links AS (
     SELECT work_id, name, true AS replaced FROM incoming_names
     UNION ALL
-    SELECT work_id, name, false FROM stored_links ANTI JOIN incoming_names USING (work_id)
+    SELECT DISTINCT work_id, name, false FROM stored_links ANTI JOIN incoming_names USING (work_id)
 )"""
 
 # The expressions below read `items` and `links`. These two say which tables those are.
@@ -164,12 +164,17 @@ def cleaned_pieces(names: str) -> str:
                          generate_subscripts(string_split(name, ' | '), 1) AS piece FROM {names}))))"""
 
 
-_PLACEHOLDER = r"(?i)^_*(i_+)?(suck|am_+bad)_+at_+summar|see_+(inside|tags|notes)|what_+it_+says|^[^\n]{0,25}\n?$"
+# Summaries that stand in for one: apologies, pointers elsewhere, and a single short line.
+_PLACEHOLDER = (
+    rf"(?i)^{SPACE}*(i{SPACE}+)?(suck|am{SPACE}+bad){SPACE}+at{SPACE}+summar"
+    rf"|see{SPACE}+(inside|tags|notes)|what{SPACE}+it{SPACE}+says"
+    r"|^[^\n]{0,25}\n?$"
+)
 
 TEXTS = rf"""
 link_pieces AS ({cleaned_pieces("(FROM links SEMI JOIN items USING (work_id))")}),
 summaries AS (
-    SELECT work_id, CASE WHEN summary IS NULL OR regexp_matches(summary, '{_PLACEHOLDER.replace("_", SPACE)}')
+    SELECT work_id, CASE WHEN summary IS NULL OR regexp_matches(summary, '{_PLACEHOLDER}')
                          THEN '' ELSE {stripped("summary")} END AS cleaned
     FROM items
 ),

@@ -5,24 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talekin.functions.encoders import HashingEncoder, SentenceModel
+from talekin.functions.encoders import HashingEncoder
 from talekin.operators import audits, corpus, points
 from talekin.plans import vectors
-from talekin.queries.common import load_this_week, workspace_from
+from talekin.queries.common import SENTENCE_MODEL_SETTING, load_this_week, session_encoder, workspace_from
 from talekin.schemas import DISPLAY, POINT
 from talekin.sources.export import Export
 
 log = logging.getLogger(__name__)
 
-# The Spark setting that names the folder of an exported sentence model.
-SENTENCE_MODEL_SETTING = "spark.talekin.sentenceModel"
-
 
 def embed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every stored work into the vector table, and list all points with the text behind each new one."""
-    export = Export(spark, folder)
-    store = workspace_from(export, "work_vectors").vectors
-    embedded = vectors.embed_corpus(export.tables(), export.tag_rules(), HashingEncoder(), store)
+    export, encoder = Export(spark, folder), session_encoder(spark)
+    store = workspace_from(export, "work_vectors", stand_in=encoder).vectors
+    embedded = vectors.embed_corpus(export.tables(), export.tag_rules(), encoder, store)
     return embedded.points.select("work_id", "text", "vector", *DISPLAY)
 
 
@@ -32,9 +29,8 @@ def embed_sentence_model(spark: SparkSession, folder: str) -> DataFrame:
     No weights ship with the library. Where none are named, word hashing takes the model's place, and
     the column `encoder` says which of the two was used.
     """
-    export, model_folder = Export(spark, folder), spark.conf.get(SENTENCE_MODEL_SETTING, None)
-    encoder = SentenceModel(model_folder) if model_folder else HashingEncoder()
-    if not model_folder:
+    export, encoder = Export(spark, folder), session_encoder(spark)
+    if isinstance(encoder, HashingEncoder):
         log.warning("%s is not set, so these vectors come from %s", SENTENCE_MODEL_SETTING, encoder.name)
     texts = corpus.embedding_texts(export.tables(), export.tag_rules()).select("work_id", "text")
     return points.encode(texts, encoder).select("work_id", F.lit(encoder.name).alias("encoder"), "vector")
@@ -45,9 +41,9 @@ def embed_changed_works(spark: SparkSession, folder: str) -> DataFrame:
 
     Encoding is the costly step, and most loads change only counters.
     """
-    export = Export(spark, folder)
-    store = workspace_from(export, "work_vectors").vectors
-    return vectors.embed_changed(export.tables(), load_this_week(export), export.tag_rules(), HashingEncoder(), store)
+    export, encoder = Export(spark, folder), session_encoder(spark)
+    store = workspace_from(export, "work_vectors", stand_in=encoder).vectors
+    return vectors.embed_changed(export.tables(), load_this_week(export), export.tag_rules(), encoder, store)
 
 
 def upsert_vectors(spark: SparkSession, folder: str) -> DataFrame:

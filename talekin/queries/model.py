@@ -15,12 +15,13 @@ from talekin.sources.tables import Tables
 
 def _documents_and_tag_vocabulary(export: Export) -> tuple[DataFrame, DataFrame]:
     settings = model_settings(export)
-    documents = corpus.documents(export.tables(), settings.tag_rules)
+    documents = materialize(corpus.documents(export.tables(), settings.tag_rules).select("work_id", "tag_terms"))
     return documents, features.fit_tag_vocabulary(documents, settings)
 
 
-def _joint_vocabulary(tables: Tables, settings: ModelSettings) -> DataFrame:
-    tags = features.fit_tag_vocabulary(corpus.documents(tables, settings.tag_rules), settings)
+def _joint_vocabulary(tables: Tables, settings: ModelSettings, documents: DataFrame | None = None) -> DataFrame:
+    documents = corpus.documents(tables, settings.tag_rules) if documents is None else documents
+    tags = features.fit_tag_vocabulary(documents, settings)
     return features.joint_vocabulary(tags, features.fit_summary_vocabulary(tables.works, settings))
 
 
@@ -105,6 +106,6 @@ def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     export = Export(spark, folder)
     tables, settings = export.tables(), model_settings(export)
-    documents = corpus.documents(tables, settings.tag_rules)
-    coverage = features.feature_coverage(documents, _joint_vocabulary(tables, settings), settings.weights)
+    documents = materialize(corpus.documents(tables, settings.tag_rules))
+    coverage = features.feature_coverage(documents, _joint_vocabulary(tables, settings, documents), settings.weights)
     return coverage.withColumn("squared_length", F.col("squared_length").cast("int"))

@@ -31,7 +31,8 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     A reason is 'bad_key', 'bad_json', 'no_work_id' or 'bad_value', whichever applies first.
     """
     store = workspace_from(Export(spark, folder)).quarantine
-    landing.quarantine(raw.parse_writes(_objects(spark, folder)), store)
+    rejected, _, counts = landing.materialize_parsed(raw.rejected(raw.parse_writes(_objects(spark, folder))))
+    landing.quarantine(rejected, counts, store)
     return store.latest().read("rejected_writes").drop("write_id")
 
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talekin.functions.encoders import HashingEncoder
 from talekin.functions.vectors import payload
 from talekin.operators import catalog, corpus, features, points, raw, upserts
 from talekin.plans import landing
-from talekin.queries.common import RUN, trained_model, workspace_from
+from talekin.queries.common import RUN, session_encoder, trained_model, workspace_from
 from talekin.runtime import materialize
 from talekin.schemas import DISPLAY, POINT
 from talekin.sources.export import Export
@@ -88,4 +87,4 @@ def embed_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored work's text with its unit vector under word hashing, which needs no model weights."""
     export = Export(spark, folder)
     texts = corpus.embedding_texts(export.tables(), export.tag_rules())
-    return points.encode(texts.select("work_id", "text"), HashingEncoder())
+    return points.encode(texts.select("work_id", "text"), session_encoder(spark))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talekin.functions.encoders import HashingEncoder
 from talekin.operators import corpus, upserts
-from talekin.plans.recommenders import semantic_recommender
-from talekin.queries.common import RUN, STORED_TABLES, trained_model, workspace_from
-from talekin.runtime import scratch_folder
+from talekin.plans.indexing import SavedIndex
+from talekin.plans.recommenders import Recommender, semantic_recommender
+from talekin.queries.common import RUN, STORED_TABLES, session_encoder, trained_model, workspace_from
+from talekin.runtime import concurrently, scratch_folder
 from talekin.schemas import POINT, WORKS
 from talekin.sources.export import Export
 from talekin.sources.tables import Tables
@@ -18,11 +18,11 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     Unlike the weekly load, the stream takes writes of any age, so none is left unloaded.
     """
-    export = Export(spark, folder)
-    workspace = workspace_from(export, "raw_objects", "work_vectors", *STORED_TABLES)
+    export, encoder = Export(spark, folder), session_encoder(spark)
+    workspace = workspace_from(export, "raw_objects", "work_vectors", *STORED_TABLES, stand_in=encoder)
     arriving = workspace.raw_zone.stream()
-    after = refresh.follow_raw_zone(arriving, workspace, RUN.run_time, export.tag_rules(), HashingEncoder())
-    changes = upserts.work_changes(export.read("works"), after.read("value_sources"))
+    after = refresh.follow_raw_zone(arriving, workspace, RUN.run_time, export.tag_rules(), encoder)
+    changes = upserts.work_changes(export.read("works"), after.read("applied_writes").select("work_id").distinct())
     texts = workspace.vectors.latest().read("points").selectExpr("work_id", "text AS embedded_text")
     works = upserts.with_change(corpus.with_tags(Tables.of(after)), changes).join(texts, "work_id", "left")
     return works.selectExpr(*WORKS, "tags", "change", "embedded_text")
@@ -58,12 +58,19 @@ def stream_new_work_matches(spark: SparkSession, folder: str) -> DataFrame:
 def stream_answer_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every request, each by its own recommender and of its own length.
 
-    Requests that cannot be answered are kept apart with their reasons.
+    Each recommender answers from a saved index. Requests that cannot be answered are kept apart with their reasons.
     """
+
+    def indexed(recommender: Recommender) -> SavedIndex:
+        root, length = scratch_folder(spark, "index"), requests.LIST_LENGTHS[0]
+        return SavedIndex.build(recommender.rows, root, measure=recommender.measure, top_n=length)
+
     export = Export(spark, folder)
-    recommenders = {
-        "lexical": trained_model(export).recommender,
-        "semantic": semantic_recommender(export.read("work_vectors")),
-    }
-    answered = requests.answer_requests(export.stream("work_requests"), recommenders, scratch_folder(spark, "answers"))
+    lexical, semantic = concurrently(
+        spark,
+        lambda: indexed(trained_model(export).recommender),
+        lambda: indexed(semantic_recommender(export.read("work_vectors"))),
+    )
+    indexes = {"lexical": lexical, "semantic": semantic}
+    answered = requests.answer_requests(export.stream("work_requests"), indexes, scratch_folder(spark, "answers"))
     return answered.read("answers")

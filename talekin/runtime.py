@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from talekin.sources.files import TemporaryFolder
@@ -95,6 +95,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """As `materialize`, and how many rows meet each condition. They are counted as they are written, not by a job."""
+    counts = Observation()
+    rows = materialize(frame.observe(counts, *(F.count_if(test).alias(name) for name, test in conditions.items())))
+    return rows, counts.get
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's size of a frame; for a plain scan, that of the columns it reads from its files."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -130,7 +137,8 @@ def collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int = 64 << 20)
                 break
         yield from held
 
-    boxed = frame.limit(max_rows + 1).select(F.struct("*").alias("row"))
+    # A limit gathers the rows in one task, unless the optimiser drops it as needless.
+    boxed = frame.limit(max_rows + 1).coalesce(1).select(F.struct("*").alias("row"))
     rows = boxed.mapInArrow(within_bounds, boxed.schema.toNullable()).toArrow()["row"]
     return None if rows.null_count else pa.Table.from_struct_array(rows.combine_chunks())
 

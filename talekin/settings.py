@@ -94,10 +94,12 @@ class IndexSettings:
     """Shape of the approximate search index.
 
     `recall` is the share of true neighbours to aim for; the index measures how many cells that takes.
-    Without a `cell_size`, one is chosen from the number of points.
+    Without a `cell_size`, one is chosen from the number of points. A sample gives each level its first centres,
+    which `passes` over all points then move.
     """
 
     recall: float = 0.9
     cell_size: int | None = None
     fanout: int = 1_024
     trial_seeds: int = 256
+    passes: int = 2

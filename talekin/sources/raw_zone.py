@@ -2,13 +2,14 @@
 
 Writes are JSON lines of key, time and body under `write_date=<day>/batch=<name>/`. The zone only
 grows, because a file stream would never notice a replaced file, and because a file per work would
-make listing the zone cost more than reading it.
+make listing the zone cost more than reading it. To take writes out, the zone is written anew as its
+next generation, which replaces all before it.
 """
 
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from talekin.functions.times import utc_day
@@ -41,8 +42,21 @@ class RawZone:
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.history = history
-        self._writes = self.root / "writes"
+        self._history = history
+        self._generations = self.root / "generations"
+
+    @property
+    def generation(self) -> int:
+        """How often the zone has been written anew."""
+        return max(map(int, self._generations.names()), default=0)
+
+    @property
+    def history(self) -> str | None:
+        return None if self.generation else self._history
+
+    @property
+    def _writes(self) -> Folder:
+        return self._folder_of(self.generation)
 
     def create(self) -> None:
         self._writes.make()
@@ -75,12 +89,14 @@ class RawZone:
     def has_batch(self, written_at: datetime) -> bool:
         return self._batch(written_at).exists()
 
-    def add_batch(self, objects: DataFrame, written_at: datetime) -> None:
-        """Add rows of `object_key` and `body` as the one batch of an instant, whole or not at all."""
-        pending = self._pending()
+    def add_batch(self, objects: DataFrame, written_at: datetime) -> int:
+        """Add rows of `object_key` and `body`, if any, as the one batch of an instant, and return their number."""
+        pending, written = self._pending(), Observation()
         writes = objects.withColumn("last_modified", F.lit(written_at)).select(*RAW_WRITE)
-        writes.write.options(**JSON_OPTIONS).json(pending.path)
-        pending.move_to(self._batch(written_at))
+        writes.observe(written, F.count("*").alias("rows")).write.options(**JSON_OPTIONS).json(pending.path)
+        if count := written.get["rows"]:
+            pending.move_to(self._batch(written_at))
+        return count
 
     def read_batch(self, written_at: datetime) -> DataFrame:
         return self.spark.read.schema(ddl(RAW_WRITE)).options(**JSON_OPTIONS).json(self._batch(written_at).path)
@@ -89,12 +105,26 @@ class RawZone:
         """Create a new zone from writes of any days, whole or not at all."""
         if self._writes.exists():
             raise FileExistsError(f"{self.root.path} already holds a raw zone")
+        self._write_whole(writes, self._writes)
+
+    def rewrite(self, writes: DataFrame) -> None:
+        """Make these writes the whole zone, at once. No batch may be landed meanwhile."""
+        self._write_whole(writes, self._folder_of(self.generation + 1))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier generations. The library never deletes them itself."""
+        return [folder.path for folder in map(self._folder_of, range(self.generation)) if folder.exists()]
+
+    def _folder_of(self, generation: int) -> Folder:
+        return self._generations / str(generation) if generation else self.root / "writes"
+
+    def _write_whole(self, writes: DataFrame, target: Folder) -> None:
         pending = self._pending()
         dated = writes.withColumns({"write_date": utc_day("last_modified"), "batch": F.lit("initial")})
         # Rebalancing gives quiet days one file each and splits a busy day over many tasks.
         by_day = dated.hint("rebalance", "write_date")
         by_day.write.partitionBy("write_date", "batch").options(**JSON_OPTIONS).json(pending.path)
-        pending.move_to(self._writes)
+        pending.move_to(target)
 
     def _pending(self) -> Folder:
         return self.root / "pending" / uuid.uuid4().hex

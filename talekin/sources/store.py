@@ -27,10 +27,11 @@ MAX_FOLDERS = 5
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, and the columns by which an upsert replaces its rows."""
+    """A table's columns, those by which an upsert replaces its rows, and those that name its subfolders."""
 
     columns: Columns
     key: tuple[str, ...] = ()
+    partitions: tuple[str, ...] = ()
 
 
 class Store:
@@ -47,11 +48,14 @@ class Store:
 
         Tables start empty, or as the `existing` Parquet paths given by table name, which are read in place.
         """
-        if self._versions.names():
+        if self.exists():
             return self.latest()
         folders = {name: [Folder(self.spark, path).path] for name, path in (existing or {}).items()}
         return self._add(Version(self, 0, folders, notes))
 
+    def exists(self) -> bool:
+        return bool(self._versions.names())
+
     def latest(self) -> "Version":
         names = self._versions.names()
         if not names:
@@ -64,7 +68,7 @@ class Store:
 
     def compact(self) -> None:
         """Publish the same rows with each table's upserts folded into one folder. An absent store stays absent."""
-        if not self._versions.names():
+        if not self.exists():
             return
         latest = self.latest()
         if layered := [name for name, folders in latest.folders.items() if len(folders) > 1]:
@@ -72,7 +76,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need. The library never deletes them itself."""
-        used = {folder for own in self.latest().folders.values() for folder in own} if self._versions.names() else ()
+        used = {folder for own in self.latest().folders.values() for folder in own} if self.exists() else ()
         present = (f"{name}/{folder}" for name in self.tables for folder in (self.root / name).names())
         return [(self.root / folder).path for folder in present if folder not in used]
 
@@ -82,9 +86,9 @@ class Store:
         return version
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        declared = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.tables[name].columns.items()]
-        rows.selectExpr(*declared).write.parquet((self.root / folder).path)
+        folder, table = f"{name}/{uuid.uuid4().hex}", self.tables[name]
+        declared = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.columns.items()]
+        rows.selectExpr(*declared).write.partitionBy(*table.partitions).parquet((self.root / folder).path)
         return folder
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:

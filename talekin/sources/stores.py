@@ -14,10 +14,12 @@ ARCHIVE_TABLES = {
 
 LOAD_TABLES = {
     # The works that the latest load inserted or updated.
-    "last_load": Table({"work_id": "bigint", "change": "string"}),
-    # The raw writes behind each streamed work's values and links, to recognise late, older ones.
-    "value_sources": Table({"work_id": "bigint", "last_modified": "timestamp", "body": "string"}, key=("work_id",)),
-    "link_sources": Table({"work_id": "bigint", "last_modified": "timestamp", "body": "string"}, key=("work_id",)),
+    "last_load": Table({"work_id": "bigint", "id": "bigint", "insert_at": "timestamp_ntz", "change": "string"}),
+    # The raw write behind each streamed work's values, and that behind its links if it is another one.
+    # They tell late, older writes from new ones.
+    "applied_writes": Table(
+        {"work_id": "bigint", "last_modified": "timestamp", "body": "string", "has_tags": "boolean"}, key=("work_id",)
+    ),
 }
 
 # A point remembers the text it encodes, or the update that delivered it.

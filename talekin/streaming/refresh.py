@@ -8,7 +8,7 @@ from talekin.functions.encoders import Encoder
 from talekin.operators import raw, upserts
 from talekin.operators.corpus import only_works
 from talekin.plans.loading import with_valid_writes, write_records
-from talekin.plans.vectors import apply_updates, embed_works, open_vectors
+from talekin.plans.vectors import OUTSIDE_ENCODER, apply_updates, embed_works, open_vectors
 from talekin.plans.workspace import Workspace
 from talekin.runtime import concurrently, materialize
 from talekin.settings import VECTOR_DIMENSIONS, TagRules
@@ -28,42 +28,33 @@ def follow_raw_zone(
     """
 
     def load_and_embed(writes: DataFrame) -> None:
-        tables = Tables.of(_load_newer(writes, workspace.tables.latest(), run_time))
-        embed_works(only_works(tables, writes.select("work_id").distinct()), rules, encoder, workspace.vectors)
+        draft = workspace.tables.latest().edit()
+        deciding = materialize(raw.deciding_writes(writes, draft.base.read("applied_writes")))
+        records, tagged = deciding.where("is_new AND sets_values"), deciding.where("is_new AND sets_links")
+        concurrently(
+            workspace.spark,
+            lambda: write_records(draft, records, run_time, upserts.named_links(tagged), upserts.named_links(writes)),
+            lambda: draft.upsert("applied_writes", deciding),
+        )
+        written = only_works(Tables.of(draft.publish()), deciding.where("sets_values"))
+        embed_works(written, rules, encoder, workspace.vectors)
 
     def apply(batch: DataFrame) -> None:
         with_valid_writes(batch, workspace.quarantine, load_and_embed)
 
     workspace.tables.create()
-    open_vectors(workspace.vectors, encoder.dimensions)
-    return drain(objects, workspace.tables, "refresh", apply)
+    open_vectors(workspace.vectors, encoder.name, encoder.dimensions)
+    # A raw zone that was written anew consists of other files, and so is followed from its start.
+    return drain(objects, workspace.tables, f"refresh-{workspace.raw_zone.generation}", apply)
 
 
-def _load_newer(writes: DataFrame, base: Version, run_time: datetime) -> Version:
-    """Load the writes that beat those already applied.
-
-    Values and links are tracked apart: a late write may be too old for a work's values and still be
-    the latest one that names a tag.
-    """
-    spark, draft = base.store.spark, base.edit()
-
-    def winners(candidates: DataFrame, sources: str) -> DataFrame:
-        return materialize(raw.newer_than(raw.latest_per_work(candidates), base.read(sources)))
-
-    records, tagged = concurrently(
-        spark, lambda: winners(writes, "value_sources"), lambda: winners(upserts.with_any_tag(writes), "link_sources")
-    )
-    concurrently(
-        spark,
-        lambda: write_records(draft, records, run_time, upserts.named_links(tagged), upserts.named_links(writes)),
-        lambda: draft.upsert("value_sources", records),
-        lambda: draft.upsert("link_sources", tagged),
-    )
-    return draft.publish()
+def follow_vector_updates(
+    updates: DataFrame, store: Store, dimensions: int = VECTOR_DIMENSIONS, encoder: str = OUTSIDE_ENCODER
+) -> DataFrame:
+    """Apply every point that has arrived from the named encoder, and return the resulting points."""
 
+    def apply(batch: DataFrame) -> None:
+        apply_updates(materialize(batch), store, dimensions, encoder)
 
-def follow_vector_updates(updates: DataFrame, store: Store, dimensions: int = VECTOR_DIMENSIONS) -> DataFrame:
-    """Apply every encoded point that has arrived, and return the resulting points."""
-    open_vectors(store, dimensions)
-    caught_up = drain(updates, store, "updates", lambda batch: apply_updates(materialize(batch), store, dimensions))
-    return caught_up.read("points")
+    open_vectors(store, encoder, dimensions)
+    return drain(updates, store, "updates", apply).read("points")

@@ -3,17 +3,15 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talekin.operators.cell_index import CellIndex, build_index
 from talekin.operators.lookups import absent_from, join_on_hot_key
 from talekin.operators.requests import screen
-from talekin.operators.search import Search, few_seeds
+from talekin.plans.indexing import SavedIndex
 from talekin.plans.recommenders import Recommender
-from talekin.runtime import concurrently, keeping_steps, materialize
+from talekin.runtime import concurrently, materialize
 from talekin.schemas import MATCH, REQUEST
-from talekin.settings import IndexSettings
 from talekin.sources.store import Store, Table, Version
 from talekin.streaming.runner import drain
 
@@ -23,61 +21,48 @@ ANSWER_TABLES = {
     "answers": Table({"request_id": "bigint", "recommender": "string"} | MATCH, key=("request_id",)),
 }
 
-# The index is measured for the lists of this share of the seeds; the few longer ones are searched exactly.
-INDEXED_SHARE = 0.99
-LONGEST_INDEXED_LIST = 1_000
+# A request is searched as if it wanted the first of these lengths that covers its own; the last covers any.
+LIST_LENGTHS = tuple(50 * 20**step for step in range(7))
 
+Searcher = Recommender | SavedIndex
 
-def answer_requests(
-    requests: DataFrame, recommenders: Mapping[str, Recommender], root: str, settings: IndexSettings = IndexSettings()
-) -> Version:
-    """Answer each request once, by the recommender it names, and return the `answers` and `requests` tables."""
+
+def answer_requests(requests: DataFrame, searchers: Mapping[str, Searcher], root: str) -> Version:
+    """Answer each request once, by the searcher it names, and return the `answers` and `requests` tables.
+
+    The caller chooses the method: a recommender answers exactly and a saved index approximately. Either way
+    an answer depends on its own request alone, not on the size of its batch or on what else is in it.
+    """
     spark = requests.sparkSession
     store = Store(spark, root, ANSWER_TABLES)
-    desks = [_Desk(name, recommender, settings) for name, recommender in recommenders.items()]
-    known = {name: recommender.rows for name, recommender in recommenders.items()}
+    known = {name: searcher.ids for name, searcher in searchers.items()}
 
     def apply(batch: DataFrame) -> None:
         draft = store.latest().edit()
         unseen = absent_from(materialize(batch.distinct()), draft.base.read("requests"), "request_id")
         answerable = draft.upsert("requests", screen(unseen, known)).where("reason IS NULL")
-        answers = concurrently(spark, *(partial(desk.answer, answerable) for desk in desks))
-        draft.upsert("answers", reduce(DataFrame.unionByName, answers))
+        answerable = answerable.withColumn("length", _list_length())
+
+        def answer(name: str, length: int) -> DataFrame:
+            own = answerable.where((F.col("recommender") == name) & (F.col("length") == length))
+            return _answer(own, searchers[name], length)
+
+        if kinds := answerable.select("recommender", "length").distinct().collect():
+            answers = concurrently(spark, *(partial(answer, *kind) for kind in kinds))
+            draft.upsert("answers", reduce(DataFrame.unionByName, answers))
         draft.publish()
 
     store.create()
     return drain(requests, store, "requests", apply)
 
 
-class _Desk:
-    """Answers for one recommender: exactly while a batch asks about few works, else through an index built once."""
-
-    def __init__(self, name: str, recommender: Recommender, settings: IndexSettings):
-        self._name = name
-        self._measure, self._rows = recommender.measure, recommender.rows
-        self._settings = settings
-        self._index: CellIndex | None = None
-        self._indexed_length = 0
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """A work is searched once per batch, for the longest list that any of its requests wants."""
-        own = requests.where(F.col("recommender") == self._name).withColumnRenamed("work_id", "seed_id")
-        wanted = own.groupBy("seed_id").agg(F.max("top_n").alias("top_n"))
-        longest = own.agg(F.max("top_n")).first()[0] or 1
-        seeds = wanted.join(self._rows.selectExpr("work_id AS seed_id", *self._measure.columns), "seed_id")
-        matches = self._search(seeds, Search(self._measure, longest)).drop("top_n")
-        return join_on_hot_key(own, matches, "seed_id").where("rank <= top_n")
-
-    def _search(self, seeds: DataFrame, exact: Search) -> DataFrame:
-        few = few_seeds(seeds)
-        if few is not None:
-            return exact.for_few(few, self._rows)
-        seeds = materialize(seeds)
-        if self._index is None:
-            (usual_length,) = seeds.agg(F.percentile_approx("top_n", INDEXED_SHARE)).first()
-            self._indexed_length = min(usual_length, LONGEST_INDEXED_LIST)
-            with keeping_steps():
-                self._index = build_index(self._rows, self._measure, self._indexed_length, self._settings)
-        is_short = F.col("top_n") <= self._indexed_length
-        indexed = self._index.search(seeds.where(is_short), self._indexed_length)
-        return indexed.unionByName(exact.exact(seeds.where(~is_short), self._rows))
+def _list_length() -> Column:
+    return F.array_min(F.filter(F.lit(list(LIST_LENGTHS)), lambda length: length >= F.col("top_n")))
+
+
+def _answer(requests: DataFrame, searcher: Searcher, length: int) -> DataFrame:
+    """A work is searched once, and each of its requests takes the start of that list."""
+    requests = requests.withColumnRenamed("work_id", "seed_id")
+    wanted = requests.groupBy("seed_id").agg(F.max("top_n").alias("top_n"))
+    seeds = materialize(searcher.seeds(requests.selectExpr("seed_id AS work_id")).join(wanted, "seed_id"))
+    return join_on_hot_key(requests, searcher.nearest(seeds, length).drop("top_n"), "seed_id").where("rank <= top_n")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talekin.sources.export import EXPORTED_TABLES
 
-MODULES_WITH_SQL = ("intake", "raw_zone", "loads", "texts", "model", "recommending", "embedding", "streams", "stages")
+MODULES_WITH_SQL = "intake raw_zone loads texts model recommending embedding streams stages upkeep".split()
 
 # The columns that a statement leaves out, by the ending of its name.
 OPEN_COLUMNS = {"": (), "_WITHOUT_IDS": ("id", "tag_id"), "_WITHOUT_VECTORS": ("vector",)}

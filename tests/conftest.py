@@ -24,6 +24,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the exports sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -9,7 +9,9 @@ from talekin.functions.measures import Semantic
 from talekin.functions.signatures import Hashing
 from talekin.operators import buckets, cell_index, components, evaluation, reposts
 from talekin.operators.recommendations import as_seeds
-from talekin.plans.indexing import VectorIndex
+from talekin.plans import neighbours
+from talekin.plans.indexing import SavedIndex
+from talekin.plans.recommenders import semantic_recommender
 from talekin.queries import discovery, embedding_sql
 from talekin.schemas import MATCH, VECTOR_UPDATE
 from talekin.settings import IndexSettings
@@ -48,12 +50,12 @@ def test_a_saved_index_answers_with_updated_vectors(spark, export_folder):
 
 def test_an_update_moves_points_between_cells_without_refitting_the_centres(spark, tmp_path):
     vectors = np.repeat(np.eye(3), 30, axis=0) + np.random.default_rng(11).normal(0, 0.05, (90, 3))
-    built = VectorIndex.build(points_of(spark, vectors), str(tmp_path), IndexSettings(1.0, cell_size=10), dimensions=3)
+    built = SavedIndex.build(points_of(spark, vectors), str(tmp_path), IndexSettings(1.0, cell_size=10), dimensions=3)
     arrived = [(1, 0, [1, 1, 1]), (2, 0, vectors[89]), (3, 1, [0, 1]), (4, 90, vectors[40]), (5, 91, [0, 0, 0])]
     rows = [{"update_id": at, "work_id": work, "vector": vector, "written_at": NOW} for at, work, vector in arrived]
     built.update(frame(spark, VECTOR_UPDATE, rows))
 
-    index = VectorIndex.load(spark, str(tmp_path))
+    index = SavedIndex.load(spark, str(tmp_path))
     assert index.version.folders["centres"] == built.version.folders["centres"]
     found = index.search(frame(spark, {"work_id": "bigint"}, [(0,), (1,), (90,), (91,), (92,), (None,)]), top_n=1)
     scores = brute_force.cosines(np.vstack([vectors[89], vectors[1:], vectors[40], np.zeros(3)]))
@@ -81,6 +83,53 @@ def test_a_deep_tree_over_points_of_which_a_third_are_copies(spark, monkeypatch)
     assert brute_force.recall(found, scores, dict.fromkeys(scores.index, 10)) >= 0.87
 
 
+def test_centres_end_as_the_means_of_all_their_points(spark):
+    vectors = np.repeat(np.eye(2, 8), 1_000, axis=0) + np.random.default_rng(3).normal(0, 0.1, (2_000, 8))
+    index = cell_index.build_index(points_of(spark, vectors), Semantic(), settings=IndexSettings(cell_size=1_000))
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    means = directions.reshape(2, 1_000, 8).mean(axis=1)
+    centres = sorted(index.tree.top["centre"].to_pylist(), reverse=True)
+    np.testing.assert_allclose(centres, means / np.linalg.norm(means, axis=1, keepdims=True), atol=1e-6)
+
+
+def test_a_search_widens_until_its_lists_are_full(spark):
+    points = points_of(spark, np.random.default_rng(4).normal(size=(200, 4)))
+    index = cell_index.build_index(points, Semantic(), top_n=1, settings=IndexSettings(recall=0.1, cell_size=5))
+    seeds = as_seeds(points, Semantic())
+    assert index.probes == 1 and index.search(seeds, 30).count() == 200 * 30
+    assert index.plan(seeds, 500)[1] == 200 * 200
+
+
+def test_refreshed_neighbours_follow_the_current_points(spark, export_folder):
+    current = f"FROM ({embedding_sql.UPSERT_VECTORS}) ANTI JOIN takedowns USING (work_id)"
+    scores = brute_force.cosines(brute_force.vectors(export_folder, current))
+    changed = brute_force.vectors(export_folder, f"{current} WHERE update_id IS NOT NULL").index
+    found = discovery.refresh_neighbours(spark, export_folder).toPandas()
+    assert brute_force.recall(found, scores, dict.fromkeys(scores.index, 10)) >= 0.85
+    assert brute_force.recall(found[found.seed_id.isin(changed)], scores, dict.fromkeys(changed, 10)) >= 0.85
+    others = scores.index.difference(changed)
+    entered = {(seed, work) for seed in others for work in brute_force.best(scores, seed).index if work in changed}
+    assert len(entered & set(zip(found.seed_id, found.work_id))) >= 0.8 * len(entered)
+
+
+def test_a_refresh_carries_unaffected_lists_over_and_a_rerun_changes_nothing(spark, tmp_path):
+    vectors = np.repeat(np.eye(3), 3, axis=0) + np.random.default_rng(6).normal(0, 0.01, (9, 3))
+    neighbours.precompute_neighbours(semantic_recommender(points_of(spark, vectors)), str(tmp_path), top_n=2)
+    now = semantic_recommender(points_of(spark, np.vstack([vectors, vectors[3:6].mean(axis=0)])).where("work_id != 0"))
+    first, second = (neighbours.refresh_neighbours(now, str(tmp_path)) for _ in range(2))
+    assert (first[1:], second[1:]) == ((3, 5, 1, 1), (9, 0, 0, 0))
+    assert first.neighbours.inputFiles() == second.neighbours.inputFiles()
+    exact = now.matches(now.ids, 2)
+    assert rows_of(first.neighbours, "seed_id", "rank", "work_id") == rows_of(exact, "seed_id", "rank", "work_id")
+
+
+def test_exposure_counts_the_lists_that_hold_each_work(spark):
+    lists = frame(spark, MATCH, [(1, 1, 2, 0.5), (3, 2, 2, 0.0), (3, 1, 1, 0.25)])
+    shown = evaluation.exposure(lists, spark.range(1, 5).toDF("work_id"))
+    assert rows_of(shown) == [(1, 1, 1, 0.25), (2, 2, 1, 0.25), (3, 0, None, None), (4, 0, None, None)]
+    assert evaluation.unshown_shares(shown.selectExpr("'semantic' AS recommender", "*")) == {"semantic": 0.5}
+
+
 def test_a_seed_for_which_the_search_finds_nothing_has_recall_zero(spark):
     exact = frame(spark, MATCH, [(1, 1, 2, 0.9), (1, 2, 3, 0.5), (2, 1, 1, 0.9)])
     approximate = frame(spark, MATCH, [(1, 1, 4, 0.4999995), (1, 2, 5, 0.4)])

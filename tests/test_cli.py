@@ -29,9 +29,19 @@ def test_from_catalog_to_recommendations(spark, tmp_path, capsys, monkeypatch):
     assert "pov_ann" in run("top-tags")
     with pytest.raises(SystemExit, match="work 9 is unknown"):
         run("recommend", "9")
+    assert run("neighbours", "--semantic") == "wrote 6 rows\n"
     run("take-down", save(tmp_path / "orders.parquet", schemas.TAKEDOWN, [{"work_id": 3}]))
     assert run("embed", *cast) == "embedded 2\n"
-    run("compact")
+    assert run("neighbours", "--semantic", "--refresh") == "kept 0, changed 2, added 0, removed 1\n"
+    with pytest.raises(SystemExit, match="switch its encoder first"):
+        run("embed", "--sentence-model", "another")
+    assert run("switch-encoder", *cast) == "embedded 2\n"
+    run("drop-unused-tags")
+    erased = run("erase", save(tmp_path / "more.parquet", schemas.TAKEDOWN, [{"work_id": 2}]))
+    assert erased == "removed 1 raw_rows, 1 works, 0 tags, 2 links, 1 points\n"
+    run("publish")
+    assert "|embedded|" in run("fetch", "1") and "|unknown|" in run("fetch", "2")
+    assert "/raw/writes\n" in run("compact")
 
 
 def test_tables_can_be_recovered_from_a_bucket_of_records(spark, tmp_path, capsys, monkeypatch):

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -82,8 +83,10 @@ def test_the_session_names_the_sentence_model(spark, data_dir, model_folder):
     session.conf.set(embedding.SENTENCE_MODEL_SETTING, model_folder)
     found = rows_of(embedding.embed_sentence_model(session, folder))
     texts = run_sql(texts_sql.EMBEDDING_TEXT, folder).sort_by("work_id")["text"].to_pylist()
-    assert {name for _, name, _ in found} == {"sentence-model"}
+    assert {name for _, name, _ in found} == {f"sentence-model:{Path(model_folder).name}"}
     np.testing.assert_allclose([vector for *_, vector in found], [pooled(text, 256) for text in texts], atol=1e-4)
+    stored = rows_of(embedding.embed_corpus(session, folder).where("text IS NOT NULL"), "work_id", "vector")
+    np.testing.assert_allclose([vector for _, vector in stored], [vector for *_, vector in found], atol=1e-6)
 
 
 def test_hashed_vectors_depend_on_their_text_alone(spark):
@@ -126,7 +129,7 @@ def test_only_changed_texts_are_encoded_again(spark, tmp_path):
     before = tables_of(spark, [{"work_id": work, "tags": ["Angst"]} for work in (1, 2, 3, 4)])
     loading.import_tables(before, workspace.tables)
     delivered = [{"update_id": work, "work_id": work, "vector": [9, 9], "written_at": NOW} for work in (1, 2, 3, 5, 6)]
-    vectors.apply_updates(frame(spark, schemas.VECTOR_UPDATE, delivered), workspace.vectors, 2)
+    vectors.apply_updates(frame(spark, schemas.VECTOR_UPDATE, delivered), workspace.vectors, 2, HashingEncoder.name)
     records = [{"work_id": 1, "hits": 5}, {"work_id": 2, "kudos": 5}, {"work_id": 3, "tags": "Fluff"}, {"work_id": 5}]
     load = loading.load_records(frame(spark, schemas.RECORD, records), workspace.tables, NOW)
 

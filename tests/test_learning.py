@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from talekin.operators import audits, learning, themes
+from talekin.operators import audits, latent, learning, themes
 from talekin.operators.features import MATRIX
 from talekin.plans import enrichment
 from talekin.plans.training import train
@@ -54,6 +54,27 @@ def test_latent_vectors_capture_nearly_the_most(spark, export_folder, features):
     assert np.linalg.norm(vectors, axis=1).max() <= 1 + 1e-6
 
 
+def test_directions_settle_on_a_flat_spectrum_or_say_that_they_have_not(spark):
+    dense = brute_force.unit(pd.DataFrame(np.random.default_rng(2).normal(size=(600, 150)))).to_numpy()
+    matrix = frame(spark, MATRIX, [(work, dict(enumerate(row)), {}, {}) for work, row in enumerate(dense)]).coalesce(2)
+    directions = latent.learn_directions(matrix, (150, 0, 0))
+    assert ((dense @ directions) ** 2).sum() >= 0.99 * np.linalg.eigvalsh(dense.T @ dense)[-32:].sum()
+    with pytest.raises(ArithmeticError, match="not settled"):
+        latent.learn_directions(matrix, (150, 0, 0), max_passes=2)
+
+
+def test_a_profile_keeps_every_telling_term_and_scores_alike_in_tiles(spark, monkeypatch):
+    rows = [(work, {work % 3: 3.0}, {300 * (work % 3) + at: 0.1 for at in range(300)}, {}) for work in range(1, 10)]
+    targets = frame(spark, {"idx": "int", "term": "string"}, enumerate("abc"))
+    examples = learning.tag_examples(frame(spark, MATRIX, rows), targets)
+    profiles = learning.fit_tag_profiles(examples, targets)
+    assert rows_of(profiles.selectExpr("size(summary)")) == [(300,)] * 3
+    broadcast = rows_of(learning.suggest_tags(examples, profiles))
+    monkeypatch.setattr(learning, "MAX_VOCABULARY", 1)
+    monkeypatch.setattr(learning, "PROFILES_PER_TILE", 1)
+    assert rows_of(learning.suggest_tags(examples, profiles)) == broadcast
+
+
 def test_suggested_tags_beat_the_commonest_ones_on_held_out_works(spark, export_folder, features):
     found = discovery.suggest_tags(spark, export_folder).toPandas()
     labels = (features["tags"] > 0).loc[:, lambda has: has.sum() <= 0.05 * len(has)][features["summary"].any(axis=1)]

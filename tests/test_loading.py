@@ -40,8 +40,8 @@ def test_a_sequence_of_upserts(spark, tmp_path):
 def test_new_ids_are_unique_above_the_stored_ones_and_independent_of_partitioning(spark):
     works = frame(spark, schemas.WORKS, [{"id": 5_000, "work_id": 1}, {"id": -3, "work_id": 2}])
     records = frame(spark, schemas.RECORD, [{"work_id": number} for number in range(1, 3_000)])
-    ids = dict(rows_of(upserts.work_rows(works, records, NOW), "work_id", "id"))
-    assert ids == dict(rows_of(upserts.work_rows(works, records.repartition(3), NOW), "work_id", "id"))
+    ids = dict(rows_of(upserts.work_identities(works, records, NOW), "work_id", "id"))
+    assert ids == dict(rows_of(upserts.work_identities(works, records.repartition(3), NOW), "work_id", "id"))
     assert len(set(ids.values())) == 2_999
     assert (ids.pop(1), ids.pop(2)) == (5_000, -3) and min(ids.values()) > 5_000
 
@@ -49,7 +49,7 @@ def test_new_ids_are_unique_above_the_stored_ones_and_independent_of_partitionin
 def test_a_new_tag_never_inherits_dangling_links(spark, tmp_path):
     workspace = workspace_with(spark, tmp_path, [write(2, tags="new,old")])
     stored = tables_of(spark, [{"work_id": 1, "tags": ["old"]}])
-    dangling = frame(spark, schemas.WORK_TAGS, [(1, tag) for tag in range(2 * upserts.ID_SEQUENCES)])
+    dangling = frame(spark, schemas.WORK_TAGS, [(1, tag) for tag in range(2_048)])
     loading.import_tables(stored._replace(work_tags=dangling), workspace.tables)
     load = loading.load_fresh(workspace, NOW, WEEK_AGO)
     assert rows_of(load.works(), "work_id", "tags") == [(1, "old"), (2, "new | old")]
@@ -86,6 +86,38 @@ def test_takedowns_cascade_to_links_only(spark, tmp_path):
     assert [row[1] for row in once[0]] == [2, 3] and once[1:] == [[(1, "b"), (2, "c")], [(2, 1)]]
 
 
+def test_deleted_ids_are_never_given_again_so_a_replayed_order_deletes_nothing(spark, tmp_path):
+    def load() -> Tables:
+        store = Workspace.under(spark, str(tmp_path)).tables
+        return loading.load_records(frame(spark, schemas.RECORD, [{"work_id": 1, "tags": "a,b"}]), store, NOW).tables
+
+    first, store = load(), Workspace.under(spark, str(tmp_path)).tables
+    tag_ids = [tag_id for tag_id, _ in rows_of(first.tag_names)]
+    loading.take_down(frame(spark, schemas.TAKEDOWN, [{"work_id": 1, "tag_id": tag_ids[1]}]), store)
+    assert contents(loading.drop_unused_tags(store)) == [[], [], []]
+    second = load()
+    assert rows_of(second.works, "id") > rows_of(first.works, "id")
+    assert rows_of(second.tag_names)[0][0] > tag_ids[1]
+    replayed = loading.take_down(frame(spark, schemas.TAKEDOWN, [{"tag_id": tag_id} for tag_id in tag_ids]), store)
+    assert contents(replayed) == [rows_of(rows) for rows in second]
+
+
+@pytest.mark.parametrize("work_ids", [[7, 7], [7, None]])
+def test_null_and_repeated_keys_are_refused(spark, tmp_path, work_ids):
+    store = workspace_with(spark, tmp_path, []).tables
+    with pytest.raises(loading.KeyViolation):
+        loading.load_records(frame(spark, schemas.RECORD, [{"work_id": work} for work in work_ids]), store, NOW)
+    assert not store.exists()
+
+
+def test_a_load_leaves_no_pair_twice_in_the_stored_links(spark, tmp_path):
+    workspace = workspace_with(spark, tmp_path, [write(2, tags="a,a")])
+    tags = frame(spark, schemas.TAG_NAMES, [(1, "a"), (2, "a"), (3, "a")])
+    links = frame(spark, schemas.WORK_TAGS, [(1, 3), (1, 2), (1, 2), (2, 3)])
+    loading.import_tables(Tables(tables_of(spark, [{"work_id": 1}]).works, tags, links), workspace.tables)
+    assert rows_of(loading.load_fresh(workspace, NOW, WEEK_AGO).tables.work_tags) == [(1, 2), (2, 1)]
+
+
 def test_every_kind_of_violation_is_reported(spark):
     tables = Tables(
         frame(spark, schemas.WORKS, [(1, 10), (1, 10), (None, None), (None, 11)]),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from talekin import runtime
-from talekin.operators import corpus
+from talekin.operators import corpus, upserts
 from talekin.operators.lookups import join_on_hot_key, look_up
 from talekin.plans.recommenders import semantic_recommender
 from talekin.queries import intake, model, raw_zone, texts
@@ -76,6 +76,34 @@ def test_a_search_for_few_seeds_shuffles_only_its_short_lists(spark, export_fold
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow") and "title" not in plan
 
 
+def test_a_few_seed_ids_reach_the_scan(spark, export_folder, plan_of):
+    export = Export(spark, export_folder)
+    seeds = semantic_recommender(export.read("work_vectors")).seeds(export.read("shelf_works"))
+    assert "PushedFilters: [In(work_id" in plan_of(seeds)
+
+
+def test_a_raw_lookup_ranks_only_the_wanted_works(spark, export_folder, plan_of):
+    plan = plan_of(raw_zone.raw_lookup(spark, export_folder))
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
+
+
+def test_the_dry_run_parses_the_raw_zone_once_and_reads_the_catalog_from_its_flags(spark, export_folder, plan_of):
+    plan = plan_of(intake.run_counts(spark, export_folder))
+    assert plan.count("FileScan parquet [object_key") == 1 and "relationships" not in plan
+
+
+def test_new_ids_are_numbered_on_keys_alone(spark, export_folder, plan_of):
+    works = Export(spark, export_folder).read("works")
+    assert "summary" not in plan_of(upserts.work_identities(works, works, NOW))
+
+
+def test_a_frame_over_either_bound_is_not_collected(spark):
+    rows = spark.range(10).selectExpr("id", "repeat('x', 100) AS text")
+    assert runtime.collect_if_small(rows, 10).sort_by("id").to_pylist() == rows.toArrow().to_pylist()
+    assert runtime.collect_if_small(rows.where("id < 0"), 10).column_names == ["id", "text"]
+    assert runtime.collect_if_small(rows, 9) is None and runtime.collect_if_small(rows, 10, max_bytes=999) is None
+
+
 def test_looking_a_small_batch_up_does_not_shuffle_the_table(spark, plan_of):
     plan = plan_of(look_up(spark.range(10), spark.range(10**12).selectExpr("id", "id * 2 AS value"), "id"))
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Project.*\n.*Range \(0, 1000000000000", plan)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from talekin import schemas
 from talekin.functions.encoders import HashingEncoder
-from talekin.operators import corpus, search
+from talekin.operators import corpus
 from talekin.plans import loading
+from talekin.plans.indexing import SavedIndex
 from talekin.plans.recommenders import semantic_recommender
 from talekin.plans.training import train
 from talekin.plans.workspace import Workspace
 from talekin.queries import streams, streams_sql
-from talekin.queries.common import workspace_from
+from talekin.queries.common import trained_model, workspace_from
 from talekin.sources.export import EXPORTED_TABLES, Export, stream_parquet
 from talekin.sources.store import Draft
 from talekin.sources.tables import Tables
@@ -137,31 +138,77 @@ def test_a_rewrite_that_lowers_a_score_lets_another_work_back_in(spark, tmp_path
         match(top_n=2)
 
 
-def test_requests_of_the_export_are_answered_exactly(spark, export_folder):
-    scores = {
+@pytest.fixture(scope="module")
+def scores(export_folder):
+    return {
         "lexical": brute_force.cosines(brute_force.features(export_folder)),
         "semantic": brute_force.cosines(brute_force.vectors(export_folder)),
     }
+
+
+@pytest.fixture(scope="module")
+def answerable(export_folder, scores):
     distinct_requests = "SELECT DISTINCT request_id, recommender, work_id, coalesce(top_n, 10) FROM work_requests"
-    asked = run_sql(distinct_requests, export_folder)
-    assert rows_of(streams.stream_answer_requests(spark, export_folder)) == [
+    asked = (tuple(row.values()) for row in run_sql(distinct_requests, export_folder).sort_by("request_id").to_pylist())
+    return [row for row in asked if row[1] in scores and row[2] in scores[row[1]].index and row[3] > 0]
+
+
+@pytest.fixture(scope="module")
+def recommenders(spark, export_folder):
+    export = Export(spark, export_folder)
+    return {"lexical": trained_model(export).recommender, "semantic": semantic_recommender(export.read("work_vectors"))}
+
+
+def test_recommenders_answer_requests_exactly(spark, export_folder, tmp_path, scores, answerable, recommenders):
+    arriving = Export(spark, export_folder).stream("work_requests")
+    answered = requests.answer_requests(arriving, recommenders, str(tmp_path))
+    assert rows_of(answered.read("answers")) == [
         (request, name, seed, rank, work, pytest.approx(score))
-        for request, name, seed, top_n in (row.values() for row in asked.sort_by("request_id").to_pylist())
-        if name in scores and seed in scores[name].index and top_n > 0
+        for request, name, seed, top_n in answerable
         for rank, (work, score) in enumerate(brute_force.best(scores[name], seed, top_n).items(), 1)
     ]
 
 
-def test_a_flood_of_requests_is_answered_once_through_the_index(spark, tmp_path, monkeypatch, stop_after_publishing):
-    monkeypatch.setattr(requests, "few_seeds", lambda seeds: search.collect_if_small(seeds, 20))
+def test_both_indexes_answer_the_requests_of_the_export_nearly_exactly(spark, export_folder, scores, answerable):
+    answers = streams.stream_answer_requests(spark, export_folder).toPandas()
+    assert set(answers.request_id) == {request for request, *_ in answerable}
+    for recommender, exact in scores.items():
+        own = [(request, seed, top_n) for request, name, seed, top_n in answerable if name == recommender]
+        recalls = [brute_force.recall(answers[answers.request_id == at], exact, {seed: n}) for at, seed, n in own]
+        assert np.average(recalls, weights=[top_n for *_, top_n in own]) >= 0.85
+
+
+def test_an_answer_does_not_depend_on_its_batch(spark, tmp_path, scores, recommenders):
+    for name, recommender in recommenders.items():
+        SavedIndex.build(recommender.rows, str(tmp_path / name), measure=recommender.measure, top_n=50)
+    SavedIndex.build(points_of(spark, np.random.default_rng(1).normal(size=(4_200, 8))), str(tmp_path / "large"))
+    measures = {name: recommender.measure for name, recommender in recommenders.items()}
+    measures["large"] = measures["semantic"]
+    works = [(work, name) for name in scores for work in scores[name].index[:60]]
+    works += [(at, "large") for at in range(4_200)]
+    asked = [(at, work, name, 1 + at % 12, NOW) for at, (work, name) in enumerate(works)]
+
+    def answers(run: str, *batches: list[tuple]) -> list[tuple]:
+        for number, batch in enumerate(batches):
+            save(tmp_path / run / f"{number}.parquet", schemas.REQUEST, batch)
+            reloaded = {name: SavedIndex.load(spark, str(tmp_path / name), measures[name]) for name in measures}
+            arriving = stream_parquet(spark, str(tmp_path / run), schemas.REQUEST)
+            answered = requests.answer_requests(arriving, reloaded, str(tmp_path / f"{run}-answers"))
+        return rows_of(answered.read("answers").where("request_id >= 0"), "request_id", "rank", "work_id")
+
+    beside_a_long_list = [*asked, (-1, 0, "large", 2**31 - 1, NOW)]
+    assert answers("together", beside_a_long_list) == answers("apart", asked[::2], asked[1::2])
+
+
+def test_a_flood_of_requests_is_answered_once_through_the_index(spark, tmp_path, stop_after_publishing):
     vectors = np.random.default_rng(10).normal(size=(600, 5))
-    recommenders = {"semantic": semantic_recommender(points_of(spark, vectors))}
+    indexes = {"semantic": SavedIndex.build(points_of(spark, vectors), str(tmp_path / "index"), top_n=50)}
 
     def answer():
         arriving = stream_parquet(spark, str(tmp_path / "in"), schemas.REQUEST, files_per_batch=1)
-        return requests.answer_requests(arriving, recommenders, str(tmp_path / "out"))
+        return requests.answer_requests(arriving, indexes, str(tmp_path / "out"))
 
-    wanted = {seed: 1 + seed % 50 for seed in range(200)} | {200: 1_000}
+    wanted = {seed: 1 + seed % 50 for seed in range(200)} | {200: 1_000, 201: 1_001}
     good = [(seed, seed, "semantic", top_n, NOW) for seed, top_n in wanted.items()]
     bad = [
         (-4, 1, "Semantic", 1, NOW),
