@@ -82,11 +82,16 @@ def embed_corpus(tables: Tables, rules: TagRules, encoder: Encoder, store: Store
     return Upsert(draft.publish(upserted=upserted, **notes), upserted)
 
 
-def embed_works(works: Tables | DataFrame, rules: TagRules, encoder: Encoder, store: Store) -> Upsert:
-    """Encode some works, given as tables or as a frame shaped like their corpus, and write only their points."""
+def embed_works(
+    works: Tables | DataFrame, rules: TagRules, encoder: Encoder, store: Store, count: int | None = None
+) -> Upsert:
+    """Encode some works, given as tables or as a frame shaped like their corpus, and write only their points.
+
+    A caller that knows their `count` saves a pass.
+    """
     draft = open_vectors(store, encoder.name, encoder.dimensions).edit()
     texts = embedding_texts(works, rules) if isinstance(works, Tables) else embedding_texts_of_corpus(works, rules)
-    upserted = texts.count()
+    upserted = texts.count() if count is None else count
     draft.upsert("points", points.encoded_points(texts, encoder, upserted))
     log.info("%d works embedded with %s", upserted, encoder.name)
     return Upsert(draft.publish(), upserted)

@@ -10,7 +10,7 @@ from talekin.operators.corpus import only_works
 from talekin.plans.loading import with_valid_writes, write_records
 from talekin.plans.vectors import OUTSIDE_ENCODER, apply_updates, embed_works, open_vectors
 from talekin.plans.workspace import Workspace
-from talekin.runtime import concurrently, materialize
+from talekin.runtime import concurrently, materialize, materialize_counting
 from talekin.settings import VECTOR_DIMENSIONS, TagRules
 from talekin.sources.store import Store, Version
 from talekin.sources.tables import Tables
@@ -29,7 +29,8 @@ def follow_raw_zone(
 
     def load_and_embed(writes: DataFrame) -> None:
         draft = workspace.tables.latest().edit()
-        deciding = materialize(raw.deciding_writes(writes, draft.base.read("applied_writes")))
+        deciding = raw.deciding_writes(writes, draft.base.read("applied_writes"))
+        deciding, counts = materialize_counting(deciding, works=deciding["sets_values"])
         records, tagged = deciding.where("is_new AND sets_values"), deciding.where("is_new AND sets_links")
         concurrently(
             workspace.spark,
@@ -37,7 +38,7 @@ def follow_raw_zone(
             lambda: draft.upsert("applied_writes", deciding),
         )
         written = only_works(Tables.of(draft.publish()), deciding.where("sets_values"))
-        embed_works(written, rules, encoder, workspace.vectors)
+        embed_works(written, rules, encoder, workspace.vectors, counts["works"])
 
     def apply(batch: DataFrame) -> None:
         with_valid_writes(batch, workspace.quarantine, load_and_embed)
