@@ -52,11 +52,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shard and slot, its shard once another is added, and a size and checksum to verify it by."""
+    """Each document's shard and slot, its shard once another is added, and a size and checksum to verify it by.
+
+    A null text has no bytes, like an empty one.
+    """
+    encoded = F.coalesce("text", F.lit("")).cast("binary")
     digests = read_table(spark, folder, "documents").select(
         "doc_id",
-        (F.zeroifnull(F.octet_length("text")).cast("bigint") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.octet_length(encoded).cast("bigint") + 1).alias("size"),
+        F.crc32(encoded).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     placed = assign_slots(digests, equal_shards(SHARDS))

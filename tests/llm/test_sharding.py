@@ -64,3 +64,8 @@ def test_the_query_digests_every_document(spark, export_folder):
         assert (row["size"], row["text_crc32"], row["law"]) == (len(encoded) + 1, zlib.crc32(encoded), "key")
         assert row["shard"] in range(8) and row["grown_shard"] in (row["shard"], 8)
     assert not result
+
+
+def test_a_null_text_is_digested_like_an_empty_one(spark, tmp_path):
+    documents(spark, [None, ""]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.shard_assignments(spark, str(tmp_path)).select("size", "text_crc32").collect() == [(1, 0)] * 2
