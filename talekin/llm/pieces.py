@@ -6,6 +6,7 @@ in a text is spelled in bytes rather than taken for a space, so decoding returns
 """
 
 import os
+from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -30,6 +31,9 @@ FALLBACK_PENALTY = 10.0
 # A vocabulary travels with every task.
 MAX_PIECES = 1_000_000
 
+# Longer stretches, such as gene sequences, are too few to gain from array steps and are searched one by one.
+MAX_BYTES_IN_STEP = 500
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -113,7 +117,39 @@ class Vocabulary:
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def _best_paths(self, stretches: Lists) -> Lists:
-        """Viterbi over all stretches in step, one byte at a time. Of equal paths, the longer last piece wins."""
+        """The best pieces for each stretch. Of paths with equal scores, that with the longer last piece wins."""
+        data, bounds = stretches
+        is_short, lengths = stretches.sizes <= MAX_BYTES_IN_STEP, self.surfaces.sizes
+        last_piece = np.zeros(len(data), np.int32)
+        last_piece[np.repeat(is_short, stretches.sizes)] = self._search_in_step(stretches.take(is_short))
+        for start, stop in zip(bounds[:-1][~is_short], bounds[1:][~is_short]):
+            last_piece[start:stop] = self._search_alone(data[start:stop].tobytes())
+
+        on_path = np.zeros(len(data), bool)
+        places, starts = bounds[1:] - 1, bounds[:-1]
+        while len(places):
+            on_path[places] = True
+            places = places - lengths[last_piece[places]]
+            places, starts = places[places >= starts], starts[places >= starts]
+        return Lists(last_piece, bounds).where(on_path)
+
+    def _search_alone(self, stretch: bytes) -> array:
+        """Viterbi: for each byte, the last piece of the best path that ends with it."""
+        base, check, value, scores = map(memoryview, (*self.trie, self.scores))
+        best, last_piece = array("d", [-np.inf]) * len(stretch), array("i", [0]) * len(stretch)
+        for start in range(len(stretch)):
+            state, before = ROOT, best[start - 1] if start else 0.0
+            for place in range(start, len(stretch)):
+                target = base[state] + stretch[place]
+                if check[target] != state:
+                    break
+                state, piece = target, value[target]
+                if piece != ABSENT and before + scores[piece] > best[place]:
+                    best[place], last_piece[place] = before + scores[piece], piece
+        return last_piece
+
+    def _search_in_step(self, stretches: Lists) -> np.ndarray:
+        """The same for many stretches at once, all advancing by one byte at a time."""
         data, bounds = stretches
         best, last_piece = np.full(len(data), -np.inf), np.zeros(len(data), np.int32)
         lengths, longest = self.surfaces.sizes, np.zeros(len(data), np.int64)
@@ -140,14 +176,7 @@ class Vocabulary:
             goes_on, fronts = has_next[cursors], fronts[has_next[fronts]]
             cursors, states, before = cursors[goes_on] + 1, states[goes_on], before[goes_on]
             reached, fronts = best[fronts], fronts + 1
-
-        on_path = np.zeros(len(data), bool)
-        places, starts = bounds[1:] - 1, bounds[:-1]
-        while len(places):
-            on_path[places] = True
-            places = places - lengths[last_piece[places]]
-            places, starts = places[places >= starts], starts[places >= starts]
-        return Lists(last_piece, bounds).where(on_path)
+        return last_piece
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

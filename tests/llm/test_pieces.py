@@ -1,4 +1,5 @@
 import functools
+import random
 import struct
 
 import numpy as np
@@ -55,6 +56,14 @@ def test_no_other_segmentation_scores_higher(scores, text):
     assert small.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text]
 
 
+def test_long_stretches_are_cut_as_short_ones_are(vocabulary, monkeypatch):
+    texts = [*ODD_TEXTS, " " * 700, "$$$ ererer", "".join(random.Random(0).choices("acgt", k=3_000))]
+    found = encode(vocabulary, texts)
+    for limit in (0, 10_000):
+        monkeypatch.setattr(pieces, "MAX_BYTES_IN_STEP", limit)
+        assert encode(vocabulary, texts) == found
+
+
 def unigram_model_file(vocabulary):
     """The vocabulary as a serialised SentencePiece model of the unigram kind, with byte fallback and no normaliser."""
 
