@@ -1,66 +1,34 @@
-"""An exact self-join of documents on the Jaccard similarity of their word shingles, by PartEnum signatures.
-
-1. Documents with equal sets form a class, which its lowest id stands for.
-2. The signatures are shuffled in packed blocks, to learn which are shared and how widely.
-3. A set goes on only if it shares as many as a partner would, and only with the rarest that a partner must
-   hit. That rules out most documents, and the passages that they have in common, before any pair is formed.
-4. The candidates are cut into chunks of bounded size, neighbours together. Where two chunks share a signature,
-   one task compares the sets concerned exactly. It returns link counts and a spanning forest, never the pairs.
-5. The components of these forests are the groups.
+"""An exact self-join of documents on the Jaccard similarity of their word shingles.
+
+PartEnum signatures name the candidates. These are lined up, neighbours together, and cut into chunks of bounded
+size. A task compares the sets of one or two chunks exactly, and returns a spanning forest rather than the pairs.
+
+Overlapping chunks are first compared within themselves, which ties a crowd of near copies together in linear
+time, however large it is. Two chunks then meet only for the candidates that this has left in different components.
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.llm.frames import Fields, map_texts, only_ids, with_running_total, without_ids
-from talekin.llm.part_enum import MIN_PERCENT, sign
+from talekin.llm.frames import only_ids, with_running_total, without_ids
+from talekin.llm.jaccard_candidates import Candidates, JoinSettings, find_candidates
 from talekin.llm.set_overlaps import intersection_sizes
-from talekin.llm.words import Lists, between_spaces, hash_words, mix, run_bounds, shingle_sets
 from talekin.operators.components import connected_components, lowest_connected
-from talekin.runtime import materialize
-
-SIGNATURES_PER_BUCKET = 1 << 20
-
-# A signature is sent as its bucket's number, this many more bits, the parity of its band and the flag `_HOT`.
-# Two signatures that agree in these by chance only cost a needless comparison.
-SIGNATURE_BITS = 38
-_HOT = 1
-
-# A signature that this many different sets of one batch hold is hot: known to be shared, and dealt to all buckets.
-HOT_HOLDERS = 8
-_HOT_CROWD = 64
-
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """Sets of `width`-word shingles link if their intersection is at least `percent` of their union.
+from talekin.operators.lookups import join_on_hot_key
+from talekin.runtime import concurrently, materialize
 
-    A chunk holds up to `chunk_sets` sets, and `chunk_shingles` shingles plus one set. Neither changes the result.
-    """
-
-    width: int = 5
-    percent: int = 75
-    chunk_sets: int = 1024
-    chunk_shingles: int = 1 << 19
+_FOREST = "doc_id bigint, root bigint, links bigint"
 
-    def __post_init__(self) -> None:
-        if self.width < 1 or not MIN_PERCENT <= self.percent <= 100:
-            raise ValueError(f"shingles need a word, and the similarity must be from {MIN_PERCENT} to 100 percent")
 
-    def sets(self, texts: pa.Array) -> Lists:
-        return shingle_sets(hash_words(between_spaces(pc.ascii_lower(texts))), self.width)
+def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False) -> DataFrame:
+    """For each row: `doc_id`, `n_shingles` and `component_id`, the lowest id that links lead to.
 
-
-def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` (the lowest id that links lead to) and `n_links`.
+    `count_links` adds `n_links`, the number of documents that a row links to directly. Every candidate pair must
+    then be compared, so a crowd of near copies, though not of exact ones, costs the square of its size.
 
     Words are the runs between ASCII white space of the whole text, with A to Z in lower case, and shingles are
     compared by 64-bit hashes. A text with too few words is one shingle. A null or blank text links with nothing,
@@ -69,141 +37,87 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     Other columns are not read, and no rows give no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
-    profile = "doc_id bigint, n_shingles bigint, high bigint, low bigint, signatures bigint, even bigint, odd bigint"
-    profiles = materialize(map_texts(texts, profile, partial(_profile, settings)))
-    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0").distinct()
-    classes = linkable.groupBy(profiles.columns[1:]).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    classes = materialize(classes)
-
-    shared = _shared_signatures(texts, profiles.agg(F.sum("signatures")).first()[0] or 1, settings)
-    keys = _candidate_keys(shared, classes)
-    forests = materialize(_compare(texts, _visits(keys, classes, settings), settings))
-
-    members = linkable.join(classes.selectExpr("high", "low", "doc_id AS lowest", "copies"), ["high", "low"])
-    members = materialize(members.where("copies > 1").select("doc_id", "lowest", "copies"))
-    edges = forests.selectExpr("doc_id AS a", "root AS b").union(members.select("doc_id", "lowest"))
-    nodes = connected_components(edges.distinct())
-    lowest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    components = nodes.join(lowest, "component").selectExpr("node AS doc_id", "component_id")
-
-    outside = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    inherited = members.where("doc_id != lowest").join(outside.toDF("lowest", "links"), "lowest")
-    links = outside.union(inherited.select("doc_id", "links")).union(members.selectExpr("doc_id", "copies - 1"))
-    linked = components.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
-    return profiles.join(materialize(linked), "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
-    )
+    found = find_candidates(texts, settings)
 
+    def fetch_texts() -> DataFrame:
+        wanted = only_ids(texts, found.keys.select("doc_id").distinct())
+        return materialize(wanted.groupBy("doc_id").agg(F.collect_set("text").alias("texts")))
 
-def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows, with all their columns, of the lowest id in each component, and those without an id."""
-    return without_ids(docs, jaccard_join(docs, settings).where("doc_id != component_id"))
+    line, wanted = concurrently(docs.sparkSession, lambda: _line_up(found, settings), fetch_texts)
+    if count_links:
+        forests = _compare(wanted, _meetings(found.keys.withColumn("settled", F.lit(False)), line, settings), settings)
+    else:
+        forests = _span(wanted, found.keys, line, settings)
 
+    groups = _components(forests.select("doc_id", "root").union(found.copies.select("doc_id", "lowest")))
+    grouped = join_on_hot_key(found.sizes, groups.drop("members"), "doc_id", "left")
+    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    if not count_links:
+        return grouped
+    return join_on_hot_key(grouped, _link_counts(forests, found.copies), "doc_id", "left").fillna({"n_links": 0})
 
-def _fingerprints(sets: Lists) -> np.ndarray:
-    return np.column_stack([sets.sums(), Lists(mix(sets.values), sets.bounds).sums()]).view(np.int64)
-
-
-def _profile(settings: JoinSettings, batch: pa.RecordBatch) -> Fields:
-    """A set's size, fingerprint and number of signatures, and how many a partner shares in its even and odd band."""
-    sets = settings.sets(batch["text"])
-    high, low = _fingerprints(sets).T
-    signatures, needed = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows), np.int64)
-    for parity, signed in enumerate(sign(sets, settings.percent)):
-        signatures[signed.sets] += signed.signatures.sizes
-        needed[parity, signed.sets] = signed.needed
-    counts = {"n_shingles": sets.sizes, "signatures": signatures, "even": needed[0], "odd": needed[1]}
-    return {"doc_id": batch["doc_id"], "high": high, "low": low, **counts}
-
-
-def _shared_signatures(texts: DataFrame, total: int, settings: JoinSettings) -> DataFrame:
-    """How many of a document's signatures are shared, by `parity` of the band, `crowd` and `anchor`.
-
-    The crowd is the logarithm of a signature's number of holders and the anchor the lowest of them, so the
-    signatures that two near copies share make one row each. A hot signature is its own anchor.
-    """
-    bucket_bits = min(max(6, math.ceil(math.log2(total / SIGNATURES_PER_BUCKET))), 61 - SIGNATURE_BITS)
-    # Sorted rows fall into the same batches when a task is repeated, so it sends the same blocks again.
-    ordered = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
-    blocks = map_texts(ordered, "bucket int, entries binary", partial(_pack_blocks, settings, bucket_bits))
-    shared = blocks.groupBy("bucket").applyInArrow(_find_shared, "doc_id bigint, parity int, crowd int, anchor bigint")
-    return shared.groupBy(shared.columns).count()
-
-
-def _pack_blocks(settings: JoinSettings, bucket_bits: int, batch: pa.RecordBatch) -> Fields:
-    sets = settings.sets(batch["text"])
-    _, distinct = np.unique(_fingerprints(sets), axis=0, return_index=True)
-    doc_ids, codes, holders = batch["doc_id"].to_numpy()[distinct], [], []
-    for parity, signed in enumerate(sign(sets.take(distinct), settings.percent)):
-        codes.append((signed.signatures.values >> 64 - bucket_bits - SIGNATURE_BITS << 1 | parity) << 1)
-        holders.append(np.repeat(doc_ids[signed.sets], signed.signatures.sizes).view(np.uint64))
-    order = np.argsort(np.concatenate(codes))
-    codes, holders = np.concatenate(codes)[order], np.concatenate(holders)[order]
-
-    # One entry of a hot signature stays in its own bucket, to tell the holders that other batches send there.
-    runs = run_bounds(codes)
-    strays = np.repeat(np.diff(runs) >= HOT_HOLDERS, np.diff(runs))
-    codes[strays] |= _HOT
-    strays[runs[:-1]] = False
-    buckets = codes >> SIGNATURE_BITS + 2
-    buckets[strays] = mix(holders[strays]) >> 64 - bucket_bits
-
-    order = np.argsort(buckets, kind="stable")
-    runs = run_bounds(buckets[order])
-    # Byte by byte rather than entry by entry, so that the high bytes, which hardly vary, compress away.
-    planes = np.column_stack([codes[order], holders[order]]).view(np.uint8).T
-    entries = pa.array([planes[:, start:stop].tobytes() for start, stop in pairwise(runs)], pa.binary())
-    return {"bucket": buckets[order[runs[:-1]]], "entries": entries}
-
-
-def _find_shared(blocks: pa.Table) -> pa.Table:
-    planes = np.hstack([np.frombuffer(block.as_buffer(), np.uint8).reshape(16, -1) for block in blocks["entries"]])
-    codes, holders = np.ascontiguousarray(planes.T).view(np.int64).T
-    order = np.argsort(codes)
-    codes = codes[order]
-    repeats = np.diff(codes >> 1) == 0
-    is_shared = (codes & _HOT > 0) | np.append(repeats, False) | np.append(False, repeats)
-    codes, holders = codes[is_shared], holders[order[is_shared]]
-
-    runs = run_bounds(codes >> 1)
-    sizes, last = np.diff(runs), codes[runs[1:] - 1]
-    crowds = np.where(last & _HOT, _HOT_CROWD, np.log2(sizes).astype(np.int32))
-    anchors = np.where(last & _HOT, last, np.minimum.reduceat(holders, runs[:-1]))
-    columns = [holders, (codes >> 1 & 1).astype(np.int32), np.repeat(crowds, sizes), np.repeat(anchors, sizes)]
-    return pa.table(columns, ["doc_id", "parity", "crowd", "anchor"])
-
-
-def _candidate_keys(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows of `doc_id`, `key` and the key's lowest holder as `leader`. Any two linked classes have a key in common.
-
-    Order all signatures from rare to common. The first that two partners share is followed, in both sets, by
-    all the others that they must share. So a set needs only the signatures with that many from there on.
-    """
-    commoner = Window.partitionBy("doc_id", "parity").orderBy(F.desc("crowd"), F.desc("anchor"))
-    counted = shared.join(classes.select("doc_id", "even", "odd"), "doc_id")
-    early = counted.withColumn("rest", F.sum("count").over(commoner)).where("rest >= if(parity = 0, even, odd)")
-    keys = materialize(early.select("doc_id", F.xxhash64("parity", "crowd", "anchor").alias("key")))
-    extents = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return materialize(keys.join(materialize(extents.where("leader < last").drop("last")), "key"))
 
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The rows, with all their columns, of the lowest id in each component, and those without an id."""
+    return without_ids(docs, jaccard_join(docs, settings).where("doc_id != component_id"))
 
-def _visits(keys: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each candidate's number of `copies`, its `chunk`, and as `others` all chunks that hold one of its keys."""
-    neighbourhoods = connected_components(keys.selectExpr("doc_id AS a", "leader AS b").distinct())
-    leaders = keys.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    sizes = classes.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"), F.max("copies").alias("copies"))
-    candidates = neighbourhoods.withColumnRenamed("node", "doc_id").join(leaders, "doc_id").join(sizes, "doc_id")
-    weight = F.greatest("n_shingles", F.lit(math.ceil(settings.chunk_shingles / settings.chunk_sets)))
-    lined_up = with_running_total(candidates, ["component", "leader", "doc_id"], weight, "before")
-    homes = materialize(lined_up.selectExpr("doc_id", "copies", f"before div {settings.chunk_shingles} AS chunk"))
 
-    chunks = keys.join(homes, "doc_id").groupBy("key").agg(F.sort_array(F.collect_set("chunk")).alias("chunks"))
-    others = F.array_distinct(F.flatten(F.collect_set("chunks"))).alias("others")
-    return materialize(keys.join(materialize(chunks), "key").groupBy("doc_id").agg(others).join(homes, "doc_id"))
+def _components(edges: DataFrame) -> DataFrame:
+    """Each `doc_id` on an edge, with its component's lowest id as `component_id` and its number of `members`."""
+    nodes = connected_components(edges.toDF("a", "b").distinct()).withColumnRenamed("node", "doc_id")
+    extents = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+    return join_on_hot_key(nodes, extents, "component").drop("component")
+
+
+def _line_up(found: Candidates, settings: JoinSettings) -> DataFrame:
+    """The candidates in the order of their `neighbourhood`, each with its `load` on a chunk and that `before` it."""
+    neighbourhoods = connected_components(found.keys.selectExpr("doc_id AS a", "leader AS b").distinct())
+    leaders = found.keys.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+    load = F.greatest(F.sum("n_shingles"), F.lit(math.ceil(settings.chunk_shingles / settings.chunk_sets)))
+    loads = found.classes.groupBy("doc_id").agg(load.alias("load"), F.max("copies").alias("copies"))
+    candidates = neighbourhoods.toDF("doc_id", "neighbourhood").join(leaders, "doc_id").join(loads, "doc_id")
+    return materialize(with_running_total(candidates, ["neighbourhood", "leader", "doc_id"], F.col("load"), "before"))
+
+
+def _span(texts: DataFrame, keys: DataFrame, line: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Forests that connect whatever the links connect, without comparing all that is connected already."""
+    size = settings.chunk_shingles
+    chunks = f"array(2 * (before div {size}), 2 * ((before + {size // 2}) div {size}) + 1)"
+    tiles = f"transform({chunks}, chunk -> struct(chunk AS own, chunk AS other))"
+    nearby = _compare(texts, line.withColumn("tiles", F.expr(tiles)), settings)
+
+    group = F.struct(F.coalesce("members", F.lit(1)), F.coalesce("component_id", "doc_id"))
+    grouped = line.join(_components(nearby.select("doc_id", "root")), "doc_id", "left")
+    grouped = materialize(grouped.withColumns({"group": group, "chunk": F.expr(f"before div {size}")}))
+
+    # A key is done with if its holders are all connected, or were all in one chunk. Of the holders of any other
+    # key, those in the largest group are settled: they need not meet each other.
+    held = keys.join(grouped.select("doc_id", "group", "chunk"), "doc_id")
+    is_open = F.expr("min(group) != max(group) AND min(chunk) != max(chunk)")
+    extents = held.groupBy("key").agg(F.max("group").alias("largest"), is_open.alias("is_open")).where("is_open")
+    left = materialize(join_on_hot_key(held, extents, "key").selectExpr("doc_id", "key", "group = largest AS settled"))
+    if left.isEmpty():
+        return nearby
+    remaining = grouped.join(left, "doc_id", "left_semi").drop("before")
+    by_group = materialize(with_running_total(remaining, ["neighbourhood", "group", "doc_id"], F.col("load"), "before"))
+    return nearby.union(_compare(texts, _meetings(left, by_group, settings), settings))
+
+
+def _meetings(keys: DataFrame, line: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each candidate's `tiles`: its `own` chunk with each `other` that holds one of its keys, itself included."""
+    homes = line.selectExpr("doc_id", "copies", f"before div {settings.chunk_shingles} AS own")
+    chunks = keys.join(homes, "doc_id").groupBy("key")
+    chunks = chunks.agg(
+        F.expr("sort_array(collect_set(own)) AS all"),
+        F.expr("sort_array(collect_set(own) FILTER (WHERE NOT settled)) AS unsettled"),
+    )
+    others = F.expr("array_distinct(flatten(collect_set(IF(settled, unsettled, all)))) AS others")
+    visits = join_on_hot_key(keys, chunks, "key").groupBy("doc_id").agg(others).join(homes, "doc_id")
+    return visits.withColumn("tiles", F.expr("transform(others, other -> struct(own, other AS other))"))
 
 
 def _compare(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each linked candidate in each pair of chunks: its `links` there, and a `root` that they lead to."""
+    """For each linked candidate in each of its `tiles`: its `links` there, and a `root` that they lead to."""
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         doc_ids, copies, in_first = (tile[name].to_numpy() for name in ("doc_id", "copies", "in_first"))
@@ -221,14 +135,21 @@ def _compare(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> Dat
         roots = doc_ids[lowest_connected(len(doc_ids), one, other)]
         return pa.table({"doc_id": doc_ids, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
-    wanted = only_ids(texts, visits).groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
-    visiting = wanted.join(visits, "doc_id").withColumn("other", F.explode("others"))
+    visiting = texts.join(visits, "doc_id").selectExpr("doc_id", "copies", "texts", "inline(tiles)")
     tiles = visiting.selectExpr(
-        "least(chunk, other) AS first",
-        "greatest(chunk, other) AS second",
-        "chunk <= other AS in_first",
+        "least(own, other) AS first",
+        "greatest(own, other) AS second",
+        "own <= other AS in_first",
         "doc_id",
         "copies",
         "explode(texts) AS text",
     )
-    return tiles.groupBy("first", "second").applyInArrow(compare_tile, "doc_id bigint, root bigint, links bigint")
+    return materialize(tiles.groupBy("first", "second").applyInArrow(compare_tile, _FOREST))
+
+
+def _link_counts(forests: DataFrame, copies: DataFrame) -> DataFrame:
+    """A document links to the other members of its class, and to all that the class links to."""
+    outside = materialize(forests.groupBy("doc_id").agg(F.sum("links").alias("links")))
+    inherited = copies.where("doc_id != lowest").join(outside.toDF("lowest", "links"), "lowest")
+    links = outside.union(inherited.select("doc_id", "links")).union(copies.selectExpr("doc_id", "copies - 1"))
+    return links.groupBy("doc_id").agg(F.sum("links").alias("n_links"))

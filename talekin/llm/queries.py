@@ -80,7 +80,7 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates, and its number of direct links."""
+    """Each document's number of shingles, and the lowest id in its group of near duplicates."""
     return jaccard_join(read_table(spark, folder, "documents"))
 
 

@@ -5,8 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from talekin.llm import jaccard_join as joining
 from talekin.llm import queries, queries_sql
-from talekin.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
+from talekin.llm.jaccard_candidates import JoinSettings
+from talekin.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from talekin.llm.part_enum import sign
 from talekin.llm.set_overlaps import intersection_sizes
 from talekin.llm.words import Lists, bounds_of
@@ -70,8 +72,24 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, settings):
     texts += [" ".join(prose(98, 60) + prose(200 + extra, extra // 2)) for extra in range(100)]
     texts += [" ".join(prose(97, 40))] * 100 + ["a b " * 30, "b a " * 9]
     chooser.shuffle(texts)
-    result = jaccard_join(documents(spark, texts).repartition(5), settings)
-    assert sorted(map(tuple, result.collect())) == brute_force(texts, settings.width, settings.percent)
+    docs, expected = documents(spark, texts).repartition(5), brute_force(texts, settings.width, settings.percent)
+    assert sorted(map(tuple, jaccard_join(docs, settings, count_links=True).collect())) == expected
+    assert sorted(map(tuple, jaccard_join(docs, settings).collect())) == [row[:3] for row in expected]
+
+
+def test_a_crowd_of_near_copies_is_compared_a_constant_number_of_times(spark, monkeypatch):
+    compare, visits = joining._compare, []
+
+    def counting(texts, planned, settings):
+        visits.append(planned.selectExpr("sum(size(tiles))").first()[0])
+        return compare(texts, planned, settings)
+
+    monkeypatch.setattr(joining, "_compare", counting)
+    crowd = [" ".join([*prose(1, 100), f"copy{number}"]) for number in range(3_000)]
+    just_too_far = " ".join(prose(1, 86) + prose(2, 16))
+    result = jaccard_join(documents(spark, [*crowd, just_too_far]), JoinSettings(chunk_sets=32))
+    assert Counter(row.component_id for row in result.collect()) == {0: 3_000, 3_000: 1}
+    assert len(visits) == 2 and sum(visits) < 3.1 * len(crowd)
 
 
 def test_odd_rows(spark):
@@ -79,7 +97,7 @@ def test_odd_rows(spark):
     rows = [(-5, "a b"), (-5, "a b"), (9, "A  B"), (None, "a b"), (1, None), (2, None), (1 << 62, " ".join(long))]
     rows += [(7, " ".join(long[:330_000])), (8, " ".join(long[:100_000]))]
     docs = with_clashes(documents(spark, rows), "n_shingles component_id high key count")
-    assert Counter(tuple(row) for row in jaccard_join(docs).collect()) == {
+    assert Counter(tuple(row) for row in jaccard_join(docs, count_links=True).collect()) == {
         (-5, 1, -5, 1): 2,
         (9, 1, -5, 1): 1,
         (None, 1, None, 0): 1,
@@ -102,4 +120,6 @@ def test_no_documents(spark):
 
 def test_the_query_matches_sql(spark, export_folder):
     expected = run_sql(queries_sql.SHINGLE_COMPONENTS, export_folder)
-    assert_same_rows(queries.jaccard_groups(spark, export_folder).toArrow(), expected)
+    assert_same_rows(queries.jaccard_groups(spark, export_folder).toArrow(), expected.drop_columns("n_links"))
+    counted = jaccard_join(queries.read_table(spark, export_folder, "documents"), count_links=True)
+    assert_same_rows(counted.toArrow(), expected)
