@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from talekin.llm.frames import Fields, map_texts
 from talekin.llm.part_enum import MIN_PERCENT, sign
 from talekin.llm.words import Lists, between_spaces, hash_words, mix, run_bounds, shingle_sets
+from talekin.operators.lookups import join_on_hot_key
 from talekin.runtime import materialize
 
 SIGNATURES_PER_BUCKET = 1 << 20
@@ -61,7 +62,7 @@ class Candidates(NamedTuple):
     - `sizes`: each row's `doc_id` and `n_shingles`.
     - `copies`: each `doc_id` in a class of several, with the class's `lowest` id and its number of `copies`.
     - `classes`: each class's lowest `doc_id`, its `n_shingles` and its number of `copies`.
-    - `keys`: a class's `doc_id`, a `key` and the key's lowest holder as `leader`. Linked classes share a key.
+    - `keys`: a class's `doc_id` and a `key`, which is the id of a class close to it. Linked classes share a key.
     """
 
     sizes: DataFrame
@@ -158,14 +159,16 @@ def _find_shared(blocks: pa.Table) -> pa.Table:
 
 
 def _candidate_keys(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """The keys of the shared signatures that each class needs, where another class needs them too.
+    """For each signature that several classes need, the lowest of their ids as a `key` for all of them.
 
     Order all signatures from rare to common. The first that two partners share is followed, in both sets, by
     all the others that they must share. So a set needs only the signatures with that many from there on.
+    The many signatures of a crowd have few lowest holders, so its members are left with few keys.
     """
     commoner = Window.partitionBy("doc_id", "parity").orderBy(F.desc("crowd"), F.desc("anchor"))
     counted = shared.join(classes.select("doc_id", "even", "odd"), "doc_id")
     early = counted.withColumn("rest", F.sum("count").over(commoner)).where("rest >= if(parity = 0, even, odd)")
-    keys = materialize(early.select("doc_id", F.xxhash64("parity", "crowd", "anchor").alias("key")))
-    extents = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return materialize(keys.join(materialize(extents.where("leader < last").drop("last")), "key"))
+    needs = materialize(early.select("doc_id", F.xxhash64("parity", "crowd", "anchor").alias("signature")))
+    extents = needs.groupBy("signature").agg(F.min("doc_id").alias("key"), F.max("doc_id").alias("last"))
+    keyed = join_on_hot_key(needs, extents.where("key < last").drop("last"), "signature")
+    return materialize(keyed.select("doc_id", "key").distinct())

@@ -71,8 +71,8 @@ def _components(edges: DataFrame) -> DataFrame:
 
 def _line_up(found: Candidates, settings: JoinSettings) -> DataFrame:
     """The candidates in the order of their `neighbourhood`, each with its `load` on a chunk and that `before` it."""
-    neighbourhoods = connected_components(found.keys.selectExpr("doc_id AS a", "leader AS b").distinct())
-    leaders = found.keys.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+    neighbourhoods = connected_components(found.keys.toDF("a", "b"))
+    leaders = found.keys.groupBy("doc_id").agg(F.min("key").alias("leader"))
     load = F.greatest(F.sum("n_shingles"), F.lit(math.ceil(settings.chunk_shingles / settings.chunk_sets)))
     loads = found.classes.groupBy("doc_id").agg(load.alias("load"), F.max("copies").alias("copies"))
     candidates = neighbourhoods.toDF("doc_id", "neighbourhood").join(leaders, "doc_id").join(loads, "doc_id")
