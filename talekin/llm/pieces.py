@@ -179,22 +179,27 @@ class Vocabulary:
         return last_piece
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Every row with the `token_ids` of its whole `text`, `n_tokens`, and how many of them are `n_fallback_bytes`.
 
+    With `verify` the same task decodes the ids again, and `round_trip` tells whether that gives back the text.
     An empty text has no ids; a null one has null ids and counts of 0. Columns of these names are replaced.
     Rows are encoded on their own, without a shuffle, so repeated rows agree and no rows give no rows.
     """
 
     def fields(texts: pa.Array) -> Fields:
         ids = vocabulary.encode(texts)
-        return {
+        found = {
             "token_ids": pa.ListArray.from_arrays(ids.bounds.astype(np.int32), ids.values, mask=texts.is_null()),
             "n_tokens": ids.sizes,
             "n_fallback_bytes": Lists(vocabulary.is_byte[ids.values], ids.bounds).sums(np.int64),
         }
+        if verify:
+            found["round_trip"] = pc.equal(vocabulary.decode(found["token_ids"]), texts).fill_null(True)
+        return found
 
-    return with_text_fields(docs, "token_ids array<int>, n_tokens bigint, n_fallback_bytes bigint", fields)
+    columns = "token_ids array<int>, n_tokens bigint, n_fallback_bytes bigint"
+    return with_text_fields(docs, f"{columns}, round_trip boolean" if verify else columns, fields)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -206,9 +211,3 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return vocabulary.decode(ids)
 
     return docs.withColumn("decoded", to_text("token_ids"))
-
-
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """As `encode`, and `round_trip`: whether decoding the ids gives back the text, be it null."""
-    boxed = encode(docs, vocabulary).drop("round_trip").select("token_ids", F.struct("*").alias("row"))
-    return decode(boxed, vocabulary).selectExpr("row.*", "decoded <=> row.text AS round_trip")

@@ -75,8 +75,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives back its text."""
-    encoded = pieces.encode_and_verify(read_table(spark, folder, "documents"), pieces.Vocabulary.load())
-    return encoded.select("doc_id", "token_ids", "n_tokens", "n_fallback_bytes", "round_trip")
+    vocabulary = pieces.Vocabulary.load()
+    decoded = pieces.decode(pieces.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.selectExpr("doc_id", "token_ids", "n_tokens", "n_fallback_bytes", "decoded <=> text AS round_trip")
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,11 +97,11 @@ def test_ids_agree_with_the_sentencepiece_library(vocabulary, export_folder, tmp
 def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     rows = [*ODD_TEXTS, " a▁b  ", "<s><0x41>", " ".join(prose(1, 400_000)), (None, "no id"), (3, "x")]
     docs = with_clashes(documents(spark, rows), "token_ids n_tokens decoded row round_trip")
-    result = pieces.encode_and_verify(docs, vocabulary).toArrow().to_pylist()
-    assert len(result) == len(rows) and all(row["round_trip"] and row["decoded"] == "clash" for row in result)
+    result = pieces.decode(pieces.encode(docs, vocabulary, verify=True), vocabulary).toArrow().to_pylist()
+    assert len(result) == len(rows) and all(row["round_trip"] and row["decoded"] == row["text"] for row in result)
     by_text = {row["text"]: (row["token_ids"], row["n_tokens"], row["n_fallback_bytes"]) for row in result}
     assert by_text[None] == (None, 0, 0) and by_text[""] == ([], 0, 0) and by_text[" a▁b  "][2] == 3
-    assert pieces.encode_and_verify(documents(spark, []), vocabulary).isEmpty()
+    assert pieces.decode(pieces.encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
 def test_decoding_skips_unusable_ids_and_marks_broken_bytes(vocabulary):
