@@ -36,7 +36,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids, null for a null text, and whether they decode to its text."""
-    return pieces.encode_and_verify(docs, pieces.Vocabulary.load())
+    return pieces.encode(docs, pieces.Vocabulary.load(), verify=True)
 
 
 STAGES = [
