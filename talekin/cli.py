@@ -142,7 +142,7 @@ def run_neighbours(workspace: Workspace, options: Options) -> None:
 def run_inspect(workspace: Workspace, options: Options) -> None:
     """Print one work's tags before and after cleaning."""
     wanted = workspace.spark.sql("SELECT :id AS work_id", {"id": options.work_id})
-    tables = corpus.only_works(Tables.of(workspace.tables.latest()), wanted)
+    tables = corpus.only_works(Tables.of(workspace.tables.latest()), wanted, count=1)
     _print(corpus.inspect_tags(tables, _tag_rules(workspace, options)), 1)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talekin.functions.tags import clean_tag, cleaned_tags, join_names, tag_pieces, tag_terms
 from talekin.functions.text import embedding_text
+from talekin.operators.lookups import MAX_KEYS_IN_FILTER, only_keys
 from talekin.operators.ordering import number_rows
 from talekin.operators.upserts import listed_names
 from talekin.runtime import estimated_bytes, spread
@@ -118,9 +119,15 @@ def documents_of_records(records: DataFrame, rules: TagRules) -> DataFrame:
     return records.withColumn("tag_terms", tag_terms(F.flatten(cleaned)))
 
 
-def only_works(tables: Tables, ids: DataFrame) -> Tables:
-    """The tables narrowed to some works, their links and the tags of those."""
-    wanted = ids.select("work_id")
-    works, links = (rows.join(wanted, "work_id", "left_semi") for rows in (tables.works, tables.work_tags))
+def only_works(tables: Tables, ids: DataFrame, count: int | None = None) -> Tables:
+    """The tables narrowed to some works, their links and the tags of those.
+
+    If their `count` is known and small, the ids go into the scans, which then pass over the other works.
+    """
+    wanted, are_few = ids.select("work_id"), count is not None and count <= MAX_KEYS_IN_FILTER
+    works, links = (
+        only_keys(rows, wanted) if are_few else rows.join(wanted, "work_id", "left_semi")
+        for rows in (tables.works, tables.work_tags)
+    )
     used = links.selectExpr("tag_id AS id").distinct()
     return Tables(works, tables.tag_names.join(used, "id", "left_semi"), links)

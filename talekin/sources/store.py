@@ -27,11 +27,19 @@ MAX_FOLDERS = 5
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, those by which an upsert replaces its rows, and those that name its subfolders."""
+    """A table's columns, those by which an upsert replaces its rows, and those that name its subfolders.
+
+    The files of a `clustered` table are sorted by its key, so that a scan for a few keys skips most of them.
+    """
 
     columns: Columns
     key: tuple[str, ...] = ()
     partitions: tuple[str, ...] = ()
+    clustered: bool = False
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt anew to files of even size; for a clustered table, each with its own range of keys."""
+        return rows.repartitionByRange(*self.key) if self.clustered else rows.hint("rebalance")
 
 
 class Store:
@@ -72,7 +80,8 @@ class Store:
             return
         latest = self.latest()
         if layered := [name for name, folders in latest.folders.items() if len(folders) > 1]:
-            latest.edit().replace_all({name: latest.read(name).hint("rebalance") for name in layered}).publish()
+            folded = {name: self.tables[name].laid_out(latest.read(name)) for name in layered}
+            latest.edit().replace_all(folded).publish()
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need. The library never deletes them itself."""
@@ -88,7 +97,9 @@ class Store:
     def _write(self, name: str, rows: DataFrame) -> str:
         folder, table = f"{name}/{uuid.uuid4().hex}", self.tables[name]
         declared = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.columns.items()]
-        rows.selectExpr(*declared).write.partitionBy(*table.partitions).parquet((self.root / folder).path)
+        typed = rows.selectExpr(*declared)
+        ordered = typed.sortWithinPartitions(*table.key) if table.clustered else typed
+        ordered.write.partitionBy(*table.partitions).parquet((self.root / folder).path)
         return folder
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
@@ -105,7 +116,7 @@ class Store:
         """Merge the last two folders, and older ones only once those after them have grown as large."""
         sizes = [self._locate(folder).size() for folder in folders]
         start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
-        return [*folders[:start], self._write(name, self._read(name, folders[start:]).hint("rebalance"))]
+        return [*folders[:start], self._write(name, self.tables[name].laid_out(self._read(name, folders[start:])))]
 
     def _locate(self, folder: str) -> Folder:
         """A store's own folders are listed relative to its root, and tables read in place by their full address."""

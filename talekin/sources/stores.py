@@ -6,10 +6,10 @@ from talekin import schemas
 from talekin.sources.store import Store, Table
 
 ARCHIVE_TABLES = {
-    "works": Table(schemas.WORKS, key=("work_id",)),
+    "works": Table(schemas.WORKS, key=("work_id",), clustered=True),
     "tag_names": Table(schemas.TAG_NAMES, key=("id",)),
     # Keyed by work alone, because a load replaces all links of a work at once.
-    "work_tags": Table(schemas.WORK_TAGS, key=("work_id",)),
+    "work_tags": Table(schemas.WORK_TAGS, key=("work_id",), clustered=True),
 }
 
 LOAD_TABLES = {

@@ -37,7 +37,7 @@ def follow_raw_zone(
             lambda: write_records(draft, records, run_time, upserts.named_links(tagged), upserts.named_links(writes)),
             lambda: draft.upsert("applied_writes", deciding),
         )
-        written = only_works(Tables.of(draft.publish()), deciding.where("sets_values"))
+        written = only_works(Tables.of(draft.publish()), deciding.where("sets_values"), counts["works"])
         embed_works(written, rules, encoder, workspace.vectors, counts["works"])
 
     def apply(batch: DataFrame) -> None:

@@ -82,6 +82,11 @@ def test_a_few_seed_ids_reach_the_scan(spark, export_folder, plan_of):
     assert "PushedFilters: [In(work_id" in plan_of(seeds)
 
 
+def test_the_ids_of_a_small_batch_reach_the_scans_of_works_and_links(spark, export_folder, plan_of):
+    few = corpus.only_works(Export(spark, export_folder).tables(), spark.range(3).toDF("work_id"), count=3)
+    assert all("In(work_id" in plan_of(rows) for rows in (few.works, few.work_tags))
+
+
 def test_a_raw_lookup_ranks_only_the_wanted_works(spark, export_folder, plan_of):
     plan = plan_of(raw_zone.raw_lookup(spark, export_folder))
     assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
