@@ -119,6 +119,11 @@ def documents_of_records(records: DataFrame, rules: TagRules) -> DataFrame:
     return records.withColumn("tag_terms", tag_terms(F.flatten(cleaned)))
 
 
+def doubly_linked(tables: Tables) -> DataFrame:
+    """The `work_id` of each work and name between which there are several links."""
+    return linked(tables).groupBy("work_id", "name").count().where("count > 1").select("work_id")
+
+
 def only_works(tables: Tables, ids: DataFrame, count: int | None = None) -> Tables:
     """The tables narrowed to some works, their links and the tags of those.
 

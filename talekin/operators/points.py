@@ -60,12 +60,12 @@ def encoded_points(texts: DataFrame, encoder: Encoder, count: int | None = None)
     return encode(texts.select("work_id", "text", *DISPLAY), encoder, count=count).withColumns(payload() | no_update)
 
 
-def embedding_actions(texts: DataFrame, earlier_texts: DataFrame, loaded: DataFrame, points: DataFrame) -> DataFrame:
+def embedding_actions(texts: DataFrame, earlier_texts: DataFrame, touched: DataFrame, points: DataFrame) -> DataFrame:
     """Add the `action` that each work's point needs after a load: 'add', 'encode', 'payload' or 'none'.
 
-    Only `loaded` works can have a new text, so `earlier_texts` need cover no others.
+    Only `touched` works can have a new text, so `earlier_texts` need cover no others.
     """
-    before = loaded.join(earlier_texts, "work_id", "left").selectExpr("work_id", "struct(text) AS before")
+    before = touched.join(earlier_texts, "work_id", "left").selectExpr("work_id", "struct(text) AS before")
     stored = points.select("work_id", F.struct(*DISPLAY).alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "add")

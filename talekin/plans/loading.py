@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# Noted on a version in which every link is known to have its tag, and no work two links to one name.
-_LINKS_SOUND = "links_sound"
+# The version since which every link is known to have its tag, and no work two links to one name.
+_LINKS_SOUND = "links_sound_since"
 # Noted by every deletion: the highest id that each table has ever held, so that none is given again.
 _HIGHEST_IDS = "highest_ids"
 
@@ -39,6 +39,11 @@ class Load:
     version: Version
     loaded: int
 
+    @property
+    def mended_links(self) -> bool:
+        """Whether this was the load that checked all links, and so may have changed those of other works too."""
+        return self.version.notes.get(_LINKS_SOUND) == self.version.number
+
     @property
     def tables(self) -> Tables:
         return Tables.of(self.version)
@@ -96,7 +101,7 @@ def write_links(draft: Draft, named: DataFrame, tag_ids: DataFrame) -> None:
         return
     untouched = draft.base.read("work_tags").join(named, "work_id", "left_anti")
     draft.replace("work_tags", links.unionByName(upserts.sound_links(untouched, draft.base.read("tag_names"))))
-    draft.notes[_LINKS_SOUND] = True
+    draft.notes[_LINKS_SOUND] = draft.base.number + 1
 
 
 def write_records(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from talekin.functions.encoders import Encoder
 from talekin.operators import points
-from talekin.operators.corpus import embedding_texts, embedding_texts_of_corpus, only_works
+from talekin.operators.corpus import doubly_linked, embedding_texts, embedding_texts_of_corpus, only_works
 from talekin.plans.indexing import SavedIndex
 from talekin.plans.loading import Load
 from talekin.runtime import concurrently, materialize, releasing_steps
@@ -100,9 +100,11 @@ def embed_works(
 def embed_changed(before: Tables, load: Load, rules: TagRules, encoder: Encoder, store: Store) -> DataFrame:
     """After a load, encode only the works that need it and refresh other payloads. Returns each work's `action`."""
     draft = open_vectors(store, encoder.name, encoder.dimensions).edit()
-    stored, loaded = draft.base.read("points"), load.changes
-    texts, earlier_texts = (embedding_texts(tables, rules) for tables in (load.tables, only_works(before, loaded)))
-    actions = materialize(points.embedding_actions(texts, earlier_texts, loaded, stored))
+    stored, touched = draft.base.read("points"), load.changes.select("work_id")
+    if load.mended_links:
+        touched = materialize(touched.union(doubly_linked(before)).distinct())
+    texts, earlier_texts = (embedding_texts(tables, rules) for tables in (load.tables, only_works(before, touched)))
+    actions = materialize(points.embedding_actions(texts, earlier_texts, touched, stored))
     encoded = points.encoded_points(actions.where("action IN ('add', 'encode')"), encoder)
     new_payloads = materialize(actions.where("action = 'payload'").select("work_id", *DISPLAY))
     relabelled = stored.drop(*DISPLAY).join(new_payloads, "work_id")

@@ -139,6 +139,16 @@ def test_only_changed_texts_are_encoded_again(spark, tmp_path):
     assert len(after) == 6 and [row[:2] for row in after if row[2] == [9, 9]] == [(1, 0), (2, 5), (6, 0)]
 
 
+def test_a_work_whose_repeated_link_a_load_removes_is_encoded_again(spark, tmp_path):
+    workspace = Workspace.under(spark, str(tmp_path))
+    before = tables_of(spark, [{"work_id": 1, "tags": ["Angst", "Angst"]}, {"work_id": 2, "tags": ["Angst"]}])
+    loading.import_tables(before, workspace.tables)
+    vectors.embed_corpus(before, RULES, HashingEncoder(), workspace.vectors)
+    load = loading.load_records(frame(spark, schemas.RECORD, [{"work_id": 3}]), workspace.tables, NOW)
+    actions = vectors.embed_changed(before, load, RULES, HashingEncoder(), workspace.vectors)
+    assert rows_of(actions) == [(1, "encode", "Angst"), (2, "none", "Angst"), (3, "add", "")]
+
+
 def test_invalid_repeated_and_late_updates_change_nothing(spark, tmp_path):
     store = Workspace.under(spark, str(tmp_path)).vectors
 
