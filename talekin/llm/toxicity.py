@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine, with those examples as evidence.
 
 Over all words, a text's nearest neighbours share its language and topic rather than its few toxic words. So the
-vectors keep only the terms that the labels show to be telling (Yang and Pedersen, 1997). The examples are held in
-a block-max index, which every task searches for its own documents; the corpus is never shuffled.
+vectors keep only the terms that the labels show to be telling (Yang and Pedersen, 1997). Terms are words and their
+stems, which also match the forms of a word that no example has. The examples are held in a block-max index, which
+every task searches for its own documents; the corpus is never shuffled.
 """
 
 from dataclasses import dataclass, replace
@@ -15,13 +16,24 @@ from pyspark.sql import functions as F
 
 from talekin.llm.block_max import BlockMaxIndex
 from talekin.llm.frames import Fields, map_texts, sample_per_group, with_text_fields
-from talekin.llm.words import Lists, bounds_of, distinct_per_list, fold_to_terms, hash_words, shingle_sets
+from talekin.llm.words import (
+    Lists,
+    bounds_of,
+    distinct_per_list,
+    fold_to_terms,
+    hash_words,
+    hash_words_and_stems,
+    shingle_sets,
+)
 from talekin.runtime import collect_if_small, materialize, releasing_steps
 
 # An example is a near copy if at least two of its lowest shingle hashes also belong to an earlier one.
 SKETCH_SIZE = 8
 SKETCH_WIDTH = 5
 
+# A word's stem is this many of its first characters, which needs no knowledge of its language.
+STEM_LENGTH = 5
+
 _SCORES = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 
@@ -29,9 +41,9 @@ _SCORES = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosin
 class ToxicitySettings:
     """`max_examples` bounds the labelled rows that are learned from; more are sampled by a hash of their id.
 
-    A term is telling if its share of toxic examples is `min_lift` times that of clean ones, with a G statistic of
-    `min_evidence` (15.14 is a p-value of 0.0001). With both at 0, every term counts. An index over `max_index_bytes`
-    is refused rather than cut.
+    A word is telling if its share of toxic examples is `min_lift` times that of clean ones, with a G statistic of
+    `min_evidence` (15.14 is a p-value of 0.0001). A stem may begin harmless words too, so it needs `min_stem_lift`.
+    With all three at 0, every term counts. An index over `max_index_bytes` is refused rather than cut.
     """
 
     neighbours: int = 25
@@ -39,6 +51,7 @@ class ToxicitySettings:
     max_examples: int = 50_000
     min_evidence: float = 15.14
     min_lift: float = 3.0
+    min_stem_lift: float = 30.0
     max_index_bytes: int = 128 << 20
 
 
@@ -79,9 +92,8 @@ class ToxicityModel:
         """The rows, with all their columns unchanged, that are not predicted to be toxic."""
         return self.score(docs.select("text", F.struct("*").alias("row"))).where("predicted = 0").select("row.*")
 
-    def _search(self, texts: pa.Array, count: int) -> tuple[Lists, np.ndarray]:
-        terms, weights = self.space.vectors(texts)
-        sizes, rows, cosines = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0)]
+    def _search(self, terms: Lists, weights: np.ndarray, count: int) -> tuple[Lists, np.ndarray]:
+        sizes, rows, cosines = np.zeros_like(terms.sizes), [np.zeros(0, np.int64)], [np.zeros(0)]
         for text in np.flatnonzero(terms.sizes):
             own = slice(terms.bounds[text], terms.bounds[text + 1])
             found, scores = self.index.nearest(terms.values[own], weights[own], count)
@@ -90,24 +102,29 @@ class ToxicityModel:
             cosines.append(scores)
         return Lists(np.concatenate(rows), bounds_of(sizes)), np.concatenate(cosines)
 
-    def _votes(self, rows: Lists, cosines: np.ndarray) -> np.ndarray:
-        """The lead of toxic over clean votes, on a scale that flattens. A vote weighs one less its cosine distance."""
-        return np.arcsinh(Lists((2 * self.toxic[rows.values] - 1) * cosines, rows.bounds).sums())
+    def _votes(self, terms: Lists, rows: Lists, cosines: np.ndarray) -> np.ndarray:
+        """The lead of toxic over clean votes, on a scale that flattens. A vote weighs one less its cosine distance.
+
+        A cosine cannot tell one stray term from many, so the lead counts once for each of the text's terms.
+        """
+        return np.arcsinh(terms.sizes * Lists((2 * self.toxic[rows.values] - 1) * cosines, rows.bounds).sums())
 
     def _score(self, texts: pa.Array) -> Fields:
-        rows, cosines = self._search(texts, self.settings.neighbours)
+        terms, weights = self.space.vectors(texts)
+        rows, cosines = self._search(terms, weights, self.settings.neighbours)
         columns = [self.index.ids[rows.values], self.toxic[rows.values], cosines]
         evidence = pa.StructArray.from_arrays(columns, ["doc_id", "toxic", "cosine"])
-        score = _logistic(self.slope * self._votes(rows, cosines) + self.intercept)
+        score = _logistic(self.slope * self._votes(terms, rows, cosines) + self.intercept)
         return {"score": score, "evidence": Lists(evidence, rows.bounds).to_arrow()}
 
     def _votes_of_others(self, examples: pa.RecordBatch) -> Fields:
         """The vote that each example gets when it is left out itself."""
-        rows, cosines = self._search(examples["text"], self.settings.neighbours + 1)
+        terms, weights = self.space.vectors(examples["text"])
+        rows, cosines = self._search(terms, weights, self.settings.neighbours + 1)
         is_other = self.index.ids[rows.values] != examples["doc_id"].to_numpy()[rows.owners]
         others = rows.where(is_other)
         counted = np.arange(len(others.values)) - others.bounds[others.owners] < self.settings.neighbours
-        return {"toxic": examples["toxic"], "vote": self._votes(others, cosines[is_other] * counted)}
+        return {"toxic": examples["toxic"], "vote": self._votes(terms, others, cosines[is_other] * counted)}
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -184,16 +201,21 @@ def _sketch(examples: pa.RecordBatch) -> Fields:
     return {"doc_id": holders["doc_id"], "toxic": holders["toxic"], "mark": lowest.values.view(np.int64)}
 
 
+def _all_terms(texts: pa.Array) -> Lists:
+    hashes, bounds = hash_words_and_stems(fold_to_terms(texts), STEM_LENGTH)
+    return Lists(hashes.view(np.int64), bounds)
+
+
 def _count_terms(texts: pa.Array, terms: pd.Index) -> tuple[Lists, np.ndarray]:
-    words = hash_words(fold_to_terms(texts))
-    numbers = terms.get_indexer(words.values.view(np.int64))
-    return distinct_per_list(Lists(numbers, words.bounds).where(numbers >= 0))
+    hashes, bounds = _all_terms(texts)
+    numbers = terms.get_indexer(hashes)
+    return distinct_per_list(Lists(numbers, bounds).where(numbers >= 0))
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pd.Index:
     def holders(batch: pa.RecordBatch) -> Fields:
-        sets, _ = distinct_per_list(hash_words(fold_to_terms(batch["text"])))
-        numbers, terms = pd.factorize(sets.values.view(np.int64))
+        sets, _ = distinct_per_list(_all_terms(batch["text"]))
+        numbers, terms = pd.factorize(sets.values)
         counts = np.bincount(2 * numbers + batch["toxic"].to_numpy()[sets.owners], minlength=2 * len(terms))
         return {"term": terms, "clean": counts[::2], "toxic": counts[1::2]}
 
@@ -208,7 +230,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pd.Index:
 
     split = likelihood(toxic, clean) + likelihood(all_toxic - toxic, all_clean - clean)
     evidence = F.round(2 * (split - likelihood(all_toxic, all_clean)), 6)
-    lifted = toxic * all_clean >= settings.min_lift * clean * all_toxic
+    min_lift = F.when(F.col("term") % 2 == 0, settings.min_lift).otherwise(settings.min_stem_lift)
+    lifted = toxic * all_clean >= min_lift * clean * all_toxic
     telling = counts.where((evidence >= settings.min_evidence) & lifted).select("term")
     return pd.Index(np.sort(_gather(materialize(telling), settings)["term"].to_numpy()))
 

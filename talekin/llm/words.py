@@ -17,6 +17,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _TERM_BYTES = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
+# The length of a UTF-8 character by its first byte.
+_CHARACTER_BYTES = np.array([1 + (code >= 0xC0) + (code >= 0xE0) + (code >= 0xF0) for code in range(256)], np.uint8)
 
 
 class Lists(NamedTuple):
@@ -119,7 +121,23 @@ def find_words(spaced: Lists) -> Words:
 
 def hash_words(spaced: Lists) -> Lists:
     """A 64-bit hash of every word, taken over all its bytes, eight at a time."""
-    data, starts, ends, bounds = find_words(spaced)
+    return _hash(find_words(spaced))
+
+
+def hash_words_and_stems(spaced: Lists, stem_length: int) -> Lists:
+    """An even hash of every word, then an odd one of its first `stem_length` characters if it has that many."""
+    words = find_words(spaced)
+    stem_ends = words.starts.copy()
+    for _ in range(stem_length):
+        stem_ends += _CHARACTER_BYTES[words.data.take(stem_ends, mode="clip")]
+    stems = _hash(words._replace(ends=np.minimum(stem_ends, words.ends)))
+    both = np.column_stack([_hash(words).values << 1, stems.values | 1])
+    exists = np.column_stack([np.ones(len(both), bool), stem_ends <= words.ends])
+    return Lists(both.ravel(), 2 * words.bounds).where(exists.ravel())
+
+
+def _hash(words: Words) -> Lists:
+    data, starts, ends, bounds = words
     eight_at = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     lengths = ends - starts
     hashes = mix((eight_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD)

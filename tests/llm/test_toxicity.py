@@ -24,6 +24,10 @@ def corpus(count):
     return texts, [(seed, int(bool(insults))) for seed, insults in enumerate(rude)]
 
 
+def terms_of(text):
+    return text.split() + [f"{word[:5]}-" for word in text.split() if len(word) >= 5]
+
+
 def test_the_index_returns_the_exact_best_vectors_with_ties_by_id():
     chooser = np.random.default_rng(0)
     matrix = chooser.integers(1, 4, (2000, 30)) * (chooser.random((2000, 30)) < 0.03) / 4
@@ -42,15 +46,15 @@ def test_the_index_returns_the_exact_best_vectors_with_ties_by_id():
 
 def test_evidence_is_the_nearest_examples_by_plain_tf_idf_cosine(spark):
     texts, labels = corpus(260)
-    frequencies = Counter(word for text in texts for word in set(text.split()))
+    frequencies = Counter(word for text in texts for word in set(terms_of(text)))
 
     def vector(text):
-        counts = Counter(text.split())
+        counts = Counter(terms_of(text))
         weights = {w: (1 + math.log(n)) * (math.log(261 / (1 + frequencies[w])) + 1) for w, n in counts.items()}
         return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
 
     docs, vectors = documents(spark, texts), list(map(vector, texts))
-    every_term = ToxicitySettings(neighbours=5, min_evidence=0, min_lift=0)
+    every_term = ToxicitySettings(neighbours=5, min_evidence=0, min_lift=0, min_stem_lift=0)
     model = fit_toxicity(docs, spark.createDataFrame(labels[:200], LABELS), every_term)
     for doc_id, row in by_id(model.score(docs)).items():
         own = vectors[doc_id].items()
@@ -60,6 +64,15 @@ def test_evidence_is_the_nearest_examples_by_plain_tf_idf_cosine(spark):
         assert [found["cosine"] for found in row["evidence"]] == pytest.approx([cosines[one] for one in nearest])
 
 
+def test_unseen_forms_of_insults_are_caught_and_several_outweigh_one(spark):
+    texts, labels = corpus(300)
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    asked = ["w1 grobbling twerbled snarfs", "w1 groan twelve snare", "w1 snarf", "w1 snarf blargh grobble"]
+    inflected, harmless, one, several = model.score(documents(spark, asked)).orderBy("doc_id").collect()
+    assert (inflected.predicted, harmless.predicted, harmless.evidence) == (1, 0, [])
+    assert harmless.score < one.score < several.score
+
+
 def test_platt_scaling_recovers_a_known_curve():
     chooser = np.random.default_rng(0)
     votes = chooser.normal(size=20_000)

@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from talekin.llm.words import between_spaces, hash_words, shingle_sets
+from talekin.llm.words import between_spaces, hash_words, hash_words_and_stems, shingle_sets
 from tests.llm.making import words_of
 
 texts = st.lists(st.none() | st.text("ab\x00é \n\x0b\x1c", max_size=60), max_size=6)
@@ -24,3 +24,15 @@ def test_shingle_sets_have_the_size_of_the_plain_sets(batch, width):
     for size, words in zip(sets.sizes, map(words_of, batch), strict=True):
         runs = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))}
         assert size == len(runs - {()})
+
+
+@given(st.lists(st.none() | st.text("aé中😀 ", max_size=40), max_size=6), st.integers(1, 5))
+@settings(deadline=None, database=None)
+def test_stems_are_counted_in_characters_and_never_equal_a_word(batch, length):
+    hashes = hash_words_and_stems(between_spaces(pa.array(batch, pa.string())), length)
+    pairs = [[[(word, 0), (word[:length], 1)] for word in words_of(text)] for text in batch]
+    terms = [[term for pair in own for term in pair if not term[1] or len(term[0]) == length] for own in pairs]
+    flat = [term for own in terms for term in own]
+    assert hashes.sizes.tolist() == list(map(len, terms))
+    assert (hashes.values % 2).tolist() == [is_stem for _, is_stem in flat]
+    assert len(set(zip(flat, hashes.values))) == len(set(flat)) == len(set(hashes.values))
