@@ -1,11 +1,12 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Every training word is counted and has its
-own emission probability. The frequent ones form a lexicon of bounded size that travels with the tasks; all others
-share the class of rare words and get their counts from a join. Classes come from exchange clustering: to
-convergence for the core of the lexicon, and then one exchange step on the cluster for each of its other words.
+own emission probability. Classes come from exchange clustering: to convergence for a core of the commonest words,
+and then one exchange step on the cluster for each other word that is not rare. The frequent words form a lexicon
+of bounded size that travels with the tasks; all others get their counts and classes from a join.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.llm.exchange import Neighbours, class_pairs, exchange, gains
+from talekin.llm.exchange import class_pairs, exchange, move_gains, rounding_noise
 from talekin.llm.frames import Fields, map_texts
+from talekin.llm.word_graph import Block, WordGraph, pack_classes, sum_cells, unpack_classes, word_graph
 from talekin.llm.words import Lists, between_spaces, hash_words
 from talekin.runtime import materialize
 
@@ -24,15 +26,19 @@ from talekin.runtime import materialize
 END, RARE = 0, 1
 RESERVED = 2
 
-WORDS_PER_TASK = 1024
+# Stands for the end of a text among word hashes.
+END_HASH = 0
 
-_SUMS = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, log_steps double, rare array<bigint>"
+WORDS_AT_A_TIME = 2048
+
+_SUMS = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, path binary, outside array<bigint>"
 
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """The lexicon holds up to `lexicon_words` words seen `min_count` times; its first `core_words` are the core.
+    """Every word seen `min_count` times is clustered, and the `core_words` commonest of them are the core.
 
+    The lexicon holds up to `lexicon_words` of them, and at least the core. Its size changes the plan, not the model.
     `added_count` smooths the emissions. Transitions are smoothed with `prior_weight` bigrams' worth of the
     classes' own frequencies.
     """
@@ -65,7 +71,11 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`word_counts` has every training `word` and its `count`; `n_tokens` and `n_types` count the end as well."""
+    """`word_counts` has every training `word`, its `count` and its `class`.
+
+    `n_tokens` and `n_types` count the end as well. `class_types` has the number of words in each class; that of
+    rare words has one more, for all unseen words.
+    """
 
     settings: ClassSettings
     word_counts: DataFrame
@@ -73,19 +83,17 @@ class ClassModel:
     n_types: int
     lexicon: Lexicon
     pairs: np.ndarray
+    class_types: np.ndarray
 
     def transitions(self) -> np.ndarray:
         """P(class | previous class), a row for each previous class. Only classes that can emit have a share."""
-        can_emit = np.bincount(self.lexicon.classes, minlength=len(self.pairs)) > 0
-        shares = self.pairs.sum(axis=0) + can_emit
+        shares = self.pairs.sum(axis=0) + (self.class_types > 0)
         smoothed = self.pairs + self.settings.prior_weight * shares / shares.sum()
         return smoothed / smoothed.sum(axis=1, keepdims=True)
 
     def class_masses(self) -> np.ndarray:
         """The smoothed counts of each class's words. That of rare words has one more, for all unseen words."""
-        types = np.bincount(self.lexicon.classes, minlength=len(self.pairs))
-        types[RARE] += self.n_types - np.count_nonzero(self.lexicon.counts)
-        return self.pairs.sum(axis=0) + self.settings.added_count * types
+        return self.pairs.sum(axis=0) + self.settings.added_count * self.class_types
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -95,7 +103,7 @@ class ClassModel:
         that under a unigram model with the same added count. Every row is scored for itself, whether its id is
         null or repeated. Other columns are not read, and no rows give no rows.
         """
-        lexicon, added = self.lexicon, self.settings.added_count
+        lexicon, added, size = self.lexicon, self.settings.added_count, self.settings.all_classes
         masses = self.class_masses()
         steps = np.log10(np.divide(self.transitions(), masses, out=np.ones_like(self.pairs), where=masses > 0))
         log_counts = np.log10(lexicon.counts + added)
@@ -103,31 +111,43 @@ class ClassModel:
         def sums(batch: pa.RecordBatch) -> Fields:
             words = _words(batch)
             tokens, bounds = lexicon.tokens(words)
-            classes = lexicon.classes[tokens]
             return {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
                 "known": Lists(lexicon.counts[tokens] > 0, bounds).sums(np.int64),
                 "log_counts": Lists(log_counts[tokens], bounds).sums(),
-                "log_steps": Lists(steps[np.roll(classes, 1), classes], bounds).sums(),
-                "rare": words.where(tokens[tokens != END] == RARE).to_arrow(),
+                "path": pack_classes(Lists(np.where(tokens == RARE, size, lexicon.classes[tokens]), bounds), size),
+                "outside": words.where(tokens[tokens != END] == RARE).to_arrow(),
             }
 
+        @F.arrow_udf("double")
+        def log_steps(paths: pa.Array, fetched: pa.Array) -> pa.Array:
+            """A path has a gap, `size`, for each word outside the lexicon. `fetched` has gap numbers with classes."""
+            classes, bounds = unpack_classes(paths, size)
+            gaps = np.flatnonzero(classes == size)
+            classes = np.where(classes == size, RARE, classes)
+            numbers, found = np.divmod(fetched.flatten().to_numpy(), size)
+            firsts = np.repeat(np.searchsorted(gaps, bounds[:-1]), fetched.value_lengths().fill_null(0).to_numpy())
+            classes[gaps[firsts + numbers]] = found
+            return pa.array(Lists(steps[np.roll(classes, 1), classes], bounds).sums())
+
         summed = map_texts(docs.select("doc_id", "text"), _SUMS, sums)
         summed = materialize(summed.withColumn("row", F.monotonically_increasing_id()))
 
-        # So far every rare word counts as unseen. Decimal sums do not depend on the order of the rows.
-        seen = summed.select("row", F.explode("rare").alias("word")).join(self.word_counts, "word")
+        # So far every word outside the lexicon counts as unseen. Decimal sums do not depend on the order of the rows.
+        seen = summed.select("row", F.posexplode("outside").alias("gap", "word")).join(self.word_counts, "word")
         raised = F.sum(F.log10(1 + F.col("count") / added).cast("decimal(18, 13)")).cast("double")
-        found = seen.groupBy("row").agg(F.count("*").alias("found"), raised.alias("raised"))
+        fetched = F.collect_list(F.when(F.col("class") != RARE, F.col("gap").cast("bigint") * size + F.col("class")))
+        found = seen.repartition("row").groupBy("row")
+        found = found.agg(F.count("*").alias("found"), raised.alias("raised"), fetched.alias("fetched"))
         emitted = F.col("log_counts") + F.zeroifnull("raised")
         unigram_mass = self.n_tokens + added * (self.n_types + 1)
-        scored = summed.drop("rare").join(found, "row", "left").select(
+        scored = summed.drop("outside").join(found, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("known") + F.zeroifnull("found")).alias("n_known"),
             (emitted - F.col("n_tokens") * float(np.log10(unigram_mass))).alias("base_score"),
-            (emitted + F.col("log_steps")).alias("score"),
+            (emitted + log_steps("path", "fetched")).alias("score"),
         )
         return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -150,10 +170,18 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     dealt = np.concatenate([[END, RARE], RESERVED + np.arange(core - RESERVED) % settings.classes])
     core_classes = exchange(word_pairs, dealt, settings.all_classes, RESERVED)
 
-    lexicon = replace(lexicon, classes=np.concatenate([core_classes, lexicon.classes[core:]]))
-    lexicon = _place_others(texts, lexicon, core, class_pairs(word_pairs, core_classes, settings.all_classes))
-    pairs = _count_pairs(texts, lexicon, settings.all_classes)
-    return ClassModel(settings, word_counts, n_words + n_texts, n_types + (n_texts > 0), lexicon, pairs)
+    common = lexicon.words.insert(0, END_HASH)
+    in_core, first_classes = common[: core - 1], np.append(np.delete(core_classes, RARE), RARE)
+    n_tokens, size = n_words + n_texts, settings.all_classes
+    with word_graph(texts, _tokens, n_tokens, common, size) as graph:
+        classes = materialize(graph.assign(lambda words: first_classes[in_core.get_indexer(words)]))
+        classes, pairs = _place_words(graph, classes, class_pairs(word_pairs, core_classes, size), settings)
+        word_counts = materialize(graph.words(classes).where(F.col("word") != END_HASH))
+
+    numbers, types = word_counts.groupBy("class").count().toArrow().columns
+    class_types = np.bincount(numbers.to_numpy(), types.to_numpy(), size) + (np.arange(size) < RESERVED)
+    lexicon = _with_classes(lexicon, word_counts)
+    return ClassModel(settings, word_counts, n_tokens, n_types + (n_texts > 0), lexicon, pairs, class_types)
 
 
 def _words(batch: pa.RecordBatch) -> Lists:
@@ -161,6 +189,11 @@ def _words(batch: pa.RecordBatch) -> Lists:
     return Lists(hashes.view(np.int64), bounds)
 
 
+def _tokens(batch: pa.RecordBatch) -> np.ndarray:
+    words = _words(batch)
+    return np.insert(words.values, words.bounds[1:], END_HASH)
+
+
 def _count_words(batch: pa.RecordBatch) -> Fields:
     words, counts = np.unique(_words(batch).values, return_counts=True)
     return {"word": words, "count": counts}
@@ -173,11 +206,23 @@ def _choose_lexicon(word_counts: DataFrame, n_texts: int, settings: ClassSetting
     histogram = histogram.orderBy(F.desc("count")).limit(settings.lexicon_words).toArrow()
     fitting = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() <= settings.lexicon_words]
     chosen = frequent.where(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
+    if len(chosen) < settings.core_words:
+        chosen = frequent.orderBy(F.desc("count"), "word").limit(settings.core_words).toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("word", "ascending")])
     counts = np.concatenate([[n_texts, 0], chosen["count"].to_numpy()])
     return Lexicon(pd.Index(chosen["word"].to_numpy()), counts, np.minimum(np.arange(len(counts)), RARE))
 
 
+def _with_classes(lexicon: Lexicon, word_counts: DataFrame) -> Lexicon:
+    """The lexicon with the classes of the table, whose rows up to the lexicon's last word are its words."""
+    if lexicon.words.empty:
+        return lexicon
+    count, word = int(lexicon.counts[-1]), int(lexicon.words[-1])
+    head = word_counts.where((F.col("count") > count) | (F.col("count") == count) & (F.col("word") <= word)).toArrow()
+    classes = head.sort_by([("count", "descending"), ("word", "ascending")])["class"].to_numpy()
+    return replace(lexicon, classes=np.concatenate([[END, RARE], classes]))
+
+
 def _count_pairs(texts: DataFrame, lexicon: Lexicon, size: int) -> np.ndarray:
     """The bigram counts of the lexicon's `size` classes."""
 
@@ -186,38 +231,25 @@ def _count_pairs(texts: DataFrame, lexicon: Lexicon, size: int) -> np.ndarray:
         counts = np.bincount(np.roll(classes, 1) * size + classes)
         return {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    cells, counts = map_texts(texts, "cell int, count bigint", count).groupBy("cell").sum("count").toArrow().columns
-    return np.bincount(cells.to_numpy(), counts.to_numpy(), size * size).reshape(size, size).astype(float)
+    return sum_cells(map_texts(texts, "cell int, count bigint", count), size)
 
 
-def _place_others(texts: DataFrame, lexicon: Lexicon, core: int, pairs: np.ndarray) -> Lexicon:
+def _place_words(
+    graph: WordGraph, classes: DataFrame, pairs: np.ndarray, settings: ClassSettings
+) -> tuple[DataFrame, np.ndarray]:
     """Move each word beyond the core from the class of rare words to the class where it gains most."""
-    size = len(pairs)
-    width = 2 * size + 1
 
-    def count(batch: pa.RecordBatch) -> Fields:
-        tokens = lexicon.tokens(_words(batch)).values
-        places = np.flatnonzero(tokens >= core)
-        words, before, after = tokens[places], tokens[places - 1], tokens[places + 1]
-        led = (words * width + lexicon.classes[before])[before != words]
-        followed = words * width + np.where(after == words, 2 * size, size + lexicon.classes[after])
-        cells, counts = np.unique(np.concatenate([led, followed]), return_counts=True)
-        return {"cell": cells, "count": counts}
-
-    def place(cells: pa.Table) -> pa.Table:
-        entries, rows = np.unique(cells["cell"].to_numpy() // width, return_inverse=True)
-        contexts = np.zeros((len(entries), width))
-        contexts[rows, cells["cell"].to_numpy() % width] = cells["count"].to_numpy()
-        targets = np.zeros(len(entries), np.int64)
-        for row, context in enumerate(contexts):
-            neighbours, without = Neighbours(context[:size], context[size:-1], context[-1]), pairs.copy()
-            neighbours.add_to(without, RARE, -1)
-            targets[row] = RARE + gains(without, neighbours)[RARE:].argmax()
-        return pa.table({"entry": entries, "target": targets})
-
-    cells = map_texts(texts, "cell bigint, count bigint", count).groupBy("cell").agg(F.sum("count").alias("count"))
-    shares = cells.withColumn("share", F.expr(f"cell div {width * WORDS_PER_TASK}")).groupBy("share")
-    moves = shares.applyInArrow(place, "entry bigint, target bigint").toArrow()
-    classes = lexicon.classes.copy()
-    classes[moves["entry"].to_numpy()] = moves["target"].to_numpy()
-    return replace(lexicon, classes=classes)
+    def choose(block: Block, own: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, float]:
+        moved, offered = own.copy(), 0.0
+        movable = np.flatnonzero((block.counts >= settings.min_count) & (own == RARE))
+        for start in range(0, len(movable), WORDS_AT_A_TIME):
+            words = movable[start : start + WORDS_AT_A_TIME]
+            gains = move_gains(pairs, block.contexts(words, around, len(pairs)), own[words])[:, RESERVED:]
+            best = gains.max(axis=1)
+            moving = best > rounding_noise(pairs)
+            offered += best[moving].sum()
+            moved[words[moving]] = RESERVED + gains[moving].argmax(axis=1)
+        return moved, offered
+
+    moved = materialize(graph.move(classes, choose))
+    return moved, graph.class_pairs(moved)

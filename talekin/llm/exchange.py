@@ -37,6 +37,22 @@ def gains(pairs: np.ndarray, word: Neighbours) -> np.ndarray:
     return rows + columns + corner - 2 * _growth(pairs.sum(axis=1) + word.before, word.after.sum() + word.itself)
 
 
+def move_gains(pairs: np.ndarray, words: Neighbours, classes: np.ndarray) -> np.ndarray:
+    """A row for each word: what moving it alone to each class adds. `pairs` counts the words in their `classes`."""
+    own = np.eye(len(pairs), dtype=bool)[classes]
+    within = words.before + words.after + words.itself[:, None]
+    counts = (words.after.sum(axis=1) + words.itself)[:, None]
+    gain = _row_gains(pairs, words.after, words.before, classes)
+    gain += _row_gains(pairs.T, words.before, words.after, classes)
+    gain += _growth(np.diag(pairs) - own * within, within) - 2 * _growth(pairs.sum(axis=1) - own * counts, counts)
+    return gain - gain[own][:, None]
+
+
+def rounding_noise(pairs: np.ndarray) -> float:
+    """A gain must stand out from the rounding of the sums, or a word could move back and forth for ever."""
+    return 1e-12 * _x_log_x(pairs.sum() + 2)
+
+
 def exchange(word_pairs: np.ndarray, classes: np.ndarray, count: int, fixed: int) -> np.ndarray:
     """Move one word after another to its best class, until no move raises the likelihood.
 
@@ -44,8 +60,7 @@ def exchange(word_pairs: np.ndarray, classes: np.ndarray, count: int, fixed: int
     """
     classes, pairs = classes.copy(), class_pairs(word_pairs, classes, count)
     with_others = word_pairs - np.diag(np.diag(word_pairs))
-    # A gain must stand out from the rounding of the sums, or a word could move back and forth for ever.
-    noise, settled = 1e-12 * _x_log_x(word_pairs.sum() + 2), False
+    noise, settled = rounding_noise(word_pairs), False
     while not settled:
         settled = True
         for word in range(fixed, len(classes)):
@@ -60,6 +75,21 @@ def exchange(word_pairs: np.ndarray, classes: np.ndarray, count: int, fixed: int
     return classes
 
 
+def _row_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """What each word, once taken out of its class, adds to each class's row apart from the diagonal."""
+    own = np.eye(len(pairs), dtype=bool)[classes]
+    others = np.where(own, 0, after)
+    gain = _growth(pairs.T[classes] - before, after[own][:, None])
+    for follower, counts in enumerate(others.T):
+        words = np.flatnonzero(counts)
+        distinct, places = np.unique(counts[words], return_inverse=True)
+        grown = _growth(pairs[:, follower], distinct[:, None])
+        grown[:, follower] = 0
+        gain[words] += grown[places]
+    gain[own] = _growth(pairs[classes] - others, others).sum(axis=1)
+    return gain
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 

@@ -2,22 +2,24 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from talekin.llm import queries
+from talekin.llm import queries, word_graph
 from talekin.llm.class_model import END, RARE, ClassSettings, fit_class_model
-from talekin.llm.exchange import class_pairs, exchange, likelihood
-from talekin.llm.words import Lists, between_spaces, hash_words
+from talekin.llm.exchange import Neighbours, class_pairs, exchange, likelihood, move_gains
+from talekin.llm.words import between_spaces, hash_words
 from tests.llm.making import ODD_TEXTS, by_id, documents, with_clashes, words_of
 
 
-def class_of(model, word):
-    hashes = hash_words(between_spaces(pa.array([word], pa.string())))
-    return model.lexicon.classes[model.lexicon.tokens(Lists(hashes.values.view(np.int64), hashes.bounds)).values[0]]
+def classes_of(model, words):
+    table = {row["word"]: row["class"] for row in model.word_counts.collect()}
+    hashes = hash_words(between_spaces(pa.array(words, pa.string()))).values.view(np.int64)
+    return {word: table.get(key, RARE) for word, key in zip(words, hashes.tolist())}
 
 
 def sentence(chooser):
@@ -48,15 +50,37 @@ def test_no_single_move_improves_on_the_exchange():
             assert likelihood(class_pairs(word_pairs, moved, 4)) <= reached + 1e-6
 
 
+def test_the_gains_of_many_words_are_the_changes_of_the_likelihood():
+    tokens = np.random.default_rng(2).zipf(1.3, 500) % 14
+    word_pairs = np.bincount(np.roll(tokens, 1) * 14 + tokens, minlength=196).reshape(14, 14).astype(float)
+    classes, apart = np.arange(14) % 4, word_pairs - np.diag(np.diag(word_pairs))
+    pairs, members = class_pairs(word_pairs, classes, 5), np.eye(5)[classes]
+    gains = move_gains(pairs, Neighbours(apart.T @ members, apart @ members, np.diag(word_pairs)), classes)
+    for (word, target), gain in np.ndenumerate(gains):
+        moved = class_pairs(word_pairs, np.where(np.arange(14) == word, target, classes), 5)
+        assert gain == pytest.approx(likelihood(moved) - likelihood(pairs), abs=1e-8)
+
+
 def test_parts_of_speech_become_classes_inside_and_beyond_the_core(model):
     parts = {"article": range(3), "noun": range(1, 9), "verb": range(12)}
-    classes = [{class_of(model, f"{part}{number}") for number in numbers} for part, numbers in parts.items()]
+    words = [[f"{part}{number}" for number in numbers] for part, numbers in parts.items()]
+    classes = [set(classes_of(model, part).values()) for part in words]
     assert sorted(map(sorted, classes)) == [[2], [3], [4]]
 
 
+@pytest.mark.parametrize("lexicon_words", [0, 1000])
+def test_the_sizes_of_lexicon_and_blocks_do_not_change_the_model(spark, model, training, monkeypatch, lexicon_words):
+    monkeypatch.setattr(word_graph, "TOKENS_PER_BLOCK", 300)
+    other = fit_class_model(documents(spark, training), replace(model.settings, lexicon_words=lexicon_words))
+    docs = documents(spark, [*training, *ODD_TEXTS, "unseen verb1 verb2 noun9 unseen noun8"])
+    expected = by_id(model.score(docs))
+    assert by_id(other.score(docs)) == {doc_id: pytest.approx(row, rel=1e-11) for doc_id, row in expected.items()}
+    assert sorted(other.word_counts.collect()) == sorted(model.word_counts.collect())
+
+
 def test_scores_are_the_smoothed_class_bigram_probabilities(spark, model, training):
     counts = Counter(token for text in training for token in [*words_of(text), None])
-    classes = {token: class_of(model, token) for token in counts}
+    classes = {None: END, **classes_of(model, [token for token in counts if token])}
     masses, pairs = Counter({RARE: 0.1}), np.zeros((5, 5))
     for token, count in counts.items():
         masses[classes[token]] += count + 0.1
