@@ -1,13 +1,14 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Every training word is counted and has its
-own emission probability. Classes come from exchange clustering: to convergence for a core of the commonest words,
-and then one exchange step on the cluster for each other word that is not rare. The frequent words form a lexicon
-of bounded size that travels with the tasks; all others get their counts and classes from a join.
+own emission probability. Classes come from exchange clustering: a core of the commonest words gives the start, and
+passes on the cluster then move all words that are not rare until the likelihood settles. The frequent words form a
+lexicon of bounded size that travels with the tasks; all others get their counts and classes from a join.
 """
 
-from collections.abc import Iterator
+import itertools
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.llm.exchange import class_pairs, exchange, move_gains, rounding_noise
+from talekin.llm.exchange import class_pairs, exchange, likelihood, move_gains, rounding_noise
 from talekin.llm.frames import Fields, map_texts
-from talekin.llm.word_graph import Block, WordGraph, pack_classes, sum_cells, unpack_classes, word_graph
-from talekin.llm.words import Lists, between_spaces, hash_words
-from talekin.runtime import materialize
+from talekin.llm.word_graph import Block, Moves, WordGraph, pack_classes, sum_cells, unpack_classes, word_graph
+from talekin.llm.words import Lists, between_spaces, hash_words, mix
+from talekin.runtime import keeping_steps, materialize, releasing_steps
 
 # The first two entries of the lexicon, and their classes: the end of a text, and any word outside the lexicon.
 END, RARE = 0, 1
@@ -39,6 +40,7 @@ class ClassSettings:
     """Every word seen `min_count` times is clustered, and the `core_words` commonest of them are the core.
 
     The lexicon holds up to `lexicon_words` of them, and at least the core. Its size changes the plan, not the model.
+    Clustering ends once the best moves of all words add up to `min_gain` nats a token or less; at 0, once none gains.
     `added_count` smooths the emissions. Transitions are smoothed with `prior_weight` bigrams' worth of the
     classes' own frequencies.
     """
@@ -49,6 +51,7 @@ class ClassSettings:
     min_count: int = 5
     added_count: float = 0.1
     prior_weight: float = 50.0
+    min_gain: float = 1e-3
 
     @property
     def all_classes(self) -> int:
@@ -173,10 +176,11 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     common = lexicon.words.insert(0, END_HASH)
     in_core, first_classes = common[: core - 1], np.append(np.delete(core_classes, RARE), RARE)
     n_tokens, size = n_words + n_texts, settings.all_classes
-    with word_graph(texts, _tokens, n_tokens, common, size) as graph:
+    with word_graph(texts, _tokens, n_tokens, common, size) as graph, releasing_steps():
         classes = materialize(graph.assign(lambda words: first_classes[in_core.get_indexer(words)]))
-        classes, pairs = _place_words(graph, classes, class_pairs(word_pairs, core_classes, size), settings)
-        word_counts = materialize(graph.words(classes).where(F.col("word") != END_HASH))
+        classes, pairs = _exchange_all(graph, classes, class_pairs(word_pairs, core_classes, size), settings)
+        with keeping_steps():
+            word_counts = materialize(graph.words(classes).where(F.col("word") != END_HASH))
 
     numbers, types = word_counts.groupBy("class").count().toArrow().columns
     class_types = np.bincount(numbers.to_numpy(), types.to_numpy(), size) + (np.arange(size) < RESERVED)
@@ -234,22 +238,43 @@ def _count_pairs(texts: DataFrame, lexicon: Lexicon, size: int) -> np.ndarray:
     return sum_cells(map_texts(texts, "cell int, count bigint", count), size)
 
 
-def _place_words(
+def _exchange_all(
     graph: WordGraph, classes: DataFrame, pairs: np.ndarray, settings: ClassSettings
 ) -> tuple[DataFrame, np.ndarray]:
-    """Move each word beyond the core from the class of rare words to the class where it gains most."""
-
-    def choose(block: Block, own: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, float]:
-        moved, offered = own.copy(), 0.0
-        movable = np.flatnonzero((block.counts >= settings.min_count) & (own == RARE))
-        for start in range(0, len(movable), WORDS_AT_A_TIME):
-            words = movable[start : start + WORDS_AT_A_TIME]
-            gains = move_gains(pairs, block.contexts(words, around, len(pairs)), own[words])[:, RESERVED:]
-            best = gains.max(axis=1)
-            moving = best > rounding_noise(pairs)
-            offered += best[moving].sum()
-            moved[words[moving]] = RESERVED + gains[moving].argmax(axis=1)
-        return moved, offered
-
-    moved = materialize(graph.move(classes, choose))
-    return moved, graph.class_pairs(moved)
+    """Offer every word its best move and count anew, until the likelihood settles. Gives classes and their bigrams.
+
+    Words move at the same time and can spoil each other's gains. So a pass is kept only if the likelihood rose, and
+    the share of words that may move halves after a pass far short of its promise and doubles after one that meets it.
+    """
+    share = 1.0
+    for turn in itertools.count() if pairs.any() else ():
+        moved, offered, taken = graph.move(classes, partial(_choose_moves, pairs, settings.min_count, share, turn))
+        counted = graph.class_pairs(moved) if taken else pairs
+        rise = likelihood(counted) - likelihood(pairs)
+        if rise > 0:
+            classes, pairs = moved, counted
+        if offered <= settings.min_gain * pairs.sum():
+            break
+        if rise < 0.5 * taken:
+            share /= 2
+        elif rise >= 0.9 * taken:
+            share = min(2 * share, 1.0)
+    return classes, pairs
+
+
+def _choose_moves(
+    pairs: np.ndarray, min_count: int, share: float, turn: int, block: Block, own: np.ndarray, around: np.ndarray
+) -> Moves:
+    """Weigh every class for each word seen `min_count` times. A `share` of them, drawn anew each turn, may move."""
+    classes, offered, taken = own.copy(), 0.0, 0.0
+    drawn = mix(mix(block.words.view(np.uint64)) + np.uint64(turn)) / 2.0**64 <= share
+    movable = np.flatnonzero((block.counts >= min_count) & (own != END))
+    for start in range(0, len(movable), WORDS_AT_A_TIME):
+        words = movable[start : start + WORDS_AT_A_TIME]
+        gains = move_gains(pairs, block.contexts(words, around, len(pairs)), own[words])[:, RESERVED:]
+        best = gains.max(axis=1)
+        gaining = best > rounding_noise(pairs)
+        moving = gaining & drawn[words]
+        offered, taken = offered + best[gaining].sum(), taken + best[moving].sum()
+        classes[words[moving]] = RESERVED + gains[moving].argmax(axis=1)
+    return Moves(classes, offered, taken)

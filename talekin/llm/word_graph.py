@@ -9,17 +9,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from talekin.llm.exchange import Neighbours
 from talekin.llm.frames import Fields, map_texts
 from talekin.llm.words import Lists, bounds_of, from_bytes, run_bounds, to_bytes
+from talekin.runtime import materialize
 
 TOKENS_PER_BLOCK = 1 << 20
 BLOCKS_PER_TASK = 8
@@ -29,6 +31,14 @@ _MESSAGES = "block bigint, source bigint, classes binary"
 Arrays = dict[str, np.ndarray]
 
 
+class Moves(NamedTuple):
+    """New classes for a block's words. The gains of all their best moves are `offered`, of those made `taken`."""
+
+    classes: np.ndarray
+    offered: float
+    taken: float
+
+
 @dataclass(frozen=True)
 class Block:
     """Word hashes with their `counts`, and how often each follows `itself`.
@@ -85,15 +95,18 @@ class WordGraph:
 
         return self.blocks.mapInArrow(send, _MESSAGES)
 
-    def move(self, messages: DataFrame, choose: Callable[..., tuple[np.ndarray, float]]) -> DataFrame:
-        """The messages of the classes from `choose(block, own, around)`, with its `gain` on one row of each source."""
+    def move(self, messages: DataFrame, choose: Callable[..., Moves]) -> tuple[DataFrame, float, float]:
+        """The written messages of the classes from `choose(block, own, around)`, and the gains offered and taken."""
         size = self.size
 
         def send(number: int, block: Block, own: np.ndarray, around: np.ndarray) -> pa.Table:
-            classes, gain = choose(block, own, around)
-            return block.send(number, classes, size).append_column("gain", [(block.targets == number) * float(gain)])
+            moves, once = choose(block, own, around), block.targets == number
+            sent = block.send(number, moves.classes, size)
+            return sent.append_column("offered", [once * moves.offered]).append_column("taken", [once * moves.taken])
 
-        return self._visit(messages, f"{_MESSAGES}, gain double", send)
+        sent, gains = self._visit(messages, f"{_MESSAGES}, offered double, taken double", send), Observation()
+        sent = sent.observe(gains, F.sum("offered").alias("offered"), F.sum("taken").alias("taken"))
+        return materialize(sent.drop("offered", "taken")), gains.get["offered"], gains.get["taken"]
 
     def class_pairs(self, messages: DataFrame) -> np.ndarray:
         size = self.size

@@ -78,6 +78,21 @@ def test_the_sizes_of_lexicon_and_blocks_do_not_change_the_model(spark, model, t
     assert sorted(other.word_counts.collect()) == sorted(model.word_counts.collect())
 
 
+def test_no_word_inside_or_beyond_the_core_is_left_with_a_better_class(spark, training):
+    model = fit_class_model(documents(spark, training), ClassSettings(classes=3, core_words=2, min_gain=0))
+    tokens = [token for text in training for token in [*words_of(text), None]]
+    classes = {None: END, **classes_of(model, list(set(tokens) - {None}))}
+
+    def likelihood_with(moves):
+        moved = classes | moves
+        path = np.array([moved[token] for token in tokens])
+        return likelihood(np.bincount(np.roll(path, 1) * 5 + path, minlength=25).reshape(5, 5))
+
+    frequent = [word for word, count in Counter(tokens).items() if word and count >= model.settings.min_count]
+    best = max(likelihood_with({word: target}) for word in frequent for target in range(2, 5))
+    assert best <= likelihood_with({}) + 1e-6
+
+
 def test_scores_are_the_smoothed_class_bigram_probabilities(spark, model, training):
     counts = Counter(token for text in training for token in [*words_of(text), None])
     classes = {None: END, **classes_of(model, [token for token in counts if token])}
