@@ -1,7 +1,8 @@
 """Finding and redacting credentials, with built-in functions only and without a shuffle.
 
-Known formats are found by pattern. Any other long run of hex or base64 characters is a candidate, and counts
-as a secret if some window of it is nearly as varied as random text and the allow list does not excuse it.
+Known formats are found by pattern. Any other long run of hex, of base64, or of digits and letters in one case is a
+candidate, and counts as a secret if some window of it is nearly as varied as random text over that alphabet and the
+allow list does not excuse it.
 """
 
 import operator
@@ -40,9 +41,12 @@ KNOWN_FORMATS = (
 )
 
 # About 98 in 100 random strings of the shortest length reach these shares, and more of the longer ones.
+# The shares for one letter case are set by base32, the least varied kind of key within those alphabets.
 CHARACTER_CLASSES = (
     CharacterClass("hex", string.hexdigits, 0.68),
     CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 0.84),
+    CharacterClass("lower", string.ascii_lowercase + string.digits, 0.76),
+    CharacterClass("upper", string.ascii_uppercase + string.digits, 0.76),
 )
 
 # Candidates that look random but are harmless: numbers, words and paths, UUIDs, placeholders, and alphabets.

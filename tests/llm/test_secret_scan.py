@@ -77,6 +77,24 @@ def test_random_strings_are_found_unless_the_allow_list_excuses_them(spark):
     assert not by_id(find_secrets(docs, ScanSettings(allow_list=(*ALLOW_LIST, f"^{BASE64}$"))))[0]["secrets"]
 
 
+def test_few_random_keys_of_any_alphabet_are_missed(spark):
+    alphabets = {
+        "hex": string.digits + "ABCDEF",
+        "mixed": string.ascii_letters + string.digits,
+        "lower": string.ascii_lowercase + string.digits,
+        "upper": string.ascii_uppercase + string.digits,
+        "base32": string.ascii_uppercase + "234567",
+        "lower base32": string.ascii_lowercase + "234567",
+    }
+    chooser, tolerated = random.Random(2), {20: 30, 32: 15}
+    kinds = [(name, length) for name in alphabets for length in tolerated] * 1000
+    # These keys are made up for the test.
+    texts = [f"see {''.join(chooser.choices(alphabets[name], k=length))}." for name, length in kinds]
+    redacted = by_id(redact_secrets(documents(spark, texts)))
+    missed = Counter(kind for doc_id, kind in enumerate(kinds) if redacted[doc_id]["text"] != "see [SECRET].")
+    assert all(count <= tolerated[length] for (_, length), count in missed.items()), missed
+
+
 def test_redaction_merges_overlapping_spans_and_leaves_odd_rows_alone(spark):
     leaking = f'😀 token = "{HEX}" and {BASE64}, {ACCESS}'
     long = "clean words " * 200_000
