@@ -1,8 +1,11 @@
+import io
 import os
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from talekin.runtime import build_session
 
@@ -47,3 +50,20 @@ def configure(spark: SparkSession):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffles(monkeypatch, configure) -> list[set[str]]:
+    """The columns of each shuffle in the tables that a test writes, when no join is broadcast unasked."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        with redirect_stdout(io.StringIO()) as plan:
+            writer._df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+        seen.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
