@@ -195,3 +195,12 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     assert [node for node, _ in found] == sorted({node for edge in edges for node in edge})
     assert all(lowest[node] == lowest[component] for node, component in found)
     assert len({component for _, component in found}) == 3
+
+
+def test_a_refresh_joins_the_vectors_once(spark, tmp_path, shuffles):
+    vectors = np.repeat(np.eye(3), 6, axis=0) + np.random.default_rng(9).normal(0, 0.01, (18, 3))
+    neighbours.precompute_neighbours(semantic_recommender(points_of(spark, vectors[:-1])), str(tmp_path), top_n=2)
+    shuffles.clear()
+    assert neighbours.refresh_neighbours(semantic_recommender(points_of(spark, vectors)), str(tmp_path)).added == 1
+    # The other two deal this small input out to all cores.
+    assert sum("vector" in columns for columns in shuffles) <= 3
