@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from talekin.functions.tags import join_names
@@ -13,9 +13,12 @@ from talekin.operators.corpus import linked, only_works
 from talekin.operators.lookups import look_up
 from talekin.operators.raw import is_fresh
 from talekin.operators.upserts import listed_names
+from talekin.runtime import in_bounded_tasks, materialize
 from talekin.schemas import DISPLAY, WORK_VALUES
 from talekin.sources.tables import Tables
 
+KEYS_PER_TASK = 250_000
+
 
 def differing_fields(left: str, right: str, fields: Iterable[str]) -> Column:
     """The comma-joined names of the fields in which two structs differ. Two nulls are equal."""
@@ -32,10 +35,15 @@ def integrity_violations(tables: Tables, incoming: DataFrame) -> DataFrame:
 
     The target 'incoming' stands for tags that a record about to be loaded lists more than once.
     """
+    listed = materialize(incoming.select("work_id", F.explode(listed_names(incoming))))
+    sizes = {name: rows.count() for name, rows in (tables._asdict() | {"incoming": listed}).items()}
+
+    def grouped(rows: DataFrame, table: str, *key: str) -> GroupedData:
+        return in_bounded_tasks(rows, KEYS_PER_TASK, *key, count=sizes[table]).groupBy(*key)
 
-    def counts(target: str) -> DataFrame:
+    def values(target: str) -> tuple[DataFrame, str]:
         table, column = target.split(".")
-        return getattr(tables, table).groupBy(F.col(column).alias("value")).count()
+        return getattr(tables, table).select(F.col(column).alias("value")), table
 
     def report(offending: DataFrame, rule: str, target: str) -> DataFrame:
         return offending.selectExpr(
@@ -46,13 +54,18 @@ def integrity_violations(tables: Tables, incoming: DataFrame) -> DataFrame:
         )
 
     def not_unique(target: str) -> DataFrame:
-        return report(counts(target).where("value IS NULL OR count > 1"), "unique", target)
+        return report(grouped(*values(target), "value").count().where("value IS NULL OR count > 1"), "unique", target)
 
     def dangling(target: str, parent: str) -> DataFrame:
-        return report(counts(target).join(counts(parent), "value", "left_anti"), "foreign_key", target)
+        (references, table), (known, _) = values(target), values(parent)
+        # References repeat, so each split's are counted apart first and a hot value does not fill one task.
+        by_split = grouped(references.withColumn("split", F.spark_partition_id()), table, "value", "split").count()
+        both = by_split.selectExpr("value", "count", "false AS is_known").union(known.selectExpr("value", "0", "true"))
+        totals = grouped(both, table, "value").agg(F.sum("count").alias("count"), F.max("is_known").alias("is_known"))
+        return report(totals.where("count > 0 AND (value IS NULL OR NOT is_known)"), "foreign_key", target)
 
     def repeated_pairs(pairs: DataFrame, target: str) -> DataFrame:
-        repeated = pairs.dropna().groupBy(*pairs.columns).count().where("count > 1")
+        repeated = grouped(pairs.dropna(), target, *pairs.columns).count().where("count > 1")
         return report(repeated.withColumn("value", F.concat_ws(":", *pairs.columns)), "unique", target)
 
     reports = [
@@ -60,7 +73,7 @@ def integrity_violations(tables: Tables, incoming: DataFrame) -> DataFrame:
         dangling("work_tags.work_id", "works.work_id"),
         dangling("work_tags.tag_id", "tag_names.id"),
         repeated_pairs(tables.work_tags.select("work_id", "tag_id"), "work_tags"),
-        repeated_pairs(incoming.select("work_id", F.explode(listed_names(incoming))), "incoming"),
+        repeated_pairs(listed, "incoming"),
     ]
     return reduce(DataFrame.unionByName, reports)
 

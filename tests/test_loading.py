@@ -172,3 +172,14 @@ def test_a_weekly_run_stopped_before_each_publication_ends_like_an_unbroken_one(
             (4, "updated", 4, "tag 4", 384),
             (5, "inserted", 50, "", 384),
         ]
+
+
+def test_the_integrity_check_takes_more_tasks_for_more_keys(spark, monkeypatch):
+    stored = tables_of(spark, [{"work_id": work, "tags": ["a"]} for work in range(40)])
+    links = frame(spark, schemas.WORK_TAGS, [(work, 7) for work in range(40)]).repartition(3)
+    tables, incoming = stored._replace(work_tags=links), frame(spark, schemas.RECORD, [])
+    usual = audits.integrity_violations(tables, incoming)
+    monkeypatch.setattr(audits, "KEYS_PER_TASK", 20 / spark.sparkContext.defaultParallelism)
+    divided = audits.integrity_violations(tables, incoming)
+    assert rows_of(divided) == rows_of(usual) == [("foreign_key", "work_tags.tag_id", "7", 40)]
+    assert divided.rdd.getNumPartitions() > usual.rdd.getNumPartitions()
