@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talekin.functions.arrays import bounded_spans
 from talekin.functions.measures import Linear
 from talekin.functions.metadata import RATINGS
 from talekin.functions.vectors import ratio, sparse_dot
@@ -26,6 +27,8 @@ BLOCK_COEFFICIENTS = {"block": "string", "coefficient": "double", "weight": "dou
 HELD_OUT_ONE_IN = 5
 # A profile may hold the whole summary vocabulary, so a task takes only this many of a model that is not broadcast.
 PROFILES_PER_TILE = 512
+# The weights of a model that are broadcast at a time, at 12 bytes each.
+WEIGHTS_PER_SLICE = 3_000_000
 # Weight added to every feature's total, so that a few works cannot make a rare feature decisive.
 SMOOTHING = 3.0
 
@@ -78,16 +81,22 @@ def fit_tag_profiles(examples: DataFrame, targets: DataFrame) -> DataFrame:
 def suggest_tags(examples: DataFrame, profiles: DataFrame, count: int = 5) -> DataFrame:
     """The targets whose profiles best match each work's summary.
 
-    Profiles that prove small are broadcast; larger ones meet the summaries in tiles, with the same result.
+    The vocabularies bound the model but not the works, so summaries stay where they lie and the profiles are
+    broadcast, a slice at a time. More profiles than a vocabulary holds meet them in tiles, with the same result.
     """
     search = Search(Linear("summary"), count, match="term", skip_self=False)
     seeds = examples.selectExpr("work_id AS seed_id", "split", "summary")
-    few = collect_if_small(profiles, MAX_VOCABULARY)
-    if few is None:
+    sizes = collect_if_small(profiles.selectExpr("term", "size(summary) AS weights"), MAX_VOCABULARY)
+    if sizes is None:
         one_cell = (side.withColumn("cell", F.lit(0)) for side in (seeds, profiles))
         found = search.within_cells(*one_cell, per_tile=PROFILES_PER_TILE)
+    elif sizes["weights"].to_numpy().sum() <= WEIGHTS_PER_SLICE:
+        found = search.among_few(seeds, profiles.toArrow())
     else:
-        found = search.among_few(seeds, few)
+        terms, weights = (column.to_numpy() for column in sizes.sort_by("term").columns)
+        runs = (terms[span] for span in bounded_spans(weights, WEIGHTS_PER_SLICE))
+        slices = (profiles.where(F.col("term").between(run[0], run[-1])).toArrow() for run in runs)
+        found = search.among_slices(seeds, slices)
     return found.selectExpr("seed_id AS work_id", "split", "rank", "term")
 
 

@@ -4,8 +4,9 @@ Scores are cut to the best few inside the task that computes them, so the shuffl
 per seed and batch, never a row per pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,12 @@ class Search:
         found = seeds.mapInArrow(scan, ddl(columns))
         return found if self.barred is None else self._merge(found, best.carried)
 
+    def among_slices(self, seeds: DataFrame, slices: Iterable[pa.Table]) -> DataFrame:
+        """Broadcast one bounded slice of the candidates after another. Only the short lists are shuffled."""
+        found = [materialize(self.among_few(seeds, candidates)) for candidates in slices]
+        carried = tuple(name for name in seeds.columns if name not in self.measure.columns)
+        return self._merge(reduce(DataFrame.union, found), carried)
+
     def within_cells(self, seeds: DataFrame, candidates: DataFrame, per_tile: int | None = None) -> DataFrame:
         """Search only the candidates in a seed's `cell`. A seed may come once for each of several cells.
 

@@ -9,6 +9,7 @@ from talekin.operators.features import MATRIX
 from talekin.plans import enrichment
 from talekin.plans.training import train
 from talekin.queries import discovery, texts
+from talekin.runtime import materialize
 from talekin.schemas import WORKS
 from talekin.sources.store import Store
 from tests import brute_force
@@ -164,3 +165,15 @@ def test_learning_from_almost_nothing(spark, tmp_path):
     assert rows_of(enrichment.suggest_tags(model, str(tmp_path / "tags"))) == []
     pairs = learning.series_pairs(tables.works)
     assert rows_of(learning.fit_block_weights(pairs, model.matrix, model.settings.weights)) == []
+
+
+def test_a_model_too_large_for_one_broadcast_is_applied_without_shuffling_summaries(spark, monkeypatch, shuffles):
+    rows = [(work, {work % 7: 3.0}, {work % 7: 0.8, 7 + work % 4: 0.6}, {}) for work in range(1, 60)]
+    targets = frame(spark, {"idx": "int", "term": "string"}, enumerate("aBcé漢_1"))
+    examples = materialize(learning.tag_examples(frame(spark, MATRIX, rows), targets))
+    profiles = materialize(learning.fit_tag_profiles(examples, targets))
+    at_once = rows_of(learning.suggest_tags(examples, profiles))
+    monkeypatch.setattr(learning, "WEIGHTS_PER_SLICE", 10)
+    shuffles.clear()
+    assert rows_of(materialize(learning.suggest_tags(examples, profiles))) == at_once
+    assert shuffles and not any("summary" in columns for columns in shuffles)
