@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from talekin.functions.arrays import Sparse, as_tables, to_matrix
 from talekin.functions.metadata import METADATA_TERMS, metadata_features
 from talekin.functions.text import summary_terms
-from talekin.runtime import spread
+from talekin.runtime import in_bounded_tasks, spread
 from talekin.schemas import ddl
 from talekin.settings import BLOCKS, BlockWeights, ModelSettings
 
 VOCABULARY = {"term": "string", "idx": "int", "df": "bigint", "cf": "bigint"}
 MATRIX = {"work_id": "bigint", **dict.fromkeys(BLOCKS, "map<int,double>")}
 
+# A work explodes into a hundred terms or so, which its task holds while it groups them.
+WORKS_PER_TASK = 10_000
+
 
 class Vocabularies(NamedTuple):
     """Both vocabularies as Arrow tables in the order of `idx`, ready to broadcast."""
@@ -72,7 +75,8 @@ def joint_vocabulary(tag_vocabulary: DataFrame, summary_vocabulary: DataFrame) -
 
 def term_counts(documents: DataFrame, terms: Column, vocabulary: DataFrame) -> DataFrame:
     """How often (`tf`) each work has each term of a vocabulary, beside that term's columns."""
-    occurrences = documents.repartition("work_id").select("work_id", F.explode_outer(terms).alias("term"))
+    by_work = in_bounded_tasks(documents, WORKS_PER_TASK, "work_id")
+    occurrences = by_work.select("work_id", F.explode_outer(terms).alias("term"))
     known = occurrences.join(F.broadcast(vocabulary), "term")
     return known.groupBy("work_id", *vocabulary.columns).agg(F.count("*").alias("tf"))
 
@@ -92,7 +96,7 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     terms by work again needs no further shuffle.
     """
     terms = F.concat("tag_terms", summary_terms(F.col("summary")))
-    exploded = documents.repartition("work_id").select(
+    exploded = in_bounded_tasks(documents, WORKS_PER_TASK, "work_id").select(
         "work_id", F.size("tag_terms").alias("tag_count"), F.posexplode(terms).alias("at", "term")
     )
     return exploded.selectExpr("work_id", "IF(at < tag_count, 'tags', 'summary') AS block", "term")

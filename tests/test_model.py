@@ -2,6 +2,7 @@
 
 import pytest
 
+from talekin.operators.features import summary_tfidf
 from talekin.operators.recommendations import for_shelves
 from talekin.plans.recommenders import UnknownWork
 from talekin.plans.training import LexicalModel, train
@@ -85,3 +86,12 @@ def test_a_new_training_replaces_the_model_as_a_whole(spark, tmp_path):
     later = LexicalModel.load(spark, str(tmp_path))
     assert later.shape == (1, 6) and rows_of(later.features(), "term") == [("is_complete",), ("rating_gen",)]
     assert rows_of(later.recommender.recommend(1)) == []
+
+
+def test_terms_are_grouped_in_tasks_of_a_bounded_number_of_works(spark):
+    tasks = spark.sparkContext.defaultParallelism + 1
+    works = spark.range(tasks * 10_000).selectExpr("id AS work_id", "'dragons guard mountain treasure' AS summary")
+    weights = summary_tfidf(works, frame(spark, {"term": "string", "idf": "double"}, [("dragons", 2.0)]))
+    held = rows_of(weights.selectExpr("spark_partition_id() AS task", "weight").groupBy("task").sum("weight"))
+    assert sum(works for _, works in held) == tasks * 10_000
+    assert len(held) == tasks and max(works for _, works in held) < 10_500
