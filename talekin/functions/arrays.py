@@ -51,6 +51,11 @@ def as_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     return (pa.Table.from_batches([batch]) for batch in batches if batch.num_rows)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Batches cut into tables of at most so many rows, for steps whose working set is far larger than their input."""
+    return (table.slice(start, rows) for table in as_tables(batches) for start in range(0, table.num_rows, rows))
+
+
 def to_arrays(table: pa.Table) -> Arrays:
     """Numeric columns as arrays, and columns of equally long lists as matrices."""
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.functions.arrays import Arrays, as_tables, from_matrix, to_matrix, unit_rows
-from talekin.functions.signatures import Hashing
+from talekin.functions.arrays import Arrays, bounded_spans, from_matrix, in_pieces, to_matrix, unit_rows
+from talekin.functions.signatures import PAIRS_AT_A_TIME, Hashing
 from talekin.functions.vectors import is_zero
 from talekin.operators.buckets import Buckets, across_parts
 from talekin.operators.components import connected_components, lowest_connected
@@ -28,6 +28,8 @@ from talekin.settings import RANKED_PLACES
 CLOSE = 0.95
 # The copies of one vector are written out against each other in lists of about this length.
 COPIES_PER_LIST = 256
+# A vector is projected on a thousand planes or more, and their number grows with the table.
+HASHED_AT_A_TIME = 512
 
 
 class _Hashed(NamedTuple):
@@ -149,7 +151,7 @@ def _copy_lists(points: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _hash(hashing: Hashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in as_tables(batches):
+    for batch in in_pieces(batches, HASHED_AT_A_TIME):
         # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
         vectors = to_matrix(batch["vector"]) + 0.0
         signatures, cells = hashing.apply(vectors)
@@ -164,26 +166,32 @@ def _with_plausible_partner(hashing: Hashing, left: Arrays, right: Arrays) -> Ar
     return {"work_id": ids[hashing.count_plausible(left["signature"], right["signature"]) > meets_itself]}
 
 
-def _close(hashing: Hashing, left: Arrays, right: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """The cosine of each two vectors, and whether it reaches the threshold once it is rounded for ranking."""
-    one, other = (unit_rows(side["vector"].astype(np.float64)) for side in (left, right))
-    cosines = one @ other.T
-    return cosines, cosines >= hashing.threshold - 0.5 * 10.0**-RANKED_PLACES
+def _close(hashing: Hashing, left: Arrays, right: Arrays) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few left rows at a time, both rows and the cosine of the pairs that reach the threshold once rounded."""
+    ones, others = (unit_rows(side["vector"].astype(np.float64)) for side in (left, right))
+    for span in bounded_spans(np.full(len(ones), len(others)), PAIRS_AT_A_TIME):
+        cosines = ones[span] @ others.T
+        one, other = np.nonzero(cosines >= hashing.threshold - 0.5 * 10.0**-RANKED_PLACES)
+        yield one + span.start, other, cosines[one, other]
 
 
 def _first_meetings(hashing: Hashing, left: Arrays, right: Arrays) -> Arrays:
     """The close pairs that share no bucket of an earlier band, so that each is reported exactly once."""
-    cosines, is_close = _close(hashing, left, right)
-    one, other = np.nonzero(is_close & (left["work_id"][:, None] < right["work_id"]))
-    for band in range(hashing.band_of(left["cell"][0])):
-        apart = left["cells"][one, band] != right["cells"][other, band]
-        one, other = one[apart], other[apart]
-    return {"a": left["work_id"][one], "b": right["work_id"][other], "similarity": cosines[one, other]}
+    found = []
+    for one, other, cosines in _close(hashing, left, right):
+        kept = np.flatnonzero(left["work_id"][one] < right["work_id"][other])
+        for band in range(hashing.band_of(left["cell"][0])):
+            kept = kept[left["cells"][one[kept], band] != right["cells"][other[kept], band]]
+        found.append((left["work_id"][one[kept]], right["work_id"][other[kept]], cosines[kept]))
+    return dict(zip(("a", "b", "similarity"), map(np.concatenate, zip(*found))))
 
 
 def _spanning_links(hashing: Hashing, left: Arrays, right: Arrays) -> Arrays:
     """At most one link per `component`, connecting the same components as all close pairs would."""
-    one, other = np.nonzero(_close(hashing, left, right)[1])
     names, numbers = np.unique(np.concatenate([left["component"], right["component"]]), return_inverse=True)
-    roots = names[lowest_connected(len(names), numbers[one], numbers[len(left["component"]) + other])]
+    lowest = np.arange(len(names))
+    for one, other, _ in _close(hashing, left, right):
+        ends = lowest[numbers[one]], lowest[numbers[len(left["component"]) + other]]
+        lowest = lowest_connected(len(names), *ends)[lowest]
+    roots = names[lowest]
     return {"a": roots[roots != names], "b": names[roots != names]}
