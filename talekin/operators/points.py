@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talekin.functions.arrays import as_tables, from_matrix, unit_rows
+from talekin.functions.arrays import from_matrix, in_pieces, unit_rows
 from talekin.functions.encoders import BATCH_SIZE, Encoder
 from talekin.functions.vectors import payload, vector_fault
 from talekin.operators.lookups import look_up
@@ -19,19 +19,21 @@ from talekin.schemas import DISPLAY, ddl
 UPDATE_ORDER = ("written_at", "update_id")
 
 MAX_TEXTS_PER_TASK = 50_000
+# A vector is far larger than its text, so a task finishes this many before it starts on the next.
+TEXTS_AT_A_TIME = 1_024
 
 
 def encode(texts: DataFrame, encoder: Encoder, batch_size: int | None = None, count: int | None = None) -> DataFrame:
     """Add the unit `vector` of each row's `text`.
 
     Spark sizes tasks by bytes, which says little about the cost of a model, so they are sized by texts here.
-    A caller that knows their `count` saves a pass.
+    A caller that knows their `count` saves a pass. The encoder gets at most `batch_size` texts at once.
     """
     batch_size = batch_size or getattr(encoder, "batch_size", BATCH_SIZE)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder.load()
-        for rows in as_tables(batches):
+        for rows in in_pieces(batches, TEXTS_AT_A_TIME):
             own = rows["text"].to_pylist()
             # Texts of similar length share a batch, so that a model pads as little as possible.
             order = np.argsort([len(text) for text in own])

@@ -167,3 +167,15 @@ def test_invalid_repeated_and_late_updates_change_nothing(spark, tmp_path):
     assert rows_of(stored, "work_id", "vector", "update_id", "complete") == [(1, [0, 0], 2, False)]
     reasons = [reason for _, reason in rows_of(store.latest().read("rejected_updates"), "update_id", "reason")]
     assert reasons == ["no_work_id", "no_vector", *["wrong_dimension"] * 2, *["not_finite"] * 4]
+
+
+def test_a_task_encodes_a_bounded_number_of_texts_at_a_time(spark):
+    class Counting:
+        name, dimensions, batch_size = "counting", 2, HashingEncoder.batch_size
+
+        def load(self):
+            return lambda texts: np.array([[len(texts), 1.0]] * len(texts))
+
+    texts = spark.range(3_000).selectExpr("id AS work_id", "string(id) AS text")
+    encoded = points.encode(texts, Counting(), count=1).selectExpr("round(vector[0] / vector[1]) AS together")
+    assert rows_of(encoded.groupBy("together").count()) == [(952, 952), (1_024, 2_048)]
