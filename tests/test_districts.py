@@ -1,9 +1,13 @@
 """How often the search for all works moves their features."""
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 
 from talekin.functions.measures import Semantic
 from talekin.operators import cell_index, districts
+from talekin.operators.districts import Routed, listed_stops
+from talekin.operators.recommendations import as_seeds
 from talekin.plans import neighbours
 from talekin.plans.recommenders import semantic_recommender
 from talekin.settings import IndexSettings
@@ -24,3 +28,42 @@ def test_a_deep_tree_moves_vectors_once_and_finds_the_same_by_joins(spark, tmp_p
     monkeypatch.setattr(districts, "SEEDS_PER_MEMBER", 2)
     joined = neighbours.precompute_neighbours(recommender, str(tmp_path / "joined"), 3, settings)
     assert rows_of(joined, *LISTS) == rows_of(found, *LISTS)
+
+
+def test_a_seed_reaches_one_task_however_many_districts_it_visits(spark):
+    def count_pairs(seeds, members):
+        homes = np.concatenate([listed_stops(piece)[1] for piece in members])
+        visitor, visits = listed_stops(seeds)
+        met = np.bincount(visitor, (visits[:, None] == homes).sum(axis=1))
+        task, read = (np.full(len(met), value) for value in (TaskContext.get().taskAttemptId(), len(homes)))
+        return pa.table({"seed_id": seeds["seed_id"], "met": met, "task": task, "read": read})
+
+    count, cells, probes = 60, 12, 6
+    members = Routed.by_column(spark.range(count).selectExpr("id AS work_id", f"id % {cells} AS cell"))
+    seeds = spark.range(count).toDF("seed_id")
+    ranked = seeds.selectExpr("seed_id", f"explode(sequence(1, {probes})) AS rank")
+    routed = Routed.by_join(seeds, ranked.selectExpr("seed_id", f"(seed_id + rank) % {cells} AS cell", "rank"))
+    schema = "seed_id bigint, met double, task bigint, read bigint"
+    found = rows_of(districts.apply_to_districts([routed], members, "work_id", 5, count_pairs, schema))
+    assert [(seed, met) for seed, met, _, _ in found] == [(seed, 5 * probes) for seed in range(count)]
+    assert len({task for _, _, task, _ in found}) >= cells
+    assert {read for *_, read in found} == {5 * probes}
+
+
+def test_seeds_that_stay_find_the_same_as_seeds_that_travel(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(200, 5))
+    vectors[::5], vectors[1:20:5] = vectors[0], 0
+    points = points_of(spark, vectors)
+    built = cell_index.build_index(points, Semantic(), settings=IndexSettings(cell_size=10, passes=0), updatable=True)
+    # Some cells have no members, some seeds come twice, and some must widen their search.
+    index = cell_index.CellIndex(built.tree, built.members.where("cell % 3 > 0"), 3)
+    routed, _ = index.plan(as_seeds(points.union(points.where("work_id < 9")), Semantic()), 15)
+    assert len(routed) > 1
+    monkeypatch.setattr(Semantic, "rows_per_task", 20)
+    monkeypatch.setattr(districts, "MAX_COPIES", 100)
+    travelled = rows_of(index.visit(routed, 15), *LISTS, "similarity")
+    monkeypatch.setattr(districts, "MAX_COPIES", 0)
+    monkeypatch.setattr(districts, "BLOCKS_PER_CORE", 1)
+    stayed = rows_of(index.visit(routed, 15), *LISTS, "similarity")
+    assert len(stayed) == 200 * 15
+    np.testing.assert_allclose(stayed, travelled, rtol=0, atol=1e-12)
